@@ -1,0 +1,34 @@
+"""Small application-side values as column expressions."""
+
+import json
+import zlib
+from collections.abc import Callable, Mapping, Sequence
+from typing import Any
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+ENTRIES_PER_BUCKET = 8
+
+
+def quoted(name: str) -> str:
+    """A column name as SQL text, safe for names that come from data."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def array_literal(values: Sequence, element_type: str) -> Column:
+    """A constant array. It crosses to the JVM as one string, which the optimiser parses once."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
+def hashed_lookup(entries: Mapping[str, Any], value_type: str) -> Callable[[Column], Column]:
+    """A constant-time lookup that works inside array lambdas; unknown keys give null.
+
+    Spark searches a map from end to end, so the entries are dealt into many tiny maps by a
+    checksum that Python and Spark compute alike.
+    """
+    buckets: list[dict[str, Any]] = [{} for _ in range(len(entries) // ENTRIES_PER_BUCKET + 1)]
+    for key, value in entries.items():
+        buckets[zlib.crc32(key.encode()) % len(buckets)][key] = value
+    maps = array_literal(buckets, f"map<string, {value_type}>")
+    return lambda key: F.get(maps, (F.crc32(key) % len(buckets)).cast("int"))[key]
