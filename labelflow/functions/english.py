@@ -44,6 +44,13 @@ IRREGULAR_NOUNS = {
     "women": "woman",
 }
 
+# Verbs with which appeals and instructions commonly begin.
+COMMON_VERBS = (
+    "ask avoid be boil bring call check come contact donate evacuate find follow get give go help "
+    "join keep leave let listen look make move need pray prepare provide remain save see seek "
+    "send share stay stop take tell thank try use visit wait want watch"
+).split()
+
 _LETTER = r"[\p{L}\p{M}\p{N}_]"
 _WORD_START, _WORD_END = rf"(?<!{_LETTER})", rf"(?!{_LETTER})"
 _SPACE = r"\s\p{Z}"

@@ -26,9 +26,9 @@ def item_names(packed: Column | str) -> Column:
 
 def decode(packed: Column | str, n_labels: int) -> Column:
     """The ``label_values`` of a packed string: by position, each item's last character."""
-    padded_items = F.concat(F.lit(UNKNOWN), F.regexp_replace(packed, ";", ";?"), F.lit(";"))
-    last_characters = F.regexp_replace(padded_items, "[^;]*([^;]);", "$1")
-    digits = F.regexp_replace(last_characters, "[^0-9]", UNKNOWN)
+    last_characters = F.regexp_replace(packed, "[^;]+(?=[^;])", "")
+    non_digit_or_empty_item = "[^0-9;]|(?<![^;])(?![^;])"
+    digits = F.replace(F.regexp_replace(last_characters, non_digit_or_empty_item, UNKNOWN), F.lit(";"))
     return F.rpad(F.coalesce(digits, F.lit("")), n_labels, UNKNOWN)
 
 

@@ -61,7 +61,7 @@ class Forests:
 
     @cached_property
     def _extent(self) -> tuple[int, int]:
-        return self.groves.selectExpr("count(*)", "max(12L * size(cut) + 8L * size(counts))").first()
+        return self.groves.selectExpr("count(*)", "max(length(nodes))").first()
 
     def _broadcast(self, numbers: range) -> Broadcast:
         group = self.groves.where(f"number >= {numbers.start} AND number < {numbers.stop}")

@@ -249,12 +249,12 @@ class _LevelGrower:
 
     def _best_splits(self, groves: list[Grove], level: int) -> pa.Table:
         """At most one split per node, so what comes back is no larger than what was broadcast."""
-        recipe = self.recipe
+        recipe, first = self.recipe, groves[0].number
         shared = self.rows.sparkSession.sparkContext.broadcast(groves_to_table(groves))
 
         def choose(counts: pa.Table) -> pa.Table:
             number = counts["number"][0].as_py()
-            grove = next(g for g in groves_from_table(shared.value) if g.number == number)
+            (grove,) = groves_from_table(shared.value.slice(number - first, 1))
             splits = best_splits(grove, _from_rows(recipe, number, counts))
             return pa.Table.from_batches([_to_rows(recipe, number, splits)])
 

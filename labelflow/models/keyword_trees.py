@@ -1,5 +1,6 @@
 """One small, deterministic tree per label that asks only whether a message holds a term."""
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -16,53 +17,85 @@ NODE_SCHEMA = (
     "label_no int, node_no int, n_rows bigint, n_positive bigint, prediction int, term string"
 )
 # Bounds the nodes, which return to the application; a deeper tree would not be readable anyway.
-DEEPEST = 12
-
-Node = tuple[int, int]
+DEEPEST = 10
 
 
 def grow_keyword_trees(documents: DataFrame, vocabulary: Vocabulary, max_depth: int = 5) -> DataFrame:
-    """The nodes of every label's tree, from one aggregation per level for all labels together.
+    """The nodes of every label's tree, from one pass per level for all labels together.
 
     Node 1 is the root. Node k sends rows without its term to node 2k and the others to 2k + 1.
     The term with the lowest Gini impurity wins, the first in code-point order on ties.
     """
     if not 0 <= max_depth <= DEEPEST:
         raise ValueError(f"max_depth must be from 0 to {DEEPEST}")
-    rows = checkpoint(
-        with_term_counts(documents, vocabulary).select(
-            "feature_nos",
-            value_array("label_values").alias("truth"),
-            F.expr("array_repeat(1, length(label_values)) AS node"),
-        )
-    )
-    roots = rows.selectExpr("posexplode(truth)").groupBy("pos", "col").count().collect()
-    values = sorted({value for _, value, _ in roots})
-    counts = {(label_no, 1): dict.fromkeys(values, 0) for label_no, _, _ in roots}
-    for label_no, value, n in roots:
-        counts[label_no, 1][value] = n
-
-    n_labels = len(counts)
-    feature_of: dict[Node, int] = {}
-    for depth in range(max_depth if values else 0):
+    # A row's state for a label is ten times its node plus its value, or 0 once it is in a leaf.
+    at_root = F.transform(value_array("label_values"), lambda value: 10 + value).alias("states")
+    rows = checkpoint(with_term_counts(documents, vocabulary).select("feature_nos", at_root))
+    roots = rows.selectExpr("posexplode(states)").groupBy("pos", "col").count().collect()
+    values = sorted({state % 10 for _, state, _ in roots})
+    trees = [_Tree() for _ in {label_no for label_no, _, _ in roots}]
+    for label_no, state, n in roots:
+        trees[label_no].counts[1][state % 10] = n
+
+    for depth in range(max_depth if trees else 0):
         if depth:
-            rows = checkpoint(_descend(rows, feature_of, n_labels, depth))
-        for label_no, node_no, (feature_no, *held) in _best_splits(rows, values).collect():
-            feature_of[label_no, node_no] = feature_no
-            counts[label_no, 2 * node_no + 1] = dict(zip(values, held))
-            counts[label_no, 2 * node_no] = {
-                value: counts[label_no, node_no][value] - n for value, n in zip(values, held)
-            }
-
-    term_of = {node: vocabulary.terms[feature_no] for node, feature_no in feature_of.items()}
-    nodes = [
-        (*node, sum(n.values()), n.get(1, 0), max(n, key=n.get), term_of.get(node))
-        for node, n in counts.items()
-    ]
+            rows = checkpoint(_descend(rows, trees, depth))
+        counts = _count_terms(rows, [tree.commonest_state(depth) for tree in trees])
+        for label_no, node_no, (feature_no, *held) in _best_splits(counts, values).collect():
+            trees[label_no].split(node_no, feature_no, Counter(dict(zip(values, held))))
+
+    nodes = [(no, *node) for no, tree in enumerate(trees) for node in tree.nodes(vocabulary)]
     return small_table(documents.sparkSession, nodes, NODE_SCHEMA)
 
 
-def _best_splits(rows: DataFrame, values: Sequence[int]) -> DataFrame:
+class _Tree:
+    """One label's nodes: their rows per value, and the feature of each node that is split."""
+
+    def __init__(self):
+        self.counts = {1: Counter()}
+        self.features: dict[int, int] = {}
+
+    def split(self, node: int, feature: int, holders: Counter) -> None:
+        self.features[node] = feature
+        self.counts[2 * node], self.counts[2 * node + 1] = self.counts[node] - holders, holders
+
+    def commonest_state(self, depth: int) -> int:
+        level = [node for node in self.counts if node >> depth == 1]
+        sizes = {10 * node + value: n for node in level for value, n in self.counts[node].items()}
+        sizes[0] = self.counts[1].total() - sum(sizes.values())
+        return max(sizes, key=sizes.get)
+
+    def nodes(self, vocabulary: Vocabulary) -> list[tuple]:
+        terms = {node: vocabulary.terms[feature] for node, feature in self.features.items()}
+        return [
+            (node, n.total(), n[1], max(sorted(n), key=n.get), terms.get(node))
+            for node, n in self.counts.items()
+        ]
+
+
+def _count_terms(rows: DataFrame, usual_states: Sequence[int]) -> DataFrame:
+    """Parts ``n`` that add up to the rows per label, state and feature; all rows hold feature -1.
+
+    Most rows are in a label's usual state. They are not counted per label, but found as all the
+    holders of a feature less those in the other states.
+    """
+    unusual = "transform(states, (state, no) -> if(state = usual[no], NULL, (no, state)))"
+    parts = """if(no IS NULL, transform(usual, (state, no) -> (no, state, n)),
+                  array((no, state, n), (no, usual[no] AS state, -n AS n)))"""
+    usual = array_literal(usual_states, "int")
+    return (
+        rows.withColumn("usual", usual)
+        .selectExpr("feature_nos", f"inline(array_append(array_compact({unusual}), NULL))")
+        .selectExpr("no", "state", "explode(feature_nos || array(-1)) AS feature_no")
+        .groupBy("no", "state", "feature_no")
+        .agg(F.expr("count(*) AS n"))
+        .withColumn("usual", usual)
+        .selectExpr("feature_no", f"inline({parts}) AS (label_no, state, n)")
+        .where("state > 0")
+    )
+
+
+def _best_splits(counts: DataFrame, values: Sequence[int]) -> DataFrame:
     """Per splittable node: its best feature, and how many rows of each value hold that feature."""
     holding = [f"holding_{value}" for value in values]
     lacking = [f"lacking_{value}" for value in values]
@@ -75,18 +108,12 @@ def _best_splits(rows: DataFrame, values: Sequence[int]) -> DataFrame:
 
     impurity = f"1 - ({purity(holding)} + {purity(lacking)}) / {total(holding + lacking)}"
     n_values = " + ".join(f"sign({has} + {lacks})" for has, lacks in zip(holding, lacking))
-    # Every row holds the extra feature -1, so the highest counts of a node are its totals.
+    sums = [f"sum(if(state % 10 = {value}, n, 0)) AS {has}" for value, has in zip(values, holding)]
     return (
-        rows.selectExpr("feature_nos", "truth", "posexplode(node) AS (label_no, node_no)")
-        .where("node_no IS NOT NULL")
-        .selectExpr(
-            "label_no",
-            "node_no",
-            "truth[label_no] AS value",
-            "explode(feature_nos || array(-1)) AS feature_no",
-        )
+        counts.withColumn("node_no", F.expr("state DIV 10"))
+        .repartition("label_no", "node_no")
         .groupBy("label_no", "node_no", "feature_no")
-        .agg(*(F.expr(f"count_if(value = {value}) AS {has}") for value, has in zip(values, holding)))
+        .agg(*map(F.expr, sums))
         .selectExpr(
             "*",
             *(
@@ -94,7 +121,7 @@ def _best_splits(rows: DataFrame, values: Sequence[int]) -> DataFrame:
                 for has, lacks in zip(holding, lacking)
             ),
         )
-        .where(f"{total(lacking)} > 0 AND {n_values} > 1")
+        .where(f"{total(holding)} > 0 AND {total(lacking)} > 0 AND {n_values} > 1")
         .groupBy("label_no", "node_no")
         .agg(
             F.expr(
@@ -105,15 +132,11 @@ def _best_splits(rows: DataFrame, values: Sequence[int]) -> DataFrame:
     )
 
 
-def _descend(rows: DataFrame, feature_of: dict[Node, int], n_labels: int, depth: int) -> DataFrame:
-    """Move each row to its node at ``depth``, per label; a row that has reached a leaf gets null."""
-    tests = [
-        [feature_of.get((label_no, node_no)) for node_no in range(2**depth)]
-        for label_no in range(n_labels)
-    ]
-    children = F.zip_with(
-        "node",
-        array_literal(tests, "array<int>"),
-        lambda node, test: 2 * node + F.array_contains("feature_nos", F.get(test, node)).cast("int"),
+def _descend(rows: DataFrame, trees: Sequence[_Tree], depth: int) -> DataFrame:
+    """Move each row to its node at ``depth``, per label."""
+    tests = [[tree.features.get(node) for node in range(2**depth)] for tree in trees]
+    child = "2 * int(state / 10) + int(array_contains(feature_nos, test[int(state / 10)]))"
+    return rows.withColumn("tests", array_literal(tests, "array<int>")).selectExpr(
+        "feature_nos",
+        f"zip_with(states, tests, (state, test) -> nvl(10 * ({child}) + state % 10, 0)) AS states",
     )
-    return rows.withColumn("node", children)

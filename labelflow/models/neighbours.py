@@ -107,9 +107,7 @@ class NeighbourSearch:
             return nearest_in_tile(rows.filter(rows["query"].is_valid()), offered, k, weightings)
 
         sides = queries.select("query", *VECTOR).unionByName(candidates.drop("row"), True)
-        schema = "query {}, weighting int, candidate {}, sq_distance double".format(
-            *(sides.schema[key].dataType.simpleString() for key in ("query", "candidate"))
-        )
+        schema = sides.selectExpr("query", "0 AS weighting", "candidate", "0D AS sq_distance").schema
         order = "PARTITION BY query, weighting ORDER BY sq_distance, candidate"
         return (
             self._tiled(_sharded(sides.withColumn("buckets", buckets), n_shards))

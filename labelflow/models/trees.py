@@ -6,6 +6,7 @@ fail the test, and those that pass move to a new node. Work is therefore proport
 non-zero weights of the features tried, not to rows times features.
 """
 
+import io
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
@@ -22,7 +23,7 @@ DRAW_BITS = 3
 # A bootstrap sample holds each row a Poisson(1) number of times; these are its cumulative odds.
 DRAW_ODDS = np.cumsum([1 / (math.e * math.factorial(n)) for n in range((1 << DRAW_BITS) - 1)])
 
-GROVE_SCHEMA = "number int, parent array<int>, level array<int>, cut array<int>, counts array<double>"
+GROVE_SCHEMA = "number int, nodes binary"
 
 
 class CellCounts(NamedTuple):
@@ -70,7 +71,7 @@ class Grove:
     @classmethod
     def of_roots(cls, number: int, counts: np.ndarray) -> "Grove":
         roots = np.arange(counts.shape[1], dtype=np.int32)
-        return cls(number, roots, np.zeros_like(roots), np.full_like(roots, -1), counts)
+        return cls(number, roots, np.zeros_like(roots), np.zeros_like(roots), counts)
 
     def made_at(self, level: int) -> np.ndarray:
         return np.arange(*self.level.searchsorted(np.array([level, level + 1], np.int32)))
@@ -148,16 +149,21 @@ class Grove:
 
 
 def groves_to_table(groves: Iterable[Grove]) -> pa.Table:
-    records = [{**vars(grove), "counts": grove.counts.ravel()} for grove in groves]
-    integers = pa.list_(pa.int32())
-    types = {"number": pa.int32(), "parent": integers, "level": integers, "cut": integers}
-    return pa.Table.from_pylist(records, pa.schema({**types, "counts": pa.list_(pa.float64())}))
+    """A row per grove; ``nodes`` holds its four arrays in NumPy's format, at their narrowest."""
+    records = []
+    for grove in groves:
+        nodes = io.BytesIO()
+        for values in (grove.parent, grove.level, grove.cut, grove.counts):
+            np.save(nodes, values.astype(np.min_scalar_type(int(values.max()))))
+        records.append({"number": grove.number, "nodes": nodes.getvalue()})
+    return pa.Table.from_pylist(records, pa.schema({"number": pa.int32(), "nodes": pa.binary()}))
 
 
 def groves_from_table(table: pa.Table | pa.RecordBatch) -> Iterator[Grove]:
-    for number, *lists in sorted(zip(*table.columns), key=lambda row: row[0].as_py()):
-        parent, level, cut, counts = (values.values.to_numpy() for values in lists)
-        yield Grove(number.as_py(), parent, level, cut, counts.reshape(-1, len(parent)))
+    for at in np.argsort(table["number"]):
+        nodes = io.BytesIO(table["nodes"][at].as_py())
+        arrays = [np.load(nodes).astype(kind) for kind in (np.int32, np.int32, np.int32, float)]
+        yield Grove(table["number"][at].as_py(), *arrays)
 
 
 class Sample:

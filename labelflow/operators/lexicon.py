@@ -1,14 +1,15 @@
 """The dictionary-driven text steps that training and scoring share."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelflow.functions import text
+from labelflow.functions import english, text
 from labelflow.operators.labels import one_row_per_label
 from labelflow.operators.lookup import MAX_INLINE_ENTRIES, Lookup
 from labelflow.operators.vocabulary import term_statistics
+from labelflow.sources.catalog import load_table
 from labelflow.sources.tables import SCHEMAS, small_table
 
 # Penn Treebank tags of a verb in its base form and in the plain present tense.
@@ -30,6 +31,21 @@ class Lexicon:
         self._tag_of = Lookup(self.word_tags, max_inline_entries)
         self._verb_tag_of = Lookup(self.word_tags.where(f"tag IN {VERB_TAGS}"), max_inline_entries)
 
+    @classmethod
+    def load(
+        cls, spark: SparkSession, lemmas: str | None = None, word_tags: str | None = None
+    ) -> "Lexicon":
+        """From tables given by path or catalog name; a small English list replaces a missing one."""
+
+        def table(source: str | None, name: str, fallback: Iterable) -> DataFrame:
+            if source:
+                return load_table(spark, source)
+            return small_table(spark, fallback, SCHEMAS[name])
+
+        verbs = [(verb, VERB_TAGS[0]) for verb in english.COMMON_VERBS]
+        nouns = english.IRREGULAR_NOUNS.items()
+        return cls(table(lemmas, "lemmas", nouns), table(word_tags, "word_tags", verbs))
+
     def with_markers(self, markers: Sequence[str]) -> "Lexicon":
         """A lexicon in which ``markers``, such as "RT", open a sentence as a verb does."""
         entries = {(marker.lower(), VERB_TAGS[0]) for marker in markers}

@@ -4,14 +4,11 @@ Adaptive execution splits skewed partitions for some joins, but never for a full
 where the next step relies on the join's partitioning. Salting has neither limit.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labelflow.functions.literals import quoted
 from labelflow.session import shuffle_partitions
-from labelflow.sources.tables import small_table
 
 # A key with fewer rows than this is no burden to a task, whatever its share.
 MIN_ROWS_PER_SALT = 500
@@ -28,30 +25,26 @@ def key_counts(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 def find_hot_keys(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """The keys that would overfill half a shuffle partition, with a number of salts for each side.
 
-    At most twice as many keys as there are partitions can do so, which bounds the result. Only
-    the key columns are read.
+    At most twice as many keys as there are partitions can do so, so the limit that makes the
+    result safe to broadcast leaves none of them out. Only the key columns are read.
     """
     most = 2 * shuffle_partitions(left.sparkSession)
-    totals = (
+    share = f"greatest(n_rows / {most}, {MIN_ROWS_PER_SALT})"
+    return (
         key_counts(left, right, key)
-        .rollup("_key")
-        .agg(
-            F.expr("sum(n_left) AS n_left"),
-            F.expr("sum(n_right) AS n_right"),
-            F.expr("grouping(_key) AS is_total"),
+        .selectExpr("*", "explode(array(false, true)) AS is_total")
+        .groupBy("is_total", F.expr("if(is_total, NULL, _key) AS _key"))
+        .agg(F.expr("sum(n_left) AS n_left"), F.expr("sum(n_right) AS n_right"))
+        .orderBy(F.expr("-(n_left + n_right + int(is_total))"))
+        .limit(most + 1)
+        .selectExpr(
+            "max(n_left + n_right) AS n_rows",
+            "collect_list((_key, n_left, n_right)) FILTER (WHERE NOT is_total) AS largest",
         )
-        .orderBy(F.expr("-(n_left + n_right + is_total)"))
+        .selectExpr("n_rows", "inline(largest) AS (_key, n_left, n_right)")
+        .selectExpr("_key", f"ceil(n_left / {share}) AS _across", f"ceil(n_right / {share}) AS _down")
+        .where("greatest(_across, _down) > 1")
     )
-    largest = totals.take(most + 1)
-    n_rows = sum(row.n_left + row.n_right for row in largest if row.is_total)
-    share = max(n_rows / most, MIN_ROWS_PER_SALT)
-    hot = [
-        (value, math.ceil(n_left / share), math.ceil(n_right / share))
-        for value, n_left, n_right, is_total in largest
-        if not is_total and max(n_left, n_right) > share
-    ]
-    key_type = totals.schema["_key"].dataType.simpleString()
-    return small_table(left.sparkSession, hot, f"_key {key_type}, _across int, _down int")
 
 
 def salted_join(

@@ -27,9 +27,9 @@ class Dataset:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
-    def spread(self, name: str) -> DataFrame:
+    def spread(self, name: str, *keys: str) -> DataFrame:
         """A table that is about to undergo costly work per row."""
-        return spread(self.table(name))
+        return spread(self.table(name), *keys)
 
     @cached_property
     def output(self) -> str:
@@ -59,7 +59,7 @@ class Dataset:
         return usable_rows(self.clean().rows)
 
     def requests(self) -> DataFrame:
-        return distinct_requests(self.table("incoming"))
+        return distinct_requests(self.spread("incoming", "request_id"))
 
     def documents(self) -> DataFrame:
         """Every messages row with its tokens."""

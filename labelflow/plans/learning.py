@@ -139,10 +139,9 @@ def approx_nearest_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     train, _ = data.split
     vocabulary = fit_vocabulary(train)
-    texts = train.select("id", "message").distinct()
-    candidates = with_tfidf(data.lexicon.analyse(texts), vocabulary).selectExpr(
-        "struct(id, md5(message) AS text_md5) AS candidate", *VECTOR
-    )
+    text_key = "struct(id, md5(message) AS text_md5) AS candidate"
+    candidates = with_tfidf(train, vocabulary).selectExpr(text_key, *VECTOR)
+    candidates = candidates.dropDuplicates(["candidate"])
     requests = data.lexicon.analyse(data.requests().withColumnRenamed("request_id", "query"))
     found = NeighbourSearch(candidates, k=5).approximate(with_tfidf(requests, vocabulary))
     return found.selectExpr("query AS request_id", "neighbour_no", "candidate.*", "sq_distance")

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,7 +10,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def _locate(spark: SparkSession, path: str):
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
@@ -18,6 +19,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def file_size(spark: SparkSession, uri: str) -> int:
+    file_system, located = _locate(spark, unquote(uri))
+    return file_system.getFileStatus(located).getLen()
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     file_system, located = _locate(spark, pattern)
     return sorted(found.getPath().toString() for found in file_system.globStatus(located) or [])

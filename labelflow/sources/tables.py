@@ -8,6 +8,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from labelflow.session import task_slots
+from labelflow.sources.storage import file_size
+
+# Parquet files are only sure to divide at row groups, which are usually about this large.
+BYTES_PER_SPLIT = 128 << 20
 
 SCHEMAS = {
     "messages": "id bigint, message string, original string, genre string",
@@ -36,13 +40,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a file scan out to all task slots if it has too few files to keep them busy.
+def spread(scan: DataFrame, *keys: str) -> DataFrame:
+    """Deal a small file scan out to all task slots, by ``keys`` if given, ahead of costly row work.
 
-    Meant for scans that feed costly per-row work. A table of many files is not shuffled.
+    A table with enough files or bytes to fill the slots by itself is not shuffled.
     """
-    slots = task_slots(scan.sparkSession)
-    return scan.repartition(slots) if len(scan.inputFiles()) < slots else scan
+    spark = scan.sparkSession
+    slots, files = task_slots(spark), scan.inputFiles()
+    if not 0 < len(files) < slots:
+        return scan
+    is_small = len(files) * file_size(spark, files[0]) < slots * BYTES_PER_SPLIT
+    return scan.repartition(slots, *keys) if is_small else scan
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
