@@ -1,12 +1,14 @@
 """A part-of-speech tagger that reads words in context, trained on an untagged corpus.
 
 Wherever the corpus holds a word that the dictionary lists, its tag is taken as true. Naive Bayes
-then learns what the word's endings and its neighbours say about the tag, so it can tag unlisted
+then learns what a word's endings and its neighbours say about the tag, so it can tag unlisted
 words, and overrule the dictionary where the context speaks strongly against it.
+
+Dictionaries omit names and handles far more often than verbs. Unlisted words therefore form a
+class of their own, and get another tag only if they resemble its words more.
 """
 
 import math
-from collections import defaultdict
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -14,23 +16,27 @@ from pyspark.sql import functions as F
 
 from labelflow.functions import english
 from labelflow.functions.literals import array_literal, hashed_lookup
-from labelflow.operators.lexicon import VERB_TAGS
+from labelflow.operators.lexicon import VERB_TAGS, Lexicon
 from labelflow.operators.lookup import Lookup
-from labelflow.sources.storage import checkpoint
 
-MAX_CUES = 20_000
+UNLISTED = "X"
+# The size of the model, which travels inside the tagging expression.
+MAX_CUES = 5000
 MAX_CUE_LENGTH = 40
 SMOOTHING = 0.1
 # How much likelier a listed word is to have its listed tag than any other, before reading context.
 DICTIONARY_ODDS = 1000
 
 
+def _score(odds: float) -> int:
+    return round(100 * math.log(odds))
+
+
 def _cues(words: Column, tags: Column, at: Column) -> Column:
     """What is known about the word at a position, other than its own dictionary tag."""
     word = F.get(words, at)
     shown = [
-        F.substring(word, -2, 2),
-        F.substring(word, -3, 3),
+        *(F.when(F.length(word) > size + 1, F.substring(word, -size, size)) for size in (2, 3)),
         F.coalesce(F.get(tags, at - 1), F.get(words, at - 1)),
         F.get(words, at + 1),
         F.get(tags, at + 1),
@@ -40,54 +46,47 @@ def _cues(words: Column, tags: Column, at: Column) -> Column:
 
 @dataclass(frozen=True)
 class ContextTagger:
-    """``priors`` and each entry of ``evidence`` hold a log-probability for each of ``tags``."""
+    """``priors`` and each entry of ``evidence`` hold a log-odds score for each of ``tags``."""
 
     dictionary: Lookup
     tags: list[str]
-    priors: list[float]
-    evidence: dict[str, list[float]]
+    priors: list[int]
+    evidence: dict[str, list[int]]
 
     @classmethod
     def fit(cls, rows: DataFrame, word_tags: DataFrame) -> "ContextTagger":
-        """Learn from ``message`` in one aggregation, keeping the commonest cues as the model."""
-        dictionary = Lookup(word_tags.select("token", "tag"))
-        cues = _cues(F.col("_words"), F.col("_tags"), F.col("at"))
-        counts = checkpoint(
+        """Learn from ``message`` in one pass. Common English verbs supplement ``word_tags``."""
+        common = Lexicon.load(rows.sparkSession).word_tags.join(word_tags, "token", "left_anti")
+        dictionary = Lookup(common.unionByName(word_tags))
+        # Every word also shows the empty cue, which thereby counts the words of each tag.
+        cues = F.concat(_cues(F.col("_words"), F.col("_tags"), F.col("at")), F.expr("array('')"))
+        commonest = (
             _with_words(rows.select("message"), dictionary)
-            .selectExpr("_words", "_tags", "posexplode_outer(_tags) AS (at, tag)")
-            .where("tag IS NOT NULL")
-            .select("tag", F.explode(F.array_append(cues, "")).alias("cue"))
+            .selectExpr("_words", "_tags", "posexplode_outer(_words) AS (at, word)")
+            .where(_is_word(F.col("word")))
+            .select(F.expr(f"nvl(_tags[at], '{UNLISTED}') AS tag"), F.explode(cues).alias("cue"))
             .groupBy("cue", "tag")
             .count()
-        )
-        totals = dict(sorted(counts.where("cue = ''").drop("cue").collect()))
-        commonest = (
-            counts.where(f"length(cue) BETWEEN 1 AND {MAX_CUE_LENGTH}")
+            .where(f"length(cue) <= {MAX_CUE_LENGTH}")
             .groupBy("cue")
-            .agg(F.expr("sum(count) AS n"), F.expr("collect_list((tag, count)) AS per_tag"))
+            .agg(F.expr("sum(count) AS n"), F.expr("map_from_entries(collect_list((tag, count)))"))
             .orderBy(F.desc("n"), "cue")
-            .limit(MAX_CUES)
+            .take(MAX_CUES)
         )
-        seen = defaultdict(dict)
-        for cue, tag, n in commonest.selectExpr("cue", "inline(per_tag)").collect():
-            seen[cue][tag] = n
-        n_words = sum(totals.values())
+        _, n_words, totals = commonest[0] if commonest else ("", 0, {})
+        tags = sorted(totals)
         # Smoothing towards a cue's overall rate keeps rare tags from profiting by unseen cues.
         evidence = {
-            cue: [
-                math.log(per_tag.get(tag, 0) / total + SMOOTHING * sum(per_tag.values()) / n_words)
-                for tag, total in totals.items()
-            ]
-            for cue, per_tag in seen.items()
+            cue: [_score(seen.get(tag, 0) / totals[tag] + SMOOTHING * n / n_words) for tag in tags]
+            for cue, n, seen in commonest
         }
-        priors = [math.log(total / n_words) for total in totals.values()]
-        return cls(dictionary, list(totals), priors, evidence)
+        return cls(dictionary, tags, [_score(totals[tag] / n_words) for tag in tags], evidence)
 
     def with_leading_tags(self, rows: DataFrame) -> DataFrame:
         """Add ``leading_tags``: per sentence, the tag of its first token, null for a non-word."""
         words, listed = F.col("_words"), F.col("_tags")
-        evidence_of = hashed_lookup(self.evidence, "array<float>")
-        tags, priors = array_literal(self.tags, "string"), array_literal(self.priors, "double")
+        evidence_of = hashed_lookup(self.evidence, "array<int>")
+        tags, priors = array_literal(self.tags, "string"), array_literal(self.priors, "int")
 
         def add_cue(scores: Column, cue: Column) -> Column:
             return F.coalesce(F.zip_with(scores, evidence_of(cue), lambda a, b: a + b), scores)
@@ -96,17 +95,19 @@ class ContextTagger:
             return F.get(tags, F.array_position(scores, F.array_max(scores)).cast("int") - 1)
 
         def tag_at(at: Column) -> Column:
-            def favoured(tag: Column, prior: Column) -> Column:
-                bonus = F.when(tag == F.get(listed, at), math.log(DICTIONARY_ODDS)).otherwise(0)
-                return prior + bonus
+            def before_context(tag: Column, prior: Column) -> Column:
+                own = F.get(listed, at)
+                favoured = F.when(tag == own, prior + _score(DICTIONARY_ODDS))
+                return favoured.when(own.isNull() | (tag != UNLISTED), prior)
 
-            start = F.zip_with(tags, priors, favoured)
+            start = F.zip_with(tags, priors, before_context)
             likeliest = F.aggregate(_cues(words, listed, at), start, add_cue, best)
-            return F.when(F.get(words, at).rlike(r"\A\p{L}"), likeliest)
+            return F.when(_is_word(F.get(words, at)), likeliest)
 
-        firsts = F.expr("array_compact(transform(_words, (word, at) -> if(word = '', at + 1, NULL)))")
-        tagged = _with_words(rows, self.dictionary)
-        return tagged.withColumn("leading_tags", F.transform(firsts, tag_at)).drop("_words", "_tags")
+        firsts = "array_compact(transform(_words, (word, at) -> if(word = '', at + 1, NULL)))"
+        leading_tags = F.transform(F.expr(firsts), tag_at)
+        tagged = _with_words(rows, self.dictionary).withColumn("leading_tags", leading_tags)
+        return tagged.drop("_words", "_tags")
 
     def with_starting_verb(self, rows: DataFrame) -> DataFrame:
         """Add ``leading_tags``, and ``starting_verb``: whether any of them is a plain verb."""
@@ -114,6 +115,10 @@ class ContextTagger:
         return self.with_leading_tags(rows).withColumn("starting_verb", is_verb)
 
 
+def _is_word(token: Column) -> Column:
+    return token.rlike(r"\A\p{L}")
+
+
 def _with_words(rows: DataFrame, dictionary: Lookup) -> DataFrame:
     """Add ``_words``, in which an empty string opens each sentence, and their listed ``_tags``."""
     sentences = F.transform(

@@ -127,7 +127,7 @@ def test_the_tagger_reads_an_unlisted_word_by_its_context(texts, table):
     assert column(tagged, "starting_verb") == [True, False, False, False]
 
 
-def test_the_tagger_recovers_verbs_held_out_of_its_dictionary(spark, sample_dir):
+def test_the_tagger_flags_better_than_a_dictionary_with_gaps(spark, sample_dir):
     data = Dataset(spark, sample_dir)
     messages, partial = data.table("messages"), data.table("word_tags").where("crc32(token) % 3 > 0")
     rows = data.lexicon.with_starting_verb(messages).withColumnRenamed("starting_verb", "truth")
@@ -141,6 +141,18 @@ def test_the_tagger_recovers_verbs_held_out_of_its_dictionary(spark, sample_dir)
     assert by_tagger > max(by_dictionary, 0.9)
 
 
+def test_the_tagger_tells_held_out_verbs_from_held_out_nouns(spark, sample_dir):
+    data = Dataset(spark, sample_dir)
+    words = data.table("word_tags").where(~F.col("token").isin(english.COMMON_VERBS))
+    tagger = ContextTagger.fit(data.table("messages"), words.where("crc32(token) % 3 > 0"))
+    held_out = words.where("crc32(token) % 3 = 0 AND tag IN ('VB', 'NN')").selectExpr(
+        "tag", "token || if(tag = 'VB', ' the road', ' of the town') AS message"
+    )
+    flagged = tagger.with_starting_verb(held_out).groupBy("tag")
+    shares = dict(flagged.agg(F.expr("avg(int(starting_verb))")).collect())
+    assert shares["VB"] > 0.9 and shares["NN"] < 0.1
+
+
 def test_every_message_gets_a_contextual_flag(spark, odd_dir):
     flagged = language.contextual_starting_verb(spark, odd_dir).where("starting_verb IS NOT NULL")
     messages = Dataset(spark, odd_dir).table("messages")
