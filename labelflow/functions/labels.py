@@ -26,20 +26,30 @@ def item_names(packed: Column | str) -> Column:
 
 def decode(packed: Column | str, n_labels: int) -> Column:
     """The ``label_values`` of a packed string: by position, each item's last character."""
-    last_characters = F.regexp_replace(packed, "[^;]+(?=[^;])", "")
-    non_digit_or_empty_item = "[^0-9;]|(?<![^;])(?![^;])"
-    digits = F.replace(F.regexp_replace(last_characters, non_digit_or_empty_item, UNKNOWN), F.lit(";"))
+    # Every item is given an unknown value to start with, so that an empty one ends in it.
+    opener = F.lit(f";{UNKNOWN}")
+    items = F.concat(opener, F.replace(packed, F.lit(";"), opener))
+    digits = F.regexp_replace(F.regexp_replace(items, ";[^;]*(?=[^;])", ""), "[^0-9]", UNKNOWN)
     return F.rpad(F.coalesce(digits, F.lit("")), n_labels, UNKNOWN)
 
 
+def characters(label_values: Column | str) -> Column:
+    return F.array_remove(F.split(label_values, ""), "")
+
+
+def digit_value(character: Column) -> Column:
+    """One character of ``label_values`` as an integer, null if unknown."""
+    return F.when(character != UNKNOWN, F.ascii(character) - ord("0"))
+
+
 def value_array(label_values: Column | str) -> Column:
     """``label_values`` as an array of integers, null where unknown."""
-    return F.regexp_extract_all(label_values, F.lit("."), 0).try_cast("array<int>")
+    return F.transform(characters(label_values), digit_value)
 
 
 def positive_positions(label_values: Column | str) -> Column:
     """The positions of the labels whose value is exactly 1."""
-    marked = F.transform(value_array(label_values), lambda value, at: F.when(value == 1, at))
+    marked = F.transform(characters(label_values), lambda digit, at: F.when(digit == "1", at))
     return F.array_compact(marked)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from labelflow.jobs.upserts import UpsertTable
 from labelflow.operators.cleaning import CLEAN_COLUMNS, MESSAGE_COLUMNS, CleanTable
 from labelflow.operators.labels import with_label_values
-from labelflow.operators.skew import salted_join
+from labelflow.operators.skew import attach
 from labelflow.sources.storage import checkpoint
 
 STAMP_COLUMNS = ["correction_id", "corrected_at"]
@@ -52,11 +52,13 @@ class CorrectedTable:
         that become equal collapse. Applying a correction again changes nothing.
         """
         current = self.read()
-        winners = latest_corrections(corrections).drop("n_corrections")
+        winners = checkpoint(with_label_values(latest_corrections(corrections), current.labels))
         stored = current.rows.selectExpr(*MESSAGE_COLUMNS, "(corrected_at, correction_id) AS stamp")
+        known = attach(stored, winners, "id", "inner")
+        unknown = winners.join(known.select("id").distinct(), "id", "left_anti")
         changed = (
-            salted_join(checkpoint(with_label_values(winners, current.labels)), stored, "id", "left")
-            .where("stamp IS NULL OR stamp < (corrected_at, correction_id)")
+            known.where("stamp < (corrected_at, correction_id)")
+            .unionByName(unknown, allowMissingColumns=True)
             .select(*CLEAN_COLUMNS, *STAMP_COLUMNS)
             .distinct()
         )

@@ -14,6 +14,8 @@ from labelflow.operators.cleaning import (
     pad_labels,
 )
 from labelflow.operators.records import parse_records, rejected_records
+from labelflow.operators.skew import attach
+from labelflow.session import concurrently
 from labelflow.sources import storage
 from labelflow.sources.tables import SCHEMAS, small_table
 from labelflow.sources.versions import Versions
@@ -45,25 +47,43 @@ class GrowingTable:
             raise ValueError(f"Batch {batch_no} is older than batch {max(finished)}")
         folders = list(finished.values())
         texts, annotations = normalise_sides(messages, categories, self.labels)
-        ids = messages.select("id").union(categories.select("id")).distinct()
-        paired = self._rows(folders, "both").join(ids, "id", "left_semi")
-
-        def side(delivered: DataFrame, waiting: str, is_new: str) -> DataFrame:
-            """One side's distinct rows, marked by whether they have yet to be paired."""
-            columns = delivered.columns
-            unpaired = delivered.union(self._rows(folders[-1:], waiting).select(columns))
-            marked = unpaired.selectExpr("*", "true AS new").union(paired.selectExpr(*columns, "false"))
-            return storage.checkpoint(marked.groupBy(columns).agg(F.expr(f"every(new) AS {is_new}")))
-
-        joined = outer_merge(
-            side(texts, "messages_only", "new_text"),
-            side(annotations, "categories_only", "new_labels"),
-        )
+        old_texts, old_annotations = self._paired_before(folders, texts, annotations)
+        sides = [
+            _marked(texts, self._rows(folders[-1:], "messages_only"), old_texts, "new_text"),
+            _marked(
+                annotations, self._rows(folders[-1:], "categories_only"), old_annotations, "new_labels"
+            ),
+        ]
+        joined = outer_merge(*concurrently(self._spark, storage.checkpoint, sides))
         added = pad_labels(joined.where("new_text OR new_labels"), self.labels)
         rows = added.selectExpr(*MESSAGE_COLUMNS, "matched AS `matched sides`", "label_values")
         with self._batches.writing(batch_no) as folder:
             CleanTable(rows, self.labels).wide().write.parquet(folder, partitionBy="matched sides")
 
+    def _paired_before(
+        self, folders: Sequence[str], texts: DataFrame, annotations: DataFrame
+    ) -> tuple[DataFrame, DataFrame]:
+        """The stored texts and annotations that delivered ones could repeat or pair with.
+
+        One more copy of a much-forwarded message needs that id's annotations, but not all its texts.
+        """
+        if not folders:
+            return texts.limit(0), annotations.limit(0)
+        this_text = f"xxhash64({', '.join(MESSAGE_COLUMNS)})"
+        all_texts, all_annotations = "xxhash64(id, 'texts')", "xxhash64(id, 'annotations')"
+        needs = storage.checkpoint(
+            texts.selectExpr(f"explode(array({this_text}, {all_annotations})) AS need")
+            .union(annotations.selectExpr(f"explode(array({all_texts}, {all_annotations}))"))
+            .distinct()
+        )
+        paired = self._rows(folders, "both")
+
+        def needed(columns: list[str], *answers: str) -> DataFrame:
+            offered = paired.selectExpr(*columns, f"explode(array({', '.join(answers)})) AS need")
+            return attach(offered, needs, "need", "inner").drop("need")
+
+        return needed(texts.columns, this_text, all_texts), needed(annotations.columns, all_annotations)
+
     def _rows(self, folders: Sequence[str], matched: str) -> DataFrame:
         schema = ", ".join([SCHEMAS["messages"], *(f"{quoted(name)} int" for name in self.labels)])
         paths = [path for at in folders for path in storage.glob(self._spark, f"{at}/*={matched}")]
@@ -73,6 +93,13 @@ class GrowingTable:
         return CleanTable.from_wide(stored).rows
 
 
+def _marked(delivered: DataFrame, waiting: DataFrame, paired: DataFrame, is_new: str) -> DataFrame:
+    """One side's distinct rows, with a column ``is_new`` that is true for those not yet paired."""
+    unpaired = delivered.union(waiting.select(delivered.columns))
+    marked = unpaired.selectExpr("*", "true AS new").union(paired.selectExpr("*", "false"))
+    return marked.groupBy(delivered.columns).agg(F.expr(f"every(new) AS {is_new}"))
+
+
 def merge_delivery(table: GrowingTable, records: DataFrame, quarantine: str, batch_no: int) -> None:
     """Merge delivered CSV records, and set the rejected ones aside with their file and reason."""
     rejects = Versions(records.sparkSession, quarantine)

@@ -178,12 +178,12 @@ class Sample:
         odd_factor, offset = random.integers(0, 2**64, 2, np.uint64) | np.uint64(1)
         chance = (row_hashes.view(np.uint64) * odd_factor + offset) / 2.0**64
         self.block = block
-        self.classes = classes
         self.draws = DRAW_ODDS.searchsorted(chance).astype(np.uint8)
+        self.outcomes = classes * np.uint8(1 << DRAW_BITS) + self.draws[:, None]
 
     def root_counts(self, n_classes: int) -> np.ndarray:
-        draws = self.draws.astype(np.float64)
-        return np.stack([draws @ (self.classes == value) for value in range(n_classes)])
+        seen = [np.bincount(label, minlength=n_classes << DRAW_BITS) for label in self.outcomes.T]
+        return (np.reshape(seen, (len(seen), n_classes, -1)) @ np.arange(2.0**DRAW_BITS)).T.copy()
 
     def entries(self, features: np.ndarray) -> Block:
         """The cells of the ascending ``features`` in the drawn rows."""
@@ -204,9 +204,8 @@ class Sample:
         # One integer per entry and label holds node, cell, class and draws; sorting groups them.
         keys = position.take(row, axis=0).astype(key_type, copy=False)
         keys <<= node_shift
-        keys |= self.classes.take(row, axis=0) << DRAW_BITS
-        cell_no = np.repeat(np.arange(len(starts), dtype=key_type), lengths)
-        keys |= (cell_no << cell_shift | self.draws.take(row))[:, None]
+        keys |= self.outcomes.take(row, axis=0)
+        keys |= np.repeat(np.arange(len(starts), dtype=key_type) << cell_shift, lengths)[:, None]
         keys = keys.ravel()
         keys.sort()
 
@@ -243,7 +242,7 @@ def best_splits(grove: Grove, histogram: CellCounts) -> CellCounts:
         return histogram
     starts, lengths = runs(node.astype(np.int64) << 32 | cell >> BIN_BITS)
     moved = np.cumsum(counts, axis=1)
-    moved -= np.repeat(moved.take(starts, axis=1) - counts.take(starts, axis=1), lengths, axis=1)
+    moved -= (moved - counts).take(np.repeat(starts, lengths), axis=1)
     starts, lengths = runs(node)
     stayed = np.repeat(grove.counts.take(node[starts], axis=1), lengths, axis=1)
     stayed -= moved

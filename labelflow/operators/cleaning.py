@@ -14,6 +14,7 @@ from labelflow.operators.labels import (
     with_label_values,
 )
 from labelflow.operators.skew import find_hot_keys, key_counts, salted_join
+from labelflow.sources.tables import spread
 
 TEXT_COLUMNS = ["message", "original", "genre"]
 MESSAGE_COLUMNS = ["id", *TEXT_COLUMNS]
@@ -62,8 +63,8 @@ def normalise_sides(
     It is handed to the message side, so that joining distinct sides gives distinct rows.
     """
     is_blank = f"id IS NULL AND label_values = '{UNKNOWN * len(labels)}'"
-    annotations = with_label_values(categories.select("id", "categories"), labels)
-    blanks = annotations.where(is_blank).select("id")
+    annotations = with_label_values(spread(categories.select("id", "categories")), labels)
+    blanks = with_label_values(categories, labels).where(is_blank).select("id")
     return (
         empty_as_null(messages).unionByName(blanks, allowMissingColumns=True),
         annotations.where(f"NOT ({is_blank})"),

@@ -107,7 +107,8 @@ def top_terms_per_label(vectors: DataFrame, vocabulary: Vocabulary, k: int = 20)
     )
     return (
         one_row_per_feature(marked, ["positives"])
-        .selectExpr("explode(positives) AS label_no", "feature_no", "weight")
+        .selectExpr("explode_outer(positives) AS label_no", "feature_no", "weight")
+        .where("label_no IS NOT NULL")
         .groupBy("label_no", "feature_no")
         .agg(F.expr("sum(weight) AS total"), F.expr("count(*) AS n_rows"))
         .selectExpr("*", "total / max(n_rows) OVER (PARTITION BY label_no) AS mean_weight")

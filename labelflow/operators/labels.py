@@ -52,29 +52,26 @@ def with_label(rows: DataFrame, labels: Sequence[str]) -> DataFrame:
 
 def one_row_per_label(rows: DataFrame) -> DataFrame:
     """Replace ``label_values`` by ``label_no`` and ``label_value``."""
-    values = F.posexplode(packed.value_array("label_values")).alias("label_no", "label_value")
-    return rows.select("*", values).drop("label_values")
+    digits = F.posexplode(packed.characters("label_values")).alias("label_no", "label_value")
+    unpacked = rows.select("*", digits).drop("label_values")
+    return unpacked.withColumn("label_value", packed.digit_value(F.col("label_value")))
 
 
 def one_column_per_label(rows: DataFrame, labels: Sequence[str]) -> DataFrame:
     """Replace ``label_values`` by an integer column for each label, after the other columns."""
     others = [name for name in rows.columns if name != "label_values"]
     check_label_names(labels, others)
-    values = [
-        f"try_cast(nullif(substr(label_values, {at}, 1), '?') AS int) AS {quoted(label)}"
-        for at, label in enumerate(labels, start=1)
-    ]
-    return rows.selectExpr(*map(quoted, others), *values)
+    values = [f"label_values[{at}] AS {quoted(label)}" for at, label in enumerate(labels)]
+    unpacked = rows.withColumn("label_values", packed.value_array("label_values"))
+    return unpacked.selectExpr(*map(quoted, others), *values)
 
 
 def from_label_columns(rows: DataFrame, labels: Sequence[str]) -> DataFrame:
     """Undo ``one_column_per_label``. A value that is not a single digit counts as unknown."""
     others = [quoted(name) for name in rows.columns if name not in labels]
-    digits = ", ".join(
-        f"if({column} BETWEEN 0 AND 9, char(48 + int({column})), '?')"
-        for column in map(quoted, labels)
-    )
-    return rows.selectExpr(*others, f"concat({digits}) AS label_values")
+    values = f"cast(array({', '.join(map(quoted, labels))}) AS array<int>)"
+    digits = f"transform({values}, value -> if(value >= 0 AND value <= 9, char(48 + value), '?'))"
+    return rows.selectExpr(*others, f"array_join({digits}, '') AS label_values")
 
 
 def find_faults(categories: DataFrame, labels: Sequence[str]) -> DataFrame:

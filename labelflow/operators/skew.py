@@ -12,7 +12,7 @@ from labelflow.session import shuffle_partitions
 
 # A key with fewer rows than this is no burden to a task, whatever its share.
 MIN_ROWS_PER_SALT = 500
-MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def key_counts(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
@@ -101,11 +101,11 @@ def salted_join(
     return joined.selectExpr(f"coalesce(_left_key, _right_key) AS {quoted(key)}", *columns)
 
 
-def attach(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """Left-join a table of a few numbers per key: by broadcast if it is counted to be small."""
+def attach(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Join a table of short rows, by broadcast if it is counted to be small and salted if not."""
     if table.count() <= MAX_BROADCAST_ROWS:
-        return rows.join(F.broadcast(table), key, "left")
-    return salted_join(rows, table, key, "left")
+        return rows.join(F.broadcast(table), key, how)
+    return salted_join(rows, table, key, how)
 
 
 def top_per_group(

@@ -156,15 +156,12 @@ def fold_vocabulary_table(
     """
     n_documents = {fold: sum(sizes.values()) - size for fold, size in sizes.items()}
     statistics = checkpoint(
-        term_statistics(documents, max(rule.max_ngram for rule in rules), ["fold"])
+        term_occurrences(documents, max(rule.max_ngram for rule in rules), ["fold"])
         .groupBy("term")
         .agg(
             F.expr("regexp_count(term, ' ') + 1 AS ngram"),
-            F.expr("sum(term_count) AS total"),
-            *(
-                F.expr(f"array({', '.join(_outside(name, fold) for fold in sizes)}) AS {name}s")
-                for name in ("term_count", "doc_freq")
-            ),
+            F.expr(f"{_counts_outside(sizes, 'NOT is_document')} AS term_counts"),
+            F.expr(f"{_counts_outside(sizes, 'is_document')} AS doc_freqs"),
         )
     )
     fits = [
@@ -187,7 +184,7 @@ def fold_vocabulary_table(
         "max_ngram: int, max_terms: int, min_count: bigint>"
     )
     contenders = (
-        statistics.where(f"total >= {min(fit['min_count'] for fit in fits)}")
+        statistics.where(f"array_max(term_counts) >= {min(fit['min_count'] for fit in fits)}")
         .select("*", F.inline(array_literal(fits, fit_type)))
         .selectExpr("*", "term_counts[at] AS term_count", "doc_freqs[at] AS doc_freq")
         .where("term_count >= min_count AND doc_freq <= max_doc_freq AND ngram <= max_ngram")
@@ -199,8 +196,8 @@ def fold_vocabulary_table(
     )
 
 
-def _outside(statistic: str, fold: int) -> str:
-    return f"sum(if(fold = {fold}, 0, {statistic}))"
+def _counts_outside(folds: Iterable[int], condition: str) -> str:
+    return f"array({', '.join(f'count_if({condition} AND fold <> {fold})' for fold in folds)})"
 
 
 def _lowest_useful_count(statistics: DataFrame, rule: VocabularyRule, fewest_documents: int) -> int:

@@ -140,4 +140,4 @@ def join_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def conflicting_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids and labels whose annotations disagree, which deduplication leaves in the data."""
     data = Dataset(spark, data_dir)
-    return labels.find_conflicts(data.table("categories"), data.labels)
+    return labels.find_conflicts(data.spread("categories"), data.labels)
