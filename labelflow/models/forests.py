@@ -142,13 +142,10 @@ class _Ballot:
         votes = carried.reshape(shape).copy() if len(carried) else np.zeros(shape, np.float32)
         block = Block.of(cells)
         for grove in groves_from_table(shared.value):
-            cast = {}
+            position = grove.locate(block)
             for at, (n_trees, min_split) in enumerate(self.variants):
                 if grove.number < n_trees:
-                    if min_split not in cast:
-                        voter = grove.pruned(min_split) if min_split > 2 else grove
-                        cast[min_split] = voter.vote(block)
-                    votes[:, at] += cast[min_split]
+                    votes[:, at] += grove.class_shares(min_split).take(position, axis=0)
         return votes
 
     def collect(self, shared: Broadcast):

@@ -9,7 +9,7 @@ non-zero weights of the features tried, not to rows times features.
 import io
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -120,22 +120,16 @@ class Grove:
             yield children, counts[:, children], counts[:, self.parent[children]]
             counts[:, self.parent[children]] += counts[:, children]
 
-    def pruned(self, min_split: float) -> "Grove":
-        """The grove that a larger ``min_split`` would have grown."""
-        counts, keep = self.counts.copy(), np.ones(len(self.parent), bool)
-        for children, moved, stayed in self.splits_backwards():
-            undone = (moved + stayed).sum(axis=0) < min_split
-            counts[:, self.parent[children[undone]]] += moved[:, undone]
-            keep[children[undone]] = False
-        parent = (np.cumsum(keep) - 1)[self.parent[keep]]
-        return replace(
-            self, parent=parent, level=self.level[keep], cut=self.cut[keep], counts=counts[:, keep]
-        )
-
-    def vote(self, block: Block) -> np.ndarray:
-        """The class shares (rows x labels x classes) of the nodes in which the rows end."""
-        shares = self.counts / np.maximum(self.counts.sum(axis=0), 1)
-        return np.ascontiguousarray(shares.T, np.float32).take(self.locate(block), axis=0)
+    def class_shares(self, min_split: int) -> np.ndarray:
+        """Each node's vote (nodes x classes), as if nodes below ``min_split`` had not been split."""
+        counts, undone = self.counts.copy(), []
+        for children, moved, stayed in self.splits_backwards() if min_split > 2 else ():
+            is_small = (moved + stayed).sum(axis=0) < min_split
+            counts[:, self.parent[children[is_small]]] += moved[:, is_small]
+            undone.append(children[is_small])
+        for children in reversed(undone):
+            counts[:, children] = counts[:, self.parent[children]]
+        return np.ascontiguousarray((counts / np.maximum(counts.sum(axis=0), 1)).T, np.float32)
 
     def gains(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The label, the feature and the row-weighted fall in Gini impurity of each split."""

@@ -14,7 +14,7 @@ from labelflow.operators.features import BlockWeights, with_features
 from labelflow.operators.vocabulary import VocabularyRule, fit_vocabulary
 from labelflow.plans.dataset import Dataset
 from labelflow.sources.storage import checkpoint
-from tests.support import bag, column, planted_rows
+from tests.support import bag, planted_rows
 
 LABELS = ["needs_water", "severity", "never_set"]
 ROWS = "id bigint, message string, label_values string"

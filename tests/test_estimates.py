@@ -23,7 +23,9 @@ def test_the_sketched_vocabulary_matches_the_exact_one(spark, data_dir):
     assert_within_allowance(dict(terms.approx_vocabulary(spark, data_dir).collect()), exact, true_counts)
 
 
-@pytest.mark.parametrize("rule, n_counters", [(VocabularyRule(2, 25, 40), 900), (VocabularyRule(2, 1, 20), 1 << 20)])
+@pytest.mark.parametrize(
+    "rule, n_counters", [(VocabularyRule(2, 25, 40), 900), (VocabularyRule(2, 1, 20), 1 << 20)]
+)
 def test_the_sketch_widens_past_noisy_or_pruned_counters(spark, sample_dir, rule, n_counters):
     documents = Dataset(spark, sample_dir).documents()
     found = estimates.sketch_vocabulary(documents, rule, n_counters)
@@ -80,6 +82,7 @@ def test_a_sampled_preview_withstands_copies_and_a_much_annotated_id(spark):
         estimates.preview_prevalence(rows, categories, labels, sample_rows=40_000)
         for rows in (messages, messages.repartition(5))
     )
-    found, true = dict(first.select("label", "est_pct").collect()), dict(exact.select("label", "pct").collect())
+    found = dict(first.select("label", "est_pct").collect())
+    true = dict(exact.select("label", "pct").collect())
     assert found != true and found == pytest.approx(true, abs=1)
     assert bag(first) == bag(second)
