@@ -17,10 +17,11 @@ from labelflow.operators.lexicon import Lexicon
 from labelflow.operators.metrics import to_three_decimals
 from labelflow.operators.splits import N_FOLDS
 from labelflow.session import build_session
+from labelflow.sources.catalog import load_table, save_jdbc_table
 from labelflow.sources.tables import small_table
 
 SHOWN_ROWS = 200
-TABLE = "a path with a slash, or a catalog name"
+TABLE = "a path with a slash, a catalog name, or jdbc:URL#TABLE"
 TUNABLE = {
     "max_ngram": int,
     "max_df_pct": int,
@@ -38,6 +39,13 @@ def _etl(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return table.rows.selectExpr("count(*) AS n_rows", f"{len(table.labels)} AS n_labels")
 
 
+def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Copy a stored table into a new table of an external database."""
+    rows = load_table(spark, args.table)
+    save_jdbc_table(rows, args.url, args.name)
+    return rows.selectExpr("count(*) AS n_rows")
+
+
 def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Tune, train and save the classifier, and show its hold-out metrics."""
     lexicon = Lexicon.load(spark, args.lemmas, args.word_tags)
@@ -100,7 +108,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="the Spark master, if not set by spark-submit")
     commands = parser.add_subparsers(required=True)
 
-    def command(name: str, run: Callable, **arguments: str) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, /, **arguments: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
         for argument, meaning in arguments.items():
@@ -112,6 +120,7 @@ def _parser() -> argparse.ArgumentParser:
     etl.add_argument("--name", help="also register the table in the catalog")
     etl.add_argument("--strict", action="store_true", help="fail on undecodable label strings")
     etl.add_argument("--null-values", nargs="+", default=(), help="texts to read as null")
+    command("export", _export, table=TABLE, url="a JDBC URL", name="the new table's name")
     _add_training_options(command("train", _train, clean_table=TABLE, model="a folder"))
     command("overview", _overview, clean_table=TABLE, target="a folder")
     command("score", _score, model="a saved model", requests=TABLE, target="a new folder")

@@ -85,12 +85,13 @@ class GrowingTable:
         return needed(texts.columns, this_text, all_texts), needed(annotations.columns, all_annotations)
 
     def _rows(self, folders: Sequence[str], matched: str) -> DataFrame:
+        """The rows of those batches whose sides fit the pattern ``matched``."""
         schema = ", ".join([SCHEMAS["messages"], *(f"{quoted(name)} int" for name in self.labels)])
-        paths = [path for at in folders for path in storage.glob(self._spark, f"{at}/*={matched}")]
-        stored = small_table(self._spark, [], schema)
-        if paths:
-            stored = self._spark.read.schema(schema).parquet(*paths)
-        return CleanTable.from_wide(stored).rows
+        written = storage.glob(self._spark, f"{self._batches.path}/*/*={matched}")
+        paths = [path for path in written if path.rpartition("/")[0] in folders]
+        if not paths:
+            return small_table(self._spark, [], f"{SCHEMAS['messages']}, label_values string")
+        return CleanTable.from_wide(self._spark.read.schema(schema).parquet(*paths)).rows
 
 
 def _marked(delivered: DataFrame, waiting: DataFrame, paired: DataFrame, is_new: str) -> DataFrame:

@@ -10,7 +10,7 @@ from labelflow.models.arrays import flatten, owners, ranges, runs
 
 # Distances are compared at nine decimals, so equal texts tie whatever the order of summation.
 SCALE = 10**9
-ROWS_PER_PRODUCT = 512
+ROWS_PER_PRODUCT = 256
 NOT_FOUND = np.iinfo(np.int64).max
 
 

@@ -12,7 +12,7 @@ levels. Both ways give the same trees.
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import islice
+from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -106,11 +106,12 @@ def fit_forests(
 ) -> Forests:
     """Learn each digit of ``label_values`` from ``feature_nos`` and ``weights`` in (0, 1].
 
-    Every tree sees a bootstrap sample of all rows and splits by Gini impurity, trying the square
-    root of the features. ``n_tasks`` is how many tasks may share a small training set.
+    Every tree sees a bootstrap sample of all rows, drawn by a hash of ``id`` and ``message``, and
+    splits by Gini impurity, trying the square root of the features. A label's forest does not depend
+    on the other labels. ``n_tasks`` is how many tasks may share a small training set.
     """
     rows = vectors.selectExpr(
-        "xxhash64(id, message, label_values) AS row_hash", "label_values", f"{CELLS} AS cells"
+        "xxhash64(id, message) AS row_hash", "label_values", f"{CELLS} AS cells"
     ).persist()
     try:
         classes, n_rows, n_bytes = _describe(rows)
@@ -129,20 +130,18 @@ def fit_forests(
 
 def _describe(rows: DataFrame) -> tuple[list[list[int]], int, int]:
     """The values that each label takes, the number of rows, and their size in a task."""
-    vectors = rows.groupBy("label_values").agg(
-        F.expr("count(*) AS n_rows"),
-        F.expr("sum(16 + length(label_values) + 4 * size(cells)) AS n_bytes"),
-    )
-    per_label = sorted(
-        one_row_per_label(vectors)
-        .groupBy("label_no")
-        .agg(F.expr("(sort_array(collect_set(label_value)), sum(n_rows), sum(n_bytes))"))
+    sized = rows.selectExpr("label_values", "16 + length(label_values) + 4 * size(cells) AS size")
+    seen = sorted(
+        one_row_per_label(sized)
+        .groupBy("label_no", "label_value")
+        .agg(F.expr("count(*) AS n_rows"), F.expr("sum(size) AS n_bytes"))
         .collect()
     )
-    if not per_label:
+    if not seen:
         raise ValueError("There are no labelled rows to learn from")
-    _, n_rows, n_bytes = per_label[0][1]
-    return [summary[0] for _, summary in per_label], n_rows, n_bytes
+    labels = [list(values) for _, values in groupby(seen, key=lambda row: row.label_no)]
+    classes = [[row.label_value for row in values] for values in labels]
+    return classes, sum(row.n_rows for row in labels[0]), sum(row.n_bytes for row in labels[0])
 
 
 def _grow_in_tasks(rows: DataFrame, recipe: _Recipe, n_trees: int, n_tasks: int) -> DataFrame:
@@ -151,9 +150,9 @@ def _grow_in_tasks(rows: DataFrame, recipe: _Recipe, n_trees: int, n_tasks: int)
         groves = []
         for number, sample in zip(numbers, recipe.samples(table, numbers)):
             grove = Grove.of_roots(number, sample.root_counts(recipe.n_classes))
-            position = grove.locate(sample.block)
+            position = grove.locate(sample)
             for level, features in enumerate(recipe.features(number), start=1):
-                entries = sample.entries(features)
+                entries = sample.holding(features)
                 histogram = sample.histogram(grove, position, entries, recipe.min_split)
                 grove.add_level(level, best_splits(grove, histogram))
                 grove.descend(level, entries, position)
@@ -191,8 +190,8 @@ def _count_level(
 ) -> Iterator[pa.RecordBatch]:
     groves = list(groves_from_table(shared.value))
     for grove, sample in zip(groves, recipe.samples(rows, [grove.number for grove in groves])):
-        entries = sample.entries(recipe.features(grove.number)[level - 1])
-        histogram = sample.histogram(grove, grove.locate(sample.block), entries, recipe.min_split)
+        entries = sample.holding(recipe.features(grove.number)[level - 1])
+        histogram = sample.histogram(grove, grove.locate(sample), entries, recipe.min_split)
         yield _to_rows(recipe, grove.number, histogram)
 
 

@@ -17,13 +17,16 @@ from pyspark.sql import functions as F
 from labelflow.functions.literals import array_literal
 from labelflow.models.distances import nearest_in_tile
 from labelflow.operators.features import DEFAULT_WEIGHTS, BlockWeights
-from labelflow.operators.skew import attach
+from labelflow.operators.skew import attach, salted_join
 from labelflow.session import task_slots
 from labelflow.sources.storage import checkpoint
+from labelflow.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
 VECTOR = ["feature_nos", "weights", "starting_verb"]
+# 96 bits, so that different vectors do not share a key even among trillions.
+VECTOR_KEY = "(xxhash64({0}) AS high, hash({0}) AS low)".format(", ".join(VECTOR))
 # The most rows of one side that a task holds at once.
 MAX_TILE_ROWS = 200_000
 AUDITED_QUERIES = 250
@@ -62,9 +65,16 @@ class NeighbourSearch:
         A term with more than ``bucket_rows`` candidates is divided by a weighted MinHash, which
         tends to keep similar messages together. Some queries are also answered exactly, and the
         search widens until their recall reaches ``min_recall``; at its widest it is exact.
+        Queries with equal vectors are searched for once.
         """
-        queries = checkpoint(queries.select("query", *VECTOR))
-        audited = queries.orderBy(F.expr("xxhash64(query, feature_nos)")).limit(AUDITED_QUERIES)
+        keyed = checkpoint(queries.selectExpr("query AS asker", f"{VECTOR_KEY} AS query", *VECTOR))
+        distinct = checkpoint(keyed.drop("asker").distinct())
+        found = self._widen_until(distinct, min_recall, n_keys, bucket_rows)
+        answered = salted_join(keyed.select("query", "asker"), found, "query")
+        return answered.drop("query").withColumnRenamed("asker", "query")
+
+    def _widen_until(self, queries: DataFrame, min_recall: float, n_keys: int, bucket_rows: int) -> DataFrame:
+        audited = queries.orderBy("query").limit(AUDITED_QUERIES)
         truth = checkpoint(self.exact(checkpoint(audited)))
         # Candidates that share no term with a query differ only in their flag and in being empty,
         # so the first k of each such kind stand in for the rest, and meet every query.
@@ -121,19 +131,17 @@ class NeighbourSearch:
 
     def _tiled(self, sharded: DataFrame) -> DataFrame:
         """Deal the shards out to tasks. A crowded one becomes a grid of tiles of bounded size."""
-        sizes = checkpoint(
-            sharded.groupBy("shard").agg(
-                F.expr("count(query) AS n_queries"), F.expr("count(candidate) AS n_candidates")
-            )
-        )
-        n_rows = sizes.selectExpr("nvl(sum(n_queries + n_candidates), 1)").first()[0]
+        counted = sharded.groupBy("shard").agg(F.count("query"), F.count("candidate"))
+        # There are about as many shards as tasks, which bounds what comes back.
+        sizes = counted.collect()
+        n_rows = sum(n_queries + n_candidates for _, n_queries, n_candidates in sizes)
         n_tasks = max(self._n_tasks, math.ceil(n_rows / self._max_tile_rows))
-        tile_rows = math.ceil(n_rows / n_tasks)
-        grids = sizes.selectExpr(
-            "shard",
-            f"ceil(n_queries / {tile_rows}) AS across",
-            f"greatest(ceil(n_candidates / {tile_rows}), 1) AS down",
-        ).where("across * down > 1")
+        crowded = [
+            (shard, *(max(math.ceil(n * n_tasks / n_rows), 1) for n in sides))
+            for shard, *sides in sizes
+            if max(sides) * n_tasks > n_rows
+        ]
+        grids = small_table(sharded.sparkSession, crowded, "shard int, across bigint, down bigint")
         line, column = "pmod(hash(query), across)", "pmod(hash(candidate), down)"
         tiles = f"""CASE WHEN across IS NULL THEN array(0L)
             WHEN query IS NOT NULL THEN sequence({line}, across * down - 1, across)

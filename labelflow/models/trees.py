@@ -88,7 +88,7 @@ class Grove:
         self.cut = np.concatenate([self.cut, splits.cell], dtype=np.int32)
         self.level = np.concatenate([self.level, np.full(len(splits.node), level, np.int32)])
 
-    def descend(self, level: int, block: Block, position: np.ndarray) -> None:
+    def descend(self, level: int, block: "Block | Sample", position: np.ndarray) -> None:
         """Move the rows that pass a test of ``level``; ``position`` is rows x labels."""
         children = self.made_at(level)
         if not len(children):
@@ -105,7 +105,7 @@ class Grove:
         entry, label = np.divmod(passes, position.shape[1])
         position[row[entry], label] = child_of[nodes.ravel()[passes]]
 
-    def locate(self, block: Block) -> np.ndarray:
+    def locate(self, block: "Block | Sample") -> np.ndarray:
         """The node in which each row ends, per label."""
         position = np.tile(self.made_at(0).astype(np.int32), (block.n_rows, 1))
         for level in range(1, self.level[-1] + 1):
@@ -171,7 +171,7 @@ class Sample:
     ):
         odd_factor, offset = random.integers(0, 2**64, 2, np.uint64) | np.uint64(1)
         chance = (row_hashes.view(np.uint64) * odd_factor + offset) / 2.0**64
-        self.block = block
+        self.block, self.n_rows = block, block.n_rows
         self.draws = DRAW_ODDS.searchsorted(chance).astype(np.uint8)
         self.outcomes = classes * np.uint8(1 << DRAW_BITS) + self.draws[:, None]
 
@@ -179,7 +179,7 @@ class Sample:
         seen = [np.bincount(label, minlength=n_classes << DRAW_BITS) for label in self.outcomes.T]
         return (np.reshape(seen, (len(seen), n_classes, -1)) @ np.arange(2.0**DRAW_BITS)).T.copy()
 
-    def entries(self, features: np.ndarray) -> Block:
+    def holding(self, features: np.ndarray) -> Block:
         """The cells of the ascending ``features`` in the drawn rows."""
         held = self.block.holding(features)
         return held.take(self.draws.take(held.row).nonzero()[0])

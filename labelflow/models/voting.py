@@ -91,15 +91,10 @@ def cross_validate_votes(
     def score(fold: int) -> list[tuple]:
         vocabulary = vocabularies[rule, fold]
         voters = as_voters(folded.where(f"fold <> {fold}"), vocabulary)
-        queries = (
-            with_tfidf(folded.where(f"fold = {fold}"), vocabulary)
-            .groupBy("label_values", *VECTOR)
-            .count()
-            .selectExpr(f"struct(xxhash64({', '.join(VECTOR)}), label_values, count) AS query", *VECTOR)
-        )
+        queries = as_voters(folded.where(f"fold = {fold}"), vocabulary).toDF("query", *VECTOR)
         search = NeighbourSearch(voters, max(ks), weightings, n_tasks)
         votes = vote(search.approximate(queries, min_recall), ks, n_labels)
-        right = F.expr("sum(if(predicted = query.label_values, query.count, 0))")
+        right = F.expr("count_if(predicted = query.label_values)")
         n_exact = {
             VoteParams(k, weightings[weighting]): n
             for k, weighting, n in votes.groupBy("k", "weighting").agg(right).collect()

@@ -107,7 +107,7 @@ def preview_prevalence(
     A smaller genre is read whole, as is any id with so many annotations that it could tip a sample.
     """
     wanted = empty_as_null(messages).where(F.col("genre").isin(*genres))
-    content = f"xxhash64(to_json(struct({', '.join(MESSAGE_COLUMNS)})))"
+    content = f"xxhash64({', '.join(MESSAGE_COLUMNS)})"
     sizes = wanted.groupBy("genre").agg(F.expr(f"approx_count_distinct({content})")).collect()
     strides = {genre: max(size // sample_rows, 1) for genre, size in sizes}
     heavy = categories.groupBy("id").count().where(f"count > {MANY_ANNOTATIONS}")

@@ -69,9 +69,9 @@ def one_column_per_label(rows: DataFrame, labels: Sequence[str]) -> DataFrame:
 def from_label_columns(rows: DataFrame, labels: Sequence[str]) -> DataFrame:
     """Undo ``one_column_per_label``. A value that is not a single digit counts as unknown."""
     others = [quoted(name) for name in rows.columns if name not in labels]
-    values = f"cast(array({', '.join(map(quoted, labels))}) AS array<int>)"
-    digits = f"transform({values}, value -> if(value >= 0 AND value <= 9, char(48 + value), '?'))"
-    return rows.selectExpr(*others, f"array_join({digits}, '') AS label_values")
+    digit = "coalesce(get(split('0123456789', ''), int({})), '?')"
+    digits = ", ".join(digit.format(quoted(label)) for label in labels)
+    return rows.selectExpr(*others, f"concat({digits}) AS label_values")
 
 
 def find_faults(categories: DataFrame, labels: Sequence[str]) -> DataFrame:

@@ -12,6 +12,8 @@ from labelflow.session import shuffle_partitions
 
 # A key with fewer rows than this is no burden to a task, whatever its share.
 MIN_ROWS_PER_SALT = 500
+# Salts fall into partitions by chance, so they are made small enough for several to share one.
+SALTS_PER_SHARE = 8
 MAX_BROADCAST_ROWS = 1_000_000
 
 
@@ -29,7 +31,7 @@ def find_hot_keys(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     result safe to broadcast leaves none of them out. Only the key columns are read.
     """
     most = 2 * shuffle_partitions(left.sparkSession)
-    share = f"greatest(n_rows / {most}, {MIN_ROWS_PER_SALT})"
+    per_salt = f"greatest(n_rows / {most * SALTS_PER_SHARE}, {MIN_ROWS_PER_SALT})"
     return (
         key_counts(left, right, key)
         .selectExpr("*", "explode(array(false, true)) AS is_total")
@@ -42,8 +44,8 @@ def find_hot_keys(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
             "collect_list((_key, n_left, n_right)) FILTER (WHERE NOT is_total) AS largest",
         )
         .selectExpr("n_rows", "inline(largest) AS (_key, n_left, n_right)")
-        .selectExpr("_key", f"ceil(n_left / {share}) AS _across", f"ceil(n_right / {share}) AS _down")
-        .where("greatest(_across, _down) > 1")
+        .where(f"greatest(n_left, n_right) > greatest(n_rows / {most}, {MIN_ROWS_PER_SALT})")
+        .selectExpr("_key", f"ceil(n_left / {per_salt}) AS _across", f"ceil(n_right / {per_salt}) AS _down")
     )
 
 

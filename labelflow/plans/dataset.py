@@ -74,6 +74,10 @@ class Dataset:
         """The train rows and the test rows, analysed once."""
         return train_and_test(checkpoint(self.lexicon.analyse(self.usable_rows())))
 
+    def tokenised_split(self) -> tuple[DataFrame, DataFrame]:
+        """As ``split``, for work that has no use for the verb flag."""
+        return train_and_test(checkpoint(self.lexicon.with_tokens(self.usable_rows())))
+
     def fit_model(self) -> MessageModel:
         return MessageModel.fit(self.split[0], self.labels, self.lexicon)
 

@@ -58,10 +58,12 @@ def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def multi_label_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and save a forest per label, and let the saved model predict the test rows."""
+    """Fit and save the text features and a forest per label, and predict the test rows."""
     data = Dataset(spark, data_dir)
-    model = MessageModel.load(spark, data.save_model(data.fit_model()))
-    return model.predict_documents(data.split[1]).drop("probabilities")
+    model = data.fit_model()
+    answers = checkpoint(model.predict_documents(data.split[1]).drop("probabilities"))
+    data.save_model(model)
+    return answers
 
 
 def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +120,7 @@ def extended_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_decision_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """A five-level keyword tree per label, as a readable counterpart to the forests."""
-    train, _ = Dataset(spark, data_dir).split
+    train, _ = Dataset(spark, data_dir).tokenised_split()
     return grow_keyword_trees(train, fit_vocabulary(train))
 
 

@@ -31,7 +31,9 @@ def save_table(
 
 
 def load_table(spark: SparkSession, source: str) -> DataFrame:
-    """Load a Parquet folder if ``source`` holds a slash, and a catalog table otherwise."""
+    """Load ``jdbc:URL#TABLE``, or a Parquet path, which holds a slash, or a catalog table."""
+    if source.startswith("jdbc:"):
+        return load_jdbc_table(spark, *source.rsplit("#", 1))
     return spark.read.parquet(source) if "/" in source else spark.table(source)
 
 

@@ -45,10 +45,14 @@ def column(frame, name):
     return [row[0] for row in frame.select(name).collect()]
 
 
+def executed_plan(frame):
+    return frame._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan")[0]
+
+
 def final_plan(frame):
-    """The physical plan as adaptive execution left it after running ``frame``."""
+    """The physical plan as adaptive execution leaves it after running ``frame``."""
     frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan")[0]
+    return executed_plan(frame)
 
 
 def planted_rows(n_rows=400):

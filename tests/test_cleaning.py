@@ -6,8 +6,9 @@ from hypothesis import strategies as st
 from labelflow.functions.labels import display_name
 from labelflow.jobs.etl import load_clean_table, run_etl
 from labelflow.operators import cleaning, labels, profiles
+from labelflow.plans import description
 from labelflow.plans.dataset import Dataset
-from tests.support import bag, column
+from tests.support import bag, column, final_plan
 
 MESSAGES = '''id,message,original,genre
 1,"We need water, please",Nous avons besoin d'eau,direct
@@ -103,6 +104,11 @@ def test_the_raw_tally_equals_that_of_the_clean_table(spark, odd_dir):
     assert bag(data.tally()) == bag(cleaning.tally(data.clean().rows))
 
 
+def test_the_number_of_scans_does_not_grow_with_the_labels(spark, sample_dir, odd_dir):
+    plans = [final_plan(description.label_prevalence(spark, path)) for path in (sample_dir, odd_dir)]
+    assert [plan.count("FileScan") for plan in plans] == [2, 2]
+
+
 def test_repeating_and_reordering_the_input_changes_nothing(spark, odd_dir):
     data = Dataset(spark, odd_dir)
     doubled = [data.table(n).union(data.table(n)).repartition(3) for n in ("messages", "categories")]

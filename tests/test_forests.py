@@ -70,7 +70,7 @@ def test_each_split_is_the_best_that_brute_force_finds(seed):
 
     for level, features in enumerate(islice(trees.features_by_level(rng, 9), 7), start=1):
         position = grove.locate(block)
-        histogram = sample.histogram(grove, position, sample.entries(features), 2)
+        histogram = sample.histogram(grove, position, sample.holding(features), 2)
         splits = trees.best_splits(grove, histogram)
         chosen = dict(zip(splits.node, splits.cell))
         for label, nodes in enumerate(position.T):
@@ -137,6 +137,12 @@ def test_growing_across_partitions_gives_the_same_trees(train):
     assert nodes_of(by_level) == in_tasks
 
 
+def test_trees_lost_from_the_cache_are_regrown_the_same(spark, forests):
+    before = nodes_of(forests)
+    spark.catalog.clearCache()
+    assert nodes_of(replace(forests, groves=forests.groves.select("*"))) == before
+
+
 def test_a_tree_that_cannot_be_broadcast_is_reported(train):
     with pytest.raises(ValueError, match="min_split"):
         fit_forests(train, N_FEATURES, SMALL, max_block_bytes=1, max_broadcast_bytes=10)

@@ -1,5 +1,6 @@
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import MagicMock
 
 import pytest
 from hypothesis import example, given
@@ -52,6 +53,16 @@ def test_a_named_table_loads_alike_in_three_ways_and_is_written_once(spark, tabl
         catalog.require_same_rows(spark.sql("SELECT id + 1, categories FROM written_once"), rows)
 
 
+def test_database_tables_are_read_in_key_ranges_and_never_overwritten():
+    # No database is involved: this checks only what is asked of Spark's JDBC source.
+    session, rows = MagicMock(), MagicMock()
+    session.read.jdbc.return_value.first.return_value = (3, 90)
+    catalog.load_table(session, "jdbc:example://host/db#clean")
+    session.read.jdbc.assert_called_with("jdbc:example://host/db", "clean", "id", 3, 90, 8)
+    catalog.save_jdbc_table(rows, "jdbc:example://host/db", "clean")
+    assert rows.write.option.return_value.jdbc.call_args.kwargs == {"mode": "errorifexists"}
+
+
 def test_reading_one_genre_opens_only_its_folder(table, tmp_path):
     rows = [(1, "a", None, "direct"), (2, "b", None, "Direct"), (3, "c", None, None), (4, "d", None, "007")]
     stored = catalog.save_table(table("messages", rows), f"{tmp_path}/t", partition_by=["genre"])
