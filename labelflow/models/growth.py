@@ -9,7 +9,7 @@ small is copied to several tasks instead, which share out the trees and need no
 levels. Both ways give the same trees.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import groupby, islice
@@ -86,8 +86,8 @@ class _Recipe:
     def samples(self, rows: pa.Table, numbers: Sequence[int]) -> Iterator[Sample]:
         block, row_hashes = Block.of(rows["cells"]), rows["row_hash"].to_numpy()
         digits = to_digits(rows["label_values"], len(self.classes))
-        ranks = [np.searchsorted(seen, column) for seen, column in zip(self.classes, digits.T)]
-        classes = np.stack(ranks, axis=1, dtype=np.uint8, casting="unsafe")
+        class_of = np.array([np.searchsorted(seen, range(10)) for seen in self.classes], np.uint8)
+        classes = class_of[np.arange(len(self.classes)), digits]
         for number in numbers:
             yield Sample(block, classes, row_hashes, np.random.default_rng([self.seed, number, 0]))
 
@@ -144,20 +144,21 @@ def _describe(rows: DataFrame) -> tuple[list[list[int]], int, int]:
     return classes, sum(row.n_rows for row in labels[0]), sum(row.n_bytes for row in labels[0])
 
 
+def _grow_whole(recipe: _Recipe, number: int, sample: Sample) -> Grove:
+    grove = Grove.of_roots(number, sample.root_counts(recipe.n_classes))
+    position = grove.locate(sample)
+    for level, features in enumerate(recipe.features(number), start=1):
+        entries = sample.holding(features)
+        histogram = sample.histogram(grove, position, entries, recipe.min_split)
+        grove.add_level(level, best_splits(grove, histogram))
+        grove.descend(level, entries, position)
+    return grove
+
+
 def _grow_in_tasks(rows: DataFrame, recipe: _Recipe, n_trees: int, n_tasks: int) -> DataFrame:
     def grow(table: pa.Table) -> pa.Table:
         numbers = range(table["task"][0].as_py(), n_trees, n_tasks)
-        groves = []
-        for number, sample in zip(numbers, recipe.samples(table, numbers)):
-            grove = Grove.of_roots(number, sample.root_counts(recipe.n_classes))
-            position = grove.locate(sample)
-            for level, features in enumerate(recipe.features(number), start=1):
-                entries = sample.holding(features)
-                histogram = sample.histogram(grove, position, entries, recipe.min_split)
-                grove.add_level(level, best_splits(grove, histogram))
-                grove.descend(level, entries, position)
-            groves.append(grove)
-        return groves_to_table(groves)
+        return groves_to_table(map(partial(_grow_whole, recipe), numbers, recipe.samples(table, numbers)))
 
     copies = rows.selectExpr("*", f"explode(sequence(0, {n_tasks - 1})) AS task")
     return copies.repartitionById(n_tasks, "task").groupBy("task").applyInArrow(grow, GROVE_SCHEMA)
@@ -188,8 +189,8 @@ def _count_roots(recipe: _Recipe, numbers: range, rows: pa.Table) -> Iterator[pa
 def _count_level(
     recipe: _Recipe, shared: Broadcast, level: int, rows: pa.Table
 ) -> Iterator[pa.RecordBatch]:
-    groves = list(groves_from_table(shared.value))
-    for grove, sample in zip(groves, recipe.samples(rows, [grove.number for grove in groves])):
+    samples = recipe.samples(rows, shared.value["number"].to_pylist())
+    for grove, sample in zip(groves_from_table(shared.value), samples):
         entries = sample.holding(recipe.features(grove.number)[level - 1])
         histogram = sample.histogram(grove, grove.locate(sample), entries, recipe.min_split)
         yield _to_rows(recipe, grove.number, histogram)
@@ -235,7 +236,8 @@ class _LevelGrower:
             )
         return groves
 
-    def _summed(self, count) -> DataFrame:
+    def _summed(self, count: Callable[[pa.Table], Iterator[pa.RecordBatch]]) -> DataFrame:
+        """The class counts of all rows, given a function that counts one block."""
         max_bytes = self.max_block_bytes
 
         def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

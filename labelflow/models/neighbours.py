@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labelflow.functions.literals import array_literal
+from labelflow.models.buckets import bucket_keys
 from labelflow.models.distances import nearest_in_tile
 from labelflow.operators.features import DEFAULT_WEIGHTS, BlockWeights
 from labelflow.operators.skew import attach, salted_join
@@ -61,11 +61,9 @@ class NeighbourSearch:
     ) -> DataFrame:
         """Near neighbours with true distances, without comparing all pairs.
 
-        A message is filed under its ``n_keys`` heaviest terms, and meets only those filed with it.
-        A term with more than ``bucket_rows`` candidates is divided by a weighted MinHash, which
-        tends to keep similar messages together. Some queries are also answered exactly, and the
-        search widens until their recall reaches ``min_recall``; at its widest it is exact.
-        Queries with equal vectors are searched for once.
+        A query meets only the candidates in its buckets; see ``bucket_keys``. Some queries are also
+        answered exactly, and the buckets widen until their recall reaches ``min_recall``. At its
+        widest the search is exact. Queries with equal vectors are searched for once.
         """
         keyed = checkpoint(queries.selectExpr("query AS asker", f"{VECTOR_KEY} AS query", *VECTOR))
         distinct = checkpoint(keyed.drop("asker").distinct())
@@ -86,7 +84,7 @@ class NeighbourSearch:
             n_shards = self._n_tasks
             if n_rows > self._max_tile_rows:
                 n_shards = max(n_shards, math.ceil(n_rows * n_keys / self._max_tile_rows))
-            buckets = _buckets(others, n_keys, bucket_rows)
+            buckets = bucket_keys(others, n_keys, bucket_rows, self._k)
             found = checkpoint(self._search(queries, others, buckets, n_shards, stand_ins))
             recall = _recall(found, truth)
             log.info("Recall is %.3f with %d keys per message", recall, n_keys)
@@ -166,34 +164,6 @@ def _sharded(rows: DataFrame, n_shards: int) -> DataFrame:
     )
 
 
-def _buckets(candidates: DataFrame, n_keys: int, bucket_rows: int) -> Column:
-    """A row's buckets: its heaviest terms, each with a part number if the term is crowded."""
-    by_weight = "sort_array(arrays_zip(weights, feature_nos), false)"
-    heaviest = F.expr(f"slice({by_weight}, 1, {n_keys}).feature_nos")
-    filed = candidates.select(F.explode(heaviest).alias("term")).groupBy("term").count()
-    crowded = dict(filed.where(f"count > {bucket_rows}").collect())
-    if not crowded:
-        return heaviest.cast("array<bigint>")
-    parts = [math.ceil(crowded.get(term, 1) / bucket_rows) for term in range(max(crowded) + 1)]
-
-    def bucket(term: Column) -> Column:
-        n_parts = F.get(array_literal(parts, "int"), term)
-        part = F.when(n_parts > 1, F.pmod(F.hash(_weighted_minhash(term)), n_parts)).otherwise(0)
-        return term.cast("bigint") * 2**32 + part
-
-    return F.transform(heaviest, bucket)
-
-
-def _weighted_minhash(term: Column) -> Column:
-    """One of the row's other terms, drawn by squared weight in a race seeded by ``term``."""
-
-    def finish(other: Column, weight: Column) -> Column:
-        chance = (F.hash(term, other).cast("double") + 2**31 + 0.5) / 2**32
-        return F.struct(other == term, -F.log(chance) / (weight * weight), other.alias("winner"))
-
-    return F.array_min(F.zip_with("feature_nos", "weights", finish))["winner"]
-
-
 def _recall(found: DataFrame, truth: DataFrame) -> float:
     """Among the audited queries, the share of found neighbours no farther than the true last one."""
     limits = truth.groupBy("query", "weighting").agg(F.expr("max(sq_distance) AS farthest"))

@@ -1,4 +1,4 @@
-"""The per-task arithmetic of ``forests``: class histograms, Gini splits and routing.
+"""The per-task arithmetic of ``growth`` and ``forests``: class histograms, Gini splits and routing.
 
 A *cell* is a feature together with a bin of its weight, ``feature * N_BINS + bin``, heaviest bin
 first. Text is sparse, so a split leaves most rows where they are: the node keeps the rows that

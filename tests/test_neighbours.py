@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from labelflow.models import neighbours, voting
+from labelflow.models.buckets import bucket_keys
 from labelflow.models.neighbours import NeighbourSearch
 from labelflow.models.tuning import BLOCK_WEIGHT_CHOICES
 from labelflow.operators.features import with_tfidf
@@ -11,7 +12,7 @@ from labelflow.operators.splits import with_fold
 from labelflow.operators.vocabulary import DEFAULT_RULE, fit_fold_vocabularies, fit_vocabulary, fold_sizes
 from labelflow.plans import learning
 from labelflow.plans.dataset import Dataset
-from tests.support import bag
+from tests.support import bag, column
 
 VECTOR_SCHEMA = "feature_nos array<int>, weights array<double>, starting_verb boolean"
 
@@ -74,6 +75,25 @@ def test_the_approximate_search_widens_until_its_recall_is_met(sides, true_neigh
     assert bag(found.drop("candidate")) == bag([row[:2] + row[3:] for row in true_neighbours])
 
 
+def test_near_copies_keep_their_neighbours_without_all_meeting(table):
+    def forwarded(keys):
+        """One text of twelve terms, each copy with a further term of its own weight."""
+        rng = np.random.default_rng(len(keys))
+        for key in keys:
+            weights = np.array([1] * 12 + [rng.uniform(1.1, 3)])
+            terms = [*range(12), int(rng.integers(12, 2000))]
+            yield key, terms, (weights / np.linalg.norm(weights)).tolist(), False
+
+    queries = table(f"query int, {VECTOR_SCHEMA}", forwarded(range(100)))
+    candidates = table(f"candidate int, {VECTOR_SCHEMA}", forwarded(range(2000)))
+    filed = Counter(sum(column(candidates, bucket_keys(candidates, 8, bucket_rows=25, k=5)), []))
+    assert max(filed.values()) <= 100
+
+    search = NeighbourSearch(candidates, 5)
+    found = search.approximate(queries, min_recall=0, bucket_rows=25)
+    assert (bag(found) & bag(search.exact(queries))).total() >= 0.95 * 500
+
+
 def test_all_candidates_are_returned_if_there_are_fewer_than_k(sides):
     queries, candidates = sides
     assert NeighbourSearch(candidates.limit(3), 5).approximate(queries).count() == 3 * 90
