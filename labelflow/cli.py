@@ -1,4 +1,4 @@
-"""The batch jobs as commands: ``python -m labelflow COMMAND``."""
+"""The jobs as commands: ``python -m labelflow COMMAND``."""
 
 import argparse
 import logging
@@ -19,6 +19,8 @@ from labelflow.operators.splits import N_FOLDS
 from labelflow.session import build_session
 from labelflow.sources.catalog import load_table, save_jdbc_table
 from labelflow.sources.tables import small_table
+from labelflow.streaming.arrivals import UNTIL_CAUGHT_UP, read_arrivals
+from labelflow.streaming.requests import ScoringStream
 
 SHOWN_ROWS = 200
 TABLE = "a path with a slash, a catalog name, or jdbc:URL#TABLE"
@@ -64,6 +66,14 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return answers.selectExpr("count(*) AS n_requests")
 
 
+def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Classify the request files that arrive in a folder, each request once across restarts."""
+    stream = ScoringStream(spark, args.target, args.model)
+    trigger = {"processingTime": args.every} if args.every else UNTIL_CAUGHT_UP
+    stream.start(read_arrivals(spark, args.inbox, "incoming"), trigger).awaitTermination()
+    return stream.read().selectExpr("count(*) AS n_requests")
+
+
 def _classify(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Classify the given texts with a saved model."""
     texts = small_table(spark, ([text] for text in args.texts), "message string")
@@ -124,6 +134,8 @@ def _parser() -> argparse.ArgumentParser:
     _add_training_options(command("train", _train, clean_table=TABLE, model="a folder"))
     command("overview", _overview, clean_table=TABLE, target="a folder")
     command("score", _score, model="a saved model", requests=TABLE, target="a new folder")
+    watch = command("watch", _watch, model="a saved model", inbox="a folder of Parquet", target="a folder")
+    watch.add_argument("--every", help="keep running, with a batch at this interval, such as '1 minute'")
     command("classify", _classify, model="a saved model").add_argument("texts", nargs="+")
     run = command("run", _run, **exports, requests=TABLE, output="a folder")
     run.add_argument("--last-stage", choices=STAGES, default=STAGES[-1])

@@ -14,7 +14,7 @@ from labelflow.operators.cleaning import (
     pad_labels,
 )
 from labelflow.operators.records import parse_records, rejected_records
-from labelflow.operators.skew import attach
+from labelflow.operators.skew import having_keys
 from labelflow.session import concurrently
 from labelflow.sources import storage
 from labelflow.sources.tables import SCHEMAS, small_table
@@ -80,7 +80,7 @@ class GrowingTable:
 
         def needed(columns: list[str], *answers: str) -> DataFrame:
             offered = paired.selectExpr(*columns, f"explode(array({', '.join(answers)})) AS need")
-            return attach(offered, needs, "need", "inner").drop("need")
+            return having_keys(offered, needs, "need").drop("need")
 
         return needed(texts.columns, this_text, all_texts), needed(annotations.columns, all_annotations)
 

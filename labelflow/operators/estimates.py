@@ -11,7 +11,7 @@ from labelflow.functions.literals import array_literal, hashed_lookup
 from labelflow.operators.cleaning import MESSAGE_COLUMNS, empty_as_null, tally_counted
 from labelflow.operators.labels import with_label_values
 from labelflow.operators.profiles import MAIN_GENRES, label_prevalence
-from labelflow.operators.skew import attach
+from labelflow.operators.skew import attach, having_keys
 from labelflow.operators.vocabulary import (
     DEFAULT_RULE,
     Vocabulary,
@@ -124,7 +124,7 @@ def preview_prevalence(
             F.expr("sum(if(message IS NULL, 0, weight)) AS n_messages"),
         )
     )
-    annotations = with_label_values(categories.join(drawn, "id", "left_semi"), labels)
+    annotations = with_label_values(having_keys(categories, drawn, "id"), labels)
     counts = tally_counted(drawn, annotations, labels)
     return label_prevalence(counts, labels).selectExpr(
         "genre", "label_no", "label", "nvl(pct, 0) AS est_pct"

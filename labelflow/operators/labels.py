@@ -25,9 +25,9 @@ def discover_labels(categories: DataFrame) -> list[str]:
 def check_label_names(labels: Sequence[str], other_columns: Sequence[str]) -> None:
     """Refuse names that could not each have a column. Spark's column names ignore case."""
     uses = Counter(name.lower() for name in [*labels, *other_columns])
-    unfit = sorted({label for label in labels if not label or uses[label.lower()] > 1})
+    unfit = sorted({label for label in labels if uses[label.lower()] > 1})
     if unfit:
-        raise ValueError(f"Label names are empty, repeat or clash with other columns: {unfit}")
+        raise ValueError(f"Label names repeat or clash with other columns: {unfit}")
 
 
 def require_decodable(categories: DataFrame, labels: Sequence[str]) -> None:

@@ -73,8 +73,9 @@ def salted_join(
 
     def salted(rows: DataFrame, side: str, n_salts: str, copies: str) -> DataFrame:
         columns = [quoted(name) for name in rows.columns]
+        hashable = ", ".join(quoted(name) for name, kind in rows.dtypes if "map<" not in kind)
         # The partition number separates equal rows; unlike a random number, it survives a retry.
-        own = f"pmod(hash({', '.join(columns)}, spark_partition_id()), greatest({n_salts}, 1))"
+        own = f"pmod(hash({hashable}, spark_partition_id()), greatest({n_salts}, 1))"
         return (
             rows.join(hot, F.expr(f"{quoted(key)} <=> _key"), "left")
             .selectExpr("*", f"{own} AS _own")
@@ -110,6 +111,14 @@ def attach(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
     return salted_join(rows, table, key, how)
 
 
+def having_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose key occurs in ``wanted``. They are not shuffled if it is counted to be small."""
+    keys = wanted.select(key)
+    if keys.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(keys), key, "left_semi")
+    return salted_join(rows, keys.distinct(), key)
+
+
 def top_per_group(
     rows: DataFrame, groups: list[str], order: list[Column | str], k: int | str
 ) -> DataFrame:

@@ -1,5 +1,8 @@
 """A folder of input tables, and the intermediate results that several queries start from."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +15,7 @@ from labelflow.operators.requests import distinct_requests
 from labelflow.operators.splits import train_and_test, usable_rows
 from labelflow.operators.vocabulary import Vocabulary, fit_vocabulary
 from labelflow.session import concurrently
+from labelflow.sources.catalog import save_table
 from labelflow.sources.csv_files import write_csv
 from labelflow.sources.storage import checkpoint, scratch_folder
 from labelflow.sources.tables import read_table, spread
@@ -36,11 +40,6 @@ class Dataset:
         """A new folder for whatever the query stores."""
         return scratch_folder(self.spark, "query")
 
-    @cached_property
-    def table_name(self) -> str:
-        """A catalog name that no other query uses."""
-        return "clean_" + self.output.rpartition("-")[2]
-
     @cached_property
     def labels(self) -> list[str]:
         return discover_labels(self.table("categories"))
@@ -52,6 +51,16 @@ class Dataset:
     def clean(self) -> CleanTable:
         return clean(self.table("messages"), self.table("categories"), self.labels)
 
+    @contextmanager
+    def clean_in_catalog(self) -> Iterator[str]:
+        """Store the clean table, and yield the catalog name that it has for the length of the block."""
+        name = f"clean_{uuid.uuid4().hex}"
+        save_table(self.clean().wide(), f"{self.output}/clean", name)
+        try:
+            yield name
+        finally:
+            self.spark.sql(f"DROP TABLE {name}")
+
     def tally(self) -> DataFrame:
         return tally_raw(self.table("messages"), self.table("categories"), self.labels)
 

@@ -5,14 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from labelflow.jobs.overview import run_overview
 from labelflow.operators import estimates, profiles
 from labelflow.plans.dataset import Dataset
-from labelflow.sources.catalog import save_table
 
 
 def overview_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the clean table under a name, write its three charts as JSON, and read them back."""
     data = Dataset(spark, data_dir)
-    save_table(data.clean().wide(), f"{data.output}/clean", data.table_name)
-    return run_overview(spark, data.table_name, f"{data.output}/overview").drop("label_no")
+    with data.clean_in_catalog() as name:
+        return run_overview(spark, name, f"{data.output}/overview").drop("label_no")
 
 
 def genre_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -118,11 +118,10 @@ def stored_table_profile(
     spark: SparkSession, data_dir: str, sql: str = "SELECT * FROM IDENTIFIER(:table)"
 ) -> DataFrame:
     """Store the clean table under a name, check that ``sql`` loads it whole, and profile it."""
-    data = Dataset(spark, data_dir)
-    save_table(data.clean().wide(), f"{data.output}/clean", data.table_name)
-    by_name = load_table(spark, data.table_name)
-    require_same_rows(by_name, spark.sql(sql, args={"table": data.table_name}))
-    return column_profile(by_name)
+    with Dataset(spark, data_dir).clean_in_catalog() as name:
+        by_name = load_table(spark, name)
+        require_same_rows(by_name, spark.sql(sql, args={"table": name}))
+        return column_profile(by_name)
 
 
 def etl_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

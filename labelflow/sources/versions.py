@@ -30,9 +30,7 @@ class Versions:
         return {int(folder.rsplit("-", 2)[1]): folder for folder in folders}
 
     def latest(self) -> str:
-        folders = self.finished()
-        if not folders:
-            raise FileNotFoundError(f"{self.path} holds no finished version")
+        folders = self._required()
         return folders[max(folders)]
 
     @contextmanager
@@ -55,4 +53,10 @@ class Versions:
 
     def read_all(self) -> DataFrame:
         """The table, if each version adds rows."""
-        return self.spark.read.parquet(*self.finished().values())
+        return self.spark.read.parquet(*self._required().values())
+
+    def _required(self) -> dict[int, str]:
+        folders = self.finished()
+        if not folders:
+            raise FileNotFoundError(f"{self.path} holds no finished version")
+        return folders

@@ -74,7 +74,7 @@ def test_an_existing_target_is_left_untouched(spark, etl, tmp_path):
     assert bag(load_clean_table(spark, f"{tmp_path}/clean").rows) == before
 
 
-@pytest.mark.parametrize("packed", ["a-1;a-0", "a-1;A-0", "genre-1", "a-1;1"])
+@pytest.mark.parametrize("packed", ["a-1;a-0", "a-1;A-0", "genre-1", "a-1;1;0"])
 def test_unfit_label_names_are_refused(etl, tmp_path, packed):
     with pytest.raises(ValueError, match="Label names"):
         etl(f"id,categories\n1,{packed}\n")
@@ -94,6 +94,12 @@ def test_strict_mode_accepts_missing_items_and_given_names(etl):
     assert column(table.rows.where("id < 4").orderBy("id"), "label_values") == ["??", "0?", "?2"]
 
 
+def test_any_other_label_name_can_be_stored(etl):
+    table = etl("id,categories\n1,a.b c-1;`=(-0;label_values-2;\n")
+    assert table.labels == ["a.b c", "`=(", "label_values", ""]
+    assert column(table.rows.where("id = 1"), "label_values") == ["102?"]
+
+
 def test_header_only_files_give_an_empty_table(etl):
     table = etl("id,categories\n", "id,message,original,genre\n")
     assert (table.labels, table.rows.count()) == ([], 0)

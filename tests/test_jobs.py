@@ -38,6 +38,9 @@ def test_the_commands_lead_from_exports_to_answers(spark, raw, tmp_path, capsys,
     cli.main(["score", model, raw[2], answers])
     stored = spark.read.parquet(answers).selectExpr("request_id", "message", "predictions.wet")
     assert bag(stored) == bag([(1, "water", 1), (2, None, 0)])
+    cli.main(["watch", model, raw[2], f"{tmp_path}/live"])
+    streamed = Versions(spark, f"{tmp_path}/live/table").read_all()
+    assert bag(streamed.selectExpr("request_id", "message", "predictions.wet")) == bag(stored)
     cli.main(["overview", clean_table, f"{tmp_path}/overview"])
     cli.main(["classify", model, "Storm! No water."])
     assert "Wet; Wind" in capsys.readouterr().out

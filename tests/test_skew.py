@@ -52,11 +52,12 @@ def test_a_hot_key_is_spread_over_tasks(spark, settings, hot_key, payload):
     assert max(sizes) < 0.15 * sum(sizes)
 
 
-def test_attach_gives_the_same_rows_beyond_the_broadcast_limit(table, sides, monkeypatch):
-    rows, extra = table("key int, a int", sides[0]), table("key int, b int", [(1, 10), (9, 90)])
-    by_broadcast = bag(skew.attach(rows, extra, "key"))
-    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 1)
-    assert bag(skew.attach(rows, extra, "key")) == by_broadcast
+@pytest.mark.parametrize("join, how", [(skew.attach, "left"), (skew.having_keys, "left_semi")])
+@pytest.mark.parametrize("limit", [1, 10])
+def test_joins_give_the_same_rows_beyond_the_broadcast_limit(table, sides, monkeypatch, join, how, limit):
+    rows, extra = table("key int, a int", sides[0]), table("key int, b int", [(1, 10), (1, 11), (9, 90)])
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", limit)
+    assert bag(join(rows, extra, "key")) == bag(rows.join(extra, "key", how))
 
 
 def test_top_per_group_equals_sorting_each_group(table):
