@@ -54,7 +54,7 @@ class GrowingTable:
                 annotations, self._rows(folders[-1:], "categories_only"), old_annotations, "new_labels"
             ),
         ]
-        joined = outer_merge(*concurrently(self._spark, storage.checkpoint, sides))
+        joined = outer_merge(*concurrently(self._spark, storage.checkpoint, sides), has_repeats=False)
         added = pad_labels(joined.where("new_text OR new_labels"), self.labels)
         rows = added.selectExpr(*MESSAGE_COLUMNS, "matched AS `matched sides`", "label_values")
         with self._batches.writing(batch_no) as folder:

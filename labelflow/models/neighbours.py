@@ -68,7 +68,7 @@ class NeighbourSearch:
         keyed = checkpoint(queries.selectExpr("query AS asker", f"{VECTOR_KEY} AS query", *VECTOR))
         distinct = checkpoint(keyed.drop("asker").distinct())
         found = self._widen_until(distinct, min_recall, n_keys, bucket_rows)
-        answered = salted_join(keyed.select("query", "asker"), found, "query")
+        answered = salted_join(keyed.select("query", "asker"), found, "query", has_repeats=False)
         return answered.drop("query").withColumnRenamed("asker", "query")
 
     def _widen_until(self, queries: DataFrame, min_recall: float, n_keys: int, bucket_rows: int) -> DataFrame:

@@ -40,10 +40,10 @@ class CleanTable:
 
 
 def outer_merge(
-    messages: DataFrame, categories: DataFrame, hot_ids: DataFrame | None = None
+    messages: DataFrame, categories: DataFrame, hot_ids: DataFrame | None = None, has_repeats: bool = True
 ) -> DataFrame:
     """Pair each message with each annotation of its id; ``matched`` says which sides a row has."""
-    joined = salted_join(messages, categories, "id", "full", hot_ids, indicator="matched")
+    joined = salted_join(messages, categories, "id", "full", hot_ids, "matched", has_repeats=has_repeats)
     return joined.withColumn(
         "matched",
         F.expr("decode(matched, 'left', 'messages_only', 'right', 'categories_only', 'both')"),
@@ -86,6 +86,7 @@ def count_copies(messages: DataFrame, categories: DataFrame, labels: Sequence[st
         texts.groupBy(MESSAGE_COLUMNS).agg(F.expr("count(*) AS n_texts")),
         annotations.groupBy("id", "label_values").agg(F.expr("count(*) AS n_annotations")),
         find_hot_keys(messages, categories, "id"),
+        has_repeats=False,
     )
     return pad_labels(joined, labels).selectExpr(
         *CLEAN_COLUMNS, "coalesce(n_texts, 1) * coalesce(n_annotations, 1) AS copies"

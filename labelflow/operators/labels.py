@@ -39,8 +39,9 @@ def require_decodable(categories: DataFrame, labels: Sequence[str]) -> None:
 
 def with_label_values(rows: DataFrame, labels: Sequence[str]) -> DataFrame:
     """Replace the packed ``categories`` column by ``label_values``."""
-    decoded = rows.withColumn("label_values", packed.decode("categories", len(labels)))
-    return decoded.drop("categories")
+    # Exploding one value changes no row, but keeps a later filter from decoding a second time.
+    decoded = F.explode(F.array(packed.decode("categories", len(labels))))
+    return rows.withColumn("label_values", decoded).drop("categories")
 
 
 def with_label(rows: DataFrame, labels: Sequence[str]) -> DataFrame:

@@ -55,7 +55,7 @@ class Lookup:
         )
         elements = numbered.selectExpr("_row", "posexplode(_keys) AS (_at, _word)")
         values = (
-            salted_join(elements, self._table, "_word", "left")
+            salted_join(elements, self._table, "_word", "left", has_repeats=False)
             .withColumn("_value", settle(F.col("_value"), F.col("_word")))
             .groupBy("_row")
             .agg(F.expr("sort_array(collect_list(struct(_at, _value)))._value AS _values"))

@@ -57,6 +57,7 @@ def salted_join(
     hot_keys: DataFrame | None = None,
     indicator: str | None = None,
     match_nulls: bool = False,
+    has_repeats: bool = True,
 ) -> DataFrame:
     """An inner or outer equi-join that spreads each hot key over a grid of salts.
 
@@ -64,6 +65,9 @@ def salted_join(
     once. Other keys are not copied. ``hot_keys`` may come from cheaper tables that hold the same
     keys as the two sides. ``indicator`` names a column that says ``both``, ``left`` or ``right``.
     Other columns of one name get the suffixes ``_x`` and ``_y``.
+
+    Salts come from a hash of the row. If a side ``has_repeats``, the partition number is mixed in to
+    separate equal rows. Unlike a random number it survives a retry, but no filter is pushed past it.
     """
     hot = F.broadcast(find_hot_keys(left, right, key) if hot_keys is None else hot_keys)
     clashes = (set(left.columns) & set(right.columns)) - {key}
@@ -73,9 +77,10 @@ def salted_join(
 
     def salted(rows: DataFrame, side: str, n_salts: str, copies: str) -> DataFrame:
         columns = [quoted(name) for name in rows.columns]
-        hashable = ", ".join(quoted(name) for name, kind in rows.dtypes if "map<" not in kind)
-        # The partition number separates equal rows; unlike a random number, it survives a retry.
-        own = f"pmod(hash({hashable}, spark_partition_id()), greatest({n_salts}, 1))"
+        hashed = [quoted(name) for name, kind in rows.dtypes if "map<" not in kind]
+        if has_repeats:
+            hashed.append("spark_partition_id()")
+        own = f"pmod(hash({', '.join(hashed)}), greatest({n_salts}, 1))"
         return (
             rows.join(hot, F.expr(f"{quoted(key)} <=> _key"), "left")
             .selectExpr("*", f"{own} AS _own")

@@ -115,6 +115,12 @@ def test_the_number_of_scans_does_not_grow_with_the_labels(spark, sample_dir, od
     assert [plan.count("FileScan") for plan in plans] == [2, 2]
 
 
+def test_a_filter_on_the_clean_table_reaches_the_scan(spark, odd_dir):
+    plan = final_plan(Dataset(spark, odd_dir).clean().rows.where("genre = 'direct'"))
+    (scan,) = [line for line in plan.splitlines() if "FileScan" in line and "genre#" in line]
+    assert "direct" in scan.partition("DataFilters")[2]
+
+
 def test_repeating_and_reordering_the_input_changes_nothing(spark, odd_dir):
     data = Dataset(spark, odd_dir)
     doubled = [data.table(n).union(data.table(n)).repartition(3) for n in ("messages", "categories")]
