@@ -148,4 +148,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("labelflow").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(args.master)
-    args.run(spark, args).show(SHOWN_ROWS, truncate=False)
+    try:
+        args.run(spark, args).show(SHOWN_ROWS, truncate=False)
+    except (FileExistsError, FileNotFoundError, ValueError) as refusal:
+        raise SystemExit(f"labelflow: error: {refusal}") from refusal

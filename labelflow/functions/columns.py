@@ -1,4 +1,4 @@
-"""Small application-side values as column expressions."""
+"""General helpers for building expressions: names, constants, lookups and single evaluation."""
 
 import json
 import zlib
@@ -16,6 +16,15 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def computed_once(value: Column) -> Column:
+    """``value`` as a new column that later filters read, instead of computing it again.
+
+    Spark pushes a filter below a projection by copying the projected expression into it, and into
+    any lambda that uses it. It cannot do so for an explode, which for one value changes no row.
+    """
+    return F.explode(F.array(value))
+
+
 def array_literal(values: Sequence, element_type: str) -> Column:
     """A constant array. It crosses to the JVM as one string, which the optimiser parses once."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from labelflow.functions.literals import array_literal
+from labelflow.functions.columns import array_literal
 
 UNKNOWN = "?"
 

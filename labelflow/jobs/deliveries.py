@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelflow.functions.literals import quoted
+from labelflow.functions.columns import quoted
 from labelflow.operators.cleaning import (
     MESSAGE_COLUMNS,
     CleanTable,

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labelflow.functions.literals import array_literal, hashed_lookup
+from labelflow.functions.columns import array_literal, hashed_lookup
 
 # A bucket this many times its intended size holds near-copies, which no hash of terms separates.
 OVERFULL_FACTOR = 4

@@ -7,8 +7,8 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labelflow.functions.columns import array_literal
 from labelflow.functions.labels import display_name, label_at, positive_positions, value_array
-from labelflow.functions.literals import array_literal
 from labelflow.models.forests import Forests
 from labelflow.models.growth import ForestParams, fit_forests
 from labelflow.models.trees import GROVE_SCHEMA

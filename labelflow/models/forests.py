@@ -12,6 +12,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from labelflow.functions.columns import computed_once
 from labelflow.models.arrays import equal_lists, flatten, from_digits
 from labelflow.models.trees import N_BINS, Block, groves_from_table
 from labelflow.sources.storage import checkpoint
@@ -102,8 +103,8 @@ class Forests:
             shared = self._broadcast(numbers)
             rows = checkpoint(rows.withColumn("_votes", ballot.collect(shared)("_cells", "_votes")))
             shared.destroy()
-        decided = rows.withColumn("_votes", ballot.decide(self._last_group)("_cells", "_votes"))
-        return decided.selectExpr("* EXCEPT (_cells, _votes)", "_votes.*")
+        winners = computed_once(ballot.decide(self._last_group)("_cells", "_votes"))
+        return rows.withColumn("_won", winners).selectExpr("* EXCEPT (_cells, _votes, _won)", "_won.*")
 
     def importances(self) -> DataFrame:
         """Per label and feature, its share of the forest's total fall in Gini impurity."""

@@ -6,8 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from labelflow.functions.columns import array_literal
 from labelflow.functions.labels import value_array
-from labelflow.functions.literals import array_literal
 from labelflow.operators.features import with_term_counts
 from labelflow.operators.vocabulary import Vocabulary
 from labelflow.sources.storage import checkpoint

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelflow.functions import english
-from labelflow.functions.literals import array_literal, hashed_lookup
+from labelflow.functions.columns import array_literal, computed_once, hashed_lookup
 from labelflow.operators.lexicon import VERB_TAGS, Lexicon
 from labelflow.operators.lookup import Lookup
 
@@ -105,7 +105,7 @@ class ContextTagger:
             return F.when(_is_word(F.get(words, at)), likeliest)
 
         firsts = "array_compact(transform(_words, (word, at) -> if(word = '', at + 1, NULL)))"
-        leading_tags = F.transform(F.expr(firsts), tag_at)
+        leading_tags = computed_once(F.transform(F.expr(firsts), tag_at))
         tagged = _with_words(rows, self.dictionary).withColumn("leading_tags", leading_tags)
         return tagged.drop("_words", "_tags")
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labelflow.functions.literals import array_literal
+from labelflow.functions.columns import array_literal
 from labelflow.models.arrays import from_digits, owners, to_digits
 from labelflow.models.neighbours import VECTOR, NeighbourSearch
 from labelflow.models.tuning import (

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labelflow.functions import text
-from labelflow.functions.literals import array_literal, hashed_lookup
+from labelflow.functions.columns import array_literal, hashed_lookup
 from labelflow.operators.cleaning import MESSAGE_COLUMNS, empty_as_null, tally_counted
 from labelflow.operators.labels import with_label_values
 from labelflow.operators.profiles import MAIN_GENRES, label_prevalence

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelflow.functions import text
+from labelflow.functions.columns import array_literal, computed_once, hashed_lookup
 from labelflow.functions.labels import positive_positions
-from labelflow.functions.literals import array_literal, hashed_lookup
 from labelflow.operators.vocabulary import Vocabulary
 
 
@@ -44,12 +44,12 @@ def with_term_counts(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``feature_nos`` and, as integer ``weights``, how often each of these terms occurs."""
     run_ends = "transform(_found, (index, at) -> if(index <=> get(_found, at + 1), NULL, at + 1))"
     return (
-        documents.withColumn("_found", F.sort_array(_known_terms(vocabulary)))
+        documents.withColumn("_found", computed_once(F.sort_array(_known_terms(vocabulary))))
         .selectExpr("*", f"array_compact({run_ends}) AS _ends")
         .selectExpr(
             "* EXCEPT (_found, _ends)",
             "array_distinct(_found) AS feature_nos",
-            "transform(_ends, (stop, at) -> stop - coalesce(get(_ends, at - 1), 0)) AS weights",
+            "zip_with(_ends, slice(array(0) || _ends, 1, size(_ends)), (a, b) -> a - b) AS weights",
         )
     )
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labelflow.functions import labels as packed
-from labelflow.functions.literals import quoted
+from labelflow.functions.columns import computed_once, quoted
 
 
 def label_names(categories: DataFrame) -> DataFrame:
@@ -39,8 +39,7 @@ def require_decodable(categories: DataFrame, labels: Sequence[str]) -> None:
 
 def with_label_values(rows: DataFrame, labels: Sequence[str]) -> DataFrame:
     """Replace the packed ``categories`` column by ``label_values``."""
-    # Exploding one value changes no row, but keeps a later filter from decoding a second time.
-    decoded = F.explode(F.array(packed.decode("categories", len(labels))))
+    decoded = computed_once(packed.decode("categories", len(labels)))
     return rows.withColumn("label_values", decoded).drop("categories")
 
 
@@ -77,9 +76,8 @@ def from_label_columns(rows: DataFrame, labels: Sequence[str]) -> DataFrame:
 
 def find_faults(categories: DataFrame, labels: Sequence[str]) -> DataFrame:
     """The rows that positional decoding would reject or silently misread, with their ``fault``."""
-    # Exploding an empty array drops a row like a filter would, but evaluates the checks only once.
-    faults = F.array_compact(F.array(packed.fault(F.col("categories"), labels)))
-    return categories.select("*", F.explode(faults).alias("fault"))
+    fault = computed_once(packed.fault(F.col("categories"), labels))
+    return categories.withColumn("fault", fault).where("fault IS NOT NULL")
 
 
 def find_conflicts(categories: DataFrame, labels: Sequence[str]) -> DataFrame:

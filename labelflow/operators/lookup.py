@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labelflow.functions.literals import hashed_lookup
+from labelflow.functions.columns import hashed_lookup
 from labelflow.operators.skew import salted_join
 from labelflow.sources.storage import checkpoint
 

@@ -7,7 +7,7 @@ where the next step relies on the join's partitioning. Salting has neither limit
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from labelflow.functions.literals import quoted
+from labelflow.functions.columns import quoted
 from labelflow.session import shuffle_partitions
 
 # A key with fewer rows than this is no burden to a task, whatever its share.

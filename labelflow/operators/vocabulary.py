@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelflow.functions import text
-from labelflow.functions.literals import array_literal
+from labelflow.functions.columns import array_literal
 from labelflow.operators.skew import top_per_group
 from labelflow.sources.storage import checkpoint
 from labelflow.sources.tables import small_table

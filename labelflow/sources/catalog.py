@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from labelflow.functions.literals import quoted
+from labelflow.functions.columns import quoted
 from labelflow.sources import storage
 
 

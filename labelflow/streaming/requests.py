@@ -10,11 +10,17 @@ from labelflow.operators.labels import with_label
 from labelflow.operators.lexicon import Lexicon
 from labelflow.operators.requests import daily_positives, distinct_requests, hourly_volume
 from labelflow.operators.vocabulary import Vocabulary
+from labelflow.session import task_slots
 from labelflow.sources.catalog import load_table
 from labelflow.sources.versions import Versions
 from labelflow.streaming.arrivals import UNTIL_CAUGHT_UP, Trigger, running_totals, start
 
 
+def _one_task_per_slot(batch: DataFrame) -> DataFrame:
+    """A batch has a partition per state store, however small it is, and each task loads the model."""
+    return batch.coalesce(task_slots(batch.sparkSession))
+
+
 class ScoringStream:
     """Appends each request with the saved model's answer, as batch scoring stores it."""
 
@@ -27,7 +33,7 @@ class ScoringStream:
         return start(distinct_requests(requests), self._store, self._target, trigger)
 
     def _store(self, batch: DataFrame, batch_no: int) -> None:
-        self._answers.write(self._model.classify(batch), batch_no)
+        self._answers.write(self._model.classify(_one_task_per_slot(batch)), batch_no)
 
     def read(self) -> DataFrame:
         return self._answers.read_all()
@@ -45,7 +51,7 @@ class FeatureStream:
         return start(distinct_requests(requests), self._store, self._target, trigger)
 
     def _store(self, batch: DataFrame, batch_no: int) -> None:
-        vectors = with_features(self._lexicon.analyse(batch), self._vocabulary)
+        vectors = with_features(self._lexicon.analyse(_one_task_per_slot(batch)), self._vocabulary)
         self._features.write(one_row_per_feature(vectors, ["request_id"]), batch_no)
 
     def read(self) -> DataFrame:
@@ -79,7 +85,7 @@ class PredictedPrevalenceStream:
         return start(distinct_requests(requests), self._store, self._target, trigger)
 
     def _store(self, batch: DataFrame, batch_no: int) -> None:
-        counts = daily_positives(self._model.predict(batch))
+        counts = daily_positives(self._model.predict(_one_task_per_slot(batch)))
         totals = running_totals(counts, ["sent_date", "label_no"], self._days, batch_no)
         shares = totals.selectExpr("*", "100D * n_positive / n_requests AS pct")
         self._days.write(with_label(shares, self._model.labels), batch_no)

@@ -14,7 +14,7 @@ from labelflow.operators.features import BlockWeights, with_features
 from labelflow.operators.vocabulary import VocabularyRule, fit_vocabulary
 from labelflow.plans.dataset import Dataset
 from labelflow.sources.storage import checkpoint
-from tests.support import bag, planted_rows
+from tests.support import bag, final_plan, planted_rows
 
 LABELS = ["needs_water", "severity", "never_set"]
 ROWS = "id bigint, message string, label_values string"
@@ -50,6 +50,11 @@ def test_answers_carry_label_names(model, table):
     assert rows[2].predicted == "000"
 
 
+def test_filtering_answers_repeats_neither_the_text_steps_nor_the_vote(model, split):
+    plan = final_plan(model.classify(checkpoint(split[1])).where("positive_labels <> ''"))
+    assert (plan.count("regexp_extract_all"), plan.count("ArrowEvalPython")) == (1, 1)
+
+
 def test_saving_replaces_the_earlier_model_and_keeps_every_answer(spark, model, split, tmp_path):
     replace(model, labels=["an", "earlier", "model"]).save(str(tmp_path))
     model.save(str(tmp_path))

@@ -87,7 +87,7 @@ def test_fold_vocabularies_equal_fitting_each_on_its_own(spark, sample_dir):
 def test_features_need_no_shuffle_no_python_and_only_the_text_column(spark, odd_dir):
     data = Dataset(spark, odd_dir)
     vectors = features.with_features(data.lexicon.analyse(data.table("messages")), data.vocabulary())
-    plan = final_plan(features.one_row_per_feature(vectors, ["id"]))
+    plan = final_plan(features.one_row_per_feature(vectors.where("size(weights) > 1"), ["id"]))
     assert "Exchange" not in plan and "Python" not in plan
     assert plan.count("regexp_extract_all") == 1
     assert "ReadSchema: struct<id:bigint,message:string>" in plan
