@@ -66,14 +66,13 @@ class NeighbourSearch:
         widest the search is exact. Queries with equal vectors are searched for once.
         """
         keyed = checkpoint(queries.selectExpr("query AS asker", f"{VECTOR_KEY} AS query", *VECTOR))
-        distinct = checkpoint(keyed.drop("asker").distinct())
+        distinct = checkpoint(keyed.groupBy("query", *VECTOR).agg(F.expr("count(*) AS copies")))
         found = self._widen_until(distinct, min_recall, n_keys, bucket_rows)
         answered = salted_join(keyed.select("query", "asker"), found, "query", has_repeats=False)
         return answered.drop("query").withColumnRenamed("asker", "query")
 
     def _widen_until(self, queries: DataFrame, min_recall: float, n_keys: int, bucket_rows: int) -> DataFrame:
-        audited = queries.orderBy("query").limit(AUDITED_QUERIES)
-        truth = checkpoint(self.exact(checkpoint(audited)))
+        audit = self._audit(queries)
         # Candidates that share no term with a query differ only in their flag and in being empty,
         # so the first k of each such kind stand in for the rest, and meet every query.
         stand_ins = self._first(self._candidates, ["starting_verb", "size(weights) = 0"])
@@ -86,12 +85,25 @@ class NeighbourSearch:
                 n_shards = max(n_shards, math.ceil(n_rows * n_keys / self._max_tile_rows))
             buckets = bucket_keys(others, n_keys, bucket_rows, self._k)
             found = checkpoint(self._search(queries, others, buckets, n_shards, stand_ins))
-            recall = _recall(found, truth)
+            recall = _recall(found, audit)
             log.info("Recall is %.3f with %d keys per message", recall, n_keys)
             if recall >= min(min_recall, 1):
                 return found
             n_keys, bucket_rows = 2 * n_keys, 2 * bucket_rows
 
+    def _audit(self, queries: DataFrame) -> DataFrame:
+        """For some queries, the distance of the ``farthest`` true neighbour, and a sample ``weight``.
+
+        This is priority sampling (Duffield, Lund and Thorup, 2007): a much-repeated query is sure
+        to be audited, and counts as often as it was asked.
+        """
+        ranked = queries.selectExpr("*", f"copies / (query.low / {2**32}D + 0.5000001D) AS priority")
+        audited = checkpoint(ranked.orderBy(F.desc("priority"), "query").limit(AUDITED_QUERIES))
+        threshold = audited.selectExpr("min(priority)").scalar()
+        weights = audited.select("query", F.greatest("copies", threshold).alias("weight"))
+        limits = self.exact(audited).groupBy("query", "weighting").agg(F.expr("max(sq_distance) AS farthest"))
+        return checkpoint(limits.join(F.broadcast(weights), "query"))
+
     def _first(self, candidates: DataFrame, group: Sequence[str]) -> DataFrame:
         """The first ``k`` candidates per group. Spark applies the limit before the shuffle too."""
         rank = f"row_number() OVER (PARTITION BY {', '.join(group)} ORDER BY candidate) AS rank"
@@ -164,8 +176,8 @@ def _sharded(rows: DataFrame, n_shards: int) -> DataFrame:
     )
 
 
-def _recall(found: DataFrame, truth: DataFrame) -> float:
-    """Among the audited queries, the share of found neighbours no farther than the true last one."""
-    limits = truth.groupBy("query", "weighting").agg(F.expr("max(sq_distance) AS farthest"))
-    audited = found.join(F.broadcast(limits), ["query", "weighting"])
-    return audited.selectExpr("nvl(avg(int(sq_distance <= farthest + 1e-8)), 1)").first()[0]
+def _recall(found: DataFrame, audit: DataFrame) -> float:
+    """The estimated share of found neighbours that are no farther than their query's true last one."""
+    audited = found.join(F.broadcast(audit), ["query", "weighting"])
+    share = "sum(if(sq_distance <= farthest + 1e-8, weight, 0)) / sum(weight)"
+    return audited.selectExpr(f"nvl({share}, 1)").first()[0]

@@ -1,14 +1,14 @@
 """Estimates for collections on which the exact answer needs too large a shuffle."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labelflow.functions import text
 from labelflow.functions.columns import array_literal, hashed_lookup
-from labelflow.operators.cleaning import MESSAGE_COLUMNS, empty_as_null, tally_counted
+from labelflow.operators.cleaning import MESSAGE_COLUMNS, empty_as_null, tally_counted, tally_raw
 from labelflow.operators.labels import with_label_values
 from labelflow.operators.profiles import MAIN_GENRES, label_prevalence
 from labelflow.operators.skew import attach, having_keys
@@ -27,6 +27,7 @@ SKETCH_COUNTERS = 1 << 20
 # A share estimated from this many rows has a standard error of at most 0.16 percentage points.
 PREVIEW_ROWS = 100_000
 MANY_ANNOTATIONS = 4
+CONTENT_HASH = f"xxhash64({', '.join(MESSAGE_COLUMNS)})"
 
 
 def sketch_vocabulary(
@@ -107,25 +108,28 @@ def preview_prevalence(
     A smaller genre is read whole, as is any id with so many annotations that it could tip a sample.
     """
     wanted = empty_as_null(messages).where(F.col("genre").isin(*genres))
-    content = f"xxhash64({', '.join(MESSAGE_COLUMNS)})"
-    sizes = wanted.groupBy("genre").agg(F.expr(f"approx_count_distinct({content})")).collect()
-    strides = {genre: max(size // sample_rows, 1) for genre, size in sizes}
-    heavy = categories.groupBy("id").count().where(f"count > {MANY_ANNOTATIONS}")
+    sizes = wanted.groupBy("genre").agg(F.expr(f"approx_count_distinct({CONTENT_HASH})")).collect()
+    strides = {genre: size // sample_rows for genre, size in sizes if size >= 2 * sample_rows}
+    if strides:
+        counts = _sampled_tally(wanted, categories, labels, strides)
+    else:
+        counts = tally_raw(wanted, categories, labels)
+    return label_prevalence(counts, labels).selectExpr("genre", "label_no", "label", "nvl(pct, 0) AS est_pct")
+
+
+def _sampled_tally(
+    messages: DataFrame, categories: DataFrame, labels: Sequence[str], strides: Mapping[str, int]
+) -> DataFrame:
+    """A tally in which one message in each genre's stride stands for that many."""
+    heavy = checkpoint(categories.groupBy("id").count().where(f"count > {MANY_ANNOTATIONS}"))
     stride = F.when(F.expr("count IS NULL"), hashed_lookup(strides, "bigint")(F.col("genre")))
     drawn = checkpoint(
-        attach(wanted, checkpoint(heavy), "id")
-        .withColumn("weight", stride.otherwise(1))
-        .where(f"weight = 1 OR pmod({content}, weight) = 0")
+        attach(messages, heavy, "id")
+        .withColumn("weight", F.coalesce(stride, F.lit(1)))
+        .where(f"pmod({CONTENT_HASH}, weight) = 0")
         .select(*MESSAGE_COLUMNS, "weight")
         .distinct()
         .groupBy("id", "genre")
-        .agg(
-            F.expr("sum(weight) AS n_rows"),
-            F.expr("sum(if(message IS NULL, 0, weight)) AS n_messages"),
-        )
-    )
-    annotations = with_label_values(having_keys(categories, drawn, "id"), labels)
-    counts = tally_counted(drawn, annotations, labels)
-    return label_prevalence(counts, labels).selectExpr(
-        "genre", "label_no", "label", "nvl(pct, 0) AS est_pct"
+        .agg(F.expr("sum(weight) AS n_rows"), F.expr("sum(if(message IS NULL, 0, weight)) AS n_messages"))
     )
+    return tally_counted(drawn, with_label_values(having_keys(categories, drawn, "id"), labels), labels)

@@ -94,6 +94,16 @@ def test_near_copies_keep_their_neighbours_without_all_meeting(table):
     assert (bag(found) & bag(search.exact(queries))).total() >= 0.95 * 500
 
 
+def test_a_much_repeated_query_weighs_as_much_in_the_recall(table):
+    # The repeated query's nearest candidate shares only its lighter term, so one key misses it.
+    repeated = [(key, [0, 1], [0.8, 0.6], False) for key in range(1000, 1200)]
+    easy = [(key, [key], [1.0], False) for key in range(2, 400)]
+    candidates = table(f"candidate int, {VECTOR_SCHEMA}", [*easy, (999, [1], [1.0], False)])
+    queries = table(f"query int, {VECTOR_SCHEMA}", easy + repeated)
+    found = NeighbourSearch(candidates, 1).approximate(queries, n_keys=1)
+    assert column(found.where("query >= 1000"), "candidate") == [999] * 200
+
+
 def test_all_candidates_are_returned_if_there_are_fewer_than_k(sides):
     queries, candidates = sides
     assert NeighbourSearch(candidates.limit(3), 5).approximate(queries).count() == 3 * 90
