@@ -1,4 +1,5 @@
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pytest
@@ -8,6 +9,7 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 
 from labelflow.models import stages
 from labelflow.models.classifier import MessageModel, ModelParams
+from labelflow.models.growth import fit_forests
 from labelflow.models.tuning import EXTENDED_GRID, cross_validate, parameter_grid
 from labelflow.operators import splits
 from labelflow.operators.features import BlockWeights, with_features
@@ -85,6 +87,13 @@ def test_shared_fits_score_as_separate_fits_do(spark, odd_dir):
         assert row.score == exact_share(alone.predict_documents(folded.where("fold = 1")))
 
 
+def test_the_search_scores_alike_on_rows_too_many_for_one_task(split, monkeypatch):
+    candidates = parameter_grid(replace(QUICK, max_depth=3), n_trees=(2, 5))
+    in_tasks = bag(cross_validate(split[0], candidates, n_folds=2).fold_scores)
+    monkeypatch.setattr("labelflow.models.tuning.fit_forests", partial(fit_forests, max_block_bytes=1))
+    assert bag(cross_validate(split[0], candidates, n_folds=2).fold_scores) == in_tasks
+
+
 def test_cross_validation_needs_two_folds(split):
     with pytest.raises(ValueError, match="two folds"):
         cross_validate(split[0].limit(1))
