@@ -1,4 +1,4 @@
-"""Tokenising by English rules, with noun lemmas learned from the corpus in place of a dictionary."""
+"""Tokenising by English rules, with noun lemmas found by their endings instead of being listed."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,18 +13,23 @@ DETERMINERS = ("a", "an", "the", "my", "your", "his", "its", "our", "their", "no
 SHORTEST_LEMMA = 3
 
 
-def learn_noun_lemmas(sentences: DataFrame) -> DataFrame:
+def learn_noun_lemmas(sentences: DataFrame, nouns: DataFrame | None = None) -> DataFrame:
     """``(form, lemma)`` for the plurals among ``tokens``.
 
-    An ending is removed only if the corpus attests the result, and shows the word or the result
-    after a determiner or a number. Of several attested singulars the commonest wins.
+    An ending is removed only if the result is a noun: either the one column of ``nouns`` lists it,
+    or the corpus attests it and shows it or its plural after a determiner or a number. Of several
+    possible singulars the commonest wins.
     """
     is_noun_phrase = f"previous IN {DETERMINERS} OR left(previous, 1) BETWEEN '0' AND '9'"
-    words = checkpoint(
+    seen = (
         sentences.selectExpr("inline(arrays_zip(tokens, array('') || tokens)) AS (word, previous)")
         .where("word IS NOT NULL")
-        .groupBy("word")
-        .agg(F.expr("count(*) AS n"), F.expr(f"bool_or({is_noun_phrase}) AS is_noun"))
+        .selectExpr("word", f"{is_noun_phrase} AS is_noun")
+    )
+    if nouns is not None:
+        seen = seen.union(nouns.selectExpr("*", "true"))
+    words = checkpoint(
+        seen.groupBy("word").agg(F.expr("count(*) AS n"), F.expr("bool_or(is_noun) AS is_noun"))
     )
     guesses = words.where("NOT endswith(word, 'ss')").select(
         F.expr("word AS form"),
@@ -42,7 +47,7 @@ def learn_noun_lemmas(sentences: DataFrame) -> DataFrame:
     return regular.union(small_table(sentences.sparkSession, irregular, SCHEMAS["lemmas"]))
 
 
-def english_sentences(rows: DataFrame) -> DataFrame:
+def english_sentences(rows: DataFrame, nouns: DataFrame | None = None) -> DataFrame:
     """Replace ``message`` by a row per sentence, with ``sentence_no``, ``tokens`` and ``lemmas``."""
     numbered = F.posexplode(english.sentences("message")).alias("sentence_no", "_sentence")
     sentences = checkpoint(
@@ -50,5 +55,5 @@ def english_sentences(rows: DataFrame) -> DataFrame:
         .withColumn("tokens", english.tokens("_sentence"))
         .drop("message", "_sentence")
     )
-    lemma_of = Lookup(learn_noun_lemmas(sentences))
+    lemma_of = Lookup(learn_noun_lemmas(sentences, nouns))
     return lemma_of.apply(sentences, "tokens", "lemmas", keep_unknown=True)

@@ -107,6 +107,15 @@ def test_lemmas_need_an_attested_singular_noun(texts):
     assert lemmas == "city box wolf fireman child house was runs glass rations news".split()
 
 
+def test_endings_find_most_lemmas_of_a_dictionary_they_never_saw(spark, sample_dir):
+    listed = dict(Dataset(spark, sample_dir).table("lemmas").collect())
+    sentences = language.linguistic_tokens(spark, sample_dir).collect()
+    found = dict(pair for row in sentences for pair in zip(row.tokens.split(" "), row.lemmas.split(" ")))
+    forms = found.keys() & listed.keys()
+    assert sum(found[form] == listed[form] for form in forms) > 0.75 * len(forms)
+    assert sum(found[form] not in (form, listed[form]) for form in forms) < 0.01 * len(forms)
+
+
 def test_english_tokens_lose_no_letters(spark, data_dir):
     def letters(rows, name):
         kept = F.regexp_replace(text.mask_urls(F.lower(name)), r"\P{L}", "")
