@@ -1,9 +1,10 @@
-"""Session defaults, the measures of cluster size that operators adapt to, and concurrent jobs."""
+"""Session defaults, the measures of cluster size that operators adapt to, broadcasts and concurrent jobs."""
 
+import pickle
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SESSION_DEFAULTS = {
@@ -47,6 +48,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+class _WithCode:
+    def __init__(self, value: object):
+        self._value = value
+
+    def __reduce__(self):
+        return pickle.loads, (cloudpickle.dumps(self._value),)
+
+
+def broadcast(spark: SparkSession, value: object) -> Broadcast:
+    """Send an object of bounded size to every worker once, with the code of this package's classes."""
+    return spark.sparkContext.broadcast(_WithCode(value))
+
+
 def concurrently(
     spark: SparkSession, action: Callable, items: Iterable, n_threads: int = CONCURRENT_JOBS
 ) -> list:

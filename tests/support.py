@@ -1,18 +1,18 @@
 """Comparing results with DuckDB and with plain Python."""
 
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 
-from labelflow.sources.tables import SCHEMAS, table_path
-
 
 def run_sql(sql, data_dir):
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            database.read_parquet(table_path(data_dir, name)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
+                database.read_parquet(str(path)).create_view(path.stem)
         return database.sql(sql).to_arrow_table()
 
 
