@@ -54,7 +54,7 @@ class CorrectedTable:
         current = self.read()
         winners = checkpoint(with_label_values(latest_corrections(corrections), current.labels))
         stored = current.rows.selectExpr(*MESSAGE_COLUMNS, "(corrected_at, correction_id) AS stamp")
-        known = attach(stored, winners, "id", "inner")
+        known = checkpoint(attach(stored, winners, "id", "inner"))
         unknown = winners.join(known.select("id").distinct(), "id", "left_anti")
         changed = (
             known.where("stamp < (corrected_at, correction_id)")

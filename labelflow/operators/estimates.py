@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from labelflow.functions import text
 from labelflow.functions.columns import array_literal, hashed_lookup
-from labelflow.operators.cleaning import MESSAGE_COLUMNS, empty_as_null, tally_counted, tally_raw
+from labelflow.operators.cleaning import MESSAGE_COLUMNS, empty_as_null, tally_counted
 from labelflow.operators.labels import with_label_values
 from labelflow.operators.profiles import MAIN_GENRES, label_prevalence
 from labelflow.operators.skew import attach, having_keys
@@ -105,15 +105,13 @@ def preview_prevalence(
     """Label prevalence per genre (``est_pct``) from about ``sample_rows`` messages of each genre.
 
     Messages are drawn by a hash of their content, so copies are drawn together and reruns agree.
-    A smaller genre is read whole, as is any id with so many annotations that it could tip a sample.
+    The stride follows from a genre's number of ids, and is 1 for a small genre. It is also 1 for any id
+    with so many annotations that it could tip a sample.
     """
     wanted = empty_as_null(messages).where(F.col("genre").isin(*genres))
-    sizes = wanted.groupBy("genre").agg(F.expr(f"approx_count_distinct({CONTENT_HASH})")).collect()
-    strides = {genre: size // sample_rows for genre, size in sizes if size >= 2 * sample_rows}
-    if strides:
-        counts = _sampled_tally(wanted, categories, labels, strides)
-    else:
-        counts = tally_raw(wanted, categories, labels)
+    sizes = wanted.groupBy("genre").agg(F.approx_count_distinct("id")).collect()
+    strides = {genre: max(size // sample_rows, 1) for genre, size in sizes}
+    counts = _sampled_tally(wanted, categories, labels, strides)
     return label_prevalence(counts, labels).selectExpr("genre", "label_no", "label", "nvl(pct, 0) AS est_pct")
 
 

@@ -7,7 +7,7 @@ where the next step relies on the join's partitioning. Salting has neither limit
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from labelflow.functions.columns import quoted
+from labelflow.functions.columns import computed_once, quoted
 from labelflow.session import shuffle_partitions
 
 # A key with fewer rows than this is no burden to a task, whatever its share.
@@ -27,25 +27,32 @@ def key_counts(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 def find_hot_keys(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """The keys that would overfill half a shuffle partition, with a number of salts for each side.
 
-    At most twice as many keys as there are partitions can do so, so the limit that makes the
-    result safe to broadcast leaves none of them out. Only the key columns are read.
+    A key can do so by the rows that it reads or by the pairs that it makes. Either way, at most twice
+    as many keys as there are partitions can, which makes the result safe to broadcast. Only the key
+    columns are read.
     """
     most = 2 * shuffle_partitions(left.sparkSession)
-    per_salt = f"greatest(n_rows / {most * SALTS_PER_SHARE}, {MIN_ROWS_PER_SALT})"
-    return (
+    counts = (
         key_counts(left, right, key)
-        .selectExpr("*", "explode(array(false, true)) AS is_total")
-        .groupBy("is_total", F.expr("if(is_total, NULL, _key) AS _key"))
+        .groupBy("_key")
         .agg(F.expr("sum(n_left) AS n_left"), F.expr("sum(n_right) AS n_right"))
-        .orderBy(F.expr("-(n_left + n_right + int(is_total))"))
-        .limit(most + 1)
-        .selectExpr(
-            "max(n_left + n_right) AS n_rows",
-            "collect_list((_key, n_left, n_right)) FILTER (WHERE NOT is_total) AS largest",
-        )
-        .selectExpr("n_rows", "inline(largest) AS (_key, n_left, n_right)")
-        .where(f"greatest(n_left, n_right) > greatest(n_rows / {most}, {MIN_ROWS_PER_SALT})")
-        .selectExpr("_key", f"ceil(n_left / {per_salt}) AS _across", f"ceil(n_right / {per_salt}) AS _down")
+        .selectExpr("*", "if(_key IS NULL, 0, double(n_left) * n_right) AS n_pairs")
+    )
+    shares = counts.selectExpr(f"(sum(n_left + n_right) / {most} AS rows, sum(n_pairs) / {most} AS pairs)")
+    rows_per_salt, pairs_per_salt = (
+        f"greatest(share.{load} / {SALTS_PER_SHARE}, {MIN_ROWS_PER_SALT})" for load in ("rows", "pairs")
+    )
+
+    def n_salts(own: str, other: str) -> str:
+        """Enough for the rows, and for the pairs on a grid in the shape of the two sides."""
+        n_cells = f"n_pairs / {pairs_per_salt}"
+        return f"ceil(greatest({own} / {rows_per_salt}, least(sqrt({n_cells} * {own} / greatest({other}, 1)), {n_cells})))"
+
+    return (
+        counts.where(f"greatest(n_left, n_right, n_pairs) > {MIN_ROWS_PER_SALT}")
+        .withColumn("share", computed_once(shares.scalar()))
+        .where("greatest(n_left, n_right) > share.rows OR n_pairs > share.pairs")
+        .selectExpr("_key", f"{n_salts('n_left', 'n_right')} AS _across", f"{n_salts('n_right', 'n_left')} AS _down")
     )
 
 

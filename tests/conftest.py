@@ -1,4 +1,5 @@
 import os
+from itertools import takewhile
 
 import pytest
 
@@ -53,6 +54,29 @@ def lexicon(table):
     return Lexicon(table("lemmas", lemmas), table("word_tags", tags))
 
 
+@pytest.fixture
+def query_output(monkeypatch, tmp_path):
+    """The folder in which the ready-made queries of one test store their output."""
+    monkeypatch.setattr("labelflow.plans.dataset.Dataset.output", str(tmp_path))
+    return str(tmp_path)
+
+
+@pytest.fixture
+def plans_run(spark):
+    """Lists the physical plans of everything that Spark has run since the test began."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        listed = store.executionsList(max(store.executionsCount() - 200, 0), 200)
+        return (listed.apply(at) for at in reversed(range(listed.size())))
+
+    last_before = next((one.executionId() for one in executions()), -1)
+    return lambda: [
+        one.physicalPlanDescription() for one in takewhile(lambda one: one.executionId() > last_before, executions())
+    ]
+
+
 @pytest.fixture
 def settings(spark):
     """Changes session settings for one test."""

@@ -35,6 +35,12 @@ def test_only_hot_keys_get_salts(table, sides):
     assert set(column(hot, "_key")) == {1, 2, 3, 4, 5, None}
 
 
+def test_a_key_is_hot_by_the_pairs_it_makes(spark):
+    rows = spark.range(20_000).selectExpr("if(id < 400, 0, id) AS key")
+    ((key, across, down),) = skew.find_hot_keys(rows, rows, "key").collect()
+    assert key == 0 and min(across, down) > 3
+
+
 def test_clashing_columns_get_suffixes(table):
     left, right = table("id int, note string", [(1, "a")]), table("id int, note string", [(2, "b")])
     joined = skew.salted_join(left, right, "id", "full", indicator="sides")
