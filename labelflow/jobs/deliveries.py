@@ -1,6 +1,9 @@
 """Keeping the clean table current as further messages and labels are delivered."""
 
-from collections.abc import Sequence
+import re
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,26 +20,46 @@ from labelflow.operators.records import parse_records, rejected_records
 from labelflow.operators.skew import having_keys
 from labelflow.session import concurrently
 from labelflow.sources import storage
+from labelflow.sources.parts import N_PARTS, Footprint, part_column, part_of_id, write_parts
 from labelflow.sources.tables import SCHEMAS, small_table
 from labelflow.sources.versions import Versions
 
+# A part whose pairs lie in this many batches is rewritten as one by the next batch that touches it.
+BATCHES_PER_COMPACTION = 20
+_KIND, _NEW_PAIRS, _ALL_PAIRS = "matched sides", "both", "both_compacted"
+
+
+@dataclass
+class _Part:
+    """The current folders of one part: those of its pairs, and those of its waiting rows by side."""
+
+    paired: list[str] = field(default_factory=list)
+    waiting: dict[str, str] = field(default_factory=dict)
+
 
 class GrowingTable:
     """A stored clean table that after every batch equals a rebuild from all input so far.
 
-    A message paired with an annotation is final, so each batch only appends its new pairs. The
-    few rows that still wait for a partner are stored apart, and rewritten by each batch.
+    The table lies in ``n_parts`` parts by id, and a batch reads and writes only the parts that it names.
+    A message paired with an annotation is final, so a batch only appends its new pairs. The few rows
+    that still wait for a partner are stored apart, and rewritten with their part.
     """
 
-    def __init__(self, spark: SparkSession, path: str, labels: Sequence[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        labels: Sequence[str],
+        n_parts: int = N_PARTS,
+        batches_per_compaction: int = BATCHES_PER_COMPACTION,
+    ):
         self.labels = list(labels)
-        self._spark = spark
-        self._batches = Versions(spark, path)
+        self._spark, self._batches = spark, Versions(spark, path)
+        self._n_parts, self._batches_per_compaction = n_parts, batches_per_compaction
 
     def read(self) -> CleanTable:
-        folders = list(self._batches.finished().values())
-        paired, waiting = self._rows(folders, "both"), self._rows(folders[-1:], "*_only")
-        return CleanTable(paired.union(waiting), self.labels)
+        folders = (path for part in self._parts().values() for path in (*part.paired, *part.waiting.values()))
+        return CleanTable(self._rows(folders), self.labels)
 
     def merge(self, messages: DataFrame, categories: DataFrame, batch_no: int | None = None) -> None:
         """Add a batch, by default as the next one. Rows that the table has seen change nothing."""
@@ -45,53 +68,77 @@ class GrowingTable:
             return
         if batch_no is not None and batch_no < max(finished, default=0):
             raise ValueError(f"Batch {batch_no} is older than batch {max(finished)}")
-        folders = list(finished.values())
+        footprint = Footprint.of(messages.select("id").union(categories.select("id")), self._n_parts)
+        parts = {number: part for number, part in self._parts().items() if number in footprint.parts}
         texts, annotations = normalise_sides(messages, categories, self.labels)
-        old_texts, old_annotations = self._paired_before(folders, texts, annotations)
+        old_texts, old_annotations = texts.limit(0), annotations.limit(0)
+        if paired := [path for part in parts.values() for path in part.paired]:
+            known = self._rows(paired).where(footprint.may_hold_ids)
+            old_texts, old_annotations = _paired_before(known, texts, annotations)
+
+        def waiting(side: str) -> DataFrame:
+            return self._rows(part.waiting[side] for part in parts.values() if side in part.waiting)
+
         sides = [
-            _marked(texts, self._rows(folders[-1:], "messages_only"), old_texts, "new_text"),
-            _marked(
-                annotations, self._rows(folders[-1:], "categories_only"), old_annotations, "new_labels"
-            ),
+            _marked(texts, waiting("messages_only"), old_texts, "new_text"),
+            _marked(annotations, waiting("categories_only"), old_annotations, "new_labels"),
         ]
         joined = outer_merge(*concurrently(self._spark, storage.checkpoint, sides), has_repeats=False)
         added = pad_labels(joined.where("new_text OR new_labels"), self.labels)
-        rows = added.selectExpr(*MESSAGE_COLUMNS, "matched AS `matched sides`", "label_values")
         with self._batches.writing(batch_no) as folder:
-            CleanTable(rows, self.labels).wide().write.parquet(folder, partitionBy="matched sides")
-
-    def _paired_before(
-        self, folders: Sequence[str], texts: DataFrame, annotations: DataFrame
-    ) -> tuple[DataFrame, DataFrame]:
-        """The stored texts and annotations that delivered ones could repeat or pair with.
-
-        One more copy of a much-forwarded message needs that id's annotations, but not all its texts.
-        """
-        if not folders:
-            return texts.limit(0), annotations.limit(0)
-        this_text = f"xxhash64({', '.join(MESSAGE_COLUMNS)})"
-        all_texts, all_annotations = "xxhash64(id, 'texts')", "xxhash64(id, 'annotations')"
-        needs = storage.checkpoint(
-            texts.selectExpr(f"explode(array({this_text}, {all_annotations})) AS need")
-            .union(annotations.selectExpr(f"explode(array({all_texts}, {all_annotations}))"))
-            .distinct()
-        )
-        paired = self._rows(folders, "both")
-
-        def needed(columns: list[str], *answers: str) -> DataFrame:
-            offered = paired.selectExpr(*columns, f"explode(array({', '.join(answers)})) AS need")
-            return having_keys(offered, needs, "need").drop("need")
-
-        return needed(texts.columns, this_text, all_texts), needed(annotations.columns, all_annotations)
-
-    def _rows(self, folders: Sequence[str], matched: str) -> DataFrame:
-        """The rows of those batches whose sides fit the pattern ``matched``."""
+            write_parts(self._with_compacted(added, parts).wide(), folder, self._n_parts, [_KIND])
+
+    def _with_compacted(self, added: DataFrame, parts: dict[int, _Part]) -> CleanTable:
+        """A batch's rows by kind, together with all earlier pairs of the parts that have grown ragged."""
+        ragged = [number for number, part in parts.items() if len(part.paired) >= self._batches_per_compaction]
+        earlier = self._rows(path for number in ragged for path in parts[number].paired)
+        rows = earlier.withColumn("matched", F.lit(_NEW_PAIRS))
+        is_compacted = (F.col("matched") == _NEW_PAIRS) & part_of_id(self._n_parts).isin(ragged)
+        kind = F.when(is_compacted, _ALL_PAIRS).otherwise(F.col("matched")).alias(_KIND)
+        return CleanTable(rows.union(added.select(rows.columns)).select(*MESSAGE_COLUMNS, kind, "label_values"), self.labels)
+
+    def _parts(self) -> dict[int, _Part]:
+        finished, written = set(self._batches.finished().values()), defaultdict(dict)
+        for path in storage.glob(self._spark, f"{self._batches.path}/*/*=*/*=*"):
+            folder, column, number, kind = re.fullmatch(r"(.*)/([^/]*)=(\d+)/[^/]*=(\w+)", path).groups()
+            if column != part_column(self._n_parts):
+                raise ValueError(f"{self._batches.path} does not have {self._n_parts} parts")
+            if folder in finished:
+                written[folder, int(number)][kind] = path
+        parts = defaultdict(_Part)
+        for (_, number), by_kind in written.items():
+            if _ALL_PAIRS in by_kind:
+                parts[number].paired = [by_kind.pop(_ALL_PAIRS)]
+            if _NEW_PAIRS in by_kind:
+                parts[number].paired.append(by_kind.pop(_NEW_PAIRS))
+            parts[number].waiting = by_kind
+        return parts
+
+    def _rows(self, folders: Iterable[str]) -> DataFrame:
         schema = ", ".join([SCHEMAS["messages"], *(f"{quoted(name)} int" for name in self.labels)])
-        written = storage.glob(self._spark, f"{self._batches.path}/*/*={matched}")
-        paths = [path for path in written if path.rpartition("/")[0] in folders]
-        if not paths:
-            return small_table(self._spark, [], f"{SCHEMAS['messages']}, label_values string")
-        return CleanTable.from_wide(self._spark.read.schema(schema).parquet(*paths)).rows
+        if paths := list(folders):
+            return CleanTable.from_wide(self._spark.read.schema(schema).parquet(*paths)).rows
+        return small_table(self._spark, [], f"{SCHEMAS['messages']}, label_values string")
+
+
+def _paired_before(paired: DataFrame, texts: DataFrame, annotations: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored texts and annotations that delivered ones could repeat or pair with.
+
+    One more copy of a much-forwarded message needs that id's annotations, but not all its texts.
+    """
+    this_text = f"xxhash64({', '.join(MESSAGE_COLUMNS)})"
+    all_texts, all_annotations = "xxhash64(id, 'texts')", "xxhash64(id, 'annotations')"
+    needs = storage.checkpoint(
+        texts.selectExpr(f"explode(array({this_text}, {all_annotations})) AS need")
+        .union(annotations.selectExpr(f"explode(array({all_texts}, {all_annotations}))"))
+        .distinct()
+    )
+
+    def needed(columns: list[str], *answers: str) -> DataFrame:
+        offered = paired.selectExpr(*columns, f"explode(array({', '.join(answers)})) AS need")
+        return having_keys(offered, needs, "need").drop("need")
+
+    return needed(texts.columns, this_text, all_texts), needed(annotations.columns, all_annotations)
 
 
 def _marked(delivered: DataFrame, waiting: DataFrame, paired: DataFrame, is_new: str) -> DataFrame:

@@ -35,10 +35,26 @@ def test_a_padded_row_goes_when_its_partner_comes_but_an_empty_annotation_stays(
 def test_any_grouping_of_deliveries_equals_a_rebuild(spark, table, odd_dir, tmp_path):
     data, rng = Dataset(spark, odd_dir), random.Random(3)
     rows = {name: data.table(name).collect() for name in ("messages", "categories")}
-    stored = GrowingTable(spark, str(tmp_path), data.labels)
+    stored = GrowingTable(spark, str(tmp_path), data.labels, n_parts=3, batches_per_compaction=2)
     for share in (0.2, 0.6, 1, 0.3):
         stored.merge(*(table(n, rng.sample(all, int(share * len(all)))) for n, all in rows.items()))
     assert bag(stored.read().rows) == bag(data.clean().rows)
+    assert not any("version-0000000000" in path for path in stored.read().rows.inputFiles())
+
+
+def test_a_batch_of_one_id_reads_and_writes_only_its_part(spark, table, tmp_path, monkeypatch):
+    stored = GrowingTable(spark, str(tmp_path), LABELS)
+    messages = table("messages", [(number, "text", None, "news") for number in range(100)])
+    stored.merge(messages, table("categories", [(number, "a-1;b-0") for number in range(30, 130)]))
+    read, parquet = [], type(spark.read).parquet
+    with monkeypatch.context() as patched:
+        patched.setattr(type(spark.read), "parquet", lambda reader, *paths: read.extend(paths) or parquet(reader, *paths))
+        stored.merge(messages.limit(0), table("categories", [(5, "a-1;b-1")]))
+    (written,) = tmp_path.glob("version-0000000001-*/part*")
+    assert read and all(f"/{written.name}/" in path for path in read)
+    assert bag(stored.read().rows.select("label_values")) == {("10",): 100, ("??",): 29, ("11",): 1}
+    with pytest.raises(ValueError, match="parts"):
+        GrowingTable(spark, str(tmp_path), LABELS, n_parts=5).read()
 
 
 def test_a_repeated_delivery_changes_nothing_and_rejects_are_kept(spark, table, tmp_path):
