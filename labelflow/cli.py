@@ -9,13 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from labelflow.jobs.etl import run_etl
 from labelflow.jobs.full_run import STAGES, run_all
 from labelflow.jobs.overview import run_overview
+from labelflow.jobs.retraining import run_retraining
 from labelflow.jobs.scoring import run_scoring
 from labelflow.jobs.training import run_training
 from labelflow.models.classifier import MessageModel, ModelParams
+from labelflow.models.tagger import Tagger
+from labelflow.models.text_steps import EnglishSteps, TextSteps
 from labelflow.models.tuning import DEFAULT_GRID, parameter_grid
 from labelflow.operators.lexicon import Lexicon
 from labelflow.operators.metrics import to_three_decimals
-from labelflow.operators.splits import N_FOLDS
+from labelflow.operators.splits import N_FOLDS, train_and_test
 from labelflow.session import build_session
 from labelflow.sources.catalog import load_table, save_jdbc_table
 from labelflow.sources.tables import small_table
@@ -24,13 +27,25 @@ from labelflow.streaming.requests import ScoringStream
 
 SHOWN_ROWS = 200
 TABLE = "a path with a slash, a catalog name, or jdbc:URL#TABLE"
+
+
+def _switch(word: str) -> bool:
+    if word not in ("true", "false"):
+        raise argparse.ArgumentTypeError("expected true or false")
+    return word == "true"
+
+
 TUNABLE = {
+    "classifier": str,
     "max_ngram": int,
     "max_df_pct": int,
     "max_terms": int,
+    "use_idf": _switch,
     "n_trees": int,
     "min_split": float,
     "max_depth": int,
+    "max_samples": int,
+    "k": int,
 }
 
 
@@ -50,11 +65,24 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Tune, train and save the classifier, and show its hold-out metrics."""
-    lexicon = Lexicon.load(spark, args.lemmas, args.word_tags)
-    report = run_training(spark, args.clean_table, args.model, lexicon, _grid(args), args.folds)
+    report = run_training(spark, args.clean_table, args.model, _text_steps(spark, args), _grid(args), args.folds)
     return to_three_decimals(report).orderBy("label_no")
 
 
+def _retrain(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Train anew on a corrected table, and replace the saved model only if it is beaten."""
+    _, *outcome = run_retraining(spark, args.clean_table, args.model)
+    return small_table(spark, [outcome], "old_score double, new_score double, replaced boolean")
+
+
+def _train_tagger(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Train and save a part-of-speech tagger, and show its accuracy on held-out sentences."""
+    train, test = train_and_test(load_table(spark, args.sentences), "sentence_id")
+    Tagger.fit(train, Lexicon.load(spark, word_tags=args.word_tags).word_tags).save(args.tagger)
+    judged = Tagger.load(spark, args.tagger).judge(test)
+    return judged.selectExpr("count(*) AS n_tokens", "round(avg(int(prediction = truth)), 3) AS accuracy")
+
+
 def _overview(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write the series of the overview charts as JSON."""
     return run_overview(spark, args.clean_table, args.target).orderBy("chart", "genre", "label_no")
@@ -88,13 +116,18 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         args.categories,
         args.requests,
         args.output,
-        Lexicon.load(spark, args.lemmas, args.word_tags),
+        _text_steps(spark, args),
         candidates=_grid(args),
         n_folds=args.folds,
         last_stage=args.last_stage,
     )
 
 
+def _text_steps(spark: SparkSession, args: argparse.Namespace) -> TextSteps:
+    lexicon = Lexicon.load(spark, args.lemmas, args.word_tags)
+    return EnglishSteps(lexicon, Tagger.load(spark, args.tagger)) if args.tagger else lexicon
+
+
 def _grid(args: argparse.Namespace) -> list[ModelParams]:
     return parameter_grid(**{name: getattr(args, name) for name in TUNABLE})
 
@@ -102,6 +135,7 @@ def _grid(args: argparse.Namespace) -> list[ModelParams]:
 def _add_training_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--lemmas", help=f"the noun dictionary (form, lemma): {TABLE}")
     command.add_argument("--word-tags", help=f"the word classes (token, tag): {TABLE}")
+    command.add_argument("--tagger", help="a saved tagger; with it, the model uses the full English text rules")
     command.add_argument("--folds", type=int, default=N_FOLDS)
     for name, kind in TUNABLE.items():
         command.add_argument(
@@ -132,6 +166,9 @@ def _parser() -> argparse.ArgumentParser:
     etl.add_argument("--null-values", nargs="+", default=(), help="texts to read as null")
     command("export", _export, table=TABLE, url="a JDBC URL", name="the new table's name")
     _add_training_options(command("train", _train, clean_table=TABLE, model="a folder"))
+    command("retrain", _retrain, clean_table=TABLE, model="a saved model")
+    tagger = command("train-tagger", _train_tagger, sentences=TABLE, tagger="a folder")
+    tagger.add_argument("--word-tags", help=f"further evidence (token, tag): {TABLE}")
     command("overview", _overview, clean_table=TABLE, target="a folder")
     command("score", _score, model="a saved model", requests=TABLE, target="a new folder")
     watch = command("watch", _watch, model="a saved model", inbox="a folder of Parquet", target="a folder")

@@ -1,15 +1,15 @@
 """English sentence and token rules after the Penn Treebank conventions, and noun endings."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from labelflow.functions import text
 
-# Words whose full stop does not end a sentence.
-ABBREVIATIONS = (
-    "approx apr aug ave blvd capt co col corp dec dept dr feb gen gov inc jan jr jul jun lt ltd "
-    "mr mrs ms mt nov oct prof rd rev sen sep sept sgt sr st vs"
-).split()
+# Words whose full stop belongs to them and ends no sentence.
+ABBREVIATIONS = "dr mr mrs ms st e.g i.e a.m p.m".split()
+UNKNOWN_TAG = "X"
 
 # Plural endings with the singular ending that each may stand for.
 NOUN_ENDINGS = {
@@ -19,7 +19,6 @@ NOUN_ENDINGS = {
     "zes": "z",
     "ches": "ch",
     "shes": "sh",
-    "oes": "o",
     "ies": "y",
     "ves": "f",
     "men": "man",
@@ -51,52 +50,50 @@ COMMON_VERBS = (
     "send share stay stop take tell thank try use visit wait want watch"
 ).split()
 
-_LETTER = r"[\p{L}\p{M}\p{N}_]"
-_WORD_START, _WORD_END = rf"(?<!{_LETTER})", rf"(?!{_LETTER})"
-_SPACE = r"\s\p{Z}"
-_ABBREVIATION = rf"(?i:{'|'.join(ABBREVIATIONS)})"
-_CLITIC = rf"(?:n't|'(?:s|m|d|ll|re|ve)){_WORD_END}"
-
-SENTENCE_GAP = (
-    rf"""(?=[{_SPACE}])(?<=[.!?…]["'”’)\]]{{0,2}})"""
-    rf"(?<!{_WORD_START}(?:{_ABBREVIATION}|\p{{Lu}}|\p{{L}}\.\p{{L}})\.)"
-    rf"(?!(?<![.!?…])[{_SPACE}]++\p{{Ll}})[{_SPACE}]++"
-)
+_LETTER = r"[\p{L}\p{N}_]"
+_CLITIC = rf"(?=[n'])(?<={_LETTER})(?:n't|'(?:s|m|d|ll|re|ve))(?!{_LETTER})"
+_ABBREVIATION = rf"(?:{'|'.join(map(re.escape, ABBREVIATIONS))})\."
+_RUN = rf"(?:(?!{_CLITIC}){_LETTER})++"
+# An opening quote is matched together with a blank that was put before it.
+_OPENING_QUOTE = ' "'
 
 TOKEN = "|".join(
     [
-        r"``|''|--|\.\.\.",
+        _OPENING_QUOTE,
+        r"\.\.\.",
         _CLITIC,
-        rf"\p{{L}}+(?=n't{_WORD_END})",
-        rf"(?:can(?=not{_WORD_END})|(?:gon|wan)(?=na{_WORD_END})|got(?=ta{_WORD_END}))",
-        rf"(?:(?=\p{{L}}++\.){_ABBREVIATION}\.|(?:\p{{L}}\.){{2,}}+){_WORD_END}",
-        rf"{_LETTER}++(?:(?:[-./]|(?<=\d)[,:](?=\d)|(?!{_CLITIC})'){_LETTER}++)*+",
-        rf"[^{_SPACE}]",
+        rf"{_ABBREVIATION}(?!{_LETTER})",
+        rf"{_RUN}(?:(?:[-.]|(?<=[0-9])[,:](?=[0-9])){_RUN})*+",
+        r"[^ \t\n\r\f]",
     ]
 )
 
 
-def sentences(message: Column | str) -> Column:
-    """Sentences that run on past abbreviations and initials, and keep their closing quotes."""
-    return text.sentences(message, SENTENCE_GAP)
-
-
 def tokens(sentence: Column | str) -> Column:
     """Lower-case tokens with contractions split (``ca``, ``n't``) and double quotes rewritten.
 
-    Opening quotes become two backticks and closing quotes two apostrophes. Numbers, times and
+    Opening quotes become two backticks and closing quotes two apostrophes. Numbers, times, ellipses and
     abbreviations stay whole, and each URL is one placeholder.
     """
-    masked = F.translate(text.mask_urls(F.lower(text.or_empty(sentence))), "’", "'")
-    opened = F.regexp_replace(masked, rf'“|"(?<![^{_SPACE}(\[{{<]")', " `` ")
-    closed = F.regexp_replace(opened, '[”"]', " '' ")
-    return F.regexp_extract_all(closed, F.lit(TOKEN), 0)
+    masked = text.mask_urls(F.lower(text.or_empty(sentence)))
+    found = F.regexp_extract_all(F.regexp_replace(masked, r'"(?<![^\s(]")', _OPENING_QUOTE), F.lit(TOKEN), 0)
+    return F.transform(found, lambda one: F.when(one == _OPENING_QUOTE, "``").when(one == '"', "''").otherwise(one))
+
+
+def tokenised_sentences(message: Column | str) -> Column:
+    """The ``tokens`` of each sentence. A sentence runs on where its last token is an abbreviation."""
+    lines = F.transform(text.sentences(message), lambda piece: F.concat_ws(" ", F.lit(""), tokens(piece), F.lit("\n")))
+    rejoined = F.regexp_replace(F.array_join(lines, ""), rf"( {_ABBREVIATION}) \n(?!\z)", "$1")
+    return F.transform(
+        F.regexp_extract_all(rejoined, F.lit(r"[^\n]*+\n"), 0),
+        lambda line: F.regexp_extract_all(line, F.lit(r"[^ \n]++"), 0),
+    )
 
 
-def singular_guesses(word: Column) -> Column:
-    """The singulars that the endings allow for a word; only a dictionary can tell which exist."""
+def plural_guesses(noun: Column) -> Column:
+    """The words that one change of ending would turn into ``noun``."""
     guesses = [
-        F.when(word.endswith(plural), F.regexp_replace(word, rf"{plural}\z", singular))
+        F.when(noun.endswith(singular), F.concat(F.left(noun, F.length(noun) - len(singular)), F.lit(plural)))
         for plural, singular in NOUN_ENDINGS.items()
     ]
     return F.array_compact(F.array(*guesses))

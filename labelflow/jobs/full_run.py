@@ -11,8 +11,8 @@ from labelflow.jobs.overview import read_overview, run_overview
 from labelflow.jobs.scoring import run_scoring
 from labelflow.jobs.training import run_training
 from labelflow.models.classifier import ModelParams
+from labelflow.models.text_steps import TextSteps
 from labelflow.models.tuning import DEFAULT_GRID
-from labelflow.operators.lexicon import Lexicon
 from labelflow.operators.splits import N_FOLDS
 from labelflow.sources.tables import small_table
 from labelflow.sources.versions import Versions
@@ -40,7 +40,7 @@ def run_all(
     categories_path: str,
     requests: str,
     output: str,
-    lexicon: Lexicon,
+    steps: TextSteps,
     *,
     candidates: Sequence[ModelParams] = DEFAULT_GRID,
     n_folds: int = N_FOLDS,
@@ -56,7 +56,7 @@ def run_all(
         return stage_folder(spark, output, stage)
 
     def train(folder: str) -> None:
-        report = run_training(spark, done("etl"), f"{folder}/model", lexicon, candidates, n_folds)
+        report = run_training(spark, done("etl"), f"{folder}/model", steps, candidates, n_folds)
         report.write.parquet(f"{folder}/metrics")
 
     stages = {

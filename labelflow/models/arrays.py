@@ -1,6 +1,7 @@
 """Conversions between Arrow columns and NumPy arrays, for use inside tasks."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -50,14 +51,36 @@ def from_digits(digits: np.ndarray) -> pa.Array:
     return pa.array(characters.view(f"S{digits.shape[-1]}").ravel()).cast(pa.string())
 
 
-def bounded_tables(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.Table]:
-    """Gather a partition's batches into tables of about ``max_bytes``."""
-    held, size = [], 0
-    for batch in batches:
-        held.append(batch)
-        size += batch.nbytes
-        if size >= max_bytes:
-            yield pa.Table.from_batches(held)
-            held, size = [], 0
-    if held:
-        yield pa.Table.from_batches(held)
+class SparseRows(NamedTuple):
+    """The non-zero weights of some vectors, in the order of their rows."""
+
+    n_rows: int
+    row: np.ndarray
+    feature: np.ndarray
+    weight: np.ndarray
+
+    @classmethod
+    def of(cls, feature_nos: ArrowColumn, weights: ArrowColumn) -> "SparseRows":
+        return cls(len(weights), owners(weights), flatten(feature_nos), flatten(weights))
+
+    def reweighted(self, feature_nos: np.ndarray, factors: np.ndarray) -> "SparseRows":
+        """Renumber and multiply the features, dropping those numbered -1. Scale all but the last to length 1."""
+        row, feature, weight = (values[feature_nos[self.feature] >= 0] for values in self[1:])
+        weight, is_scaled = weight * factors[feature], feature < len(factors) - 1
+        lengths = np.sqrt(np.bincount(row, weight * weight * is_scaled))
+        return SparseRows(self.n_rows, row, feature_nos[feature], weight / np.where(is_scaled, lengths[row], 1))
+
+    def by_feature(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Rows, features and single-precision weights, in the order of feature and then falling weight."""
+        weight = self.weight.astype(np.float32)
+        order = np.argsort((self.feature.astype(np.int64) << 32) - weight.view(np.int32))
+        return self.row[order], self.feature[order], weight[order]
+
+    def dense_blocks(self, n_features: int, max_cells: int) -> Iterator[tuple[slice, np.ndarray]]:
+        """Runs of rows as single-precision matrices of features x rows."""
+        step = max(max_cells // n_features, 1)
+        for first in range(0, self.n_rows, step):
+            entries = slice(*self.row.searchsorted([first, first + step]))
+            dense = np.zeros((n_features, min(step, self.n_rows - first)), np.float32)
+            dense[self.feature[entries], self.row[entries] - first] = self.weight[entries]
+            yield slice(first, first + step), dense

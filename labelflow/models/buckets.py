@@ -5,38 +5,60 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labelflow.functions.columns import array_literal, hashed_lookup
+from labelflow.functions.columns import array_literal, computed_once
+from labelflow.operators.lookup import HEAD_ENTRIES, Lookup
+from labelflow.sources.storage import checkpoint
 
 # A bucket this many times its intended size holds near-copies, which no hash of terms separates.
 OVERFULL_FACTOR = 4
-# Any further overfull buckets are smaller than these, and are left whole.
-MAX_OVERFULL_BUCKETS = 50_000
 
 
-def bucket_keys(candidates: DataFrame, n_keys: int, bucket_rows: int, k: int) -> Column:
-    """An expression for a row's buckets, sized to hold about ``bucket_rows`` of ``candidates``.
+class Buckets:
+    """A scheme of buckets that each hold about ``bucket_rows`` of ``candidates``.
 
     A row is filed under its ``n_keys`` heaviest terms. A crowded term is divided by a weighted
     MinHash, which tends to keep similar rows together. A part that stays overfull is divided at
     random, and the ``k`` rows in which its term weighs most, the plainest copies, join every piece.
+    Crowded terms are bounded by the vocabulary; overfull parts are not, and stay in a table.
     """
-    by_weight = "sort_array(arrays_zip(weights, feature_nos), false)"
-    heaviest = F.expr(f"slice({by_weight}, 1, {n_keys})")
-    filed = candidates.select(F.explode(heaviest["feature_nos"])).groupBy("col").count()
-    crowded = dict(filed.where(f"count > {bucket_rows}").collect())
-    if not crowded:
-        return heaviest["feature_nos"].cast("array<bigint>")
-    parts = [math.ceil(crowded.get(term, 1) / bucket_rows) for term in range(max(crowded) + 1)]
 
-    def part_of(term: Column) -> Column:
-        n_parts = F.get(array_literal(parts, "int"), term)
-        part = F.when(n_parts > 1, F.pmod(F.hash(_weighted_minhash(term)), n_parts))
-        return F.shiftrightunsigned(F.xxhash64(term, part), 2)
-
-    buckets = F.transform(heaviest["feature_nos"], part_of)
-    if max(crowded.values()) <= OVERFULL_FACTOR * bucket_rows:
-        return buckets
-    return _divide_overfull(candidates, buckets, heaviest["weights"], bucket_rows, k)
+    def __init__(self, candidates: DataFrame, n_keys: int, bucket_rows: int, k: int, head_entries: int = HEAD_ENTRIES):
+        self._heaviest = F.expr(f"slice(sort_array(arrays_zip(weights, feature_nos), false), 1, {n_keys})")
+        terms = candidates.select(F.explode(self._heaviest["feature_nos"])).groupBy("col").count()
+        crowded = dict(terms.where(f"count > {bucket_rows}").collect())
+        self._n_parts = [math.ceil(crowded.get(term, 1) / bucket_rows) for term in range(max(crowded, default=0) + 1)]
+
+        filed = candidates.select(F.inline(self._filings())).where(f"n_parts > {OVERFULL_FACTOR}")
+        overfull = filed.groupBy("bucket").count().where(f"count > {OVERFULL_FACTOR * bucket_rows}")
+        ranked = filed.selectExpr("*", "row_number() OVER (PARTITION BY bucket ORDER BY weight DESC) AS rank")
+        divisions = overfull.join(ranked.where(f"rank = {k}"), "bucket").selectExpr(
+            "string(bucket)", f"(ceil(count / {bucket_rows}) AS n_pieces, weight AS plain)"
+        )
+        self._division_of = Lookup(checkpoint(divisions), head_entries)
+
+    def _filings(self) -> Column:
+        def filing(entry: Column) -> Column:
+            term = entry["feature_nos"]
+            n_parts = F.get(array_literal(self._n_parts, "int"), term)
+            part = F.when(n_parts > 1, F.pmod(F.hash(_weighted_minhash(term)), n_parts))
+            bucket = F.shiftrightunsigned(F.xxhash64(term, part), 2)
+            return F.struct(bucket.alias("bucket"), entry["weights"].alias("weight"), n_parts.alias("n_parts"))
+
+        return F.transform(self._heaviest, filing)
+
+    def file(self, rows: DataFrame) -> DataFrame:
+        """Add the array of each row's ``buckets``."""
+
+        def pieces(filing: Column, division: Column) -> Column:
+            bucket, n_pieces = filing["bucket"], division["n_pieces"]
+            own = F.coalesce(F.pmod(F.hash(bucket, "feature_nos", "weights"), n_pieces), F.lit(0))
+            every = F.sequence(bucket, bucket + n_pieces - 1)
+            return F.when(filing["weight"] >= division["plain"], every).otherwise(F.array(bucket + own))
+
+        filed = rows.withColumn("_filings", computed_once(self._filings()))
+        divided = self._division_of.apply(filed, F.col("_filings.bucket").cast("array<string>"), "_divisions")
+        buckets = F.flatten(F.zip_with("_filings", "_divisions", pieces))
+        return divided.withColumn("buckets", buckets).drop("_filings", "_divisions")
 
 
 def _weighted_minhash(term: Column) -> Column:
@@ -47,32 +69,3 @@ def _weighted_minhash(term: Column) -> Column:
         return F.struct(other == term, -F.log(chance) / (weight * weight), other.alias("winner"))
 
     return F.array_min(F.zip_with("feature_nos", "weights", finish))["winner"]
-
-
-def _divide_overfull(
-    candidates: DataFrame, buckets: Column, weights: Column, bucket_rows: int, k: int
-) -> Column:
-    filed = candidates.select(F.inline(F.arrays_zip(buckets, weights)).alias("bucket", "weight"))
-    sizes = filed.groupBy("bucket").count().where(f"count > {OVERFULL_FACTOR * bucket_rows}")
-    overfull = sizes.orderBy(F.desc("count"), "bucket").limit(MAX_OVERFULL_BUCKETS)
-    kth_plainest = (
-        filed.join(F.broadcast(overfull), "bucket")
-        .selectExpr("*", "row_number() OVER (PARTITION BY bucket ORDER BY weight DESC) AS rank")
-        .where(f"rank = {k}")
-        .collect()
-    )
-    division_of = hashed_lookup(
-        {
-            str(bucket): {"n_pieces": math.ceil(size / bucket_rows), "plain": weight}
-            for bucket, weight, size, _ in kth_plainest
-        },
-        "struct<n_pieces: int, plain: double>",
-    )
-
-    def pieces(bucket: Column, weight: Column) -> Column:
-        division = division_of(bucket.cast("string"))
-        own = F.coalesce(F.pmod(F.hash(bucket, "feature_nos", "weights"), division["n_pieces"]), F.lit(0))
-        every = F.sequence(bucket, bucket + division["n_pieces"] - 1)
-        return F.when(weight >= division["plain"], every).otherwise(F.array(bucket + own))
-
-    return F.flatten(F.zip_with(buckets, weights, pieces))

@@ -1,8 +1,8 @@
-"""The message classifier: text steps, vocabulary, forests and label names as one model."""
+"""The message classifier: text steps, vocabulary, classifier and label names as one model."""
 
 import json
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,34 +11,24 @@ from labelflow.functions.columns import array_literal
 from labelflow.functions.labels import display_name, label_at, positive_positions, value_array
 from labelflow.models.forests import Forests
 from labelflow.models.growth import ForestParams, fit_forests
-from labelflow.models.trees import GROVE_SCHEMA
-from labelflow.operators.features import DEFAULT_WEIGHTS, BlockWeights, term_at, with_features
+from labelflow.models.text_steps import TextSteps, steps_from_tables
+from labelflow.models.voting import Voters, as_voters
+from labelflow.operators.features import DEFAULT_WEIGHTS, BlockWeights, term_at, with_features, with_tfidf
 from labelflow.operators.labels import with_label
-from labelflow.operators.lexicon import Lexicon
-from labelflow.operators.vocabulary import (
-    VOCABULARY_SCHEMA,
-    Vocabulary,
-    VocabularyRule,
-    fit_vocabulary,
-)
-from labelflow.session import concurrently
-from labelflow.sources.tables import SCHEMAS, small_table
+from labelflow.operators.vocabulary import Vocabulary, VocabularyRule, fit_vocabulary
+from labelflow.sources.storage import checkpoint
+from labelflow.sources.tables import small_table
 from labelflow.sources.versions import Versions
 
-PARTS = {
-    "settings": "json string",
-    "lemmas": SCHEMAS["lemmas"],
-    "word_tags": SCHEMAS["word_tags"],
-    "vocabulary": VOCABULARY_SCHEMA,
-    "trees": GROVE_SCHEMA,
-}
+FORESTS, NEIGHBOURS = "forests", "neighbours"
 
 
 @dataclass(frozen=True)
 class ModelParams:
     """Everything that tuning can vary; see ``VocabularyRule`` and ``ForestParams``.
 
-    Scaling a feature never changes a tree's splits, so ``block_weights`` is only recorded.
+    The ``classifier`` is a random forest per label, or a vote of the ``k`` nearest train rows. Scaling a
+    feature never changes a tree's splits, so ``block_weights`` matters only to the vote.
     """
 
     max_ngram: int = VocabularyRule.max_ngram
@@ -50,6 +40,13 @@ class ModelParams:
     block_weights: BlockWeights = DEFAULT_WEIGHTS
     max_depth: int = ForestParams.max_depth
     seed: int = ForestParams.seed
+    max_samples: int = ForestParams.max_samples
+    classifier: str = FORESTS
+    k: int = 5
+
+    def __post_init__(self):
+        if self.classifier not in (FORESTS, NEIGHBOURS):
+            raise ValueError(f"The classifier must be {FORESTS} or {NEIGHBOURS}")
 
     @property
     def rule(self) -> VocabularyRule:
@@ -57,7 +54,7 @@ class ModelParams:
 
     @property
     def forest(self) -> ForestParams:
-        return ForestParams(self.n_trees, self.max_depth, self.min_split, self.seed)
+        return ForestParams(self.n_trees, self.max_depth, self.min_split, self.seed, self.max_samples)
 
 
 DEFAULT_PARAMS = ModelParams()
@@ -67,32 +64,33 @@ DEFAULT_PARAMS = ModelParams()
 class MessageModel:
     labels: list[str]
     params: ModelParams
-    lexicon: Lexicon
+    steps: TextSteps
     vocabulary: Vocabulary
-    forests: Forests
+    classifier: Forests | Voters
 
     @classmethod
     def fit(
-        cls,
-        documents: DataFrame,
-        labels: Sequence[str],
-        lexicon: Lexicon,
-        params: ModelParams = DEFAULT_PARAMS,
+        cls, documents: DataFrame, labels: Sequence[str], steps: TextSteps, params: ModelParams = DEFAULT_PARAMS
     ) -> "MessageModel":
-        """Learn from training rows that ``lexicon`` has analysed."""
+        """Learn from training rows that ``steps`` have analysed."""
         vocabulary = fit_vocabulary(documents, params.rule)
-        vectors = with_features(documents, vocabulary, use_idf=params.use_idf)
-        forests = fit_forests(vectors, len(vocabulary) + 1, params.forest)
-        return cls(list(labels), params, lexicon, vocabulary, forests)
+        if params.classifier == NEIGHBOURS:
+            table = checkpoint(as_voters(documents, vocabulary, params.use_idf))
+            classifier = Voters(table, len(labels), params.k, params.block_weights, table.count())
+        else:
+            vectors = with_features(documents, vocabulary, use_idf=params.use_idf)
+            classifier = fit_forests(vectors, len(vocabulary) + 1, params.forest)
+        return cls(list(labels), params, steps, vocabulary, classifier)
 
     def predict(self, messages: DataFrame) -> DataFrame:
-        """Add ``predicted``, a digit per label, and the ``probabilities`` of those digits."""
-        return self.predict_documents(self.lexicon.analyse(messages))
+        """Add ``predicted``, a digit per label. Forests also add the ``probabilities`` of those digits."""
+        return self.predict_documents(self.steps.analyse(messages))
 
     def predict_documents(self, documents: DataFrame) -> DataFrame:
         """As ``predict``, for rows that are analysed already."""
-        vectors = with_features(documents, self.vocabulary, use_idf=self.params.use_idf)
-        return self.forests.predict(vectors.drop("tokens", "starting_verb"))
+        vectorised = with_tfidf if self.params.classifier == NEIGHBOURS else with_features
+        vectors = vectorised(documents, self.vocabulary, use_idf=self.params.use_idf)
+        return self.classifier.predict(vectors.drop("tokens")).drop("starting_verb")
 
     def classify(self, messages: DataFrame) -> DataFrame:
         """Add ``predicted``, ``predictions`` by label name, and ``positive_labels`` for display."""
@@ -106,8 +104,8 @@ class MessageModel:
         )
 
     def feature_importances(self) -> DataFrame:
-        """Per label and feature, its importance; the verb flag comes last, with a null term."""
-        return with_label(self.forests.importances(), self.labels).select(
+        """Per label and feature, its importance to the forests; the verb flag comes last, with a null term."""
+        return with_label(self.classifier.importances(), self.labels).select(
             "label_no",
             "label",
             "feature_no",
@@ -117,37 +115,25 @@ class MessageModel:
 
     def save(self, path: str) -> None:
         """Store the model as Parquet tables. It replaces an earlier one only once it is complete."""
-        spark = self.forests.groves.sparkSession
-        settings = {
-            "labels": self.labels,
-            "params": asdict(self.params),
-            "classes": self.forests.classes,
-            "n_rows": self.forests.n_rows,
-        }
-        parts = {
-            "settings": small_table(spark, [[json.dumps(settings)]], PARTS["settings"]),
-            "lemmas": self.lexicon.lemmas,
-            "word_tags": self.lexicon.word_tags,
-            "vocabulary": self.vocabulary.to_table(spark),
-            "trees": self.forests.groves,
-        }
-        with Versions(spark, path).writing() as folder:
-            concurrently(spark, lambda name: parts[name].write.parquet(f"{folder}/{name}"), parts)
+        spark = self.classifier.table.sparkSession
+        fitted = {field.name: getattr(self.classifier, field.name) for field in fields(self.classifier)}
+        table = fitted.pop("table")
+        settings = {"labels": self.labels, "params": asdict(self.params), "fitted": fitted}
+        Versions(spark, path).write_tables(
+            {
+                "settings": small_table(spark, [[json.dumps(settings)]], "json string"),
+                "vocabulary": self.vocabulary.to_table(spark).coalesce(1),
+                "classifier": table,
+                **self.steps.tables(),
+            }
+        )
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "MessageModel":
-        folder = Versions(spark, path).latest()
-        parts = {
-            name: spark.read.schema(schema).parquet(f"{folder}/{name}")
-            for name, schema in PARTS.items()
-        }
-        settings = json.loads(parts["settings"].first().json)
-        params = settings["params"]
-        vocabulary = Vocabulary.from_table(parts["vocabulary"])
-        return cls(
-            settings["labels"],
-            ModelParams(**params | {"block_weights": BlockWeights(*params["block_weights"])}),
-            Lexicon(parts["lemmas"], parts["word_tags"]),
-            vocabulary,
-            Forests(parts["trees"], settings["classes"], len(vocabulary) + 1, settings["n_rows"]),
-        )
+        """The newest model at ``path``, with whichever text steps and classifier it was saved with."""
+        tables = Versions(spark, path).read_tables()
+        settings = json.loads(tables["settings"].first().json)
+        params = ModelParams(**settings["params"] | {"block_weights": BlockWeights(*settings["params"]["block_weights"])})
+        classifier = (Voters if params.classifier == NEIGHBOURS else Forests)(tables["classifier"], **settings["fitted"])
+        vocabulary = Vocabulary.from_table(tables["vocabulary"])
+        return cls(settings["labels"], params, steps_from_tables(tables), vocabulary, classifier)

@@ -1,4 +1,4 @@
-"""Fitted forests: a table of trees, applied to rows where they lie."""
+"""Fitted forests: a table of trees, applied in one pass to rows where they lie."""
 
 import math
 from collections.abc import Iterator, Sequence
@@ -13,112 +13,113 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labelflow.functions.columns import computed_once
-from labelflow.models.arrays import equal_lists, flatten, from_digits
-from labelflow.models.trees import N_BINS, Block, groves_from_table
-from labelflow.sources.storage import checkpoint
+from labelflow.models.arrays import SparseRows, equal_lists, from_digits
+from labelflow.models.trees import Grove
 
-# Trees grow with the training data; no more than this is ever collected or broadcast at once.
-MAX_BROADCAST_BYTES = 256 << 20
-
-CELLS = (
-    f"zip_with(feature_nos, weights, (feature, weight) -> feature * {N_BINS}"
-    f" + greatest(least(int((1 - weight) * {N_BINS}), {N_BINS - 1}), 0))"
+GROVE_SCHEMA = (
+    "number int, parent array<int>, level array<smallint>, feature array<int>, threshold array<float>, counts array<int>"
 )
+_GROVE_TYPES = (np.int32, np.int16, np.int32, np.float32, np.int32)
+# The size of a model follows from its parameters, not from the amount of training data.
+MAX_MODEL_BYTES = 1 << 30
+# Rows vote in dense blocks of this many weights.
+BLOCK_CELLS = 1 << 22
 
 
 class Variant(NamedTuple):
     """A smaller forest within a fitted one: its first trees, without the splits of small nodes."""
 
     n_trees: float = math.inf
-    min_split: float = 2
+    min_split: int = 2
+
+
+def rows_to_split(min_split: float, n_sampled: int) -> int:
+    return max(math.ceil(min_split * n_sampled if min_split < 1 else min_split), 2)
+
+
+def grove_to_batch(number: int, grove: Grove) -> pa.RecordBatch:
+    arrays = [equal_lists(values.astype(kind).ravel(), 1) for values, kind in zip(grove, _GROVE_TYPES, strict=True)]
+    return pa.record_batch([pa.array([number], pa.int32()), *arrays], ["number", *Grove._fields])
+
+
+def groves_of(table: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, Grove]]:
+    for at in np.argsort(table["number"]):
+        *nodes, counts = (table[name][at].values.to_numpy() for name in Grove._fields)
+        yield table["number"][at].as_py(), Grove(*nodes, counts.reshape(len(nodes[0]), -1))
+
+
+class Jury:
+    """The trees of one model, unpacked once to vote on any number of rows inside a task."""
+
+    def __init__(self, trees: pa.Table, classes: list[list[int]], n_features: int, variants: Sequence[Variant]):
+        sizes = {variant.min_split for variant in variants}
+        self._trees = [(n, grove, {size: grove.class_shares(size) for size in sizes}) for n, grove in groves_of(trees)]
+        self._digits = np.array([np.resize(seen, max(map(len, classes))) for seen in classes], np.uint8)
+        self._n_features, self._variants = n_features, variants
+
+    def decide(self, vectors: SparseRows) -> tuple[np.ndarray, np.ndarray]:
+        """The winning digits and their shares of the votes, each as variants x rows x labels."""
+        n_labels, n_classes = self._digits.shape
+        votes = np.zeros((len(self._variants), n_labels, vectors.n_rows, n_classes), np.float32)
+        for rows, dense in vectors.dense_blocks(self._n_features, BLOCK_CELLS):
+            for number, grove, shares in self._trees:
+                position = grove.locate(dense)
+                cast = {size: of_nodes.take(position, axis=0) for size, of_nodes in shares.items()}
+                for box, (n_trees, min_split) in zip(votes, self._variants, strict=True):
+                    if number < n_trees:
+                        box[:, rows, : grove.counts.shape[1]] += cast[min_split]
+        votes = votes.swapaxes(1, 2)
+        most, total = votes.max(3), votes.sum(3)
+        shares = np.divide(most, total, out=np.ones_like(most), where=total > 0)
+        return self._digits[np.arange(n_labels), votes.argmax(3)], shares
 
 
 @dataclass
 class Forests:
     """One forest per label. ``classes`` lists the values that each label had in training."""
 
-    groves: DataFrame
+    table: DataFrame
     classes: list[list[int]]
     n_features: int
     n_rows: int
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES
-
-    @staticmethod
-    def rows_to_split(min_split: float, n_rows: int) -> int:
-        return max(math.ceil(min_split * n_rows if min_split < 1 else min_split), 2)
-
-    @classmethod
-    def cached(cls, groves: DataFrame, *settings) -> "Forests":
-        """Forests whose trees are computed now and kept until ``release``."""
-        forests = cls(groves.persist(), *settings)
-        forests.groups()
-        return forests
-
-    def groups(self) -> list[range]:
-        """The tree numbers, in groups that each fit a broadcast."""
-        n_trees, largest = self._extent
-        step = max(self.max_broadcast_bytes // largest, 1)
-        return [range(start, start + step) for start in range(0, n_trees, step)]
-
-    @cached_property
-    def _extent(self) -> tuple[int, int]:
-        return self.groves.selectExpr("count(*)", "max(length(nodes))").first()
-
-    def _broadcast(self, numbers: range) -> Broadcast:
-        group = self.groves.where(f"number >= {numbers.start} AND number < {numbers.stop}")
-        return self.groves.sparkSession.sparkContext.broadcast(group.toArrow())
 
     @cached_property
-    def _last_group(self) -> Broadcast:
-        return self._broadcast(self.groups()[-1])
-
-    def release(self) -> None:
-        """Free the cached trees and their broadcast, once no prediction remains to be computed."""
-        if "_last_group" in vars(self):
-            vars(self).pop("_last_group").destroy()
-        self.groves.unpersist()
+    def _shared(self) -> Broadcast:
+        """The trees, sent to the executors once however many tables or stream batches are scored."""
+        n_bytes = self.table.selectExpr("sum(14L * size(parent) + 4L * size(counts))").first()[0] or 0
+        if n_bytes > MAX_MODEL_BYTES:
+            raise ValueError("The forests are too large to broadcast; lower max_samples or n_trees")
+        return self.table.sparkSession.sparkContext.broadcast(self.table.toArrow())
 
     def predict(self, vectors: DataFrame) -> DataFrame:
         """Replace the vector by ``predicted``, a digit per label, and its ``probabilities``."""
-        return self.predict_variants(vectors, [Variant()]).withColumn(
-            "predicted", F.expr("predicted[0]")
-        )
+        shared, classes, n_features = self._shared, self.classes, self.n_features
 
-    def predict_variants(self, vectors: DataFrame, variants: Sequence[Variant]) -> DataFrame:
-        """As ``predict``, with ``predicted`` as an array over ``variants``.
+        @F.arrow_udf("struct<predicted: string, probabilities: array<float>>")
+        def winners(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+            jury = None
+            for feature_nos, weights in batches:
+                jury = jury or Jury(shared.value, classes, n_features, [Variant()])
+                digits, shares = jury.decide(SparseRows.of(feature_nos, weights))
+                columns = [from_digits(digits), equal_lists(shares.ravel(), len(weights))]
+                yield pa.StructArray.from_arrays(columns, ["predicted", "probabilities"])
 
-        Forests beyond the broadcast limit vote a group of trees at a time, and each row carries
-        its votes from one pass to the next.
-        """
-        ballot = _Ballot(
-            self.classes,
-            [Variant(size, self.rows_to_split(least, self.n_rows)) for size, least in variants],
-        )
-        rows = vectors.selectExpr(
-            "* EXCEPT (feature_nos, weights)",
-            f"{CELLS} AS _cells",
-            "cast(array() AS array<float>) AS _votes",
-        )
-        for numbers in self.groups()[:-1]:
-            shared = self._broadcast(numbers)
-            rows = checkpoint(rows.withColumn("_votes", ballot.collect(shared)("_cells", "_votes")))
-            shared.destroy()
-        winners = computed_once(ballot.decide(self._last_group)("_cells", "_votes"))
-        return rows.withColumn("_won", winners).selectExpr("* EXCEPT (_cells, _votes, _won)", "_won.*")
+        rows = vectors.withColumn("_won", computed_once(winners("feature_nos", "weights")))
+        return rows.selectExpr("* EXCEPT (feature_nos, weights, _won)", "_won.*")
 
     def importances(self) -> DataFrame:
         """Per label and feature, its share of the forest's total fall in Gini impurity."""
 
         def gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for grove in groves_from_table(batch):
+                for _, grove in groves_of(batch):
                     yield pa.record_batch(list(grove.gains()), ["label_no", "feature_no", "gain"])
 
-        every_feature = self.groves.sparkSession.range(len(self.classes)).selectExpr(
+        every_feature = self.table.sparkSession.range(len(self.classes)).selectExpr(
             "int(id)", f"explode(sequence(0, {self.n_features - 1}))", "0D"
         )
         return (
-            self.groves.mapInArrow(gains, "label_no int, feature_no int, gain double")
+            self.table.mapInArrow(gains, "label_no int, feature_no int, gain double")
             .union(every_feature)
             .groupBy("label_no", "feature_no")
             .agg(F.expr("sum(gain) AS gain"))
@@ -128,44 +129,3 @@ class Forests:
                 "nvl(try_divide(gain, sum(gain) OVER (PARTITION BY label_no)), 0) AS importance",
             )
         )
-
-
-@dataclass(frozen=True)
-class _Ballot:
-    """The functions that tasks run to add a group of trees' votes to those cast earlier."""
-
-    classes: list[list[int]]
-    variants: list[Variant]
-
-    def _votes(self, shared: Broadcast, cells: pa.Array, earlier: pa.Array) -> np.ndarray:
-        shape = len(cells), len(self.variants), len(self.classes), max(map(len, self.classes))
-        carried = flatten(earlier)
-        votes = carried.reshape(shape).copy() if len(carried) else np.zeros(shape, np.float32)
-        block = Block.of(cells)
-        for grove in groves_from_table(shared.value):
-            position = grove.locate(block)
-            for at, (n_trees, min_split) in enumerate(self.variants):
-                if grove.number < n_trees:
-                    votes[:, at] += grove.class_shares(min_split).take(position, axis=0)
-        return votes
-
-    def collect(self, shared: Broadcast):
-        @F.arrow_udf("array<float>")
-        def votes(cells: pa.Array, earlier: pa.Array) -> pa.Array:
-            return equal_lists(self._votes(shared, cells, earlier).ravel(), len(cells))
-
-        return votes
-
-    def decide(self, shared: Broadcast):
-        digit_of = np.array([np.resize(seen, 10) for seen in self.classes], np.uint8)
-
-        @F.arrow_udf("struct<predicted: array<string>, probabilities: array<float>>")
-        def winners(cells: pa.Array, earlier: pa.Array) -> pa.Array:
-            votes = self._votes(shared, cells, earlier)
-            digits = digit_of[np.arange(len(digit_of)), votes.argmax(axis=3)]
-            most, total = votes[:, 0].max(axis=2), votes[:, 0].sum(axis=2)
-            shares = np.divide(most, total, out=np.ones_like(most), where=total > 0)
-            columns = [equal_lists(flat, len(cells)) for flat in (from_digits(digits), shares.ravel())]
-            return pa.StructArray.from_arrays(columns, ["predicted", "probabilities"])
-
-        return winners

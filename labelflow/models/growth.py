@@ -1,270 +1,150 @@
 """Growing one random forest per label, all labels at once, from sparse text features.
 
-MLlib fits one label at a time and expands each row to a dense vector, which for text is over a
-hundred times the data. Here the labels share each pass over the non-zero weights.
-
-Trees grow a level at a time, as in Panda et al., "PLANET" (VLDB 2009): partitions count classes,
-a shuffle sums the counts, and each node's best split comes back. A training set measured to be
-small is copied to several tasks instead, which share out the trees and need no exchange between
-levels. Both ways give the same trees.
+MLlib fits one label at a time and expands each row to a dense vector, which for text is over a hundred
+times the data. Here Spark does the bagging: every row draws how often each tree gets it, a shuffle
+gathers each tree's bootstrap sample, and a task grows that tree for all labels. A sample has a bounded
+size, so tasks and the fitted model are bounded too, and the plan is the same for any amount of data.
+Several fits, such as all folds and candidates of a search, share the one shuffle.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
-from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labelflow.models.arrays import bounded_tables, to_digits
-from labelflow.models.forests import CELLS, MAX_BROADCAST_BYTES, Forests
-from labelflow.models.trees import (
-    GROVE_SCHEMA,
-    Block,
-    CellCounts,
-    Grove,
-    Sample,
-    best_splits,
-    features_by_level,
-    groves_from_table,
-    groves_to_table,
-)
+from labelflow.models.arrays import SparseRows, to_digits
+from labelflow.models.forests import GROVE_SCHEMA, Forests, grove_to_batch, rows_to_split
+from labelflow.models.trees import deal_features, grow
 from labelflow.operators.labels import one_row_per_label
-from labelflow.session import task_slots
+from labelflow.operators.vocabulary import Vocabulary
+from labelflow.session import broadcast, task_slots
 from labelflow.sources.storage import checkpoint
 
-# The most training data that a task holds at once.
-MAX_BLOCK_BYTES = 128 << 20
-NODES_PER_SPLIT_GROUP = 2000
+TASKS_PER_SLOT = 2
 
 
 @dataclass(frozen=True)
 class ForestParams:
-    """``min_split`` is the fewest rows a node needs to be split or, below 1, their share of all."""
+    """``min_split`` is the fewest rows a node needs to be split or, below 1, their share of the sample.
+
+    ``max_samples`` bounds the labelled rows that one tree is fitted to: its bootstrap sample makes as
+    many draws from all rows as there are rows, but on average no more than this.
+    """
 
     n_trees: int = 100
     max_depth: int = 30
     min_split: float = 2
     seed: int = 42
+    max_samples: int = 10_000
 
     def __post_init__(self):
-        if min(self.n_trees, self.max_depth, self.min_split) <= 0:
-            raise ValueError("n_trees, max_depth and min_split must be positive")
+        if min(self.n_trees, self.max_depth, self.min_split, self.max_samples) <= 0:
+            raise ValueError("n_trees, max_depth, min_split and max_samples must be positive")
 
 
 DEFAULT_FOREST = ForestParams()
 
 
 @dataclass(frozen=True)
-class _Recipe:
-    """What a task must know to work on any tree."""
-
-    classes: Sequence[Sequence[int]]
-    n_features: int
-    max_depth: int
-    min_split: int
-    seed: int
-
-    @property
-    def n_classes(self) -> int:
-        return max(map(len, self.classes))
-
-    @property
-    def count_columns(self) -> list[str]:
-        return [f"n_{index}" for index in range(self.n_classes)]
-
-    @property
-    def counts_schema(self) -> str:
-        return "number int, node int, cell int, " + ", ".join(
-            f"{name} double" for name in self.count_columns
-        )
-
-    def samples(self, rows: pa.Table, numbers: Sequence[int]) -> Iterator[Sample]:
-        block, row_hashes = Block.of(rows["cells"]), rows["row_hash"].to_numpy()
-        digits = to_digits(rows["label_values"], len(self.classes))
-        class_of = np.array([np.searchsorted(seen, range(10)) for seen in self.classes], np.uint8)
-        classes = class_of[np.arange(len(self.classes)), digits]
-        for number in numbers:
-            yield Sample(block, classes, row_hashes, np.random.default_rng([self.seed, number, 0]))
+class Fit:
+    """One model to fit to shared rows: to all but those of the fold ``held_out``.
 
-    def features(self, number: int) -> list[np.ndarray]:
-        random = np.random.default_rng([self.seed, number, 1])
-        return list(islice(features_by_level(random, self.n_features), self.max_depth))
-
-
-def fit_forests(
-    vectors: DataFrame,
-    n_features: int,
-    params: ForestParams = DEFAULT_FOREST,
-    n_tasks: int | None = None,
-    max_block_bytes: int = MAX_BLOCK_BYTES,
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
-) -> Forests:
-    """Learn each digit of ``label_values`` from ``feature_nos`` and ``weights`` in (0, 1].
-
-    Every tree sees a bootstrap sample of all rows, drawn by a hash of ``id`` and ``message``, and
-    splits by Gini impurity, trying the square root of the features. A label's forest does not depend
-    on the other labels. ``n_tasks`` is how many tasks may share a small training set.
+    With ``feature_nos`` and ``factors``, the rows hold counts over a joint vocabulary. These arrays then
+    give each term's feature, or -1, and its IDF; the last of each stands for the verb flag.
     """
-    rows = vectors.selectExpr(
-        "xxhash64(id, message) AS row_hash", "label_values", f"{CELLS} AS cells"
-    ).persist()
-    try:
-        classes, n_rows, n_bytes = _describe(rows)
-        min_split = Forests.rows_to_split(params.min_split, n_rows)
-        recipe = _Recipe(classes, n_features, params.max_depth, min_split, params.seed)
-        if n_bytes <= max_block_bytes:
-            n_tasks = min(n_tasks or task_slots(rows.sparkSession), params.n_trees)
-            groves = _grow_in_tasks(rows, recipe, params.n_trees, n_tasks)
-        else:
-            grower = _LevelGrower(rows, recipe, max_block_bytes, max_broadcast_bytes)
-            groves = reduce(DataFrame.union, grower.grow(params.n_trees))
-        return Forests.cached(groves, classes, n_features, n_rows, max_broadcast_bytes)
-    finally:
-        rows.unpersist()
 
-
-def _describe(rows: DataFrame) -> tuple[list[list[int]], int, int]:
-    """The values that each label takes, the number of rows, and their size in a task."""
-    sized = rows.selectExpr("label_values", "16 + length(label_values) + 4 * size(cells) AS size")
-    seen = sorted(
-        one_row_per_label(sized)
-        .groupBy("label_no", "label_value")
-        .agg(F.expr("count(*) AS n_rows"), F.expr("sum(size) AS n_bytes"))
+    n_features: int
+    held_out: int = -1
+    feature_nos: np.ndarray | None = None
+    factors: np.ndarray | None = None
+
+    @classmethod
+    def within(cls, joint: Vocabulary, vocabulary: Vocabulary, use_idf: bool, held_out: int) -> "Fit":
+        own = set(vocabulary.terms)
+        is_own = np.array([term in own for term in joint.terms] + [True])
+        factors = np.ones(len(is_own))
+        if use_idf:
+            factors[is_own] = [*vocabulary.idf, 1]
+        return cls(len(own) + 1, held_out, np.where(is_own, np.cumsum(is_own, dtype=np.int32) - 1, -1), factors)
+
+    def vectors(self, rows: pa.Table) -> SparseRows:
+        shared = SparseRows.of(rows["feature_nos"], rows["weights"])
+        return shared if self.feature_nos is None else shared.reweighted(self.feature_nos, self.factors)
+
+
+def describe_labels(rows: DataFrame) -> tuple[list[list[int]], int]:
+    """The values that each label takes, and the number of rows."""
+    per_label = (
+        one_row_per_label(rows.groupBy("label_values").count())
+        .groupBy("label_no")
+        .agg(F.sort_array(F.collect_set("label_value")), F.sum("count"))
         .collect()
     )
-    if not seen:
+    if not per_label:
         raise ValueError("There are no labelled rows to learn from")
-    labels = [list(values) for _, values in groupby(seen, key=lambda row: row.label_no)]
-    classes = [[row.label_value for row in values] for values in labels]
-    return classes, sum(row.n_rows for row in labels[0]), sum(row.n_bytes for row in labels[0])
-
-
-def _grow_whole(recipe: _Recipe, number: int, sample: Sample) -> Grove:
-    grove = Grove.of_roots(number, sample.root_counts(recipe.n_classes))
-    position = grove.locate(sample)
-    for level, features in enumerate(recipe.features(number), start=1):
-        entries = sample.holding(features)
-        histogram = sample.histogram(grove, position, entries, recipe.min_split)
-        grove.add_level(level, best_splits(grove, histogram))
-        grove.descend(level, entries, position)
-    return grove
-
-
-def _grow_in_tasks(rows: DataFrame, recipe: _Recipe, n_trees: int, n_tasks: int) -> DataFrame:
-    def grow(table: pa.Table) -> pa.Table:
-        numbers = range(table["task"][0].as_py(), n_trees, n_tasks)
-        return groves_to_table(map(partial(_grow_whole, recipe), numbers, recipe.samples(table, numbers)))
+    return [values for _, values, _ in sorted(per_label)], per_label[0][2]
 
-    copies = rows.selectExpr("*", f"explode(sequence(0, {n_tasks - 1})) AS task")
-    return copies.repartitionById(n_tasks, "task").groupBy("task").applyInArrow(grow, GROVE_SCHEMA)
 
+def bootstrap(rows: DataFrame, n_rows: int, params: ForestParams) -> DataFrame:
+    """A copy of each row for each ``tree`` that draws it, with a Poisson number of ``draws``.
 
-def _to_rows(recipe: _Recipe, number: int, cells: CellCounts) -> pa.RecordBatch:
-    keys = [np.full(len(cells.node), number), cells.node, cells.cell]
-    return pa.record_batch(
-        [*(key.astype(np.int32) for key in keys), *cells.counts.astype(np.float64)],
-        names=["number", "node", "cell", *recipe.count_columns],
+    Draws follow from a hash of ``id`` and ``message``, so neither partitioning nor retries change them.
+    """
+    rate = min(params.max_samples / n_rows, 1)
+    odds = np.cumsum([math.exp(-rate) * rate**n / math.factorial(n) for n in range(12)])
+    draws = " + ".join(f"int(chance >= {limit}D)" for limit in odds)
+    return (
+        rows.selectExpr("* EXCEPT (id, message)", f"xxhash64({params.seed}, id, message) AS row_hash")
+        .selectExpr("*", f"explode(sequence(0, {params.n_trees - 1})) AS tree")
+        .selectExpr("* EXCEPT (row_hash)", f"shiftrightunsigned(xxhash64(row_hash, tree), 11) / {2**53}D AS chance")
+        .where(f"chance >= {odds[0]}D")
+        .selectExpr("* EXCEPT (chance)", f"tinyint({draws}) AS draws")
     )
 
 
-def _from_rows(recipe: _Recipe, number: int, table: pa.Table) -> CellCounts:
-    own = table.filter(table["number"].to_numpy() == number)
-    own = own.sort_by([("node", "ascending"), ("cell", "ascending")])
-    counts = np.stack([own[name].to_numpy() for name in recipe.count_columns])
-    return CellCounts(own["node"].to_numpy(), own["cell"].to_numpy(), counts)
-
-
-def _count_roots(recipe: _Recipe, numbers: range, rows: pa.Table) -> Iterator[pa.RecordBatch]:
-    roots = np.arange(len(recipe.classes))
-    for number, sample in zip(numbers, recipe.samples(rows, numbers)):
-        counts = CellCounts(roots, np.zeros_like(roots), sample.root_counts(recipe.n_classes))
-        yield _to_rows(recipe, number, counts)
-
-
-def _count_level(
-    recipe: _Recipe, shared: Broadcast, level: int, rows: pa.Table
-) -> Iterator[pa.RecordBatch]:
-    samples = recipe.samples(rows, shared.value["number"].to_pylist())
-    for grove, sample in zip(groves_from_table(shared.value), samples):
-        entries = sample.holding(recipe.features(grove.number)[level - 1])
-        histogram = sample.histogram(grove, grove.locate(sample), entries, recipe.min_split)
-        yield _to_rows(recipe, grove.number, histogram)
-
-
-@dataclass(frozen=True)
-class _LevelGrower:
-    """Grows trees over rows that stay in their partitions."""
-
-    rows: DataFrame
-    recipe: _Recipe
-    max_block_bytes: int
-    max_broadcast_bytes: int
+def grow_groves(
+    rows: DataFrame, fits: Sequence[Fit], classes: list[list[int]], n_rows: int, params: ForestParams
+) -> DataFrame:
+    """The trees of all ``fits``, with a row per ``fit`` and tree ``number``.
 
-    def grow(self, n_trees: int) -> Iterator[DataFrame]:
-        """Yield the trees in groups, each as large as a broadcast allows."""
-        start, group_size = 0, n_trees
-        while start < n_trees:
-            groves = self._grow_group(range(start, min(start + group_size, n_trees)))
-            start, group_size = start + len(groves), len(groves)
-            table = groves_to_table(groves)
-            yield checkpoint(self.rows.sparkSession.createDataFrame(table, GROVE_SCHEMA))
-
-    def _grow_group(self, numbers: range) -> list[Grove]:
-        roots = self._summed(partial(_count_roots, self.recipe, numbers)).toArrow()
-        groves = [Grove.of_roots(n, _from_rows(self.recipe, n, roots).counts) for n in numbers]
-        for level in range(1, self.recipe.max_depth + 1):
-            if not any(grove.is_open(self.recipe.min_split).any() for grove in groves):
-                break
-            splits = self._best_splits(groves, level)
-            for grove in groves:
-                grove.add_level(level, _from_rows(self.recipe, grove.number, splits))
-            groves = self._that_fit(groves)
-        return groves
-
-    def _that_fit(self, groves: list[Grove]) -> list[Grove]:
-        """Leave trees to a later group until the rest fit a broadcast."""
-        while groves and groves_to_table(groves).nbytes > self.max_broadcast_bytes:
-            groves = groves[: len(groves) // 2]
-        if not groves:
-            raise ValueError(
-                "A single tree outgrew the broadcast limit; give min_split as a share of the rows"
-            )
-        return groves
-
-    def _summed(self, count: Callable[[pa.Table], Iterator[pa.RecordBatch]]) -> DataFrame:
-        """The class counts of all rows, given a function that counts one block."""
-        max_bytes = self.max_block_bytes
-
-        def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in bounded_tables(batches, max_bytes):
-                yield from count(block)
-
-        sums = [F.expr(f"sum({name}) AS {name}") for name in self.recipe.count_columns]
-        partial_counts = self.rows.mapInArrow(count_partition, self.recipe.counts_schema)
-        return partial_counts.groupBy("number", "node", "cell").agg(*sums)
+    ``rows`` has ``id``, ``message``, ``fold``, ``label_values``, ``feature_nos`` and ``weights``.
+    """
+    spark, shared = rows.sparkSession, broadcast(rows.sparkSession, fits)
+    class_of = np.array([np.searchsorted(seen, range(10)) for seen in classes], np.uint8)
+    min_split = rows_to_split(params.min_split, min(n_rows, params.max_samples))
+
+    def grow_tree(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, sample = key[1].as_py(), pa.Table.from_batches(batches)
+        for fit_no, fit in enumerate(shared.value):
+            drawn = sample.filter(sample["fold"].to_numpy() != fit.held_out)
+            outcomes = class_of[np.arange(len(classes)), to_digits(drawn["label_values"], len(classes))]
+            random = np.random.default_rng([params.seed, number])
+            seed, hands = random.integers(2**63), deal_features(random, fit.n_features)
+            draws = drawn["draws"].to_numpy()
+            grove = grow(fit.vectors(drawn), outcomes, draws, hands, seed, params.max_depth, min_split)
+            yield grove_to_batch(number, grove).append_column("fit", pa.array([fit_no], pa.int32()))
+
+    n_tasks = min(TASKS_PER_SLOT * task_slots(spark), params.n_trees)
+    return (
+        bootstrap(rows.select("id", "message", "fold", "label_values", "feature_nos", "weights"), n_rows, params)
+        .withColumn("task", F.col("tree") % n_tasks)
+        .repartitionById(n_tasks, "task")
+        .groupBy("task", "tree")
+        .applyInArrow(grow_tree, f"{GROVE_SCHEMA}, fit int")
+    )
 
-    def _best_splits(self, groves: list[Grove], level: int) -> pa.Table:
-        """At most one split per node, so what comes back is no larger than what was broadcast."""
-        recipe, first = self.recipe, groves[0].number
-        shared = self.rows.sparkSession.sparkContext.broadcast(groves_to_table(groves))
 
-        def choose(counts: pa.Table) -> pa.Table:
-            number = counts["number"][0].as_py()
-            (grove,) = groves_from_table(shared.value.slice(number - first, 1))
-            splits = best_splits(grove, _from_rows(recipe, number, counts))
-            return pa.Table.from_batches([_to_rows(recipe, number, splits)])
+def fit_forests(vectors: DataFrame, n_features: int, params: ForestParams = DEFAULT_FOREST) -> Forests:
+    """Learn each digit of ``label_values`` from ``feature_nos`` and positive ``weights``.
 
-        splits = (
-            self._summed(partial(_count_level, recipe, shared, level))
-            .selectExpr("*", f"node DIV {NODES_PER_SPLIT_GROUP} AS node_group")
-            .groupBy("number", "node_group")
-            .applyInArrow(choose, recipe.counts_schema)
-            .toArrow()
-        )
-        shared.destroy()
-        return splits
+    Trees split by Gini impurity, trying the square root of the features at each node. A label's forest
+    does not depend on the values of the other labels.
+    """
+    rows = checkpoint(vectors.selectExpr("id", "message", "0 AS fold", "label_values", "feature_nos", "weights"))
+    classes, n_rows = describe_labels(rows)
+    groves = grow_groves(rows, [Fit(n_features)], classes, n_rows, params).drop("fit")
+    return Forests(checkpoint(groves), classes, n_features, n_rows)

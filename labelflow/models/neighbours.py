@@ -10,11 +10,12 @@ import logging
 import math
 from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labelflow.models.buckets import bucket_keys
+from labelflow.models.buckets import Buckets
 from labelflow.models.distances import nearest_in_tile
 from labelflow.operators.features import DEFAULT_WEIGHTS, BlockWeights
 from labelflow.operators.skew import attach, salted_join
@@ -30,6 +31,8 @@ VECTOR_KEY = "(xxhash64({0}) AS high, hash({0}) AS low)".format(", ".join(VECTOR
 # The most rows of one side that a task holds at once.
 MAX_TILE_ROWS = 200_000
 AUDITED_QUERIES = 250
+# Each doubles the keys and the bucket size. A fixed number keeps the work per query bounded.
+MAX_WIDENINGS = 3
 STAND_IN_BUCKET = -1
 
 
@@ -54,16 +57,18 @@ class NeighbourSearch:
 
     def exact(self, queries: DataFrame) -> DataFrame:
         """The true neighbours. Each query meets every candidate, so this suits few queries."""
-        return self._search(queries, self._candidates, F.expr("array(0L)"), n_shards=1)
+        sides = _both_sides(queries, self._candidates).withColumn("buckets", F.expr("array(0L)"))
+        return self._nearest(self._search(sides, n_shards=1))
 
     def approximate(
         self, queries: DataFrame, min_recall: float = 0.95, n_keys: int = 8, bucket_rows: int = 4000
     ) -> DataFrame:
         """Near neighbours with true distances, without comparing all pairs.
 
-        A query meets only the candidates in its buckets; see ``bucket_keys``. Some queries are also
-        answered exactly, and the buckets widen until their recall reaches ``min_recall``. At its
-        widest the search is exact. Queries with equal vectors are searched for once.
+        A query meets only the candidates in its buckets; see ``Buckets``. Some queries are also answered
+        exactly. While their recall is below ``min_recall``, the queries in doubt search wider buckets and
+        keep the best of all they have found. That happens ``MAX_WIDENINGS`` times at most, after which a
+        shortfall is logged. Queries with equal vectors are searched for once.
         """
         keyed = checkpoint(queries.selectExpr("query AS asker", f"{VECTOR_KEY} AS query", *VECTOR))
         distinct = checkpoint(keyed.groupBy("query", *VECTOR).agg(F.expr("count(*) AS copies")))
@@ -78,18 +83,19 @@ class NeighbourSearch:
         stand_ins = self._first(self._candidates, ["starting_verb", "size(weights) = 0"])
         stand_ins = stand_ins.selectExpr("*", f"array({STAND_IN_BUCKET}L) AS buckets").toArrow()
         others = self._candidates.where(~F.col("row").isin(stand_ins["row"].to_pylist()))
-        n_rows = queries.count() + others.count()
-        while True:
-            n_shards = self._n_tasks
-            if n_rows > self._max_tile_rows:
-                n_shards = max(n_shards, math.ceil(n_rows * n_keys / self._max_tile_rows))
-            buckets = bucket_keys(others, n_keys, bucket_rows, self._k)
-            found = checkpoint(self._search(queries, others, buckets, n_shards, stand_ins))
-            recall = _recall(found, audit)
-            log.info("Recall is %.3f with %d keys per message", recall, n_keys)
-            if recall >= min(min_recall, 1):
+        n_rows, pending, found = queries.count() + others.count(), queries, None
+        for widening in range(MAX_WIDENINGS + 1):
+            buckets = Buckets(others, n_keys << widening, bucket_rows << widening, self._k)
+            n_shards = max(self._n_tasks, (n_keys << widening) * (n_rows // self._max_tile_rows))
+            met = self._search(buckets.file(_both_sides(pending, others)), n_shards, stand_ins)
+            found = checkpoint(self._nearest(met if found is None else met.union(found.drop("neighbour_no"))))
+            recall, doubtful_from = _judge(found, audit, min_recall)
+            log.info("Recall is %.3f with %d keys per message", recall, n_keys << widening)
+            if recall >= min_recall:
                 return found
-            n_keys, bucket_rows = 2 * n_keys, 2 * bucket_rows
+            pending = queries.join(found.where(F.col("sq_distance") >= doubtful_from), "query", "left_semi")
+        log.warning("The neighbour search reached a recall of only %.3f", recall)
+        return found
 
     def _audit(self, queries: DataFrame) -> DataFrame:
         """For some queries, the distance of the ``farthest`` true neighbour, and a sample ``weight``.
@@ -109,15 +115,18 @@ class NeighbourSearch:
         rank = f"row_number() OVER (PARTITION BY {', '.join(group)} ORDER BY candidate) AS rank"
         return candidates.selectExpr("*", rank).where(f"rank <= {self._k}").drop("rank")
 
-    def _search(
-        self,
-        queries: DataFrame,
-        candidates: DataFrame,
-        buckets: Column,
-        n_shards: int,
-        stand_ins: pa.Table | None = None,
-    ) -> DataFrame:
-        """Send each row to the shards of its buckets, search each tile, and merge the findings."""
+    def _nearest(self, matches: DataFrame) -> DataFrame:
+        """The ``k`` nearest distinct candidates among each query's matches, numbered."""
+        order = "PARTITION BY query, weighting ORDER BY sq_distance, candidate"
+        return (
+            matches.groupBy("query", "weighting", "candidate")
+            .agg(F.expr("min(sq_distance) AS sq_distance"))
+            .selectExpr("*", f"row_number() OVER ({order}) AS neighbour_no")
+            .where(f"neighbour_no <= {self._k}")
+        )
+
+    def _search(self, sides: DataFrame, n_shards: int, stand_ins: pa.Table | None = None) -> DataFrame:
+        """Send each row to the shards of its ``buckets``, and find the best matches in each tile."""
         k, weightings = self._k, self._weightings
 
         def search_tile(rows: pa.Table) -> pa.Table:
@@ -126,18 +135,8 @@ class NeighbourSearch:
                 offered = pa.concat_tables([offered, stand_ins], promote_options="permissive")
             return nearest_in_tile(rows.filter(rows["query"].is_valid()), offered, k, weightings)
 
-        sides = queries.select("query", *VECTOR).unionByName(candidates.drop("row"), True)
         schema = sides.selectExpr("query", "0 AS weighting", "candidate", "0D AS sq_distance").schema
-        order = "PARTITION BY query, weighting ORDER BY sq_distance, candidate"
-        return (
-            self._tiled(_sharded(sides.withColumn("buckets", buckets), n_shards))
-            .groupBy("task", "shard", "tile")
-            .applyInArrow(search_tile, schema)
-            .groupBy("query", "weighting", "candidate")
-            .agg(F.expr("min(sq_distance) AS sq_distance"))
-            .selectExpr("*", f"row_number() OVER ({order}) AS neighbour_no")
-            .where(f"neighbour_no <= {k}")
-        )
+        return self._tiled(_sharded(sides, n_shards)).groupBy("task", "shard", "tile").applyInArrow(search_tile, schema)
 
     def _tiled(self, sharded: DataFrame) -> DataFrame:
         """Deal the shards out to tasks. A crowded one becomes a grid of tiles of bounded size."""
@@ -164,6 +163,10 @@ class NeighbourSearch:
         )
 
 
+def _both_sides(queries: DataFrame, candidates: DataFrame) -> DataFrame:
+    return queries.select("query", *VECTOR).unionByName(candidates.drop("row"), allowMissingColumns=True)
+
+
 def _sharded(rows: DataFrame, n_shards: int) -> DataFrame:
     """A copy of each row for each ``shard`` that holds some of its ``buckets``."""
     shard_of = f"pmod(hash(bucket), {n_shards})"
@@ -176,8 +179,20 @@ def _sharded(rows: DataFrame, n_shards: int) -> DataFrame:
     )
 
 
-def _recall(found: DataFrame, audit: DataFrame) -> float:
-    """The estimated share of found neighbours that are no farther than their query's true last one."""
-    audited = found.join(F.broadcast(audit), ["query", "weighting"])
-    share = "sum(if(sq_distance <= farthest + 1e-8, weight, 0)) / sum(weight)"
-    return audited.selectExpr(f"nvl({share}, 1)").first()[0]
+def _judge(found: DataFrame, audit: DataFrame, min_recall: float) -> tuple[float, float]:
+    """The estimated recall, and the distance of a last neighbour from which a query is in doubt.
+
+    The audited queries with nearer ones make up no more than half the misses that ``min_recall`` allows.
+    """
+    audited = (
+        found.join(F.broadcast(audit), ["query", "weighting"])
+        .groupBy("query")
+        .agg(F.max("sq_distance"), F.sum("weight"), F.expr("sum(if(sq_distance > farthest + 1e-8, weight, 0))"))
+        .drop("query")
+        .collect()
+    )
+    if not audited:
+        return 1.0, math.inf
+    reach, weight, missed = np.array(sorted(audited)).T
+    missed = np.cumsum(missed) / weight.sum()
+    return 1 - missed[-1], float(reach[np.argmax(missed > (1 - min_recall) / 2)])

@@ -1,127 +1,210 @@
-"""A part-of-speech tagger that reads words in context, trained on an untagged corpus.
+"""A part-of-speech tagger that reads each word in context, trained on annotated sentences.
 
-Wherever the corpus holds a word that the dictionary lists, its tag is taken as true. Naive Bayes
-then learns what a word's endings and its neighbours say about the tag, so it can tag unlisted
-words, and overrule the dictionary where the context speaks strongly against it.
-
-Dictionaries omit names and handles far more often than verbs. Unlisted words therefore form a
-class of their own, and get another tag only if they resemble its words more.
+It is a second-order hidden Markov model after Brants, "TnT" (2000). Training is counting, so Spark does
+it over all sentences: triples of states, the tags of each word, and the tags of each word ending, which
+speak for words that were never seen. The counts stay in tables, and none is left out. The commonest
+words have states of their own, because "of" follows other words than "before" does despite their one tag.
 """
 
-import math
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelflow.functions import english
-from labelflow.functions.columns import array_literal, computed_once, hashed_lookup
-from labelflow.operators.lexicon import VERB_TAGS, Lexicon
-from labelflow.operators.lookup import Lookup
-
-UNLISTED = "X"
-# The size of the model, which travels inside the tagging expression.
-MAX_CUES = 5000
-MAX_CUE_LENGTH = 40
-SMOOTHING = 0.1
-# How much likelier a listed word is to have its listed tag than any other, before reading context.
-DICTIONARY_ODDS = 1000
-
-
-def _score(odds: float) -> int:
-    return round(100 * math.log(odds))
-
-
-def _cues(words: Column, tags: Column, at: Column) -> Column:
-    """What is known about the word at a position, other than its own dictionary tag."""
-    word = F.get(words, at)
-    shown = [
-        *(F.when(F.length(word) > size + 1, F.substring(word, -size, size)) for size in (2, 3)),
-        F.coalesce(F.get(tags, at - 1), F.get(words, at - 1)),
-        F.get(words, at + 1),
-        F.get(tags, at + 1),
-    ]
-    return F.array(*(F.concat_ws(":", F.lit(str(kind)), cue) for kind, cue in enumerate(shown)))
+from labelflow.functions.columns import array_literal, computed_once
+from labelflow.operators.lexicon import VERB_TAGS
+from labelflow.operators.lookup import HEAD_ENTRIES, Lookup
+from labelflow.session import broadcast
+from labelflow.sources.storage import checkpoint
+from labelflow.sources.versions import Versions
+
+LONGEST_ENDING = 4
+# The triples of states form a dense array, which these two keep below 64 MB.
+MAX_TAGS = 200
+WORD_STATES = 50
+# How many observations the next more general estimate is worth: for tags, for an ending and for a word.
+TAG_PRIOR, ENDING_PRIOR, WORD_PRIOR = 8, 5, 0.5
+# The search for the best path weighs this many of the likeliest tags of each word.
+TAGS_PER_WORD = 5
+# The tag that stands before and after each sentence.
+EDGE = ""
+
+
+def usable_sentences(annotated: DataFrame) -> DataFrame:
+    """The rows whose ``tokens`` and ``tags`` are equally long, not empty and free of nulls."""
+    return annotated.where("size(tokens) > 0 AND size(tokens) = size(tags) AND forall(tokens || tags, x -> x IS NOT NULL)")
+
+
+def _ending_cues(word: Column) -> Column:
+    return F.array_distinct(F.array(*(F.concat(F.lit("-"), F.right(word, F.lit(n))) for n in range(LONGEST_ENDING + 1))))
+
+
+def _word_cue(word: Column) -> Column:
+    return F.concat(F.lit("="), word)
+
+
+def _smoothed(counts: np.ndarray, general: np.ndarray | float, weight: float) -> np.ndarray:
+    return (counts + weight * general) / (counts.sum(-1, keepdims=True) + weight)
+
+
+class _Decoder:
+    """Finds the likeliest tags of whole sentences, inside a task."""
+
+    def __init__(self, tags: list[str], triples: list, head: Mapping[str, list]):
+        self.tags, self._number, self._head = tags, {tag: at for at, tag in enumerate(tags)}, head
+        states = [(tag, None) for tag in tags] + sorted({state for triple, _ in triples for state in triple if state[1]})
+        self._state = {tuple(state): at for at, state in enumerate(states)}
+        self._tag_of = np.array([self._number[tag] for tag, _ in states])
+        counts = np.zeros((len(states),) * 3, np.float32)
+        for triple, n in triples:
+            counts[tuple(map(self._state.get, triple))] = n
+        overall = _smoothed(counts.sum((0, 1)), 1 / len(states), 1)
+        self._prior = np.bincount(self._tag_of, overall)
+        self._steps = np.log(_smoothed(counts, _smoothed(counts.sum(0), overall, TAG_PRIOR), TAG_PRIOR) / overall)
+
+    def _chances(self, cue: str, tail: Mapping[str, list], known: dict) -> np.ndarray:
+        """The probability of each tag given a cue, refined from that of the next shorter ending."""
+        if cue not in known:
+            is_word, letters = cue[0] == "=", cue[1:]
+            shorter = f"-{letters[-LONGEST_ENDING:] if is_word else letters[1:]}"
+            chances = self._prior if cue == "-" else self._chances(shorter, tail, known)
+            if seen := self._head.get(cue) or tail.get(cue):
+                counts = np.bincount([self._number[tag] for tag, _ in seen], [n for _, n in seen], len(self.tags))
+                chances = _smoothed(counts, chances, WORD_PRIOR if is_word else ENDING_PRIOR)
+            known[cue] = chances
+        return known[cue]
+
+    def tag(self, sentences: pa.ListArray, tail: Mapping[str, list]) -> pa.ListArray:
+        """The Viterbi algorithm, for all sentences in step."""
+        words, known = sentences.flatten().dictionary_encode(), {}
+        chances = np.array([self._prior, *(self._chances(f"={word}", tail, known) for word in words.dictionary.to_pylist())])
+        options = 1 + np.argsort(-chances[:, 1:], axis=1, kind="stable")[:, :TAGS_PER_WORD]
+        options[0] = 0
+        fits = np.log(np.take_along_axis(chances / self._prior, options, axis=1)).astype(np.float32)
+        for (tag, word), state in self._state.items():
+            if word and (row := words.dictionary.index(word).as_py() + 1):
+                options[row, options[row] == self._number[tag]] = state
+
+        # Each sentence is padded with the edge, word 0: twice before it and once after it.
+        lengths = sentences.value_lengths().to_numpy()
+        offsets = np.append(0, np.cumsum(lengths))
+        padded = np.insert(words.indices.to_numpy() + 1, np.repeat(offsets, 3)[1:-2], 0)
+        longest_first = np.argsort(-lengths)
+        starts, lengths = offsets[longest_first] + 3 * longest_first + 2, lengths[longest_first]
+        scores, trail = np.zeros((len(starts), *options.shape[1:] * 2), np.float32), []
+        for step in range(lengths.max(initial=0) + 1):
+            at = starts[: np.count_nonzero(lengths >= step)] + step
+            first, second, third = (options[padded[at - back]] for back in (2, 1, 0))
+            moves = self._steps[first[:, :, None, None], second[:, None, :, None], third[:, None, None, :]]
+            paths = scores[: len(at), :, :, None] + moves
+            scores = paths.max(1) + fits[padded[at]][:, None, :]
+            trail.append((at, paths.argmax(1).astype(np.int8), scores[:, :, 0].argmax(1)))
+
+        chosen = np.zeros(len(padded), np.intp)
+        for at, came_from, best_last in reversed(trail):
+            chosen[at - 1] = np.where(padded[at] == 0, best_last, chosen[at - 1])
+            chosen[at - 2] = came_from[np.arange(len(at)), chosen[at - 1], chosen[at]]
+        tags = pa.array(self.tags).take(self._tag_of[options[padded, chosen][padded > 0]])
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), tags)
 
 
 @dataclass(frozen=True)
-class ContextTagger:
-    """``priors`` and each entry of ``evidence`` hold a log-odds score for each of ``tags``."""
+class Tagger:
+    """``triples`` counts sequences of three states. ``evidence`` counts the tags of each word and ending."""
 
-    dictionary: Lookup
-    tags: list[str]
-    priors: list[int]
-    evidence: dict[str, list[int]]
+    triples: DataFrame
+    evidence: DataFrame
+    head_entries: int = HEAD_ENTRIES
 
     @classmethod
-    def fit(cls, rows: DataFrame, word_tags: DataFrame) -> "ContextTagger":
-        """Learn from ``message`` in one pass. Common English verbs supplement ``word_tags``."""
-        common = Lexicon.load(rows.sparkSession).word_tags.join(word_tags, "token", "left_anti")
-        dictionary = Lookup(common.unionByName(word_tags))
-        # Every word also shows the empty cue, which thereby counts the words of each tag.
-        cues = F.concat(_cues(F.col("_words"), F.col("_tags"), F.col("at")), F.expr("array('')"))
-        commonest = (
-            _with_words(rows.select("message"), dictionary)
-            .selectExpr("_words", "_tags", "posexplode_outer(_words) AS (at, word)")
-            .where(_is_word(F.col("word")))
-            .select(F.expr(f"nvl(_tags[at], '{UNLISTED}') AS tag"), F.explode(cues).alias("cue"))
-            .groupBy("cue", "tag")
-            .count()
-            .where(f"length(cue) <= {MAX_CUE_LENGTH}")
+    def fit(cls, annotated: DataFrame, word_tags: DataFrame) -> "Tagger":
+        """Learn from the usable sentences, lower-cased. Each ``(token, tag)`` of ``word_tags`` counts once more."""
+        pairs = "zip_with(tags, tokens, (tag, token) -> (tag AS tag, lower(token) AS word)) AS pairs"
+        sentences = usable_sentences(annotated).selectExpr(pairs)
+        listed = word_tags.selectExpr("tag", "lower(token) AS word")
+        words = checkpoint(sentences.selectExpr("inline(pairs)").union(listed).groupBy("word", "tag").count())
+        commonest = words.orderBy(F.desc("count"), "word", "tag").select("tag", "word").take(WORD_STATES)
+        own_states = array_literal([pair.asDict() for pair in commonest], "struct<tag: string, word: string>")
+        no_word = F.lit(None).cast("string")
+        edge = F.array(F.struct(F.lit(EDGE).alias("tag"), no_word.alias("word")))
+        states = F.transform(
+            "pairs", lambda pair: F.when(F.array_contains(own_states, pair), pair).otherwise(pair.withField("word", no_word))
+        )
+        triples = sentences.select(F.concat(edge, edge, states, edge).alias("padded")).selectExpr(
+            "explode(transform(sequence(1, size(padded) - 2), at -> slice(padded, at, 3))) AS triple"
+        )
+        # An ending counts each word once, because unseen words resemble rare ones more than frequent ones.
+        endings = words.groupBy("word").agg(F.expr("min_by(tag, (-count, tag)) AS tag"))
+        endings = endings.select(F.explode(_ending_cues(F.col("word"))).alias("cue"), "tag").groupBy("cue", "tag").count()
+        evidence = (
+            endings.union(words.select(_word_cue(F.col("word")), "tag", "count"))
             .groupBy("cue")
-            .agg(F.expr("sum(count) AS n"), F.expr("map_from_entries(collect_list((tag, count)))"))
-            .orderBy(F.desc("n"), "cue")
-            .take(MAX_CUES)
+            .agg(F.expr("map_from_entries(collect_list((tag, count))) AS counts"), F.sum("count").alias("n"))
         )
-        _, n_words, totals = commonest[0] if commonest else ("", 0, {})
-        tags = sorted(totals)
-        # Smoothing towards a cue's overall rate keeps rare tags from profiting by unseen cues.
-        evidence = {
-            cue: [_score(seen.get(tag, 0) / totals[tag] + SMOOTHING * n / n_words) for tag in tags]
-            for cue, n, seen in commonest
-        }
-        return cls(dictionary, tags, [_score(totals[tag] / n_words) for tag in tags], evidence)
-
-    def with_leading_tags(self, rows: DataFrame) -> DataFrame:
-        """Add ``leading_tags``: per sentence, the tag of its first token, null for a non-word."""
-        words, listed = F.col("_words"), F.col("_tags")
-        evidence_of = hashed_lookup(self.evidence, "array<int>")
-        tags, priors = array_literal(self.tags, "string"), array_literal(self.priors, "int")
-
-        def add_cue(scores: Column, cue: Column) -> Column:
-            return F.coalesce(F.zip_with(scores, evidence_of(cue), lambda a, b: a + b), scores)
-
-        def best(scores: Column) -> Column:
-            return F.get(tags, F.array_position(scores, F.array_max(scores)).cast("int") - 1)
-
-        def tag_at(at: Column) -> Column:
-            def before_context(tag: Column, prior: Column) -> Column:
-                own = F.get(listed, at)
-                favoured = F.when(tag == own, prior + _score(DICTIONARY_ODDS))
-                return favoured.when(own.isNull() | (tag != UNLISTED), prior)
-
-            start = F.zip_with(tags, priors, before_context)
-            likeliest = F.aggregate(_cues(words, listed, at), start, add_cue, best)
-            return F.when(_is_word(F.get(words, at)), likeliest)
-
-        firsts = "array_compact(transform(_words, (word, at) -> if(word = '', at + 1, NULL)))"
-        leading_tags = computed_once(F.transform(F.expr(firsts), tag_at))
-        tagged = _with_words(rows, self.dictionary).withColumn("leading_tags", leading_tags)
-        return tagged.drop("_words", "_tags")
+        return cls(checkpoint(triples.groupBy("triple").count()), checkpoint(evidence))
 
-    def with_starting_verb(self, rows: DataFrame) -> DataFrame:
-        """Add ``leading_tags``, and ``starting_verb``: whether any of them is a plain verb."""
-        is_verb = F.expr(f"exists(leading_tags, tag -> tag IN {VERB_TAGS}) IS TRUE")
-        return self.with_leading_tags(rows).withColumn("starting_verb", is_verb)
+    def tables(self) -> dict[str, DataFrame]:
+        return {"tag_triples": self.triples, "tag_evidence": self.evidence}
 
+    @classmethod
+    def from_tables(cls, tables: Mapping[str, DataFrame]) -> "Tagger":
+        return cls(tables["tag_triples"], tables["tag_evidence"])
 
-def _is_word(token: Column) -> Column:
-    return token.rlike(r"\A\p{L}")
+    def save(self, path: str) -> None:
+        """Store the tagger. It replaces an earlier one only once it is complete."""
+        Versions(self.triples.sparkSession, path).write_tables(self.tables())
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Tagger":
+        return cls.from_tables(Versions(spark, path).read_tables())
+
+    @cached_property
+    def _lookup(self) -> Lookup:
+        return Lookup(self.evidence, self.head_entries)
+
+    @cached_property
+    def _decoder(self) -> Broadcast:
+        seen = self.evidence.selectExpr("explode(map_keys(counts))").distinct().take(MAX_TAGS + 1)
+        if len(seen) > MAX_TAGS:
+            raise ValueError(f"A tagger can have at most {MAX_TAGS} different tags")
+        tags = [EDGE, *(sorted({tag for tag, in seen} - {EDGE}) or [english.UNKNOWN_TAG])]
+        return broadcast(self.triples.sparkSession, _Decoder(tags, self.triples.collect(), self._lookup.head))
+
+    def with_tags(self, rows: DataFrame, sentences: str, output: str) -> DataFrame:
+        """Add ``output``: the tags of the column ``sentences``, an array of arrays of lower-case tokens."""
+        decoder = self._decoder
+
+        @F.arrow_udf("array<array<string>>")
+        def best_tags(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+            for texts, tails in batches:
+                tail = {cue: counts for entries in tails.drop_null().to_pylist() for cue, counts in entries}
+                offsets = np.append(0, np.cumsum(texts.value_lengths())).astype(np.int32)
+                yield pa.ListArray.from_arrays(offsets, decoder.value.tag(texts.flatten(), tail))
+
+        cues = F.transform(F.flatten(sentences), lambda word: F.array_append(_ending_cues(word), _word_cue(word)))
+        rows = self._lookup.with_tail(rows, F.flatten(cues))
+        return rows.withColumn(output, computed_once(best_tags(sentences, "_tail"))).drop("_tail")
 
-def _with_words(rows: DataFrame, dictionary: Lookup) -> DataFrame:
-    """Add ``_words``, in which an empty string opens each sentence, and their listed ``_tags``."""
-    sentences = F.transform(
-        english.sentences("message"), lambda sentence: F.array_prepend(english.tokens(sentence), "")
-    )
-    return dictionary.apply(rows.withColumn("_words", F.flatten(sentences)), "_words", "_tags")
+    def with_starting_verb(self, rows: DataFrame) -> DataFrame:
+        """Add the tokenised ``sentences`` of ``message``, their ``leading_tags``, and ``starting_verb``."""
+        rows = rows.withColumn("sentences", computed_once(english.tokenised_sentences("message")))
+        leading = "array_compact(transform(_tags, tags -> get(tags, 0)))"
+        return self.with_tags(rows, "sentences", "_tags").selectExpr(
+            "* EXCEPT (_tags)", f"{leading} AS leading_tags", f"arrays_overlap({leading}, array{VERB_TAGS}) AS starting_verb"
+        )
+
+    def judge(self, annotated: DataFrame) -> DataFrame:
+        """A row per token of the usable sentences: its ``token_no``, ``token``, ``truth`` and ``prediction``."""
+        lowered = usable_sentences(annotated).selectExpr("*", "array(transform(tokens, t -> lower(t))) AS _lowered")
+        return (
+            self.with_tags(lowered, "_lowered", "_tags")
+            .selectExpr("*", "inline(transform(tokens, (token, at) -> (at, token, tags[at], _tags[0][at])))"
+                        " AS (token_no, token, truth, prediction)")
+            .drop("tokens", "tags", "_lowered", "_tags")
+        )

@@ -1,252 +1,167 @@
-"""The per-task arithmetic of ``growth`` and ``forests``: class histograms, Gini splits and routing.
+"""The per-task arithmetic of ``growth`` and ``forests``: Gini splits on one bootstrap sample, and routing.
 
-A *cell* is a feature together with a bin of its weight, ``feature * N_BINS + bin``, heaviest bin
-first. Text is sparse, so a split leaves most rows where they are: the node keeps the rows that
-fail the test, and those that pass move to a new node. Work is therefore proportional to the
-non-zero weights of the features tried, not to rows times features.
+Text is sparse, so a split leaves most rows where they are: the node keeps the rows that fail the test,
+and those that pass move to a new node. Work is proportional to the non-zero weights of the features tried.
 """
 
-import io
 import math
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 
-from labelflow.models.arrays import ArrowColumn, flatten, owners, ranges, runs
+from labelflow.models.arrays import SparseRows, ranges, runs
 
-BIN_BITS = 3
-N_BINS = 1 << BIN_BITS
-DRAW_BITS = 3
-# A bootstrap sample holds each row a Poisson(1) number of times; these are its cumulative odds.
-DRAW_ODDS = np.cumsum([1 / (math.e * math.factorial(n)) for n in range((1 << DRAW_BITS) - 1)])
+# Knuth's 64-bit linear congruential generator. Each node has a state of its own.
+_FACTOR, _INCREMENT = np.uint64(6364136223846793005), np.uint64(1442695040888963407)
 
-GROVE_SCHEMA = "number int, nodes binary"
 
+class Grove(NamedTuple):
+    """One tree of every label's forest. The first nodes are the labels' roots.
 
-class CellCounts(NamedTuple):
-    """Class counts (classes x entries) for pairs of node and cell, ordered by node, then cell."""
-
-    node: np.ndarray
-    cell: np.ndarray
-    counts: np.ndarray
-
-
-class Block(NamedTuple):
-    """The non-zero cells of a bounded batch of rows, ordered by cell."""
-
-    n_rows: int
-    row: np.ndarray
-    cell: np.ndarray
-
-    @classmethod
-    def of(cls, cells: ArrowColumn) -> "Block":
-        pairs = np.sort(flatten(cells).astype(np.int64) << 32 | owners(cells))
-        return cls(len(cells), pairs.astype(np.int32), (pairs >> 32).astype(np.int32))
-
-    def holding(self, features: np.ndarray) -> "Block":
-        first = (features * N_BINS).astype(np.int32)
-        return self.take(ranges(self.cell.searchsorted(first), self.cell.searchsorted(first + N_BINS)))
-
-    def take(self, entries: np.ndarray) -> "Block":
-        return Block(self.n_rows, self.row.take(entries), self.cell.take(entries))
-
-
-@dataclass
-class Grove:
-    """Tree ``number`` of every label's forest; the first nodes are the labels' roots.
-
-    Each other node was made at ``level``, from the rows of ``parent`` that hold the feature of
-    ``cut`` in that bin or a heavier one. ``counts`` (classes x nodes) are the rows a node ends with.
+    Each other node was made at ``level``, from the rows of ``parent`` in which ``feature`` weighs at
+    least ``threshold``. ``counts`` (nodes x classes) are the rows that a node ends with.
     """
 
-    number: int
     parent: np.ndarray
     level: np.ndarray
-    cut: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
     counts: np.ndarray
 
-    @classmethod
-    def of_roots(cls, number: int, counts: np.ndarray) -> "Grove":
-        roots = np.arange(counts.shape[1], dtype=np.int32)
-        return cls(number, roots, np.zeros_like(roots), np.zeros_like(roots), counts)
-
-    def made_at(self, level: int) -> np.ndarray:
-        return np.arange(*self.level.searchsorted(np.array([level, level + 1], np.int32)))
-
-    def is_open(self, min_split: float) -> np.ndarray:
-        """Which nodes hold several classes and enough rows to be split."""
-        sizes = self.counts.sum(axis=0)
-        return (self.counts.max(axis=0) < sizes) & (sizes >= min_split)
-
-    def add_level(self, level: int, splits: CellCounts) -> None:
-        self.counts = np.hstack([self.counts, splits.counts])
-        self.counts[:, splits.node] -= splits.counts
-        self.parent = np.concatenate([self.parent, splits.node], dtype=np.int32)
-        self.cut = np.concatenate([self.cut, splits.cell], dtype=np.int32)
-        self.level = np.concatenate([self.level, np.full(len(splits.node), level, np.int32)])
-
-    def descend(self, level: int, block: "Block | Sample", position: np.ndarray) -> None:
-        """Move the rows that pass a test of ``level``; ``position`` is rows x labels."""
-        children = self.made_at(level)
-        if not len(children):
-            return
-        cut_of, child_of = np.full((2, children[0]), -1, np.int32)
-        cut_of[self.parent[children]], child_of[self.parent[children]] = self.cut[children], children
-        _, row, cell = block.holding(np.bincount(self.cut[children] >> BIN_BITS).nonzero()[0])
-        nodes = position.take(row, axis=0)
-        bins_to_spare = cut_of.take(nodes)
-        bins_to_spare -= cell[:, None]
-        lighter_bins = ~cell & (N_BINS - 1)
-        # As unsigned numbers, a cut on another feature or in a heavier bin is out of reach.
-        passes = np.flatnonzero(bins_to_spare.view(np.uint32) <= lighter_bins.view(np.uint32)[:, None])
-        entry, label = np.divmod(passes, position.shape[1])
-        position[row[entry], label] = child_of[nodes.ravel()[passes]]
-
-    def locate(self, block: "Block | Sample") -> np.ndarray:
-        """The node in which each row ends, per label."""
-        position = np.tile(self.made_at(0).astype(np.int32), (block.n_rows, 1))
-        for level in range(1, self.level[-1] + 1):
-            self.descend(level, block, position)
-        return position
-
-    def splits_backwards(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Per level, last first: its nodes, and the class counts that moved and that stayed."""
-        counts = self.counts.copy()
+    def locate(self, dense: np.ndarray) -> np.ndarray:
+        """The node in which each row ends, per label. ``dense`` is features x rows."""
+        n_rows, firsts = dense.shape[1], self.level.searchsorted(np.arange(1, self.level[-1] + 2))
+        position, row = np.divmod(np.arange(firsts[0] * n_rows), n_rows)
+        for first, stop in zip(firsts[:-1], firsts[1:], strict=True):
+            child_of, line_of = np.zeros((2, first), np.intp)
+            child_of[self.parent[first:stop]] = np.arange(first, stop)
+            line_of[self.parent[first:stop]] = self.feature[first:stop].astype(np.intp) * n_rows
+            weight = dense.take(line_of.take(position) + row)
+            holders = np.flatnonzero(weight > 0)
+            child = child_of.take(position.take(holders))
+            passes = weight.take(holders) >= self.threshold.take(child)
+            position[holders[passes]] = child[passes]
+        return position.reshape(-1, n_rows)
+
+    def splits(self) -> tuple[np.ndarray, np.ndarray]:
+        """Per node, the class counts that its split moved, and those that the split left in the parent."""
+        moved, stayed = self.counts.astype(float), np.zeros(self.counts.shape)
         for level in range(self.level[-1], 0, -1):
-            children = self.made_at(level)
-            yield children, counts[:, children], counts[:, self.parent[children]]
-            counts[:, self.parent[children]] += counts[:, children]
+            children = slice(*self.level.searchsorted([level, level + 1]))
+            stayed[children] = moved[self.parent[children]]
+            moved[self.parent[children]] += moved[children]
+        return moved, stayed
 
     def class_shares(self, min_split: int) -> np.ndarray:
-        """Each node's vote (nodes x classes), as if nodes below ``min_split`` had not been split."""
-        counts, undone = self.counts.copy(), []
-        for children, moved, stayed in self.splits_backwards() if min_split > 2 else ():
-            is_small = (moved + stayed).sum(axis=0) < min_split
-            counts[:, self.parent[children[is_small]]] += moved[:, is_small]
-            undone.append(children[is_small])
-        for children in reversed(undone):
-            counts[:, children] = counts[:, self.parent[children]]
-        return np.ascontiguousarray((counts / np.maximum(counts.sum(axis=0), 1)).T, np.float32)
+        """Each node's vote, as if nodes with fewer than ``min_split`` rows had not been split."""
+        counts = self.counts
+        if min_split > 2:
+            tops = _tops(np.where(sum(self.splits()).sum(1) < min_split, self.parent, np.arange(len(counts))))
+            counts = np.stack([np.bincount(tops, one_class)[tops] for one_class in counts.T], axis=1)
+        return (counts / np.maximum(counts.sum(1, keepdims=True), 1)).astype(np.float32)
 
     def gains(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The label, the feature and the row-weighted fall in Gini impurity of each split."""
-        label, gain = self.parent.copy(), np.zeros(len(self.parent))
-        for level in range(1, self.level[-1] + 1):
-            label[self.made_at(level)] = label[self.parent[self.made_at(level)]]
-        for children, moved, stayed in self.splits_backwards():
-            gain[children] = _purity(moved) + _purity(stayed) - _purity(moved + stayed)
-        is_split = self.level > 0
-        return label[is_split], self.cut[is_split] >> BIN_BITS, np.maximum(gain[is_split], 0)
+        moved, stayed = (counts.T for counts in self.splits())
+        gain = np.maximum(_purity(moved) + _purity(stayed) - _purity(moved + stayed), 0)
+        return _tops(self.parent)[self.level > 0], self.feature[self.level > 0], gain[self.level > 0]
 
 
-def groves_to_table(groves: Iterable[Grove]) -> pa.Table:
-    """A row per grove; ``nodes`` holds its four arrays in NumPy's format, at their narrowest."""
-    records = []
-    for grove in groves:
-        nodes = io.BytesIO()
-        for values in (grove.parent, grove.level, grove.cut, grove.counts):
-            np.save(nodes, values.astype(np.min_scalar_type(int(values.max()))))
-        records.append({"number": grove.number, "nodes": nodes.getvalue()})
-    return pa.Table.from_pylist(records, pa.schema({"number": pa.int32(), "nodes": pa.binary()}))
+def _tops(parent: np.ndarray) -> np.ndarray:
+    while (parent != parent[parent]).any():
+        parent = parent[parent]
+    return parent
 
 
-def groves_from_table(table: pa.Table | pa.RecordBatch) -> Iterator[Grove]:
-    for at in np.argsort(table["number"]):
-        nodes = io.BytesIO(table["nodes"][at].as_py())
-        arrays = [np.load(nodes).astype(kind) for kind in (np.int32, np.int32, np.int32, float)]
-        yield Grove(table["number"][at].as_py(), *arrays)
+def _purity(counts: np.ndarray) -> np.ndarray:
+    """Rows times (1 - Gini impurity), from counts that are classes x nodes."""
+    return np.einsum("ij,ij->j", counts, counts) / np.maximum(counts.sum(axis=0), 1)
 
 
-class Sample:
-    """One tree's bootstrap sample of a block, whose ``classes`` are a matrix of rows x labels.
+def _best_cuts(totals, node, feature, weight, outcome, draws):
+    """For each node that can be split: the first and the last entry to move, and their class counts.
 
-    Draws follow from the seed and the row's hash, so every task and every retry agrees on them.
+    Entries are sorted by node, feature and falling weight. The best cut never parts two weights that
+    only one and the same class has (Fayyad and Irani, 1992), so few cuts are tried and no bins are needed.
     """
+    ends_feature, is_cut = np.ones((2, len(node)), bool)
+    ends_feature[:-1] = (node[1:] != node[:-1]) | (feature[1:] != feature[:-1])
+    is_tie, changes_class = (weight[1:] == weight[:-1]) & ~ends_feature[:-1], outcome[1:] != outcome[:-1]
+    changes_class[1:] |= is_tie[:-1]
+    changes_class[:-1] |= is_tie[1:]
+    is_cut[:-1] = ends_feature[:-1] | (changes_class & ~is_tie)
+
+    cuts = np.flatnonzero(is_cut)
+    before = np.zeros((len(totals), len(cuts) + 1))
+    for value, line in enumerate(before):
+        line[1:] = np.cumsum(draws * (outcome == value), dtype=np.int32).take(cuts)
+    feature_stops = np.flatnonzero(ends_feature.take(cuts)) + 1
+    feature_starts = np.append(0, feature_stops[:-1])
+    opening = np.repeat(feature_starts, feature_stops - feature_starts)
+    moved, node = before[:, 1:] - before.take(opening, axis=1), node.take(cuts)
+    purity = _purity(totals.take(node, axis=1) - moved)
+    purity += _purity(moved) * (purity > 0)
+    starts, lengths = runs(node)
+    best = np.flatnonzero((purity == np.repeat(np.maximum.reduceat(purity, starts), lengths)) & (purity > 0))
+    best = best[runs(node[best])[0]]
+    return np.append(0, cuts + 1)[opening[best]], cuts[best], moved[:, best]
 
-    def __init__(
-        self, block: Block, classes: np.ndarray, row_hashes: np.ndarray, random: np.random.Generator
-    ):
-        odd_factor, offset = random.integers(0, 2**64, 2, np.uint64) | np.uint64(1)
-        chance = (row_hashes.view(np.uint64) * odd_factor + offset) / 2.0**64
-        self.block, self.n_rows = block, block.n_rows
-        self.draws = DRAW_ODDS.searchsorted(chance).astype(np.uint8)
-        self.outcomes = classes * np.uint8(1 << DRAW_BITS) + self.draws[:, None]
-
-    def root_counts(self, n_classes: int) -> np.ndarray:
-        seen = [np.bincount(label, minlength=n_classes << DRAW_BITS) for label in self.outcomes.T]
-        return (np.reshape(seen, (len(seen), n_classes, -1)) @ np.arange(2.0**DRAW_BITS)).T.copy()
-
-    def holding(self, features: np.ndarray) -> Block:
-        """The cells of the ascending ``features`` in the drawn rows."""
-        held = self.block.holding(features)
-        return held.take(self.draws.take(held.row).nonzero()[0])
-
-    def histogram(
-        self, grove: Grove, position: np.ndarray, entries: Block, min_split: float
-    ) -> CellCounts:
-        """The draws per open node, cell and class among ``entries``."""
-        _, row, cell = entries
-        starts, lengths = runs(cell)
-        n_classes, n_nodes = grove.counts.shape
-        cell_shift = DRAW_BITS + (n_classes - 1).bit_length()
-        node_shift = cell_shift + len(starts).bit_length()
-        key_type = np.int32 if n_nodes << node_shift < 2**31 else np.int64
-
-        # One integer per entry and label holds node, cell, class and draws; sorting groups them.
-        keys = position.take(row, axis=0).astype(key_type, copy=False)
-        keys <<= node_shift
-        keys |= self.outcomes.take(row, axis=0)
-        keys |= np.repeat(np.arange(len(starts), dtype=key_type) << cell_shift, lengths)[:, None]
-        keys = keys.ravel()
-        keys.sort()
-
-        first, repeats = runs(keys)
-        keys = keys.take(first)
-        wanted = grove.is_open(min_split).take(keys >> node_shift).nonzero()[0]
-        keys, repeats = keys.take(wanted), repeats.take(wanted)
-        first, lengths = runs(keys >> cell_shift)
-        slot = np.repeat(np.arange(len(first)), lengths)
-        slot += ((keys & (1 << cell_shift) - 1) >> DRAW_BITS) * len(first)
-        counts = np.bincount(slot, repeats * (keys & (1 << DRAW_BITS) - 1), n_classes * len(first))
-        keys = keys.take(first)
-        cells = cell.take(starts).take((keys & (1 << node_shift) - 1) >> cell_shift)
-        return CellCounts(keys >> node_shift, cells, counts.reshape(n_classes, -1))
-
-
-def features_by_level(random: np.random.Generator, n_features: int) -> Iterator[np.ndarray]:
-    """Random sets of the square root of the features; none repeats before all had their turn."""
-    size = math.isqrt(n_features)
-    while True:
-        shuffled = random.permutation(n_features)[: n_features // size * size]
-        yield from np.sort(shuffled.reshape(-1, size))
 
+def deal_features(random: np.random.Generator, n_features: int) -> np.ndarray:
+    """Deal the features into random hands of about the square root of their number."""
+    return random.permutation(n_features) % (n_features // math.isqrt(n_features))
 
-def _purity(counts: np.ndarray) -> np.ndarray:
-    """Rows times (1 - Gini impurity)."""
-    return np.einsum("ij,ij->j", counts, counts) / np.maximum(counts.sum(axis=0), 1)
 
+def grow(
+    vectors: SparseRows, classes: np.ndarray, draws: np.ndarray, hands: np.ndarray, seed: int, max_depth: int, min_split: int
+) -> Grove:
+    """Grow a tree for each column of ``classes``, from rows that were drawn ``draws`` times.
 
-def best_splits(grove: Grove, histogram: CellCounts) -> CellCounts:
-    """For each node that can be split, the cut with the lowest impurity and the rows it moves."""
-    node, cell, counts = histogram
-    if not len(node):
-        return histogram
-    starts, lengths = runs(node.astype(np.int64) << 32 | cell >> BIN_BITS)
-    moved = np.cumsum(counts, axis=1)
-    moved -= (moved - counts).take(np.repeat(starts, lengths), axis=1)
-    starts, lengths = runs(node)
-    stayed = np.repeat(grove.counts.take(node[starts], axis=1), lengths, axis=1)
-    stayed -= moved
-    purity = _purity(stayed)
-    purity += _purity(moved) * (purity > 0)
-    highest = np.repeat(np.maximum.reduceat(purity, starts), lengths)
-    best = np.flatnonzero((purity == highest) & (purity > 0))
-    best = best[runs(node[best])[0]]
-    # The cut lies halfway to the node's next lighter bin of that feature, or to its absence.
-    after, absent = np.minimum(best + 1, len(node) - 1), (cell[best] | N_BINS - 1) + 1
-    has_next = (after > best) & (node[after] == node[best]) & (cell[after] < absent)
-    cut = (cell[best] + np.where(has_next, cell[after], absent)) // 2
-    return CellCounts(node[best], cut, moved[:, best])
+    At each level, every node draws one of the ``hands`` of features for itself. Its draws depend only
+    on the ``seed`` and on its path, and not on other nodes or labels.
+    """
+    (n_rows, n_labels), n_hands = classes.shape, int(hands.max()) + 1
+    row, feature, weight = vectors.by_feature()
+    outcomes, entry_draws = classes.T[:, row].ravel(), draws.take(row)
+    slot = hands.take(feature) * n_rows + row
+    by_slot, slot_sizes = np.argsort(slot), np.bincount(slot, minlength=(n_hands + 1) * n_rows)
+    slot_stops, has_entries, entry_bits = np.cumsum(slot_sizes), slot_sizes > 0, len(row).bit_length()
+
+    label = np.arange(n_labels)
+    totals = np.stack([draws.astype(float) @ (classes == value) for value in range(classes.max(initial=0) + 1)])
+    state = np.random.default_rng(seed).integers(0, 2**64, n_labels, np.uint64)
+    levels = [(label, label * 0, label * 0, np.full(n_labels, np.inf, np.float32))]
+    position, member = np.divmod(np.arange(n_labels * n_rows), max(n_rows, 1))
+    for level in range(1, max_depth + 1):
+        sizes, state = totals.sum(0), state * _FACTOR + _INCREMENT
+        is_open = (totals.max(0) < sizes) & (sizes >= min_split)
+        if level % 4 == 1:
+            is_live = is_open.take(position)
+            position, member = position.compress(is_live), member.compress(is_live)
+        slots = (np.where(is_open, (state >> 33).astype(np.intp) % n_hands, n_hands) * n_rows).take(position) + member
+        holders = np.flatnonzero(has_entries.take(slots))
+        if not len(holders):
+            continue
+        slots = slots.take(holders)
+        stops, n_held = slot_stops.take(slots), slot_sizes.take(slots)
+        held, holders = by_slot.take(ranges(stops - n_held, stops)), np.repeat(holders, n_held)
+        held_in = position.take(holders)
+        keys = (held_in << entry_bits | held).astype(np.min_scalar_type(-len(label) << entry_bits))
+        keys = np.sort(keys).astype(np.intp)
+        node, entry = keys >> entry_bits, keys & (1 << entry_bits) - 1
+        features, weights = feature.take(entry), weight.take(entry)
+        outcome = outcomes.take((label * len(row)).take(node) + entry)
+        first, last, moved = _best_cuts(totals, node, features, weights, outcome, entry_draws.take(entry))
+
+        # The threshold lies halfway to the node's next lighter weight of that feature, or to its absence.
+        split, after = node[last], np.minimum(last + 1, len(node) - 1)
+        lighter = weights[after] * ((after > last) & (node[after] == split) & (features[after] == features[last]))
+        threshold = np.maximum((weights[last] + lighter) / 2, np.nextafter(lighter, np.float32(np.inf)))
+        levels.append((split, np.full(len(split), level), features[last], threshold))
+        lowest, highest, child = np.full((3, len(label)), -1)
+        lowest[split], highest[split], child[split] = entry[first], entry[last], len(label) + np.arange(len(split))
+        passes = np.flatnonzero((held >= lowest.take(held_in)) & (held <= highest.take(held_in)))
+        position[holders.take(passes)] = child.take(held_in.take(passes))
+        totals[:, split] -= moved
+        totals, label, state = np.hstack([totals, moved]), np.append(label, label[split]), np.append(state, state[split] >> 1)
+    return Grove(*map(np.concatenate, zip(*levels, strict=True)), totals.T)

@@ -1,9 +1,8 @@
-"""Classifying messages by a per-label vote of their nearest training rows, and tuning that vote."""
+"""Classifying messages by a per-label vote of their nearest training rows."""
 
-import itertools
-import math
 from collections.abc import Sequence
-from typing import NamedTuple
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -13,37 +12,18 @@ from pyspark.sql import functions as F
 from labelflow.functions.columns import array_literal
 from labelflow.models.arrays import from_digits, owners, to_digits
 from labelflow.models.neighbours import VECTOR, NeighbourSearch
-from labelflow.models.tuning import (
-    BLOCK_WEIGHT_CHOICES,
-    FOLD_SCORES_SCHEMA,
-    SearchResult,
-    divide_into_folds,
-)
-from labelflow.operators.features import DEFAULT_WEIGHTS, BlockWeights, with_tfidf
-from labelflow.operators.splits import N_FOLDS
-from labelflow.operators.vocabulary import (
-    DEFAULT_RULE,
-    Vocabulary,
-    VocabularyRule,
-    fit_fold_vocabularies,
-)
-from labelflow.session import CONCURRENT_JOBS, concurrently, task_slots
-from labelflow.sources.tables import small_table
+from labelflow.operators.features import BlockWeights, with_tfidf
+from labelflow.operators.vocabulary import Vocabulary
+from labelflow.sources.storage import checkpoint
 
 NEIGHBOUR_COUNTS = (5, 2)
+# A whole prediction is right only if nearly all its neighbours are.
+SCORING_RECALL = 0.97
 
 
-class VoteParams(NamedTuple):
-    k: int = 5
-    block_weights: BlockWeights = DEFAULT_WEIGHTS
-
-
-VOTE_GRID = [VoteParams(*pair) for pair in itertools.product(NEIGHBOUR_COUNTS, BLOCK_WEIGHT_CHOICES)]
-
-
-def as_voters(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def as_voters(documents: DataFrame, vocabulary: Vocabulary, use_idf: bool = True) -> DataFrame:
     """Training rows as candidates. Ties go by id, then labels; equal rows each keep their vote."""
-    return with_tfidf(documents, vocabulary).selectExpr(
+    return with_tfidf(documents, vocabulary, use_idf).selectExpr(
         "struct(id, label_values, monotonically_increasing_id() AS row) AS candidate", *VECTOR
     )
 
@@ -72,37 +52,23 @@ def vote(neighbours: DataFrame, ks: Sequence[int], n_labels: int) -> DataFrame:
     )
 
 
-def cross_validate_votes(
-    documents: DataFrame,
-    n_labels: int,
-    candidates: Sequence[VoteParams] = VOTE_GRID,
-    rule: VocabularyRule = DEFAULT_RULE,
-    n_folds: int = N_FOLDS,
-    min_recall: float = 0.9,
-) -> SearchResult:
-    """Score each candidate's exact match on each fold. One search per fold serves them all."""
-    spark = documents.sparkSession
-    folded, sizes = divide_into_folds(documents, n_folds)
-    vocabularies = fit_fold_vocabularies(folded, [rule], sizes)
-    ks = [params.k for params in candidates]
-    weightings = list(dict.fromkeys(params.block_weights for params in candidates))
-    n_tasks = math.ceil(task_slots(spark) / min(CONCURRENT_JOBS, len(sizes)))
-
-    def score(fold: int) -> list[tuple]:
-        vocabulary = vocabularies[rule, fold]
-        voters = as_voters(folded.where(f"fold <> {fold}"), vocabulary)
-        queries = as_voters(folded.where(f"fold = {fold}"), vocabulary).toDF("query", *VECTOR)
-        search = NeighbourSearch(voters, max(ks), weightings, n_tasks)
-        votes = vote(search.approximate(queries, min_recall), ks, n_labels)
-        right = F.expr("count_if(predicted = query.label_values)")
-        n_exact = {
-            VoteParams(k, weightings[weighting]): n
-            for k, weighting, n in votes.groupBy("k", "weighting").agg(right).collect()
-        }
-        return [
-            (number, fold, sizes[fold], len(vocabulary), n_exact[params] / sizes[fold])
-            for number, params in enumerate(candidates)
-        ]
-
-    rows = itertools.chain.from_iterable(concurrently(spark, score, sizes))
-    return SearchResult(candidates, small_table(spark, rows, FOLD_SCORES_SCHEMA))
+@dataclass
+class Voters:
+    """A fitted neighbour classifier: the ``table`` of ``as_voters``, which is never collected."""
+
+    table: DataFrame
+    n_labels: int
+    k: int
+    block_weights: BlockWeights
+    n_rows: int
+
+    @cached_property
+    def _search(self) -> NeighbourSearch:
+        return NeighbourSearch(self.table, self.k, [self.block_weights])
+
+    def predict(self, vectors: DataFrame) -> DataFrame:
+        """Replace the vector by ``predicted``, a digit per label. Equal vectors get equal answers."""
+        rows = checkpoint(vectors.withColumn("_asker", F.monotonically_increasing_id()))
+        neighbours = self._search.approximate(rows.selectExpr("_asker AS query", *VECTOR), SCORING_RECALL)
+        votes = vote(neighbours, [self.k], self.n_labels).selectExpr("query AS _asker", "predicted")
+        return rows.drop(*VECTOR).join(votes, "_asker", "left").drop("_asker")

@@ -73,13 +73,17 @@ def with_features(
     use_idf: bool = True,
 ) -> DataFrame:
     """``with_tfidf``, then ``starting_verb`` as one more feature outside the scaling."""
-    text_block = "weights"
+    vectors = with_tfidf(documents, vocabulary, use_idf)
     if block_weights.text != 1:
-        text_block = f"transform(weights, weight -> weight * {block_weights.text}D)"
-    return with_tfidf(documents, vocabulary, use_idf).selectExpr(
+        vectors = vectors.withColumn("weights", F.transform("weights", lambda weight: weight * block_weights.text))
+    return with_verb_flag(vectors, len(vocabulary), block_weights.verb)
+
+
+def with_verb_flag(vectors: DataFrame, feature_no: int, weight: float = DEFAULT_WEIGHTS.verb) -> DataFrame:
+    return vectors.selectExpr(
         "* EXCEPT (feature_nos, weights)",
-        f"feature_nos || if(starting_verb, array({len(vocabulary)}), array()) AS feature_nos",
-        f"{text_block} || if(starting_verb, array({block_weights.verb}D), array()) AS weights",
+        f"feature_nos || if(starting_verb, array({feature_no}), array()) AS feature_nos",
+        f"weights || if(starting_verb, array({weight}D), array()) AS weights",
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from labelflow.functions import english, text
 from labelflow.operators.labels import one_row_per_label
-from labelflow.operators.lookup import MAX_INLINE_ENTRIES, Lookup
+from labelflow.operators.lookup import HEAD_ENTRIES, Lookup
 from labelflow.operators.vocabulary import term_statistics
 from labelflow.sources.catalog import load_table
 from labelflow.sources.tables import SCHEMAS, small_table
@@ -22,14 +22,12 @@ class Lexicon:
     Its methods read the ``message`` column, in which null counts as empty text.
     """
 
-    def __init__(
-        self, lemmas: DataFrame, word_tags: DataFrame, max_inline_entries: int = MAX_INLINE_ENTRIES
-    ):
+    def __init__(self, lemmas: DataFrame, word_tags: DataFrame, head_entries: int = HEAD_ENTRIES):
         self.lemmas = lemmas.select("form", "lemma")
         self.word_tags = word_tags.select("token", "tag")
-        self._lemma_of = Lookup(self.lemmas, max_inline_entries)
-        self._tag_of = Lookup(self.word_tags, max_inline_entries)
-        self._verb_tag_of = Lookup(self.word_tags.where(f"tag IN {VERB_TAGS}"), max_inline_entries)
+        self._lemma_of = Lookup(self.lemmas, head_entries)
+        self._tag_of = Lookup(self.word_tags, head_entries)
+        self._verb_tag_of = Lookup(self.word_tags.where(f"tag IN {VERB_TAGS}"), head_entries)
 
     @classmethod
     def load(
@@ -46,6 +44,13 @@ class Lexicon:
         nouns = english.IRREGULAR_NOUNS.items()
         return cls(table(lemmas, "lemmas", nouns), table(word_tags, "word_tags", verbs))
 
+    def fitted(self, train: DataFrame) -> "Lexicon":
+        """Dictionaries have nothing to learn from the train rows."""
+        return self
+
+    def tables(self) -> dict[str, DataFrame]:
+        return {"lemmas": self.lemmas, "word_tags": self.word_tags}
+
     def with_markers(self, markers: Sequence[str]) -> "Lexicon":
         """A lexicon in which ``markers``, such as "RT", open a sentence as a verb does."""
         entries = {(marker.lower(), VERB_TAGS[0]) for marker in markers}

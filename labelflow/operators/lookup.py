@@ -1,4 +1,4 @@
-"""Looking up every element of an array column in a dictionary table."""
+"""Looking up every element of an array column in a dictionary table of any size."""
 
 from collections.abc import Callable
 from functools import cached_property
@@ -10,57 +10,62 @@ from labelflow.functions.columns import hashed_lookup
 from labelflow.operators.skew import salted_join
 from labelflow.sources.storage import checkpoint
 
-MAX_INLINE_ENTRIES = 100_000
-MAX_INLINE_ENTRY_BYTES = 256
+HEAD_ENTRIES = 50_000
+MAX_HEAD_ENTRY_BYTES = 1024
 
 
 class Lookup:
-    """A table of two columns: unique string keys, and their values.
+    """A table of unique string keys, their values and, optionally, how often each key is used.
 
-    A table within the inline limits travels inside the expression, so a lookup needs no shuffle
-    and works on streams. A larger one is joined.
+    The most used entries, the head, travel to every task. The others are joined to just the keys that
+    the head lacks. Frequent keys therefore never reach a shuffle, and the cost rises only gradually
+    as a dictionary grows. A dictionary without a tail needs no shuffle at all, and works on streams.
     """
 
-    def __init__(self, table: DataFrame, max_inline_entries: int = MAX_INLINE_ENTRIES):
-        self._table = table.toDF("_word", "_value")
-        self._max_inline_entries = max_inline_entries
+    def __init__(self, table: DataFrame, head_entries: int = HEAD_ENTRIES):
+        used = table if len(table.columns) > 2 else table.withColumn("_uses", F.lit(0))
+        self._table, self._head_entries = used.toDF("_word", "_value", "_uses"), head_entries
+        self._value_type = self._table.schema["_value"].dataType.simpleString()
 
     @cached_property
-    def _inline(self) -> Callable[[Column], Column] | None:
-        is_short = f"octet_length(concat(_word, _value)) <= {MAX_INLINE_ENTRY_BYTES}"
-        entries = self._table.selectExpr(
-            f"if({is_short}, _word, NULL)", f"if({is_short}, _value, NULL)"
-        ).take(self._max_inline_entries + 1)
-        if len(entries) > self._max_inline_entries or any(key is None for key, _ in entries):
-            return None
-        return hashed_lookup(dict(entries), self._table.schema["_value"].dataType.simpleString())
-
-    def apply(
-        self, rows: DataFrame, keys: Column | str, output: str, keep_unknown: bool = False
-    ) -> DataFrame:
+    def _leading(self) -> list[dict]:
+        """The entries of the head, followed by a null if there is a tail."""
+        entry = F.struct("_word", "_value")
+        short = F.when(F.octet_length(F.to_json(entry)) <= MAX_HEAD_ENTRY_BYTES, entry).alias("entry")
+        ranked = self._table.select(short, "_uses").orderBy(F.isnull("entry"), F.desc("_uses"), "entry._word")
+        entries = ranked.limit(self._head_entries + 1).toArrow()["entry"].to_pylist()
+        return entries if len(entries) <= self._head_entries else [*entries[:-1], None]
+
+    @cached_property
+    def head(self) -> dict:
+        return {entry["_word"]: entry["_value"] for entry in self._leading if entry}
+
+    @cached_property
+    def _in_head(self) -> Callable[[Column], Column]:
+        return hashed_lookup(self.head, self._value_type)
+
+    def with_tail(self, rows: DataFrame, keys: Column | str) -> DataFrame:
+        """Add ``_tail``: a map of the entries outside the head for the array ``keys``, or null."""
+        if all(self._leading):
+            return rows.withColumn("_tail", F.lit(None).cast(f"map<string, {self._value_type}>"))
+        is_in_head = hashed_lookup(dict.fromkeys(self.head, True), "boolean")
+        lacking = F.array_distinct(F.filter(keys, lambda key: is_in_head(key).isNull()))
+        numbered = checkpoint(rows.withColumns({"_row": F.monotonically_increasing_id(), "_lacking": lacking}))
+        wanted = numbered.selectExpr("_row", "explode(_lacking) AS _word")
+        found = (
+            salted_join(wanted, self._table, "_word", has_repeats=False)
+            .groupBy("_row")
+            .agg(F.expr("map_from_entries(collect_list((_word, _value))) AS _tail"))
+        )
+        return numbered.drop("_lacking").join(found, "_row", "left").drop("_row")
+
+    def apply(self, rows: DataFrame, keys: Column | str, output: str, keep_unknown: bool = False) -> DataFrame:
         """Set ``output`` to the values of the array ``keys``, element by element.
 
         An unknown key gives null, or stays as it is with ``keep_unknown``.
         """
 
-        def settle(value: Column, key: Column) -> Column:
-            return F.coalesce(value, key) if keep_unknown else value
-
-        find = self._inline
-        if find:
-            return rows.withColumn(output, F.transform(keys, lambda key: settle(find(key), key)))
+        def find(key: Column) -> Column:
+            return F.coalesce(self._in_head(key), F.col("_tail")[key], key if keep_unknown else F.lit(None))
 
-        numbered = checkpoint(
-            rows.withColumns({"_row": F.monotonically_increasing_id(), "_keys": F.concat(keys)})
-        )
-        elements = numbered.selectExpr("_row", "posexplode(_keys) AS (_at, _word)")
-        values = (
-            salted_join(elements, self._table, "_word", "left", has_repeats=False)
-            .withColumn("_value", settle(F.col("_value"), F.col("_word")))
-            .groupBy("_row")
-            .agg(F.expr("sort_array(collect_list(struct(_at, _value)))._value AS _values"))
-        )
-        joined = numbered.join(values, "_row", "left")
-        return joined.withColumn(output, F.expr("nvl(_values, array())")).drop(
-            "_row", "_keys", "_values"
-        )
+        return self.with_tail(rows, keys).withColumn(output, F.transform(keys, find)).drop("_tail")

@@ -1,59 +1,47 @@
-"""Tokenising by English rules, with noun lemmas found by their endings instead of being listed."""
+"""Tokenising by English rules, with noun lemmas found by their endings where no dictionary lists them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labelflow.functions import english
+from labelflow.operators.lexicon import Lexicon
 from labelflow.operators.lookup import Lookup
 from labelflow.sources.storage import checkpoint
-from labelflow.sources.tables import SCHEMAS, small_table
 
-# A word that follows one of these is taken to be part of a noun phrase.
-DETERMINERS = ("a", "an", "the", "my", "your", "his", "its", "our", "their", "no", "some", "many")
-SHORTEST_LEMMA = 3
+NOUN_TAG = "NN"
+SHORTEST_UNLISTED_LEMMA = 4
 
 
-def learn_noun_lemmas(sentences: DataFrame, nouns: DataFrame | None = None) -> DataFrame:
-    """``(form, lemma)`` for the plurals among ``tokens``.
+def learn_noun_lemmas(tokenised: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """``(form, lemma, n_tokens)`` for every word that has a lemma, whether or not ``tokens`` hold it.
 
-    An ending is removed only if the result is a noun: either the one column of ``nouns`` lists it,
-    or the corpus attests it and shows it or its plural after a determiner or a number. Of several
-    possible singulars the commonest wins.
+    The noun dictionary decides first. Next comes the shortest singular, by one change of ending, that
+    the word classes list as a noun. Last, for a word that they do not list, comes the shortest singular
+    of four or more characters among the ``tokens``. A misspelling thus never beats a listed noun.
     """
-    is_noun_phrase = f"previous IN {DETERMINERS} OR left(previous, 1) BETWEEN '0' AND '9'"
-    seen = (
-        sentences.selectExpr("inline(arrays_zip(tokens, array('') || tokens)) AS (word, previous)")
-        .where("word IS NOT NULL")
-        .selectExpr("word", f"{is_noun_phrase} AS is_noun")
-    )
-    if nouns is not None:
-        seen = seen.union(nouns.selectExpr("*", "true"))
-    words = checkpoint(
-        seen.groupBy("word").agg(F.expr("count(*) AS n"), F.expr("bool_or(is_noun) AS is_noun"))
-    )
-    guesses = words.where("NOT endswith(word, 'ss')").select(
-        F.expr("word AS form"),
-        F.expr("is_noun AS is_plural_noun"),
-        F.explode(english.singular_guesses(F.col("word"))).alias("word"),
-    )
-    regular = (
-        guesses.join(words.where(f"length(word) >= {SHORTEST_LEMMA}"), "word")
-        .where(f"(is_noun OR is_plural_noun) AND word NOT IN {DETERMINERS}")
-        .where(f"form NOT IN {tuple(english.IRREGULAR_NOUNS)}")
+    words = checkpoint(tokenised.selectExpr("explode(tokens) AS word").groupBy("word").count())
+
+    def plurals(singulars: DataFrame, rank: int) -> DataFrame:
+        form = F.explode(english.plural_guesses(F.col("lemma"))).alias("form")
+        return singulars.toDF("lemma").select(form, "lemma", F.lit(rank).alias("rank"))
+
+    of_nouns = plurals(lexicon.word_tags.where(F.col("tag") == NOUN_TAG).select("token"), 1)
+    of_words = plurals(words.where(F.length("word") >= SHORTEST_UNLISTED_LEMMA).select("word"), 2)
+    unlisted = of_words.join(lexicon.word_tags, F.expr("form = token"), "left_anti")
+    return (
+        lexicon.lemmas.withColumn("rank", F.lit(0))
+        .union(of_nouns)
+        .union(unlisted)
         .groupBy("form")
-        .agg(F.expr("min_by(word, (-n, word)) AS lemma"))
+        .agg(F.expr("min_by(lemma, (rank, length(lemma))) AS lemma"))
+        .join(words, F.expr("form = word"), "left")
+        .selectExpr("form", "lemma", "nvl(count, 0) AS n_tokens")
     )
-    irregular = english.IRREGULAR_NOUNS.items()
-    return regular.union(small_table(sentences.sparkSession, irregular, SCHEMAS["lemmas"]))
 
 
-def english_sentences(rows: DataFrame, nouns: DataFrame | None = None) -> DataFrame:
+def english_sentences(rows: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Replace ``message`` by a row per sentence, with ``sentence_no``, ``tokens`` and ``lemmas``."""
-    numbered = F.posexplode(english.sentences("message")).alias("sentence_no", "_sentence")
-    sentences = checkpoint(
-        rows.select("*", numbered)
-        .withColumn("tokens", english.tokens("_sentence"))
-        .drop("message", "_sentence")
-    )
-    lemma_of = Lookup(learn_noun_lemmas(sentences, nouns))
+    numbered = F.posexplode(english.tokenised_sentences("message")).alias("sentence_no", "tokens")
+    sentences = checkpoint(rows.select("*", numbered).drop("message"))
+    lemma_of = Lookup(checkpoint(learn_noun_lemmas(sentences, lexicon).where("n_tokens > 0")))
     return lemma_of.apply(sentences, "tokens", "lemmas", keep_unknown=True)

@@ -5,7 +5,6 @@ row order nor partitioning matters.
 """
 
 import logging
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -31,13 +30,11 @@ def usable_rows(clean_rows: DataFrame) -> DataFrame:
     return clean_rows.where(is_usable()).select(TRAINING_COLUMNS)
 
 
-def keep_usable(
-    clean_rows: DataFrame, prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows
-) -> tuple[DataFrame, int]:
-    """Compute the usable rows once, after ``prepare``, and log and return how many were dropped."""
+def keep_usable(clean_rows: DataFrame) -> tuple[DataFrame, int]:
+    """Compute the usable rows once, and log and return how many were dropped."""
     seen = Observation()
     observed = clean_rows.observe(seen, F.count_if(~is_usable()).alias("dropped"))
-    kept = checkpoint(prepare(usable_rows(observed)))
+    kept = checkpoint(usable_rows(observed))
     dropped = seen.get.get("dropped", 0)
     log.log(
         logging.WARNING if dropped else logging.INFO,
@@ -47,17 +44,17 @@ def keep_usable(
     return kept, dropped
 
 
-def _id_hash(seed: int) -> str:
-    return f"bigint(conv(left(md5(concat('{seed}:', id)), 8), 16, 10))"
+def _id_hash(seed: int, key: str = "id") -> str:
+    return f"bigint(conv(left(md5(concat('{seed}:', {key})), 8), 16, 10))"
 
 
-def with_side(rows: DataFrame, test_pct: int = TEST_PCT, seed: int = SPLIT_SEED) -> DataFrame:
+def with_side(rows: DataFrame, test_pct: int = TEST_PCT, seed: int = SPLIT_SEED, key: str = "id") -> DataFrame:
     """Add ``side``: ``test`` for about ``test_pct`` percent of the ids, else ``train``."""
-    return rows.selectExpr("*", f"if({_id_hash(seed)} % 100 < {test_pct}, 'test', 'train') AS side")
+    return rows.selectExpr("*", f"if({_id_hash(seed, key)} % 100 < {test_pct}, 'test', 'train') AS side")
 
 
-def train_and_test(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    sided = with_side(rows)
+def train_and_test(rows: DataFrame, key: str = "id") -> tuple[DataFrame, DataFrame]:
+    sided = with_side(rows, key=key)
     return sided.where("side = 'train'").drop("side"), sided.where("side = 'test'").drop("side")
 
 

@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from labelflow.models.classifier import MessageModel
+from labelflow.models.tagger import Tagger
 from labelflow.operators.cleaning import CleanTable, clean, tally_raw
 from labelflow.operators.labels import discover_labels
 from labelflow.operators.lexicon import Lexicon
@@ -48,9 +49,21 @@ class Dataset:
     def lexicon(self) -> Lexicon:
         return Lexicon(self.table("lemmas"), self.table("word_tags"))
 
+    def annotated_split(self) -> tuple[DataFrame, DataFrame]:
+        """The train and the test sentences of the tagger."""
+        return train_and_test(self.spread("tagged_sentences"), "sentence_id")
+
+    def fit_tagger(self) -> Tagger:
+        return Tagger.fit(self.annotated_split()[0], self.table("word_tags"))
+
     def clean(self) -> CleanTable:
         return clean(self.table("messages"), self.table("categories"), self.labels)
 
+    def store_clean(self) -> str:
+        """Store the clean table and return its path."""
+        save_table(self.clean().wide(), f"{self.output}/clean")
+        return f"{self.output}/clean"
+
     @contextmanager
     def clean_in_catalog(self) -> Iterator[str]:
         """Store the clean table, and yield the catalog name that it has for the length of the block."""
@@ -91,9 +104,8 @@ class Dataset:
         return MessageModel.fit(self.split[0], self.labels, self.lexicon)
 
     def save_model(self, model: MessageModel) -> str:
-        """Store a model, free its cached trees and return its path."""
+        """Store a model and return its path."""
         model.save(f"{self.output}/model")
-        model.forests.release()
         return f"{self.output}/model"
 
     def export_csv(self) -> list[str]:

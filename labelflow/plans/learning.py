@@ -1,21 +1,30 @@
 """Splitting, training, tuning and applying the classifiers."""
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelflow.functions.labels import value_array
+from labelflow.jobs.corrections import CorrectedTable
 from labelflow.jobs.full_run import run_all
+from labelflow.jobs.retraining import run_retraining
 from labelflow.jobs.scoring import run_scoring
-from labelflow.jobs.training import run_training
+from labelflow.jobs.training import analysed_split, reports_of, run_training
 from labelflow.models import voting
-from labelflow.models.classifier import MessageModel
+from labelflow.models.classifier import NEIGHBOURS, MessageModel
+from labelflow.models.growth import DEFAULT_FOREST
 from labelflow.models.keyword_trees import grow_keyword_trees
 from labelflow.models.neighbours import VECTOR, NeighbourSearch
-from labelflow.models.tuning import EXTENDED_GRID, cross_validate
+from labelflow.models.stages import TfidfFeaturizer
+from labelflow.models.text_steps import EnglishSteps
+from labelflow.models.tuning import EXTENDED_GRID, VOTE_GRID, cross_validate, parameter_grid
 from labelflow.operators import splits
-from labelflow.operators.features import BlockWeights, with_tfidf
+from labelflow.operators.cleaning import CLEAN_COLUMNS, CleanTable
+from labelflow.operators.features import BlockWeights, with_term_counts, with_tfidf
 from labelflow.operators.labels import with_label
 from labelflow.operators.vocabulary import fit_vocabulary
 from labelflow.plans.dataset import Dataset
@@ -23,6 +32,9 @@ from labelflow.sources.catalog import save_table
 from labelflow.sources.storage import checkpoint
 from labelflow.sources.tables import small_table, table_path
 
+# MLlib expands a row to a bin per feature, 20 kB here, so its partitions must have few rows.
+MLLIB_ROWS_PER_PARTITION = 2000
+
 
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text and labels of the rows that can be learned from; the number dropped is logged."""
@@ -42,18 +54,25 @@ def assign_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One forest for the first label, with its answer and confidence for each test row."""
-    data = Dataset(spark, data_dir)
-    train, test = (rows.withColumn("label_values", F.expr("left(label_values, 1)")) for rows in data.split)
-    model = MessageModel.fit(train, data.labels[:1], data.lexicon)
-    answers = checkpoint(model.predict_documents(test))
-    model.forests.release()
-    return answers.selectExpr(
+    """One MLlib forest for the first label, with its answer and confidence for each test row."""
+    train, test = (rows.withColumn("truth", F.expr("int(left(label_values, 1))")) for rows in Dataset(spark, data_dir).split)
+    featurizer = TfidfFeaturizer().fit(train)
+    # MLlib draws its bootstrap samples by position, so reruns agree only on rows in a fixed order.
+    n_partitions = math.ceil(train.count() / MLLIB_ROWS_PER_PARTITION)
+    train = train.repartition(n_partitions, "id", "message").sortWithinPartitions("id", "message", "truth")
+    forest = RandomForestClassifier(
+        labelCol="truth",
+        numTrees=DEFAULT_FOREST.n_trees,
+        maxDepth=DEFAULT_FOREST.max_depth,
+        featureSubsetStrategy="sqrt",
+        seed=DEFAULT_FOREST.seed,
+    ).fit(checkpoint(featurizer.transform(train).select("truth", "features")))
+    return forest.transform(featurizer.transform(test)).select(
         "id",
         "message",
-        "int(label_values) AS truth",
-        "int(predicted) AS prediction",
-        "double(probabilities[0]) AS probability",
+        "truth",
+        F.col("prediction").cast("int"),
+        F.array_max(vector_to_array(F.col("probability"))).alias("probability"),
     )
 
 
@@ -61,9 +80,46 @@ def multi_label_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the text features and a forest per label, and predict the test rows."""
     data = Dataset(spark, data_dir)
     model = data.fit_model()
-    answers = checkpoint(model.predict_documents(data.split[1]).drop("probabilities"))
     data.save_model(model)
-    return answers
+    return model.predict_documents(data.split[1]).drop("probabilities")
+
+
+def linguistic_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A model with English text rules and a trained tagger: its test answers before saving and after loading."""
+    data = Dataset(spark, data_dir)
+    steps, train, test = analysed_split(data.clean(), EnglishSteps(data.lexicon, data.fit_tagger()))
+    fitted = MessageModel.fit(train, data.labels, steps)
+    before = checkpoint(fitted.predict_documents(test).selectExpr(*splits.TRAINING_COLUMNS, "predicted AS before_save"))
+    loaded = MessageModel.load(spark, data.save_model(fitted))
+    described = with_term_counts(loaded.steps.analyse(before), loaded.vocabulary).selectExpr(
+        "* EXCEPT (feature_nos, weights)",
+        "(array_join(tokens, ' ') AS lemmas, size(feature_nos) AS n_terms, starting_verb) AS text",
+    )
+    return loaded.predict_documents(described).select(*splits.TRAINING_COLUMNS, "text.*", "before_save", "predicted")
+
+
+def neighbour_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tune IDF on and off for the neighbour vote, save the winner, and let it answer every request."""
+    data = Dataset(spark, data_dir)
+    model_path, candidates = f"{data.output}/model", parameter_grid(classifier=[NEIGHBOURS], use_idf=[True, False])
+    run_training(spark, data.store_clean(), model_path, data.lexicon, candidates)
+    with_idf, without = reports_of(spark, model_path).read_tables()["ranking"].orderBy("candidate").collect()
+    answers = run_scoring(spark, model_path, table_path(data_dir, "incoming"), f"{data.output}/answers")
+    outcome = {"use_idf": with_idf.is_best, "score_idf": with_idf.mean_score, "score_no_idf": without.mean_score}
+    return answers.select("request_id", "sent_at", *(F.lit(value).alias(name) for name, value in outcome.items()), "predicted")
+
+
+def retraining_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain on corrected labels: each test row's answer from the old, the new and the model now served."""
+    data = Dataset(spark, data_dir)
+    model_path = data.save_model(data.fit_model())
+    corrected = CorrectedTable(spark, f"{data.output}/updates")
+    corrected.start_from(data.clean())
+    corrected.apply(data.table("label_corrections"))
+    save_table(CleanTable(corrected.read().rows.select(CLEAN_COLUMNS), data.labels).wide(), f"{data.output}/corrected")
+    comparison = run_retraining(spark, f"{data.output}/corrected", model_path)
+    answers = comparison.answers.withColumn("replaced", F.lit(comparison.replaced))
+    return MessageModel.load(spark, model_path).predict(answers).selectExpr(*answers.columns, "predicted AS served")
 
 
 def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,10 +140,7 @@ def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each label's forest relies on each term and on the verb flag."""
-    model = Dataset(spark, data_dir).fit_model()
-    importances = checkpoint(model.feature_importances())
-    model.forests.release()
-    return importances
+    return Dataset(spark, data_dir).fit_model().feature_importances()
 
 
 def _settings(spark: SparkSession, candidates: Sequence, schema: str) -> DataFrame:
@@ -151,8 +204,7 @@ def approx_nearest_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def knn_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate the neighbour count and the block weights of the neighbour vote."""
-    data = Dataset(spark, data_dir)
-    search = voting.cross_validate_votes(data.split[0], len(data.labels))
+    search = cross_validate(Dataset(spark, data_dir).split[0], VOTE_GRID)
     settings = _settings(spark, search.candidates, "k int, block_weights string")
     return settings.join(search.ranking(), "candidate")
 
@@ -160,8 +212,7 @@ def knn_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the clean table, tune, train and save the model from it, and report test metrics."""
     data = Dataset(spark, data_dir)
-    save_table(data.clean().wide(), f"{data.output}/clean")
-    return run_training(spark, f"{data.output}/clean", f"{data.output}/model", data.lexicon)
+    return run_training(spark, data.store_clean(), f"{data.output}/model", data.lexicon)
 
 
 def batch_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,7 @@ SCHEMAS = {
     "past_predictions": (
         "id bigint, candidate int, fold int, genre string, truth array<int>, prediction array<int>"
     ),
+    "tagged_sentences": "sentence_id bigint, tokens array<string>, tags array<string>",
     "probe_messages": "probe_id bigint, message string",
     "lemmas": "form string, lemma string",
     "word_tags": "token string, tag string",

@@ -1,11 +1,12 @@
 """Outputs that are replaced or extended safely: by adding a folder, never by deleting one."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from labelflow.session import concurrently
 from labelflow.sources import storage
 
 FINISHED_MARK = "_FINISHED"
@@ -47,6 +48,16 @@ class Versions:
         with self.writing(number) as folder:
             rows.write.parquet(folder)
 
+    def write_tables(self, tables: Mapping[str, DataFrame]) -> None:
+        """Store several named tables as one version, which counts only once all are written."""
+        with self.writing() as folder:
+            concurrently(self.spark, lambda name: tables[name].write.parquet(f"{folder}/{name}"), tables)
+
+    def read_tables(self) -> dict[str, DataFrame]:
+        paths = storage.glob(self.spark, f"{self.latest()}/[a-z]*")
+        tables = concurrently(self.spark, lambda path: self.spark.read.parquet(path), paths)
+        return {path.rpartition("/")[2]: table for path, table in zip(paths, tables, strict=True)}
+
     def read_latest(self) -> DataFrame:
         """The table, if each version replaces the one before."""
         return self.spark.read.parquet(self.latest())

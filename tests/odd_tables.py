@@ -57,6 +57,15 @@ ODD_LABELS = [
     "relevant-1;;first-aid-0;1;-0",
 ]
 
+ODD_SENTENCES = [
+    (["Send", "water", "!"], ["VB", "NN", "."]),
+    (["WATER", "is", "low"], ["NN", "VBZ", "JJ"]),
+    (["too", "few"], ["RB"]),
+    (["a", None], ["DT", "NN"]),
+    ([], []),
+    (None, ["NN"]),
+]
+
 ODD_RECORDS = {
     "messages": [
         "id,message,original,genre",
@@ -167,6 +176,10 @@ def write_odd_tables(folder):
         "incoming": (incoming + incoming[::3], "request_id message sent_at"),
         "past_predictions": (_predictions(rng), "id candidate fold genre truth prediction"),
         "probe_messages": (list(enumerate(texts[:30])), "probe_id message"),
+        "tagged_sentences": (
+            [(number, *ODD_SENTENCES[number % len(ODD_SENTENCES)]) for number in range(40)],
+            "sentence_id tokens tags",
+        ),
         "lemmas": (
             [
                 ("tents", "tent"),

@@ -1,5 +1,4 @@
 from dataclasses import replace
-from functools import partial
 
 import numpy as np
 import pytest
@@ -9,7 +8,6 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 
 from labelflow.models import stages
 from labelflow.models.classifier import MessageModel, ModelParams
-from labelflow.models.growth import fit_forests
 from labelflow.models.tuning import EXTENDED_GRID, cross_validate, parameter_grid
 from labelflow.operators import splits
 from labelflow.operators.features import BlockWeights, with_features
@@ -63,7 +61,7 @@ def test_saving_replaces_the_earlier_model_and_keeps_every_answer(spark, model,
     loaded = MessageModel.load(spark, str(tmp_path))
     assert (loaded.labels, loaded.params, loaded.vocabulary) == (LABELS, QUICK, model.vocabulary)
     assert bag(loaded.predict(split[1])) == bag(model.predict(split[1]))
-    assert all(str(tmp_path) in path for path in loaded.lexicon.lemmas.inputFiles())
+    assert all(str(tmp_path) in path for path in loaded.steps.lemmas.inputFiles())
 
 
 def test_the_search_picks_the_limit_that_keeps_the_signal(split):
@@ -87,11 +85,11 @@ def test_shared_fits_score_as_separate_fits_do(spark, odd_dir):
         assert row.score == exact_share(alone.predict_documents(folded.where("fold = 1")))
 
 
-def test_the_search_scores_alike_on_rows_too_many_for_one_task(split, monkeypatch):
-    candidates = parameter_grid(replace(QUICK, max_depth=3), n_trees=(2, 5))
-    in_tasks = bag(cross_validate(split[0], candidates, n_folds=2).fold_scores)
-    monkeypatch.setattr("labelflow.models.tuning.fit_forests", partial(fit_forests, max_block_bytes=1))
-    assert bag(cross_validate(split[0], candidates, n_folds=2).fold_scores) == in_tasks
+def test_the_search_scores_alike_on_folds_too_large_for_one_task(split, monkeypatch):
+    candidates = parameter_grid(replace(QUICK, max_depth=3, max_samples=100), n_trees=(2, 5))
+    whole = bag(cross_validate(split[0], candidates, n_folds=2).fold_scores)
+    monkeypatch.setattr("labelflow.models.tuning.ROWS_PER_VOTE", 60)
+    assert bag(cross_validate(split[0], candidates, n_folds=2).fold_scores) == whole
 
 
 def test_cross_validation_needs_two_folds(split):

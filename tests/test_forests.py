@@ -2,15 +2,15 @@ import math
 from collections import Counter
 from dataclasses import replace
 from fractions import Fraction
-from itertools import islice
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
+from labelflow.models import forests as forests_module
 from labelflow.models import trees
-from labelflow.models.forests import Variant
-from labelflow.models.growth import ForestParams, fit_forests
+from labelflow.models.arrays import SparseRows, from_digits
+from labelflow.models.forests import Jury, Variant, groves_of, rows_to_split
+from labelflow.models.growth import ForestParams, bootstrap, fit_forests
 from tests.support import bag, column, final_plan
 
 N_FEATURES = 30
@@ -51,59 +51,54 @@ def gini_mass(counts):
     return counts.total() - Fraction(sum(n * n for n in counts.values()), counts.total())
 
 
-def passes(cells, cut):
-    return any(cut // trees.N_BINS == cell // trees.N_BINS and cell <= cut for cell in cells)
-
-
-@pytest.mark.parametrize("seed", range(4))
-def test_each_split_is_the_best_that_brute_force_finds(seed):
+@pytest.mark.parametrize("seed", range(6))
+def test_each_split_is_the_best_of_its_hand_that_brute_force_finds(seed):
     rng = np.random.default_rng(seed)
-    held = [np.flatnonzero(rng.random(9) < 0.3) for _ in range(80)]
-    cells = [(features * trees.N_BINS + rng.integers(0, 8, len(features))).tolist() for features in held]
-    classes = rng.integers(0, [2, 3, 1], (80, 3)).astype(np.uint8)
-    block = trees.Block.of(pa.array(cells))
-    sample = trees.Sample(block, classes, rng.integers(-(2**63), 2**63, 80), rng)
-    grove = trees.Grove.of_roots(0, sample.root_counts(3))
+    dense = (rng.integers(1, 3 + 4 * seed, (80, 9)) * (rng.random((80, 9)) < 0.4)).astype(np.float32)
+    classes, draws = rng.integers(0, [2, 3, 1], (80, 3)).astype(np.uint8), rng.integers(1, 4, 80)
+    hands = trees.deal_features(rng, 9) if seed % 2 else np.zeros(9, int)
+    grove = trees.grow(SparseRows(80, *dense.nonzero(), dense[dense > 0]), classes, draws, hands, seed, 40, 2)
 
     def tally(rows, label):
-        return Counter(classes[row, label] for row in rows for _ in range(sample.draws[row]))
-
-    for level, features in enumerate(islice(trees.features_by_level(rng, 9), 7), start=1):
-        position = grove.locate(block)
-        histogram = sample.histogram(grove, position, sample.holding(features), 2)
-        splits = trees.best_splits(grove, histogram)
-        chosen = dict(zip(splits.node, splits.cell))
-        for label, nodes in enumerate(position.T):
-            for node in set(nodes):
-                rows = np.flatnonzero(nodes == node)
-                everyone, masses = tally(rows, label), {}
-                assert [everyone[value] for value in range(3)] == grove.counts[:, node].tolist()
-                for cut in (features[:, None] * trees.N_BINS + np.arange(trees.N_BINS)).ravel():
-                    moved = tally([row for row in rows if passes(cells[row], cut)], label)
-                    if len(everyone) > 1 and 0 < moved.total() < everyone.total():
-                        masses[cut] = gini_mass(moved) + gini_mass(everyone - moved)
-                assert (node in chosen) == bool(masses)
-                assert not masses or masses[chosen[node]] == min(masses.values())
-        grove.add_level(level, splits)
-
-    leaves = sum(gini_mass(Counter(dict(enumerate(map(int, n))))) for n in grove.counts.T)
+        return Counter(classes[row, label] for row in rows for _ in range(draws[row]))
+
+    members = {label: (np.arange(80), label) for label in range(3)}
+    for node in range(3, len(grove.parent)):
+        rows, label = members[grove.parent[node]]
+        masses = [
+            gini_mass(tally(rows[passes], label)) + gini_mass(tally(rows[~passes], label))
+            for feature in np.flatnonzero(hands == hands[grove.feature[node]])
+            for passes in (dense[rows, feature] >= cut for cut in np.unique(dense[rows, feature])[1:])
+        ]
+        passes = dense[rows, grove.feature[node]] >= grove.threshold[node]
+        assert gini_mass(tally(rows[passes], label)) + gini_mass(tally(rows[~passes], label)) == min(masses)
+        members[node], members[grove.parent[node]] = (rows[passes], label), (rows[~passes], label)
+
+    position = grove.locate(dense.T.copy())
+    for node, (rows, label) in members.items():
+        assert [tally(rows, label)[value] for value in range(3)] == grove.counts[node].tolist()
+        assert (position[label, rows] == node).all()
+        assert seed % 2 or len(tally(rows, label)) == 1 or (dense[rows] == dense[rows[0]]).all()
+    leaves = sum(gini_mass(tally(*member)) for member in members.values())
     roots = sum(gini_mass(tally(range(80), label)) for label in range(3))
     assert grove.gains()[2].sum() == pytest.approx(float(roots - leaves))
 
 
-def test_draws_form_independent_bootstrap_samples():
-    rng = np.random.default_rng(0)
-    hashes, block = rng.integers(-(2**63), 2**63, 50_000), trees.Block.of(pa.array([[0]] * 50_000))
-    classes = np.zeros((50_000, 1), np.uint8)
-    first, second = (trees.Sample(block, classes, hashes, rng).draws for _ in range(2))
-    assert (first.mean(), (first == 0).mean()) == pytest.approx((1, 1 / math.e), abs=0.02)
-    assert abs(np.corrcoef(first, second)[0, 1]) < 0.02
+def test_draws_form_independent_bootstrap_samples_of_bounded_size(spark):
+    rows = spark.range(50_000).selectExpr("id", "'' AS message")
+    drawn = column(bootstrap(rows, 50_000, ForestParams(n_trees=1, max_samples=10**6)), "draws")
+    draws = np.pad(drawn, (0, 50_000 - len(drawn)))
+    assert (draws.mean(), (draws == 0).mean(), draws.var()) == pytest.approx((1, 1 / math.e, 1), abs=0.02)
 
+    bounded = bootstrap(rows.selectExpr("*", "id AS key"), 50_000, ForestParams(n_trees=100, max_samples=2000))
+    assert column(bounded.groupBy("tree").sum("draws"), "sum(draws)") == pytest.approx([2000] * 100, rel=0.1)
+    assert bounded.select("key").distinct().count() == pytest.approx(50_000 * (1 - math.exp(-4)), rel=0.005)
 
-def test_each_level_tries_the_square_root_of_the_features():
-    levels = list(islice(trees.features_by_level(np.random.default_rng(0), 5001), 80))
-    assert {len(set(features)) for features in levels} == {70}
-    assert len(set(np.concatenate(levels[:71]))) == 4970
+
+def test_each_node_draws_its_own_square_root_of_the_features(forests):
+    assert set(np.bincount(trees.deal_features(np.random.default_rng(0), 5001))) == {70, 71}
+    _, grove = next(groves_of(forests.table.toArrow()))
+    assert len(set(grove.feature[grove.level == 8])) > 2 * math.sqrt(N_FEATURES)
 
 
 def test_forests_learn_presence_and_weight(forests, unseen):
@@ -123,49 +118,36 @@ def test_importances_total_one_and_find_the_signal(forests):
     assert importances[:2].argmax(axis=1).tolist() == [0, 1]
 
 
-def nodes_of(forests):
-    return {number: bytes(nodes) for number, nodes in forests.groves.collect()}
-
-
-def test_growing_across_partitions_gives_the_same_trees(train):
-    in_tasks = nodes_of(fit_forests(train, N_FEATURES, SMALL))
-    assert nodes_of(fit_forests(train.repartition(3), N_FEATURES, SMALL, n_tasks=2)) == in_tasks
-    room_for_three = 3 * max(map(len, in_tasks.values())) + 100
-    by_level = fit_forests(
-        train.repartition(4), N_FEATURES, SMALL, max_block_bytes=1, max_broadcast_bytes=room_for_three
-    )
-    assert nodes_of(by_level) == in_tasks
-
-
-def test_trees_lost_from_the_cache_are_regrown_the_same(spark, forests):
-    before = nodes_of(forests)
-    spark.catalog.clearCache()
-    assert nodes_of(replace(forests, groves=forests.groves.select("*"))) == before
+def test_neither_partitioning_nor_row_order_changes_the_trees(train):
+    shuffled = train.repartition(3).sortWithinPartitions("weights")
+    assert bag(fit_forests(shuffled, N_FEATURES, SMALL).table) == bag(fit_forests(train, N_FEATURES, SMALL).table)
 
 
-def test_a_tree_that_cannot_be_broadcast_is_reported(train):
-    with pytest.raises(ValueError, match="min_split"):
-        fit_forests(train, N_FEATURES, SMALL, max_block_bytes=1, max_broadcast_bytes=10)
+def test_a_label_gets_the_same_forest_alone_as_among_others(forests, train, unseen):
+    first_label = train.selectExpr("* EXCEPT (label_values)", "left(label_values, 1) AS label_values")
+    alone = fit_forests(first_label, N_FEATURES, ForestParams(n_trees=30))
+    answer = ["id", "left(predicted, 1)", "round(probabilities[0], 4)"]
+    assert bag(alone.predict(unseen).selectExpr(answer)) == bag(forests.predict(unseen).selectExpr(answer))
 
 
-def test_forests_beyond_the_broadcast_limit_vote_alike(forests, unseen):
-    size = sum(map(len, nodes_of(forests).values()))
-    in_groups = replace(forests, max_broadcast_bytes=size // 2)
-    assert len(in_groups.groups()) > 1
-    assert bag(in_groups.predict(unseen)) == bag(forests.predict(unseen))
+def test_forests_that_cannot_be_broadcast_are_reported(forests, unseen, monkeypatch):
+    monkeypatch.setattr(forests_module, "MAX_MODEL_BYTES", 10)
+    with pytest.raises(ValueError, match="max_samples"):
+        replace(forests).predict(unseen)
 
 
 @pytest.mark.parametrize("min_split", [12, 0.1])
 def test_a_variant_equals_the_forest_fitted_with_its_parameters(forests, train, unseen, min_split):
-    fitted = fit_forests(train, N_FEATURES, ForestParams(n_trees=7, min_split=min_split))
-    derived = forests.predict_variants(unseen, [Variant(7, min_split), Variant()])
-    assert bag(derived.selectExpr("id", "predicted[0]", "probabilities")) == bag(
-        fitted.predict(unseen).select("id", "predicted", "probabilities")
-    )
+    fitted = fit_forests(train, N_FEATURES, ForestParams(n_trees=7, min_split=min_split)).predict(unseen).toArrow()
+    variants = [Variant(7, rows_to_split(min_split, 500)), Variant()]
+    jury = Jury(forests.table.toArrow(), forests.classes, N_FEATURES, variants)
+    digits, shares = jury.decide(SparseRows.of(*unseen.select("feature_nos", "weights").toArrow().columns))
+    assert from_digits(digits[0]).to_pylist() == fitted["predicted"].to_pylist()
+    assert shares[0].tolist() == fitted["probabilities"].to_pylist()
 
 
 def test_one_featureless_row_is_enough_and_none_is_not(table, unseen):
-    lone = fit_forests(table(VECTORS, [(1, "", "27", [], [])]), 1, ForestParams(n_trees=2))
+    lone = fit_forests(table(VECTORS, [(1, "", "27", [], [])]), N_FEATURES, ForestParams(n_trees=5))
     assert set(column(lone.predict(unseen), "predicted")) == {"27"}
     with pytest.raises(ValueError, match="no labelled rows"):
         fit_forests(table(VECTORS, []), 1)

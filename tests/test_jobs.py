@@ -5,9 +5,13 @@ import pytest
 
 from labelflow import cli
 from labelflow.jobs import full_run
+from labelflow.jobs.etl import run_etl
 from labelflow.jobs.overview import run_overview
+from labelflow.jobs.retraining import run_retraining
+from labelflow.jobs.training import reports_of, run_training
 from labelflow.models.classifier import MessageModel, ModelParams
 from labelflow.operators.cleaning import clean
+from labelflow.plans import evaluation, preparation
 from labelflow.sources.catalog import save_table
 from labelflow.sources.versions import Versions
 from tests.support import bag, column, planted_rows
@@ -34,6 +38,9 @@ def test_the_commands_lead_from_exports_to_answers(spark, raw, tmp_path, capsys,
     assert MessageModel.load(spark, model).params.max_df_pct == 25
     assert "Dropped 1 rows" in caplog.text and "max_df_pct=25" in caplog.text
     assert "wet: accuracy 1.000, precision 1.000, recall 1.000, F1 1.000" in caplog.text
+    reports = reports_of(spark, model).read_tables()
+    assert dict(reports["parameters"].collect())["max_df_pct"] == "25"
+    assert str(reports["metrics"].where("label = 'wet'").first().f1) == "1.000"
 
     cli.main(["score", model, raw[2], answers])
     stored = spark.read.parquet(answers).selectExpr("request_id", "message", "predictions.wet")
@@ -46,6 +53,49 @@ def test_the_commands_lead_from_exports_to_answers(spark, raw, tmp_path, capsys,
     assert "Wet; Wind" in capsys.readouterr().out
 
 
+def test_saved_english_steps_and_neighbours_score_without_being_named(spark, raw, odd_dir, table, tmp_path):
+    clean_table, tagger, model = (f"{tmp_path}/{name}" for name in ("clean", "tagger", "model"))
+    cli.main(["etl", *raw[:2], clean_table])
+    cli.main(["train-tagger", f"{odd_dir}/tagged_sentences.parquet", tagger])
+    cli.main(["train", clean_table, model, "--tagger", tagger, *"--classifier neighbours --use-idf false --max-df-pct 25".split()])
+    assert MessageModel.load(spark, model).params == ModelParams(classifier="neighbours", use_idf=False)
+    # Only the English rules reduce "storms" to the word that the train rows hold.
+    table("request_id bigint, message string", [(1, "Report STORMS"), (2, None)]).write.parquet(f"{tmp_path}/inbox")
+    cli.main(["score", model, f"{tmp_path}/inbox", f"{tmp_path}/answers"])
+    cli.main(["watch", model, f"{tmp_path}/inbox", f"{tmp_path}/live"])
+    for answers in (spark.read.parquet(f"{tmp_path}/answers"), Versions(spark, f"{tmp_path}/live/table").read_all()):
+        assert dict(answers.select("request_id", "predicted").collect()) == {1: "010", 2: "000"}
+
+
+def test_a_model_is_replaced_only_by_a_better_one(spark, raw, lexicon, tmp_path):
+    right, model = run_etl(spark, *raw[:2], f"{tmp_path}/right").wide(), f"{tmp_path}/model"
+    save_table(right.withColumn("wet", right.ash), f"{tmp_path}/wrong")
+    run_training(spark, f"{tmp_path}/wrong", model, lexicon, [ModelParams(n_trees=5)])
+    better, equal = (run_retraining(spark, f"{tmp_path}/right", model) for _ in range(2))
+    assert better.replaced and better.old_score < better.new_score == equal.old_score == equal.new_score == 1
+    assert not equal.replaced and len(Versions(spark, model).finished()) == 2
+    assert reports_of(spark, model, "comparisons").read_latest().collect() == [(1, 1, False)]
+
+
+def test_each_export_is_parsed_once(spark, raw, tmp_path, plans_run):
+    run_etl(spark, *raw[:2], f"{tmp_path}/clean", strict=True)
+    assert sum(plan.count(") Scan csv") for plan in plans_run()) == 2
+
+
+def test_rejected_records_are_quarantined_unchanged(spark, odd_dir, query_output):
+    counts = preparation.csv_validation(spark, odd_dir).groupBy().sum().first()
+    quarantined = spark.read.parquet(f"{query_output}/quarantine")
+    reasons = ("bad_quoting", "bad_field_count", "bad_id")
+    assert dict(quarantined.groupBy("reason").count().collect()) == {why: counts[f"sum(n_{why})"] for why in reasons}
+    delivered = spark.read.parquet(f"{odd_dir}/csv_records.parquet")
+    assert bag(quarantined.select("record_id", "csv_text")) < bag(delivered.select("record_id", "csv_text"))
+
+
+def test_the_evaluation_report_is_written_to_three_decimals(spark, odd_dir, query_output):
+    report = evaluation.evaluation_report(spark, odd_dir).selectExpr("string(candidate)", "label", "printf('%.3f', f1)")
+    assert bag(spark.read.csv(f"{query_output}/report", header=True).select("candidate", "label", "f1")) == bag(report)
+
+
 def test_a_run_resumes_after_a_crash_without_redoing_finished_stages(
     spark, raw, lexicon, tmp_path, monkeypatch
 ):

@@ -3,10 +3,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from labelflow.models import neighbours, voting
-from labelflow.models.buckets import bucket_keys
+from labelflow.models import neighbours
+from labelflow.models.buckets import Buckets
 from labelflow.models.neighbours import NeighbourSearch
-from labelflow.models.tuning import BLOCK_WEIGHT_CHOICES
+from labelflow.models.tuning import BLOCK_WEIGHT_CHOICES, VOTE_GRID
 from labelflow.operators.features import with_tfidf
 from labelflow.operators.splits import with_fold
 from labelflow.operators.vocabulary import DEFAULT_RULE, fit_fold_vocabularies, fit_vocabulary, fold_sizes
@@ -31,6 +31,12 @@ def sq_distances(queries, candidates, block_weights=(1, 0.5)):
     return ((left**2).sum(1)[:, None] + (right**2).sum(1) - 2 * left @ right.T).round(9)
 
 
+def exact_votes(asked, voters, k=5, block_weights=(1, 0.5)):
+    order = np.argsort(sq_distances(asked, voters, block_weights), kind="stable")
+    ballots = [zip(*(voters[at].label_values for at in near)) for near in order[:, :k]]
+    return ["".join(Counter(sorted(ballot)).most_common(1)[0][0] for ballot in row) for row in ballots]
+
+
 def random_vectors(n_rows, seed):
     """Includes empty vectors, and one vector that a third of the rows share."""
     rng, rows = np.random.default_rng(seed), []
@@ -75,6 +81,15 @@ def test_the_approximate_search_widens_until_its_recall_is_met(sides, true_neigh
     assert bag(found.drop("candidate")) == bag([row[:2] + row[3:] for row in true_neighbours])
 
 
+def test_widening_is_bounded_and_only_for_queries_in_doubt(sides, monkeypatch, caplog):
+    monkeypatch.setattr(neighbours, "MAX_WIDENINGS", 1)
+    asked, both_sides = [], neighbours._both_sides
+    monkeypatch.setattr(neighbours, "_both_sides", lambda *two: asked.append(two[0].count()) or both_sides(*two))
+    assert NeighbourSearch(sides[1], 4).approximate(sides[0], 0.999, n_keys=1, bucket_rows=2).count() == 4 * 90
+    audited, first, widened = asked
+    assert widened < first == audited and "recall of only" in caplog.text
+
+
 def test_near_copies_keep_their_neighbours_without_all_meeting(table):
     def forwarded(keys):
         """One text of twelve terms, each copy with a further term of its own weight."""
@@ -86,8 +101,9 @@ def test_near_copies_keep_their_neighbours_without_all_meeting(table):
 
     queries = table(f"query int, {VECTOR_SCHEMA}", forwarded(range(100)))
     candidates = table(f"candidate int, {VECTOR_SCHEMA}", forwarded(range(2000)))
-    filed = Counter(sum(column(candidates, bucket_keys(candidates, 8, bucket_rows=25, k=5)), []))
-    assert max(filed.values()) <= 100
+    filed = Buckets(candidates, 8, bucket_rows=25, k=5).file(candidates)
+    assert max(Counter(sum(column(filed, "buckets"), [])).values()) <= 100
+    assert bag(Buckets(candidates, 8, bucket_rows=25, k=5, head_entries=2).file(candidates)) == bag(filed)
 
     search = NeighbourSearch(candidates, 5)
     found = search.approximate(queries, min_recall=0, bucket_rows=25)
@@ -133,18 +149,27 @@ def test_requests_get_five_near_messages_with_true_distances(spark, data_dir):
 
 def test_tuned_vote_scores_are_close_to_those_of_exact_neighbours(spark, sample_dir):
     folded = with_fold(Dataset(spark, sample_dir).split[0])
-    scores = {params: [] for params in voting.VOTE_GRID}
+    scores = {params: [] for params in VOTE_GRID}
     for (_, fold), vocabulary in fit_fold_vocabularies(folded, [DEFAULT_RULE], fold_sizes(folded)).items():
         rows = sorted(with_tfidf(folded, vocabulary).collect(), key=lambda r: (r.id, r.label_values))
         asked, voters = ([row for row in rows if (row.fold == fold) == held] for held in (True, False))
         for params in scores:
-            order = np.argsort(sq_distances(asked, voters, params.block_weights), kind="stable")
-            ballots = [zip(*(voters[at].label_values for at in near)) for near in order[:, : params.k]]
-            votes = ["".join(Counter(sorted(b)).most_common(1)[0][0] for b in row) for row in ballots]
+            votes = exact_votes(asked, voters, params.k, params.block_weights)
             scores[params].append(np.mean([v == row.label_values for v, row in zip(votes, asked)]))
 
     found = sorted(learning.knn_grid_search(spark, sample_dir).collect())
-    assert [row[1:3] for row in found] == [(k, str(weights)) for k, weights in scores]
+    assert [row[1:3] for row in found] == [(params.k, str(params.block_weights)) for params in scores]
     means = [row.mean_score for row in found]
     assert means == pytest.approx([np.mean(folds) for folds in scores.values()], abs=0.03)
     assert [row.candidate for row in found if row.is_best] == [np.argmax(means)]
+
+
+def test_the_saved_neighbour_model_answers_as_exact_neighbours_do(spark, odd_dir):
+    data, answers = Dataset(spark, odd_dir), sorted(learning.neighbour_model_job(spark, odd_dir).collect())
+    ((use_idf, with_idf, without),) = {row[2:5] for row in answers}
+    assert use_idf == (with_idf >= without)
+    vocabulary = fit_vocabulary(data.split[0])
+    voters = sorted(with_tfidf(data.split[0], vocabulary, use_idf).collect(), key=lambda row: (row.id, row.label_values))
+    asked = with_tfidf(data.lexicon.analyse(data.requests()), vocabulary, use_idf).orderBy("request_id").collect()
+    assert [row.request_id for row in answers] == [row.request_id for row in asked]
+    assert np.mean([row.predicted == exact for row, exact in zip(answers, exact_votes(asked, voters))]) >= 0.9

@@ -1,8 +1,9 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from labelflow.functions import english, text
-from labelflow.models.tagger import ContextTagger
 from labelflow.operators.lexicon import Lexicon
 from labelflow.operators.lookup import Lookup
 from labelflow.operators.morphology import english_sentences
@@ -26,20 +27,21 @@ ANALYSED = {
 }
 
 ENGLISH_TOKENS = {
-    "They can't go, won’t stay; it's O'Neil's.": "they ca n't go , wo n't stay ; it 's o'neil 's .",
-    'He said "stay" (or “go”).': "he said `` stay '' ( or `` go '' ) .",
-    "Dr. Lee left the U.S. at 14:30": "dr. lee left the u.s. at 14:30",
-    "1,952 kits cost $3.50... we cannot pay": "1,952 kits cost $ 3.50 ... we can not pay",
-    "first-aid -- see http://a.org/x now": "first-aid -- see urlplaceholder now",
-    "café open": "café open",
+    "They can't go, shouldn't've; it's O'Neil's.": "they ca n't go , should n't 've ; it 's o ' neil 's .",
+    '"He said "stay" (or ("go"))."': "`` he said `` stay '' ( or ( `` go '' ) ) . ''",
+    "Dr. Lee left the 1st. at 14:30, e.g. a:1": "dr. lee left the 1st . at 14:30 , e.g. a : 1",
+    "1,952 kits cost $3.50.... 's n't": "1,952 kits cost $ 3.50 ... . ' s n ' t",
+    "first-aid -- see http://a.org/x now": "first-aid - - see urlplaceholder now",
 }
 
 ENGLISH_SENTENCES = {
-    "Ask Dr. Lee. He knows.": ["Ask Dr. Lee.", "He knows."],
-    "J. Smith left at 5 p.m. today! Why? go": ["J. Smith left at 5 p.m. today!", "Why?", "go"],
-    '"Go." He went. "Why?" she said.': ['"Go."', "He went.", '"Why?" she said.'],
-    "Head west. Stop.  ": ["Head west.", "Stop."],
+    "Ask Dr. Lee. He knows.": ["ask dr. lee .", "he knows ."],
+    "Mr. St. John left at 5 p.m. today! Why? go": ["mr. st. john left at 5 p.m. today !", "why ?", "go"],
+    "At 5 a.m.. See http://a.org/dr. Then": ["at 5 a.m. .", "see urlplaceholder", "then"],
+    "Head west. Stop, dr.  ": ["head west .", "stop , dr."],
+    "Go. \f": ["go .", ""],
     " ": [],
+    None: [],
 }
 
 
@@ -63,10 +65,10 @@ def test_the_built_in_lexicon_knows_some_english(spark, texts):
     assert (row.tokens, row.starting_verb) == (["help", "the", "child"], True)
 
 
-def test_a_dictionary_too_large_to_inline_gives_the_same_rows(spark, odd_dir):
+def test_a_dictionary_with_a_joined_tail_gives_the_same_rows(spark, odd_dir):
     data = Dataset(spark, odd_dir)
     inlined = data.lexicon.analyse(data.table("messages"))
-    large = Lexicon(data.table("lemmas"), data.table("word_tags"), max_inline_entries=1)
+    large = Lexicon(data.table("lemmas"), data.table("word_tags"), head_entries=1)
     joined = large.analyse(data.table("messages"))
     assert joined.columns == inlined.columns
     assert bag(joined) == bag(inlined)
@@ -75,9 +77,9 @@ def test_a_dictionary_too_large_to_inline_gives_the_same_rows(spark, odd_dir):
 
 
 def test_an_overlong_entry_is_joined_rather_than_inlined(table):
-    lookup = Lookup(table("lemmas", [("a", "b" * 1000)]))
+    lookup = Lookup(table("lemmas", [("a", "b" * 2000)]))
     found = lookup.apply(table("words array<string>", [[["a", "c"]]]), "words", "found")
-    assert column(found, "found") == [["b" * 1000, None]]
+    assert column(found, "found") == [["b" * 2000, None]]
     assert "Join" in final_plan(found)
 
 
@@ -96,24 +98,32 @@ def test_english_tokens(texts):
 
 
 def test_english_sentences(texts):
-    found = texts(ENGLISH_SENTENCES).select("message", english.sentences("message"))
-    assert dict(found.collect()) == ENGLISH_SENTENCES
+    joined = F.transform(english.tokenised_sentences("message"), lambda tokens: F.array_join(tokens, " "))
+    assert dict(texts(ENGLISH_SENTENCES).select("message", joined).collect()) == ENGLISH_SENTENCES
+
+
+def test_a_listed_noun_beats_a_frequent_misspelling(texts, table):
+    tags = [("family", "NN"), ("box", "NN"), ("wolf", "NN"), ("house", "NN"), ("runs", "VBZ"), ("seems", "VBZ")]
+    lexicon = Lexicon(table("lemmas", [("children", "child"), ("houses", "home")]), table("word_tags", tags))
+    plurals = "families boxes wolves firemen children houses seems cats rations"
+    # The misspellings are made up for the test.
+    corpus = [plurals, *["the familie a boxe a wolve"] * 20, "fireman seem cat"]
+    lemmas = english_sentences(texts(corpus), lexicon).where("tokens[0] = 'families'").first().lemmas
+    assert lemmas == "family box wolf fireman child home seems cats rations".split()
 
 
-def test_lemmas_need_an_attested_singular_noun(texts):
-    plurals = "cities boxes wolves firemen children houses was runs glass rations news"
-    corpus = [plurals, "the city a box a wolf my fireman the house", "we run", "a new day"]
-    lemmas = english_sentences(texts(corpus)).where("tokens[0] = 'cities'").first().lemmas
-    assert lemmas == "city box wolf fireman child house was runs glass rations news".split()
+def test_every_occurrence_gets_the_lemma_that_the_rules_give(spark, data_dir):
+    listed, tags = (dict(Dataset(spark, data_dir).table(name).collect()) for name in ("lemmas", "word_tags"))
+    sentences = language.linguistic_tokens(spark, data_dir).collect()
+    words = {token for row in sentences for token in row.tokens.split(" ")}
 
+    def lemma(word):
+        endings = [(plural, singular) for plural, singular in english.NOUN_ENDINGS.items() if word.endswith(plural)]
+        guesses = sorted((re.sub(f"{plural}$", singular, word) for plural, singular in endings), key=len)
+        attested = [guess for guess in guesses if word not in tags and len(guess) >= 4 and guess in words]
+        return listed.get(word) or [*(guess for guess in guesses if tags.get(guess) == "NN"), *attested, word][0]
 
-def test_endings_find_most_lemmas_of_a_dictionary_they_never_saw(spark, sample_dir):
-    listed = dict(Dataset(spark, sample_dir).table("lemmas").collect())
-    sentences = language.linguistic_tokens(spark, sample_dir).collect()
-    found = dict(pair for row in sentences for pair in zip(row.tokens.split(" "), row.lemmas.split(" ")))
-    forms = found.keys() & listed.keys()
-    assert sum(found[form] == listed[form] for form in forms) > 0.75 * len(forms)
-    assert sum(found[form] not in (form, listed[form]) for form in forms) < 0.01 * len(forms)
+    assert [row.lemmas for row in sentences] == [" ".join(map(lemma, row.tokens.split(" "))) for row in sentences]
 
 
 def test_english_tokens_lose_no_letters(spark, data_dir):
@@ -124,45 +134,3 @@ def test_english_tokens_lose_no_letters(spark, data_dir):
     sentences = language.linguistic_tokens(spark, data_dir)
     assert letters(sentences, "tokens") == letters(Dataset(spark, data_dir).table("messages"), "message")
     assert sentences.where("size(split(lemmas, ' ')) <> greatest(n_tokens, 1)").isEmpty()
-
-
-def test_the_tagger_reads_an_unlisted_word_by_its_context(texts, table):
-    verbs, nouns = ["send", "bring", "open"], ["food", "rain", "help"]
-    corpus = [f"{verb} the {noun}. {noun} is here." for verb in verbs for noun in nouns]
-    listed = [*((v, "VB") for v in verbs), *((n, "NN") for n in nouns), ("the", "DT"), ("is", "VBZ")]
-    tagger = ContextTagger.fit(texts(corpus), table("word_tags", listed))
-    tagged = tagger.with_starting_verb(texts(["Water the crops", "Water is low. 5 left", "", None]))
-    assert column(tagged, "leading_tags") == [["VB"], ["NN", None], [], []]
-    assert column(tagged, "starting_verb") == [True, False, False, False]
-
-
-def test_the_tagger_flags_better_than_a_dictionary_with_gaps(spark, sample_dir):
-    data = Dataset(spark, sample_dir)
-    messages, partial = data.table("messages"), data.table("word_tags").where("crc32(token) % 3 > 0")
-    rows = data.lexicon.with_starting_verb(messages).withColumnRenamed("starting_verb", "truth")
-    rows = Lexicon(data.table("lemmas"), partial).with_starting_verb(rows)
-    rows = ContextTagger.fit(messages, partial).with_starting_verb(
-        rows.withColumnRenamed("starting_verb", "listed")
-    )
-    by_dictionary, by_tagger = rows.selectExpr(
-        "avg(int(listed = truth))", "avg(int(starting_verb = truth))"
-    ).first()
-    assert by_tagger > max(by_dictionary, 0.9)
-
-
-def test_the_tagger_tells_held_out_verbs_from_held_out_nouns(spark, sample_dir):
-    data = Dataset(spark, sample_dir)
-    words = data.table("word_tags").where(~F.col("token").isin(english.COMMON_VERBS))
-    tagger = ContextTagger.fit(data.table("messages"), words.where("crc32(token) % 3 > 0"))
-    held_out = words.where("crc32(token) % 3 = 0 AND tag IN ('VB', 'NN')").selectExpr(
-        "tag", "token || if(tag = 'VB', ' the road', ' of the town') AS message"
-    )
-    flagged = tagger.with_starting_verb(held_out).groupBy("tag")
-    shares = dict(flagged.agg(F.expr("avg(int(starting_verb))")).collect())
-    assert shares["VB"] > 0.9 and shares["NN"] < 0.1
-
-
-def test_every_message_gets_a_contextual_flag(spark, odd_dir):
-    flagged = language.contextual_starting_verb(spark, odd_dir).where("starting_verb IS NOT NULL")
-    messages = Dataset(spark, odd_dir).table("messages")
-    assert bag(flagged.select("id", "message")) == bag(messages.select("id", "message"))
