@@ -31,7 +31,7 @@ MAX_FEATURES = 20_000
 MAX_BACKGROUND_PARAGRAPHS = 2_000
 VARIANTS_PER_TEXT = 12
 DROPPED_WORDS_PCT = 10
-LINE_WORDS = 11
+LINE_WORDS = 9
 CALIBRATION_FOLDS = 4
 TEMPERATURES = (0.5, 0.7, 1.0, 1.4, 2.0, 3.0)
 UNKNOWN_SHIFTS = (-2.0, -1.0, -0.5, 0.0, 0.5, 1.0, 2.0)
@@ -140,15 +140,13 @@ def _background(docs: DataFrame, templates: Column, most: int) -> DataFrame:
 
 
 def _variants(labelled: DataFrame) -> DataFrame:
-    """Each text whole, with words left out at random, and cut to a line as hard wrapping does."""
-    first_word = f"pmod(hash(text, variant), greatest(size(words) - {LINE_WORDS} + 1, 1)) + 1"
-    varied = f"""CASE
-        WHEN variant = 0 THEN words
-        WHEN variant % 2 = 0 AND size(words) > 1.5 * {LINE_WORDS} THEN slice(words, {first_word}, {LINE_WORDS})
-        ELSE filter(words, (_, i) -> pmod(hash(text, variant, i), 100) >= {DROPPED_WORDS_PCT})
-    END"""
+    """Each text whole, with words left out at random and, if long, cut into lines as hard wrapping does."""
+    line_words = f"{LINE_WORDS} + variant % 4"
+    thinned = f"filter(words, (_, i) -> variant = 0 OR pmod(hash(text, variant, i), 100) >= {DROPPED_WORDS_PCT})"
+    lines = f"""if(size(words) < 2 * {LINE_WORDS}, array(), transform(
+        sequence(1, size(words) - ({line_words}) + 1, {line_words}), first -> slice(words, first, {line_words})))"""
     copies = labelled.withColumn("variant", F.explode(F.sequence(F.lit(0), F.lit(VARIANTS_PER_TEXT - 1))))
-    return copies.select("label", "text", F.expr(varied).alias("words"))
+    return copies.selectExpr("label", "text", f"explode(array({thinned}) || {lines}) AS words")
 
 
 @dataclass(frozen=True)
