@@ -95,7 +95,9 @@ class GrowingTable:
         rows = earlier.withColumn("matched", F.lit(_NEW_PAIRS))
         is_compacted = (F.col("matched") == _NEW_PAIRS) & part_of_id(self._n_parts).isin(ragged)
         kind = F.when(is_compacted, _ALL_PAIRS).otherwise(F.col("matched")).alias(_KIND)
-        return CleanTable(rows.union(added.select(rows.columns)).select(*MESSAGE_COLUMNS, kind, "label_values"), self.labels)
+        return CleanTable(
+            rows.union(added.select(rows.columns)).select(*MESSAGE_COLUMNS, kind, "label_values"), self.labels
+        )
 
     def _parts(self) -> dict[int, _Part]:
         finished, written = set(self._batches.finished().values()), defaultdict(dict)

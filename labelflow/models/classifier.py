@@ -133,7 +133,9 @@ class MessageModel:
         """The newest model at ``path``, with whichever text steps and classifier it was saved with."""
         tables = Versions(spark, path).read_tables()
         settings = json.loads(tables["settings"].first().json)
-        params = ModelParams(**settings["params"] | {"block_weights": BlockWeights(*settings["params"]["block_weights"])})
-        classifier = (Voters if params.classifier == NEIGHBOURS else Forests)(tables["classifier"], **settings["fitted"])
+        block_weights = BlockWeights(*settings["params"].pop("block_weights"))
+        params = ModelParams(**settings["params"], block_weights=block_weights)
+        kind = Voters if params.classifier == NEIGHBOURS else Forests
+        classifier = kind(tables["classifier"], **settings["fitted"])
         vocabulary = Vocabulary.from_table(tables["vocabulary"])
         return cls(settings["labels"], params, steps_from_tables(tables), vocabulary, classifier)

@@ -17,7 +17,8 @@ from labelflow.models.arrays import SparseRows, equal_lists, from_digits
 from labelflow.models.trees import Grove
 
 GROVE_SCHEMA = (
-    "number int, parent array<int>, level array<smallint>, feature array<int>, threshold array<float>, counts array<int>"
+    "number int, parent array<int>, level array<smallint>, feature array<int>, threshold array<float>, "
+    "counts array<int>"
 )
 _GROVE_TYPES = (np.int32, np.int16, np.int32, np.float32, np.int32)
 # The size of a model follows from its parameters, not from the amount of training data.
@@ -64,7 +65,7 @@ class Jury:
         for rows, dense in vectors.dense_blocks(self._n_features, BLOCK_CELLS):
             for number, grove, shares in self._trees:
                 position = grove.locate(dense)
-                cast = {size: of_nodes.take(position, axis=0) for size, of_nodes in shares.items()}
+                cast = {size: of_nodes.take(position, axis=0, mode="clip") for size, of_nodes in shares.items()}
                 for box, (n_trees, min_split) in zip(votes, self._variants, strict=True):
                     if number < n_trees:
                         box[:, rows, : grove.counts.shape[1]] += cast[min_split]

@@ -38,11 +38,15 @@ EDGE = ""
 
 def usable_sentences(annotated: DataFrame) -> DataFrame:
     """The rows whose ``tokens`` and ``tags`` are equally long, not empty and free of nulls."""
-    return annotated.where("size(tokens) > 0 AND size(tokens) = size(tags) AND forall(tokens || tags, x -> x IS NOT NULL)")
+    return annotated.where(
+        "size(tokens) > 0 AND size(tokens) = size(tags) AND forall(tokens || tags, x -> x IS NOT NULL)"
+    )
 
 
 def _ending_cues(word: Column) -> Column:
-    return F.array_distinct(F.array(*(F.concat(F.lit("-"), F.right(word, F.lit(n))) for n in range(LONGEST_ENDING + 1))))
+    return F.array_distinct(
+        F.array(*(F.concat(F.lit("-"), F.right(word, F.lit(n))) for n in range(LONGEST_ENDING + 1)))
+    )
 
 
 def _word_cue(word: Column) -> Column:
@@ -58,7 +62,9 @@ class _Decoder:
 
     def __init__(self, tags: list[str], triples: list, head: Mapping[str, list]):
         self.tags, self._number, self._head = tags, {tag: at for at, tag in enumerate(tags)}, head
-        states = [(tag, None) for tag in tags] + sorted({state for triple, _ in triples for state in triple if state[1]})
+        states = [(tag, None) for tag in tags] + sorted(
+            {state for triple, _ in triples for state in triple if state[1]}
+        )
         self._state = {tuple(state): at for at, state in enumerate(states)}
         self._tag_of = np.array([self._number[tag] for tag, _ in states])
         counts = np.zeros((len(states),) * 3, np.float32)
@@ -83,7 +89,9 @@ class _Decoder:
     def tag(self, sentences: pa.ListArray, tail: Mapping[str, list]) -> pa.ListArray:
         """The Viterbi algorithm, for all sentences in step."""
         words, known = sentences.flatten().dictionary_encode(), {}
-        chances = np.array([self._prior, *(self._chances(f"={word}", tail, known) for word in words.dictionary.to_pylist())])
+        chances = np.array(
+            [self._prior, *(self._chances(f"={word}", tail, known) for word in words.dictionary.to_pylist())]
+        )
         options = 1 + np.argsort(-chances[:, 1:], axis=1, kind="stable")[:, :TAGS_PER_WORD]
         options[0] = 0
         fits = np.log(np.take_along_axis(chances / self._prior, options, axis=1)).astype(np.float32)
@@ -134,14 +142,17 @@ class Tagger:
         no_word = F.lit(None).cast("string")
         edge = F.array(F.struct(F.lit(EDGE).alias("tag"), no_word.alias("word")))
         states = F.transform(
-            "pairs", lambda pair: F.when(F.array_contains(own_states, pair), pair).otherwise(pair.withField("word", no_word))
+            "pairs",
+            lambda pair: F.when(F.array_contains(own_states, pair), pair).otherwise(pair.withField("word", no_word)),
         )
         triples = sentences.select(F.concat(edge, edge, states, edge).alias("padded")).selectExpr(
             "explode(transform(sequence(1, size(padded) - 2), at -> slice(padded, at, 3))) AS triple"
         )
         # An ending counts each word once, because unseen words resemble rare ones more than frequent ones.
         endings = words.groupBy("word").agg(F.expr("min_by(tag, (-count, tag)) AS tag"))
-        endings = endings.select(F.explode(_ending_cues(F.col("word"))).alias("cue"), "tag").groupBy("cue", "tag").count()
+        endings = endings.select(
+            F.explode(_ending_cues(F.col("word"))).alias("cue"), "tag"
+        ).groupBy("cue", "tag").count()
         evidence = (
             endings.union(words.select(_word_cue(F.col("word")), "tag", "count"))
             .groupBy("cue")
@@ -196,15 +207,17 @@ class Tagger:
         rows = rows.withColumn("sentences", computed_once(english.tokenised_sentences("message")))
         leading = "array_compact(transform(_tags, tags -> get(tags, 0)))"
         return self.with_tags(rows, "sentences", "_tags").selectExpr(
-            "* EXCEPT (_tags)", f"{leading} AS leading_tags", f"arrays_overlap({leading}, array{VERB_TAGS}) AS starting_verb"
+            "* EXCEPT (_tags)",
+            f"{leading} AS leading_tags",
+            f"arrays_overlap({leading}, array{VERB_TAGS}) AS starting_verb",
         )
 
     def judge(self, annotated: DataFrame) -> DataFrame:
         """A row per token of the usable sentences: its ``token_no``, ``token``, ``truth`` and ``prediction``."""
         lowered = usable_sentences(annotated).selectExpr("*", "array(transform(tokens, t -> lower(t))) AS _lowered")
+        per_token = "transform(tokens, (token, at) -> (at, token, tags[at], _tags[0][at]))"
         return (
             self.with_tags(lowered, "_lowered", "_tags")
-            .selectExpr("*", "inline(transform(tokens, (token, at) -> (at, token, tags[at], _tags[0][at])))"
-                        " AS (token_no, token, truth, prediction)")
+            .selectExpr("*", f"inline({per_token}) AS (token_no, token, truth, prediction)")
             .drop("tokens", "tags", "_lowered", "_tags")
         )

@@ -15,6 +15,11 @@ from labelflow.models.arrays import SparseRows, ranges, runs
 _FACTOR, _INCREMENT = np.uint64(6364136223846793005), np.uint64(1442695040888963407)
 
 
+def _at(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Gather from a flattened array. Clipping is several times faster than checking bounds."""
+    return values.take(places, mode="clip")
+
+
 class Grove(NamedTuple):
     """One tree of every label's forest. The first nodes are the labels' roots.
 
@@ -36,10 +41,10 @@ class Grove(NamedTuple):
             child_of, line_of = np.zeros((2, first), np.intp)
             child_of[self.parent[first:stop]] = np.arange(first, stop)
             line_of[self.parent[first:stop]] = self.feature[first:stop].astype(np.intp) * n_rows
-            weight = dense.take(line_of.take(position) + row)
+            weight = _at(dense, _at(line_of, position) + row)
             holders = np.flatnonzero(weight > 0)
-            child = child_of.take(position.take(holders))
-            passes = weight.take(holders) >= self.threshold.take(child)
+            child = child_of[position[holders]]
+            passes = weight[holders] >= self.threshold[child]
             position[holders[passes]] = child[passes]
         return position.reshape(-1, n_rows)
 
@@ -84,27 +89,25 @@ def _best_cuts(totals, node, feature, weight, outcome, draws):
     Entries are sorted by node, feature and falling weight. The best cut never parts two weights that
     only one and the same class has (Fayyad and Irani, 1992), so few cuts are tried and no bins are needed.
     """
-    ends_feature, is_cut = np.ones((2, len(node)), bool)
-    ends_feature[:-1] = (node[1:] != node[:-1]) | (feature[1:] != feature[:-1])
-    is_tie, changes_class = (weight[1:] == weight[:-1]) & ~ends_feature[:-1], outcome[1:] != outcome[:-1]
-    changes_class[1:] |= is_tie[:-1]
-    changes_class[:-1] |= is_tie[1:]
-    is_cut[:-1] = ends_feature[:-1] | (changes_class & ~is_tie)
-
-    cuts = np.flatnonzero(is_cut)
-    before = np.zeros((len(totals), len(cuts) + 1))
-    for value, line in enumerate(before):
-        line[1:] = np.cumsum(draws * (outcome == value), dtype=np.int32).take(cuts)
-    feature_stops = np.flatnonzero(ends_feature.take(cuts)) + 1
-    feature_starts = np.append(0, feature_stops[:-1])
-    opening = np.repeat(feature_starts, feature_stops - feature_starts)
-    moved, node = before[:, 1:] - before.take(opening, axis=1), node.take(cuts)
-    purity = _purity(totals.take(node, axis=1) - moved)
+    ends_feature = np.append((node[1:] != node[:-1]) | (feature[1:] != feature[:-1]), True)
+    is_tie = np.append(weight[1:] == weight[:-1], False) & ~ends_feature
+    ends_run = ends_feature.copy()
+    ends_run[:-1] |= (outcome[1:] != outcome[:-1]) | (is_tie[1:] & ~is_tie[:-1])
+    ends_run[1:] |= is_tie[:-1] & ~is_tie[1:]
+    cuts = np.flatnonzero(ends_run)
+    firsts, before = np.append(0, cuts[:-1] + 1), np.zeros((len(totals), len(cuts) + 1))
+    before[outcome[cuts], np.arange(1, len(cuts) + 1)] = np.diff(draws.cumsum()[cuts], prepend=0)
+    before = before.cumsum(axis=1)
+
+    feature_starts = np.append(0, np.flatnonzero(ends_feature[cuts]) + 1)
+    opening = np.repeat(feature_starts[:-1], np.diff(feature_starts))
+    moved, node = before[:, 1:] - before.take(opening, axis=1), node[cuts]
+    purity = _purity(totals.take(node, axis=1) - moved) * ~is_tie[cuts]
     purity += _purity(moved) * (purity > 0)
     starts, lengths = runs(node)
     best = np.flatnonzero((purity == np.repeat(np.maximum.reduceat(purity, starts), lengths)) & (purity > 0))
     best = best[runs(node[best])[0]]
-    return np.append(0, cuts + 1)[opening[best]], cuts[best], moved[:, best]
+    return firsts[opening[best]], cuts[best], moved[:, best]
 
 
 def deal_features(random: np.random.Generator, n_features: int) -> np.ndarray:
@@ -112,56 +115,69 @@ def deal_features(random: np.random.Generator, n_features: int) -> np.ndarray:
     return random.permutation(n_features) % (n_features // math.isqrt(n_features))
 
 
+class _Sample:
+    """The non-zero weights of a bootstrap sample, with a chain of them for each row and hand of features."""
+
+    def __init__(self, vectors: SparseRows, hands: np.ndarray):
+        self.row, self.feature, self.weight = vectors.by_feature()
+        slot = hands[self.feature] * vectors.n_rows + self.row
+        order = np.argsort(slot)
+        heads, _ = runs(slot[order])
+        # One more hand, for closed nodes, is empty.
+        self._first = np.full((hands.max() + 1) * vectors.n_rows + 1, -1, np.int32)
+        self._next = np.empty(len(order), np.int32)
+        self._first[slot[order[heads]]] = order[heads]
+        self._next[order[:-1]], self._next[order[heads - 1]] = order[1:], -1
+
+    def entries(self, position: np.ndarray, hand_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Sorted pairs of a node and an entry that one of its rows has in its hand."""
+        n_rows, bits = position.shape[1], len(self.row).bit_length()
+        entry = _at(self._first, _at(hand_of * n_rows, position) + np.arange(n_rows))
+        node, keys = position, [np.empty(0, np.intp)]
+        while len(held := np.flatnonzero(entry >= 0)):
+            node, entry = _at(node, held), _at(entry, held)
+            keys.append(node << bits | entry)
+            entry = _at(self._next, entry)
+        keys = np.sort(np.concatenate(keys).astype(np.min_scalar_type(-len(hand_of) << bits))).astype(np.intp)
+        return keys >> bits, keys & (1 << bits) - 1
+
+
 def grow(
-    vectors: SparseRows, classes: np.ndarray, draws: np.ndarray, hands: np.ndarray, seed: int, max_depth: int, min_split: int
+    vectors: SparseRows,
+    classes: np.ndarray,
+    draws: np.ndarray,
+    hands: np.ndarray,
+    seed: int,
+    max_depth: int,
+    min_split: int,
 ) -> Grove:
     """Grow a tree for each column of ``classes``, from rows that were drawn ``draws`` times.
 
     At each level, every node draws one of the ``hands`` of features for itself. Its draws depend only
     on the ``seed`` and on its path, and not on other nodes or labels.
     """
-    (n_rows, n_labels), n_hands = classes.shape, int(hands.max()) + 1
-    row, feature, weight = vectors.by_feature()
-    outcomes, entry_draws = classes.T[:, row].ravel(), draws.take(row)
-    slot = hands.take(feature) * n_rows + row
-    by_slot, slot_sizes = np.argsort(slot), np.bincount(slot, minlength=(n_hands + 1) * n_rows)
-    slot_stops, has_entries, entry_bits = np.cumsum(slot_sizes), slot_sizes > 0, len(row).bit_length()
-
-    label = np.arange(n_labels)
-    totals = np.stack([draws.astype(float) @ (classes == value) for value in range(classes.max(initial=0) + 1)])
-    state = np.random.default_rng(seed).integers(0, 2**64, n_labels, np.uint64)
+    sample, classes, (n_rows, n_labels) = _Sample(vectors, hands), classes.T.copy(), classes.shape
+    label, state = np.arange(n_labels), np.random.default_rng(seed).integers(0, 2**64, n_labels, np.uint64)
+    totals = np.stack([(classes == value) @ draws.astype(float) for value in range(classes.max(initial=0) + 1)])
+    position, n_hands = np.repeat(label[:, None], n_rows, axis=1), hands.max() + 1
     levels = [(label, label * 0, label * 0, np.full(n_labels, np.inf, np.float32))]
-    position, member = np.divmod(np.arange(n_labels * n_rows), max(n_rows, 1))
     for level in range(1, max_depth + 1):
         sizes, state = totals.sum(0), state * _FACTOR + _INCREMENT
         is_open = (totals.max(0) < sizes) & (sizes >= min_split)
-        if level % 4 == 1:
-            is_live = is_open.take(position)
-            position, member = position.compress(is_live), member.compress(is_live)
-        slots = (np.where(is_open, (state >> 33).astype(np.intp) % n_hands, n_hands) * n_rows).take(position) + member
-        holders = np.flatnonzero(has_entries.take(slots))
-        if not len(holders):
+        node, entry = sample.entries(position, np.where(is_open, (state >> 33).astype(np.intp) % n_hands, n_hands))
+        if not len(node):
             continue
-        slots = slots.take(holders)
-        stops, n_held = slot_stops.take(slots), slot_sizes.take(slots)
-        held, holders = by_slot.take(ranges(stops - n_held, stops)), np.repeat(holders, n_held)
-        held_in = position.take(holders)
-        keys = (held_in << entry_bits | held).astype(np.min_scalar_type(-len(label) << entry_bits))
-        keys = np.sort(keys).astype(np.intp)
-        node, entry = keys >> entry_bits, keys & (1 << entry_bits) - 1
-        features, weights = feature.take(entry), weight.take(entry)
-        outcome = outcomes.take((label * len(row)).take(node) + entry)
-        first, last, moved = _best_cuts(totals, node, features, weights, outcome, entry_draws.take(entry))
+        row, feature, weight = _at(sample.row, entry), _at(sample.feature, entry), _at(sample.weight, entry)
+        cell = _at(label * n_rows, node) + row
+        first, last, moved = _best_cuts(totals, node, feature, weight, _at(classes, cell), _at(draws, row))
 
         # The threshold lies halfway to the node's next lighter weight of that feature, or to its absence.
         split, after = node[last], np.minimum(last + 1, len(node) - 1)
-        lighter = weights[after] * ((after > last) & (node[after] == split) & (features[after] == features[last]))
-        threshold = np.maximum((weights[last] + lighter) / 2, np.nextafter(lighter, np.float32(np.inf)))
-        levels.append((split, np.full(len(split), level), features[last], threshold))
-        lowest, highest, child = np.full((3, len(label)), -1)
-        lowest[split], highest[split], child[split] = entry[first], entry[last], len(label) + np.arange(len(split))
-        passes = np.flatnonzero((held >= lowest.take(held_in)) & (held <= highest.take(held_in)))
-        position[holders.take(passes)] = child.take(held_in.take(passes))
+        lighter = weight[after] * ((after > last) & (node[after] == split) & (feature[after] == feature[last]))
+        threshold = np.maximum((weight[last] + lighter) / 2, np.nextafter(lighter, np.float32(np.inf)))
+        levels.append((split, np.full(len(split), level), feature[last], threshold))
+        position.put(cell[ranges(first, last + 1)], np.repeat(len(label) + np.arange(len(split)), last + 1 - first))
         totals[:, split] -= moved
-        totals, label, state = np.hstack([totals, moved]), np.append(label, label[split]), np.append(state, state[split] >> 1)
+        totals = np.hstack([totals, moved])
+        label, state = np.append(label, label[split]), np.append(state, state[split] >> 1)
     return Grove(*map(np.concatenate, zip(*levels, strict=True)), totals.T)

@@ -46,7 +46,8 @@ def find_hot_keys(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     def n_salts(own: str, other: str) -> str:
         """Enough for the rows, and for the pairs on a grid in the shape of the two sides."""
         n_cells = f"n_pairs / {pairs_per_salt}"
-        return f"ceil(greatest({own} / {rows_per_salt}, least(sqrt({n_cells} * {own} / greatest({other}, 1)), {n_cells})))"
+        for_pairs = f"least(sqrt({n_cells} * {own} / greatest({other}, 1)), {n_cells})"
+        return f"ceil(greatest({own} / {rows_per_salt}, {for_pairs}))"
 
     return (
         counts.where(f"greatest(n_left, n_right, n_pairs) > {MIN_ROWS_PER_SALT}")

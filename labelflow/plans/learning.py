@@ -55,7 +55,9 @@ def assign_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """One MLlib forest for the first label, with its answer and confidence for each test row."""
-    train, test = (rows.withColumn("truth", F.expr("int(left(label_values, 1))")) for rows in Dataset(spark, data_dir).split)
+    train, test = (
+        rows.withColumn("truth", F.expr("int(left(label_values, 1))")) for rows in Dataset(spark, data_dir).split
+    )
     featurizer = TfidfFeaturizer().fit(train)
     # MLlib draws its bootstrap samples by position, so reruns agree only on rows in a fixed order.
     n_partitions = math.ceil(train.count() / MLLIB_ROWS_PER_PARTITION)
@@ -106,7 +108,9 @@ def neighbour_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     with_idf, without = reports_of(spark, model_path).read_tables()["ranking"].orderBy("candidate").collect()
     answers = run_scoring(spark, model_path, table_path(data_dir, "incoming"), f"{data.output}/answers")
     outcome = {"use_idf": with_idf.is_best, "score_idf": with_idf.mean_score, "score_no_idf": without.mean_score}
-    return answers.select("request_id", "sent_at", *(F.lit(value).alias(name) for name, value in outcome.items()), "predicted")
+    return answers.select(
+        "request_id", "sent_at", *(F.lit(value).alias(name) for name, value in outcome.items()), "predicted"
+    )
 
 
 def retraining_job(spark: SparkSession, data_dir: str) -> DataFrame:

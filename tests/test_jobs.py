@@ -57,7 +57,16 @@ def test_saved_english_steps_and_neighbours_score_without_being_named(spark, raw
     clean_table, tagger, model = (f"{tmp_path}/{name}" for name in ("clean", "tagger", "model"))
     cli.main(["etl", *raw[:2], clean_table])
     cli.main(["train-tagger", f"{odd_dir}/tagged_sentences.parquet", tagger])
-    cli.main(["train", clean_table, model, "--tagger", tagger, *"--classifier neighbours --use-idf false --max-df-pct 25".split()])
+    cli.main(
+        [
+            "train",
+            clean_table,
+            model,
+            "--tagger",
+            tagger,
+            *"--classifier neighbours --use-idf false --max-df-pct 25".split(),
+        ]
+    )
     assert MessageModel.load(spark, model).params == ModelParams(classifier="neighbours", use_idf=False)
     # Only the English rules reduce "storms" to the word that the train rows hold.
     table("request_id bigint, message string", [(1, "Report STORMS"), (2, None)]).write.parquet(f"{tmp_path}/inbox")

@@ -169,7 +169,9 @@ def test_the_saved_neighbour_model_answers_as_exact_neighbours_do(spark, odd_dir
     ((use_idf, with_idf, without),) = {row[2:5] for row in answers}
     assert use_idf == (with_idf >= without)
     vocabulary = fit_vocabulary(data.split[0])
-    voters = sorted(with_tfidf(data.split[0], vocabulary, use_idf).collect(), key=lambda row: (row.id, row.label_values))
+    voters = sorted(
+        with_tfidf(data.split[0], vocabulary, use_idf).collect(), key=lambda row: (row.id, row.label_values)
+    )
     asked = with_tfidf(data.lexicon.analyse(data.requests()), vocabulary, use_idf).orderBy("request_id").collect()
     assert [row.request_id for row in answers] == [row.request_id for row in asked]
     assert np.mean([row.predicted == exact for row, exact in zip(answers, exact_votes(asked, voters))]) >= 0.9

@@ -48,7 +48,9 @@ def test_a_batch_of_one_id_reads_and_writes_only_its_part(spark, table, tmp_path
     stored.merge(messages, table("categories", [(number, "a-1;b-0") for number in range(30, 130)]))
     read, parquet = [], type(spark.read).parquet
     with monkeypatch.context() as patched:
-        patched.setattr(type(spark.read), "parquet", lambda reader, *paths: read.extend(paths) or parquet(reader, *paths))
+        patched.setattr(
+            type(spark.read), "parquet", lambda reader, *paths: read.extend(paths) or parquet(reader, *paths)
+        )
         stored.merge(messages.limit(0), table("categories", [(5, "a-1;b-1")]))
     (written,) = tmp_path.glob("version-0000000001-*/part*")
     assert read and all(f"/{written.name}/" in path for path in read)
