@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labelflow.llm.buffers import binary_array, byte_view, excerpts, mask_of, offsets_of
+from labelflow.llm.buffers import MIX, binary_array, byte_view, excerpts, hash_strings, mask_of, offsets_of, sliding_words
 from labelflow.llm.corpus import IDENTITY
 from labelflow.models.arrays import runs
 from labelflow.session import shuffle_partitions
@@ -23,8 +23,6 @@ from labelflow.session import shuffle_partitions
 # Longer texts are cut into overlapping pieces, which bounds blocks and passages.
 WINDOWS_PER_PIECE = 1 << 16
 WINDOWS_PER_SWEEP = 1 << 15
-# The 64-bit golden ratio, an odd multiplier that mixes well.
-_MIX = np.uint64(0x9E3779B97F4A7C15)
 # A claim on an anchor packs its hash, a flag for several pieces of one block, and a piece's number.
 _PIECE_BITS = 15
 _CLAIM_BITS = _PIECE_BITS + 1
@@ -37,7 +35,7 @@ def _anchor_positions(words: np.ndarray, width: int, n_choices: int) -> np.ndarr
     ``words`` holds the eight bytes from each position on.
     """
     short_bytes, at = width + 1 - 2 * n_choices, np.arange(len(words), dtype=np.uint32)
-    smallest = ((words & np.uint64(256**short_bytes - 1)) + np.uint64(1)) * _MIX >> 32 << 32 | at
+    smallest = ((words & np.uint64(256**short_bytes - 1)) + np.uint64(1)) * MIX >> 32 << 32 | at
     reach = 1
     while reach < 2 * n_choices:
         step = min(reach, 2 * n_choices - reach)
@@ -61,8 +59,7 @@ class _Block:
         # Pieces are numbered in a fixed order, so that a task which runs again names the same homes.
         pieces = pieces.sort_by([(name, "ascending") for name in (*IDENTITY, "start")])
         data, offsets = byte_view(pieces["bytes"])
-        data = np.append(data, np.zeros(8, np.uint8))
-        words = np.ndarray(len(data) - 7, "<u8", data, strides=1)
+        words = sliding_words(data)
         is_window = mask_of(offsets[:-1], offsets[1:] - width + 1, offsets[-1])
         n_choices = max((width - 6) // 2, 1)
         anchor_bytes = width + 1 - n_choices
@@ -72,13 +69,8 @@ class _Block:
             anchors = _anchor_positions(swept, width, n_choices).view(np.int32)
             anchors = np.where(is_window[first : first + len(anchors)], anchors, -1)
             changes = np.flatnonzero((np.diff(anchors, prepend=-1) != 0) & (anchors >= 0))
-            at, hashed = anchors[changes] + first, np.zeros(len(changes), np.uint64)
-            for ahead in range(0, anchor_bytes, 8):
-                word = words[at + ahead] & np.uint64(256 ** min(8, anchor_bytes - ahead) - 1)
-                hashed = (hashed ^ word) * _MIX
-                hashed ^= hashed >> 29
             starts.append(changes + first)
-            hashes.append(hashed)
+            hashes.append(hash_strings(words, anchors[changes] + first, anchor_bytes))
         return cls(pieces.drop_columns("bytes"), data, offsets, np.concatenate(starts), np.concatenate(hashes))
 
     def segment_pieces(self) -> np.ndarray:

@@ -8,6 +8,9 @@ import pyarrow.compute as pc
 
 from labelflow.models.arrays import ArrowColumn, ranges, runs
 
+# The 64-bit golden ratio, an odd multiplier that mixes well.
+MIX = np.uint64(0x9E3779B97F4A7C15)
+
 
 def byte_view(texts: ArrowColumn) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts end to end, and the offsets between texts. Null is empty."""
@@ -24,6 +27,20 @@ def code_points(data: np.ndarray) -> np.ndarray:
     return np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
 
 
+def sliding_words(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from each position on, as one number."""
+    return np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=1)
+
+
+def hash_strings(words: np.ndarray, starts: np.ndarray, n_bytes: int) -> np.ndarray:
+    """A 64-bit hash of the ``n_bytes`` from each start, given the ``sliding_words`` of the data."""
+    hashes = np.zeros(len(starts), np.uint64)
+    for ahead in range(0, n_bytes, 8):
+        hashes = (hashes ^ words[starts + ahead] & np.uint64(256 ** min(8, n_bytes - ahead) - 1)) * MIX
+        hashes ^= hashes >> 29
+    return hashes
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 

@@ -5,7 +5,7 @@ from collections.abc import Iterator
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from labelflow.llm.buffers import chopped, mask_of, true_runs
+from labelflow.llm.buffers import chopped, hash_strings, mask_of, sliding_words, true_runs
 from labelflow.llm.succinct import BitVector, suffix_array
 
 _END_OF_PART, _END_OF_STRETCH, _FIRST_BYTE = 0, 1, 2
@@ -96,18 +96,28 @@ def _meetings(groups: np.ndarray, ranks: np.ndarray) -> Iterator[tuple[np.ndarra
         yield groups << 32 | others >> (bit + 1), (ranks > 0) & ~is_later, is_later
 
 
+def _lone_windows(data: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """Those of the windows that cannot equal another, because their hashes differ."""
+    _, firsts, counts = np.unique(hash_strings(sliding_words(data), starts, width), return_index=True, return_counts=True)
+    return starts[firsts[counts == 1]]
+
+
 def match_earlier_documents(
     data: np.ndarray, offsets: np.ndarray, groups: np.ndarray, ranks: np.ndarray, width: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Mark the starts of windows that a passage of lower rank in the same group holds, and of the rest.
 
     The passages lie between ``offsets``, sorted by group and rank, and have ``width`` bytes or more.
-    A matched window takes no part in later passes: the earlier copy of it serves as well.
+    A matched window takes no part in later passes: the earlier copy of it serves as well. Nor does a
+    window that the first pass leaves without any equal, such as one on the flank of a shared line.
     """
     is_window = mask_of(offsets[:-1], offsets[1:] - width + 1, len(data))
-    is_new = is_window.copy()
-    for parts, is_indexed, is_streamed in _meetings(groups, ranks):
-        starts, stops = true_runs(is_new)
+    is_open, is_matched = is_window.copy(), np.zeros_like(is_window)
+    for pass_no, (parts, is_indexed, is_streamed) in enumerate(_meetings(groups, ranks)):
+        if pass_no == 1:
+            is_open &= np.repeat(ranks > 0, np.diff(offsets))
+            is_open[_lone_windows(data, np.flatnonzero(is_open), width)] = False
+        starts, stops = true_runs(is_open)
         passages = np.searchsorted(offsets, starts, "right") - 1
         parts, indexed, streamed = parts[passages], is_indexed[passages], is_streamed[passages]
         met = np.intersect1d(parts[indexed], parts[streamed])
@@ -118,5 +128,6 @@ def match_earlier_documents(
         index = RunLengthIndex(data, starts[indexed], stops[indexed] + width - 1, parts[indexed], width)
         lanes, firsts, ends = chopped(starts[streamed], stops[streamed], WINDOWS_PER_LANE)
         for at, lengths in index.matching_statistics(data, firsts, ends + width - 1, parts[streamed][lanes]):
-            is_new[at[lengths == width]] = False
-    return is_window & ~is_new, is_new
+            is_matched[at[lengths == width]] = True
+        is_open &= ~is_matched
+    return is_matched, is_window & ~is_matched
