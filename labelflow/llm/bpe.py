@@ -25,8 +25,6 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 MAX_VOCABULARY = 1 << 20
 BLOCK_BYTES = 2 << 20
 TOKENS_PER_BLOCK = 1 << 19
-CACHED_WORDS = 200_000
-CACHED_WORD_BYTES = 64
 
 # The split of byte-level tokenizers: these endings, and runs of one class after an optional blank.
 CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
@@ -105,10 +103,9 @@ class Tokenizer:
         if max([*vocabulary.values(), *special.values()]) >= MAX_VOCABULARY:
             raise ValueError(f"Token ids must be below {MAX_VOCABULARY}")
         self._automaton, self._special = TokenAutomaton(merges), dict(special)
-        self._ids = [vocabulary[label].to_bytes(4, "little") for label in self._automaton.labels]
+        self._ids = np.array([vocabulary[label] for label in self._automaton.labels], "<i4")
         self._special_pattern = re.compile(b"|".join(map(re.escape, sorted(special, key=len, reverse=True))))
         self.arc_labels = ArcLabels({token: label for label, token in (*vocabulary.items(), *special.items())})
-        self._cache: dict[bytes, bytes] = {}
 
     @classmethod
     def from_file(cls, path: str | None = None) -> "Tokenizer":
@@ -136,16 +133,6 @@ class Tokenizer:
             {token.encode(): number for token, number in special.items()},
         )
 
-    def _encode_word(self, word: bytes) -> bytes:
-        if word in self._special:
-            return self._special[word].to_bytes(4, "little")
-        packed = b"".join([self._ids[token] for token in self._automaton.encode(word)])
-        if len(self._cache) >= CACHED_WORDS:
-            self._cache.clear()
-        if len(word) <= CACHED_WORD_BYTES:
-            self._cache[word] = packed
-        return packed
-
     def _split(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         texts = zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True) if self._special else ()
         ends = [end for text in texts for found in self._special_pattern.finditer(data, *text) for end in found.span()]
@@ -158,14 +145,20 @@ class Tokenizer:
         data, offsets = byte_view(texts)
         bounds = self._split(data, offsets)
         words = binary_array(data, bounds).dictionary_encode()
-        encoded = [self._cache.get(word) or self._encode_word(word) for word in words.dictionary.to_numpy(False)]
-        ids, id_offsets = byte_view(pa.array(encoded, pa.large_binary()).take(words.indices))
+        tokens, token_offsets = self._automaton.encode(*byte_view(words.dictionary))
+        special_ids = pa.array([number.to_bytes(4, "little") for number in self._special.values()], pa.binary())
+        special = special_ids.take(pc.index_in(words.dictionary, pa.array(list(self._special), pa.binary())))
+        encoded = pc.coalesce(special, binary_array(self._ids[tokens], 4 * token_offsets))
+        ids, id_offsets = byte_view(encoded.take(words.indices))
         rows = id_offsets[np.searchsorted(bounds, offsets)] // 4
         return pa.ListArray.from_arrays(rows.astype(np.int32), ids.view("<i4"))
 
 
-def encode_documents(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """``(doc_id, token_ids)`` for every row, from its whole text, with no special tokens added.
+def encode_documents(docs: DataFrame, tokenizer: Tokenizer, packed: bool = False, round_trip: bool = False) -> DataFrame:
+    """``(doc_id, n_tokens, token_ids)`` for every row, from its whole text, with no special tokens added.
+
+    The ids are an array or, if ``packed``, little-endian 32-bit integers as training loaders read them.
+    ``round_trip`` adds the ``text`` that they decode to, in the same task and so without a second worker.
 
     Null text is empty and has no tokens. Bytes that are not UTF-8 are read as U+FFFD. Ids may be null
     or repeated, and other columns are ignored.
@@ -174,10 +167,19 @@ def encode_documents(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
     def encode_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, BLOCK_BYTES):
-            yield pa.record_batch({"doc_id": block["doc_id"], "token_ids": shared.value.encode(block["text"])})
-
+            ids = shared.value.encode(block["text"])
+            columns = {
+                "doc_id": block["doc_id"],
+                "n_tokens": ids.value_lengths().cast(pa.int64()),
+                "token_ids": binary_array(ids.values.to_numpy(), 4 * ids.offsets.to_numpy()) if packed else ids,
+            }
+            if round_trip:
+                columns["text"] = shared.value.arc_labels.decode(ids)
+            yield pa.record_batch(columns)
+
+    schema = f"doc_id bigint, n_tokens bigint, token_ids {'binary' if packed else 'array<int>'}"
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
-    return texts.mapInArrow(encode_blocks, "doc_id bigint, token_ids array<int>")
+    return texts.mapInArrow(encode_blocks, f"{schema}, text string" if round_trip else schema)
 
 
 def decoded(spark: SparkSession, tokenizer: Tokenizer, token_ids: Column | str = "token_ids") -> Column:

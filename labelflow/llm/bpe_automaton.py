@@ -9,8 +9,14 @@ from array import array
 from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
 
+import numpy as np
+
+from labelflow.llm.succinct import BitVector
+
 N_BYTES = 256
 START = 0
+# So few words are walked faster one by one than in step.
+FEW_WORDS = 16
 
 
 def _columns(merges: Sequence[tuple[int, int]]) -> tuple[list[int], list[int]]:
@@ -71,52 +77,80 @@ class TokenAutomaton:
             pairs.append((numbers[left], numbers[right]))
             numbers[left + right] = len(numbers)
         self.labels = list(numbers)
-        self._columns, firsts = _columns(pairs)
-
-        self._bounds, self._rows, self._targets = array("i"), [0, 0], []
-        # A trie of the arc labels, from node * 256 + byte to the next node, and each node's token.
-        self._spelling, self._spelled = {}, [-1]
-        for token, state in enumerate(_apply_merges(pairs, self._columns, firsts)):
-            self._targets.append(-1 if state is None else len(self._rows) - 1)
-            if state is not None:
-                self._bounds.extend(state)
-                self._rows.append(len(self._bounds))
-                self._add_label(token)
-
-    def _add_label(self, token: int) -> None:
-        node = 0
-        for byte in self.labels[token]:
-            node = self._spelling.setdefault(node * N_BYTES + byte, len(self._spelled))
-            if node == len(self._spelled):
-                self._spelled.append(-1)
-        self._spelled[node] = token
-
-    def step(self, state: int, token: int) -> int:
-        """The state after ``token``, or -1 if there is no such arc."""
-        at = bisect_right(self._bounds, self._columns[token], self._rows[state], self._rows[state + 1])
-        return -1 if at % 2 else self._targets[token]
-
-    def _labels_at(self, word: bytes, position: int) -> list[int]:
-        """The tokens that the word spells from ``position`` on, shortest first."""
-        tokens, node = [], 0
-        while position < len(word) and (node := self._spelling.get(node * N_BYTES + word[position])):
-            position += 1
-            if self._spelled[node] >= 0:
-                tokens.append(self._spelled[node])
-        return tokens
-
-    def encode(self, word: bytes) -> list[int]:
-        """The one path whose labels spell ``word``.
-
-        Longer arcs are tried first. Only one path leads to any prefix, so backing out of a dead end
-        never visits a position twice, and the time is linear in the word's length.
+        self._lengths = np.array(list(map(len, self.labels)))
+        columns, firsts = _columns(pairs)
+        targets = _apply_merges(pairs, columns, firsts)
+
+        # The transition table, row after row. The state after token t has the number t + 1.
+        self._columns, self._row_width = np.array(columns), len(columns) + 1
+        self._is_usable = np.array([state is not None for state in targets])
+        rows = np.repeat(np.arange(1, len(targets) + 1), [len(state or ()) for state in targets])
+        self._bounds = rows * self._row_width + np.frombuffer(b"".join(filter(None, targets)), np.intc)
+
+        # A trie of the arc labels, numbered breadth first, and each label's longest proper prefix among them.
+        usable = {label: token for label, token in numbers.items() if self._is_usable[token]}
+        prefixes = sorted({label[:n] for label in usable for n in range(len(label) + 1)}, key=lambda one: (len(one), one))
+        node_of, longest = {prefix: node for node, prefix in enumerate(prefixes)}, {b"": -1}
+        edges = np.zeros(len(prefixes) * N_BYTES, bool)
+        for prefix in prefixes[1:]:
+            edges[node_of[prefix[:-1]] * N_BYTES + prefix[-1]] = True
+            longest[prefix] = usable.get(prefix, longest[prefix[:-1]])
+        self._edges, self._longest_in = BitVector(edges), np.array(list(longest.values()))
+        self._shorter = np.array([longest.get(label[:-1], -1) for label in self.labels])
+
+    def has_arc(self, states: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        cells = states * self._row_width + self._columns[tokens]
+        return self._is_usable[tokens] & (self._bounds.searchsorted(cells, "right") % 2 == 0)
+
+    def _longest_labels(self, data: np.ndarray, at: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """For each position, the longest token that is spelled from there on before its stop."""
+        reached, walking = np.zeros(len(at), np.int64), np.flatnonzero(at < stops)
+        at = at[walking]
+        while len(walking):
+            edges = reached[walking] * N_BYTES + data[at]
+            exists = self._edges.get(edges)
+            walking, at = walking[exists], at[exists] + 1
+            reached[walking] = self._edges.rank(edges[exists]) + 1
+            has_more = at < stops[walking]
+            walking, at = walking[has_more], at[has_more]
+        return self._longest_in[reached]
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of the words between ``offsets``, and the offsets of each word's tokens.
+
+        All words look in step for the one path whose labels spell them, trying longer arcs first. Only
+        one path leads to any prefix, so backing out of a dead end never visits a position twice.
         """
-        path, position, state, options = [], 0, START, self._labels_at(word, 0)
-        while position < len(word):
-            if not options:
-                _, position, state, options = path.pop()
-            elif (target := self.step(state, token := options.pop())) >= 0:
-                path.append((token, position, state, options))
-                position += len(self.labels[token])
-                state, options = target, self._labels_at(word, position)
-        return [token for token, *_ in path]
+        # The last token of the path to each position that lies on a current path.
+        arrival = np.full(len(data) + 1, -1)
+        starts, stops, at = offsets[:-1], offsets[1:], offsets[:-1].copy()
+        tokens = self._longest_labels(data, at, stops)
+        while np.count_nonzero(is_open := at < stops) > FEW_WORDS:
+            starts, stops, at, tokens = starts[is_open], stops[is_open], at[is_open], tokens[is_open]
+            while len(stuck := np.flatnonzero(tokens < 0)):
+                undone, arrival[at[stuck]] = arrival[at[stuck]], -1
+                at[stuck] -= self._lengths[undone]
+                tokens[stuck] = self._shorter[undone]
+            moving = np.flatnonzero(self.has_arc(np.where(at == starts, START, arrival[at] + 1), tokens))
+            at[moving] += self._lengths[tokens[moving]]
+            arrival[at[moving]], tokens = tokens[moving], self._shorter[tokens]
+            tokens[moving] = self._longest_labels(data, at[moving], stops[moving])
+        for start, stop in zip(starts[is_open], stops[is_open], strict=True):
+            arrival[start + 1 : stop + 1] = self._walk_alone(data[start:stop])
+        ends = np.flatnonzero(arrival >= 0)
+        return arrival[ends], ends.searchsorted(offsets, "right")
+
+    def _walk_alone(self, word: np.ndarray) -> list[int]:
+        longest = self._longest_labels(word, np.arange(len(word) + 1), np.full(len(word) + 1, len(word))).tolist()
+        bounds, columns, lengths, shorter = map(memoryview, (self._bounds, self._columns, self._lengths, self._shorter))
+        arrival, at, token = [-1] * (len(word) + 1), 0, longest[0]
+        while at < len(word):
+            if token < 0:
+                token, arrival[at] = arrival[at], -1
+                at, token = at - lengths[token], shorter[token]
+            elif bisect_right(bounds, (arrival[at] + 1) * self._row_width + columns[token]) % 2:
+                token = shorter[token]
+            else:
+                at += lengths[token]
+                arrival[at], token = token, longest[at]
+        return arrival[1:]

@@ -3,13 +3,10 @@
 Where an operator's output is bulky, the query returns digests of it, so that two runs are easy to compare.
 """
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelflow.llm.bpe import Tokenizer, decoded, encode_documents
+from labelflow.llm.bpe import Tokenizer, encode_documents
 from labelflow.llm.corpus import literal_table, read_corpus_table
 from labelflow.llm.decontamination import find_contamination
 from labelflow.llm.exact_dedup import find_exact_duplicates
@@ -70,20 +67,8 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of its token ids and of the text they decode to."""
-
-    @F.arrow_udf("string")
-    def digest_of_ids(ids: pa.Array) -> pa.Array:
-        flat, offsets = ids.values.to_numpy().view("<u4"), ids.offsets.to_pylist()
-        rows = zip(offsets[:-1], offsets[1:], strict=True)
-        return pa.array([hashlib.sha256(flat[start:stop]).hexdigest() for start, stop in rows], pa.string())
-
-    tokenizer = Tokenizer.from_file()
-    return encode_documents(_documents(spark, data_dir), tokenizer).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        digest_of_ids("token_ids").alias("ids_sha256"),
-        F.sha2(decoded(spark, tokenizer), 256).alias("decoded_sha256"),
-    )
+    encoded = encode_documents(_documents(spark, data_dir), Tokenizer.from_file(), packed=True, round_trip=True)
+    return encoded.selectExpr("doc_id", "n_tokens", "sha2(token_ids, 256) AS ids_sha256", "sha2(text, 256) AS decoded_sha256")
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

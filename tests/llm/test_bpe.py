@@ -4,6 +4,7 @@ import random
 import struct
 from itertools import product
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import tokenizers
@@ -13,6 +14,7 @@ from hypothesis import strategies as st
 from labelflow.llm import queries
 from labelflow.llm.bpe import DEFAULT_TOKENIZER, Tokenizer, decoded, encode_documents
 from labelflow.llm.bpe_automaton import START, TokenAutomaton
+from labelflow.llm.buffers import byte_view
 from tests.llm.corpora import awkward_rows
 from tests.support import bag
 
@@ -49,13 +51,15 @@ def test_the_automaton_accepts_just_what_merging_gives(seed):
             merges.append(pair)
             labels.append(b"".join(pair))
     automaton = TokenAutomaton(merges)
-    for word in (bytes(letters) for n in range(9) for letters in product(b"ab", repeat=n)):
-        assert [automaton.labels[token] for token in automaton.encode(word)] == merge_by_merge(word, merges)
+    words = [bytes(letters) for n in range(9) for letters in product(b"ab", repeat=n)]
+    words.append(bytes(generator.choices(b"ab", k=300)))
+    tokens, offsets = automaton.encode(*byte_view(pa.array(words)))
+    for word, own in zip(words, np.split(tokens, offsets[1:-1]), strict=True):
+        assert [automaton.labels[token] for token in own] == merge_by_merge(word, merges)
     for sequence in product(labels, repeat=3):
-        state = START
-        for label in sequence:
-            state = automaton.step(state, automaton.labels.index(label)) if state >= 0 else state
-        assert (state >= 0) == (merge_by_merge(b"".join(sequence), merges) == list(sequence))
+        tokens = np.array(list(map(automaton.labels.index, sequence)))
+        is_accepted = automaton.has_arc(np.append(START, tokens[:-1] + 1), tokens).all()
+        assert is_accepted == (merge_by_merge(b"".join(sequence), merges) == list(sequence))
 
 
 @settings(deadline=None, database=None, max_examples=400)
@@ -68,9 +72,8 @@ def test_any_texts_encode_like_the_library_and_decode_back(tokenizer, library, t
 
 def test_awkward_rows_round_trip(spark, documents, tokenizer, library):
     rows = [*awkward_rows(), (1, "=" * 50_001), *enumerate(map("".join, product(TRICKY, repeat=3)))]
-    result = encode_documents(documents(rows), tokenizer).withColumn("text", decoded(spark, tokenizer)).collect()
-    expected = [(doc_id, tuple(library(text)), text or "") for doc_id, text in rows]
-    assert bag((doc_id, tuple(ids), text) for doc_id, ids, text in result) == bag(expected)
+    result = encode_documents(documents(rows), tokenizer, round_trip=True).withColumn("again", decoded(spark, tokenizer))
+    assert bag(result) == bag((doc_id, len(library(text)), library(text), text or "", text or "") for doc_id, text in rows)
     assert encode_documents(documents([]), tokenizer).collect() == []
 
 
