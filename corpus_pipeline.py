@@ -6,9 +6,8 @@ rows and an empty table. Earlier stages need not have run.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from labelflow.llm.bpe import Tokenizer, decoded, encode_documents
+from labelflow.llm.bpe import Tokenizer, encode_documents
 from labelflow.llm.corpus import read_corpus_table, stored
 from labelflow.llm.decontamination import drop_contaminated
 from labelflow.llm.exact_dedup import drop_exact_duplicates
@@ -37,10 +36,8 @@ def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def bpe_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``(doc_id, token_ids, n_tokens, text)`` for every row, with the text decoded from the ids. Null is empty."""
-    tokenizer = Tokenizer.from_file()
-    encoded = encode_documents(docs, tokenizer)
-    return encoded.withColumns({"n_tokens": F.size("token_ids").cast("long"), "text": decoded(spark, tokenizer)})
+    """``(doc_id, n_tokens, token_ids, text)`` for every row, with the text decoded from the ids. Null is empty."""
+    return encode_documents(docs, Tokenizer.from_file(), round_trip=True)
 
 
 STAGES = [
