@@ -62,9 +62,8 @@ class _Decoder:
 
     def __init__(self, tags: list[str], triples: list, head: Mapping[str, list]):
         self.tags, self._number, self._head = tags, {tag: at for at, tag in enumerate(tags)}, head
-        states = [(tag, None) for tag in tags] + sorted(
-            {state for triple, _ in triples for state in triple if state[1]}
-        )
+        of_words = {state for triple, _ in triples for state in triple if state.word}
+        states = [(tag, None) for tag in tags] + sorted(of_words)
         self._state = {tuple(state): at for at, state in enumerate(states)}
         self._tag_of = np.array([self._number[tag] for tag, _ in states])
         counts = np.zeros((len(states),) * 3, np.float32)
@@ -150,11 +149,11 @@ class Tagger:
         )
         # An ending counts each word once, because unseen words resemble rare ones more than frequent ones.
         endings = words.groupBy("word").agg(F.expr("min_by(tag, (-count, tag)) AS tag"))
-        endings = endings.select(
-            F.explode(_ending_cues(F.col("word"))).alias("cue"), "tag"
-        ).groupBy("cue", "tag").count()
         evidence = (
-            endings.union(words.select(_word_cue(F.col("word")), "tag", "count"))
+            endings.select(F.explode(_ending_cues(F.col("word"))).alias("cue"), "tag")
+            .groupBy("cue", "tag")
+            .count()
+            .union(words.select(_word_cue(F.col("word")), "tag", "count"))
             .groupBy("cue")
             .agg(F.expr("map_from_entries(collect_list((tag, count))) AS counts"), F.sum("count").alias("n"))
         )
