@@ -53,8 +53,9 @@ def binary_array(data: np.ndarray | bytes, offsets: np.ndarray) -> pa.Array:
 
 def excerpts(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
     """The stretches ``data[start:stop]``, which may overlap."""
-    view = memoryview(data)
-    return pa.array([view[a:b] for a, b in zip(starts.tolist(), stops.tolist(), strict=True)], pa.binary())
+    # Arrow never releases a memoryview that it has converted, so slices of bytes are passed instead.
+    whole = data.tobytes()
+    return pa.array([whole[a:b] for a, b in zip(starts.tolist(), stops.tolist(), strict=True)], pa.binary())
 
 
 def lists_by_row(values: pa.Array, rows: np.ndarray, n_rows: int) -> pa.ListArray:
