@@ -23,6 +23,7 @@ from labelflow.session import shuffle_partitions
 # Longer texts are cut into overlapping pieces, which bounds blocks and passages.
 WINDOWS_PER_PIECE = 1 << 16
 WINDOWS_PER_SWEEP = 1 << 15
+BLOCKS_PER_TASK = 16
 # A claim on an anchor packs its hash, a flag for several pieces of one block, and a piece's number.
 _PIECE_BITS = 15
 _CLAIM_BITS = _PIECE_BITS + 1
@@ -153,7 +154,8 @@ def shared_passages(texts: DataFrame, width: int, block_bytes: int) -> DataFrame
     """
     texts = texts.where(F.length("text") >= width)
     n_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    n_blocks = max(math.ceil(n_bytes / block_bytes), shuffle_partitions(texts.sparkSession))
+    n_tasks = max(math.ceil(n_bytes / block_bytes / BLOCKS_PER_TASK), shuffle_partitions(texts.sparkSession))
+    n_blocks = n_tasks * max(math.ceil(n_bytes / block_bytes / n_tasks), 1)
     starts = F.sequence(F.lit(0), F.length("text") - width, F.lit(WINDOWS_PER_PIECE))
     pieces = (
         texts.withColumn("start", F.explode(starts))
@@ -163,7 +165,7 @@ def shared_passages(texts: DataFrame, width: int, block_bytes: int) -> DataFrame
             "start",
             F.substring("text", F.col("start") + 1, WINDOWS_PER_PIECE + width - 1).alias("bytes"),
         )
-        .repartitionById(n_blocks, "block")
+        .repartitionById(n_tasks, "block")
     )
 
     def claim_anchors(key: tuple, rows: pa.Table) -> pa.Table:
@@ -175,10 +177,10 @@ def shared_passages(texts: DataFrame, width: int, block_bytes: int) -> DataFrame
     answers = (
         pieces.groupBy("block")
         .applyInArrow(claim_anchors, "bucket int, block int, first_anchor bigint, claims binary")
-        .repartitionById(n_blocks, "bucket")
+        .repartitionById(n_tasks, "bucket")
         .groupBy("bucket")
         .applyInArrow(_assign_homes, "block int, anchors binary, homes binary")
-        .repartitionById(n_blocks, "block")
+        .repartitionById(n_tasks, "block")
     )
     return (
         pieces.groupBy("block")

@@ -11,7 +11,8 @@ from labelflow.llm.succinct import BitVector, suffix_array
 _END_OF_PART, _END_OF_STRETCH, _FIRST_BYTE = 0, 1, 2
 _ALPHABET = _FIRST_BYTE + 256
 # Long patterns are streamed as overlapping lanes, so that each step advances many of them at once.
-WINDOWS_PER_LANE = 200
+N_LANES = 4000
+MIN_WINDOWS_PER_LANE = 32
 
 
 class RunLengthIndex:
@@ -126,7 +127,8 @@ def match_earlier_documents(
         is_met, parts = np.isin(parts, met), np.searchsorted(met, parts)
         indexed, streamed = indexed & is_met, streamed & is_met
         index = RunLengthIndex(data, starts[indexed], stops[indexed] + width - 1, parts[indexed], width)
-        lanes, firsts, ends = chopped(starts[streamed], stops[streamed], WINDOWS_PER_LANE)
+        per_lane = max((stops - starts)[streamed].sum() // N_LANES, MIN_WINDOWS_PER_LANE)
+        lanes, firsts, ends = chopped(starts[streamed], stops[streamed], per_lane)
         for at, lengths in index.matching_statistics(data, firsts, ends + width - 1, parts[streamed][lanes]):
             is_matched[at[lengths == width]] = True
         is_open &= ~is_matched

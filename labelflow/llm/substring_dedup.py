@@ -21,8 +21,8 @@ from labelflow.session import shuffle_partitions
 
 MIN_MATCH_BYTES = 50
 BLOCK_BYTES = 8 << 20
-SHARD_BYTES = 1 << 20
-SHARDS_PER_TASK = 8
+SHARD_BYTES = 2 << 20
+SHARDS_PER_TASK = 4
 SPAN_BYTES = 32
 
 
