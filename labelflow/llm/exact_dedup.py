@@ -12,6 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +34,10 @@ MEMBER_BYTES = 256
 HashFunction = Callable[[bytes], int]
 
 # An entry is a distinct text with its members, each of which stands for ``n_rows`` rows.
-_ENTRY = "key bigint, text binary, members array<struct<doc_id: bigint, text_hash: bigint, n_rows: bigint>>"
+_ENTRY = (
+    "key bigint, text binary, members array<struct<doc_id: bigint, text_hash: bigint, n_rows: bigint>>, "
+    "bucket int, overflows boolean"
+)
 _MEMBERS = pa.list_(pa.struct([(name, pa.int64()) for name in ("doc_id", "text_hash", "n_rows")]))
 
 
@@ -90,17 +94,31 @@ def _entries_of(batch: pa.RecordBatch) -> Iterator[tuple[int, bytes, list]]:
     return zip(*(batch[name].to_pylist() for name in ("key", "text", "members")), strict=True)
 
 
-def _local_entries(docs: DataFrame, hash_function: HashFunction) -> DataFrame:
-    """Entries with the copies inside each block of the input already merged, ahead of any shuffle."""
+def _addressed(entries: pa.RecordBatch, directory: Directory) -> pa.RecordBatch:
+    """Add each entry's ``bucket``, whether that ``overflows``, and the ``page`` that takes the entry.
+
+    Input partitions take turns over a bucket's pages, which a task that runs again repeats exactly.
+    """
+    buckets = directory.buckets(entries["key"].to_numpy())
+    n_pages = directory.n_pages[buckets]
+    pages = directory.first_pages[buckets] + TaskContext.get().partitionId() % n_pages
+    names = [*entries.column_names, "bucket", "overflows", "page"]
+    return pa.record_batch([*entries.columns, buckets, n_pages > 1, pages], names)
+
+
+def _local_entries(docs: DataFrame, hash_function: HashFunction, directory: Directory) -> DataFrame:
+    """Addressed entries, with the copies inside each block of the input merged ahead of any shuffle."""
+    shared = broadcast(docs.sparkSession, directory)
 
     def merge_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, BLOCK_BYTES):
             texts = [(text or b"").lower() for text in block["text"].cast(pa.binary()).to_pylist()]
             keys = np.array([hash_function(text) for text in texts], np.uint64).view(np.int64)
             rows = zip(block["doc_id"].to_pylist(), block["text_hash"].to_pylist(), strict=True)
-            yield _chained(zip(keys.tolist(), texts, ([(*row, 1)] for row in rows), strict=True))
+            entries = _chained(zip(keys.tolist(), texts, ([(*row, 1)] for row in rows), strict=True))
+            yield _addressed(entries, shared.value)
 
-    return identified(docs).mapInArrow(merge_blocks, _ENTRY)
+    return identified(docs).mapInArrow(merge_blocks, f"{_ENTRY}, page int")
 
 
 def _plan_directory(entries: DataFrame, bucket_bytes: int) -> Directory:
@@ -117,20 +135,6 @@ def _plan_directory(entries: DataFrame, bucket_bytes: int) -> Directory:
     return Directory.grow(loads, capacity)
 
 
-def _routed(entries: DataFrame, directory: Directory) -> DataFrame:
-    """Add each entry's ``bucket``, whether that ``overflows``, and the ``page`` that takes the entry."""
-    shared = broadcast(entries.sparkSession, directory)
-
-    @F.arrow_udf("struct<bucket: int, overflows: boolean, page: int>")
-    def address(keys: pa.Array, salts: pa.Array) -> pa.Array:
-        buckets = shared.value.buckets(keys.to_numpy())
-        n_pages = shared.value.n_pages[buckets]
-        pages = shared.value.first_pages[buckets] + salts.to_numpy() % n_pages
-        return pa.StructArray.from_arrays([buckets, n_pages > 1, pages], ["bucket", "overflows", "page"])
-
-    return entries.withColumn("address", address("key", F.hash("members"))).select(*entries.columns, "address.*")
-
-
 def _merge_page(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The task that owns one page. It streams its input and holds each distinct text once."""
     address = {}
@@ -146,8 +150,8 @@ def _merge_page(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from text_blocks([page], BLOCK_BYTES)
 
 
-def _owned(entries: DataFrame, page: Column | str, n_pages: int) -> DataFrame:
-    return entries.repartitionById(n_pages, page).mapInArrow(_merge_page, f"{_ENTRY}, bucket int, overflows boolean")
+def _owned(entries: DataFrame, page: str, n_pages: int) -> DataFrame:
+    return entries.repartitionById(n_pages, page).mapInArrow(_merge_page, _ENTRY)
 
 
 def _head() -> Column:
@@ -177,9 +181,10 @@ class ExactIndex:
         hash_function: HashFunction = xxhash.xxh3_64_intdigest,
     ) -> "ExactIndex":
         """Index ``docs`` at a new shared ``path``. The directory is written last, and marks it finished."""
-        spark, entries = docs.sparkSession, _local_entries(docs, hash_function)
-        directory = _plan_directory(entries, bucket_bytes)
-        _owned(_routed(entries, directory), "page", int(directory.first_pages[-1])).write.parquet(f"{path}/pages")
+        spark, one_bucket = docs.sparkSession, Directory(np.zeros(1), np.ones(1))
+        directory = _plan_directory(_local_entries(docs, hash_function, one_bucket), bucket_bytes)
+        entries = _local_entries(docs, hash_function, directory)
+        _owned(entries, "page", int(directory.first_pages[-1])).write.parquet(f"{path}/pages")
         buckets = {
             "bucket": np.arange(len(directory.n_pages)),
             "local_depth": directory.local_depths,
@@ -233,7 +238,7 @@ class ExactIndex:
 
     def lookup(self, docs: DataFrame) -> DataFrame:
         """``(doc_id, keep_id)`` for the rows of another table whose text the index already holds."""
-        probes = _routed(_local_entries(docs, self.hash_function), self.directory)
+        probes = _local_entries(docs, self.hash_function, self.directory)
         holds_head = F.expr("array_max(members).text_hash = head.text_hash AND array_max(members).doc_id <=> head.doc_id")
         known = self._entries().where(holds_head).selectExpr("bucket", "key", "text", "head.doc_id AS keep_id")
         found = probes.join(known.distinct(), ["bucket", "key", "text"])
