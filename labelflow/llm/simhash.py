@@ -66,19 +66,20 @@ def find_near_duplicates(
     as the largest. Repeated rows get the same verdict. Other columns are ignored.
     """
     rows = checkpoint(fingerprints(docs, shingle_words))
-    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_hash")).alias("first")
-    distinct = checkpoint(rows.groupBy("fingerprint").agg(first))
+    rank = F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "text_hash")
+    distinct = checkpoint(rows.groupBy("fingerprint").agg(F.min(rank).alias("first"), F.count("*").alias("n_rows")))
     components = connected_components(hamming_links(distinct, max_distance, node_capacity))
-    components = components.withColumnRenamed("node", "fingerprint")
-    linked = attach(distinct, components, "fingerprint")
-    heads = checkpoint(linked.where("component IS NOT NULL").groupBy("component").agg(F.min("first").alias("head")))
-    heads = checkpoint(attach(linked, heads, "component").selectExpr("fingerprint", "nvl(head, first) AS head"))
-    return attach(rows, heads, "fingerprint").selectExpr(
-        "doc_id",
-        "text_hash",
-        "fingerprint",
-        "head.doc_id AS component_id",
-        "doc_id <=> head.doc_id AND text_hash = head.text_hash AS kept",
+    # Most documents are a group by themselves, and need take no part in the joins that follow.
+    grouped = checkpoint(
+        attach(distinct, components.toDF("fingerprint", "component"), "fingerprint")
+        .where("component IS NOT NULL OR n_rows > 1")
+        .withColumn("component", F.coalesce("component", "fingerprint"))
+    )
+    heads = checkpoint(grouped.groupBy("component").agg(F.min("first").alias("head")))
+    heads = checkpoint(attach(grouped, heads, "component").select("fingerprint", "head"))
+    head = F.coalesce("head", rank)
+    return attach(rows, heads, "fingerprint").select(
+        "doc_id", "text_hash", "fingerprint", head["doc_id"].alias("component_id"), (head == rank).alias("kept")
     )
 
 
