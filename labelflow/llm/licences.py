@@ -132,8 +132,9 @@ def _calibration(held_out: DataFrame, regression: Regression) -> tuple[float, fl
 def _background(docs: DataFrame, templates: Column, most: int) -> DataFrame:
     """The words of up to ``most`` paragraphs that resemble no template, one from each of some documents."""
     texts = docs.where("text != ''").select("text", F.xxhash64("text", "doc_id").alias("draw"))
-    chosen = let(paragraphs("text"), lambda found: F.get(found, F.pmod("draw", F.greatest(F.size(found), F.lit(1)))))
-    sample = texts.select(chosen.alias("text"), "draw").orderBy("draw").limit(most)
+    chosen = let(paragraphs("text"), lambda found: F.get(found, F.pmod(F.hash("draw"), F.greatest(F.size(found), F.lit(1)))))
+    is_drawn = F.pmod("draw", F.lit(docs.count() // (2 * most + 1) + 1)) == 0
+    sample = texts.where(is_drawn).select(chosen.alias("text"), "draw").orderBy("draw").limit(most)
     tokens = checkpoint(sample).dropna().select("text", computed_once(words("text")).alias("words"))
     resemblance = let(bigrams(F.col("words")), lambda pairs: similarity(pairs, templates))
     return tokens.where(resemblance < MIN_SIMILARITY)
