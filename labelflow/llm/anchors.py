@@ -15,7 +15,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labelflow.llm.buffers import MIX, binary_array, byte_view, excerpts, hash_strings, mask_of, offsets_of, sliding_words
+from labelflow.llm.buffers import (
+    MIX,
+    binary_array,
+    byte_view,
+    excerpts,
+    hash_strings,
+    mask_of,
+    offsets_of,
+    sliding_words,
+)
 from labelflow.llm.corpus import IDENTITY
 from labelflow.models.arrays import runs
 from labelflow.session import shuffle_partitions

@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding of a corpus, through a compiled tokenisation automaton.
 
 Neither direction shuffles. The automaton is compiled once and broadcast; its size depends on the
-vocabulary alone. Tasks split blocks of text into words and walk the automaton for each distinct word.
+vocabulary alone. Tasks split blocks of text into words and walk the automaton for all distinct ones.
 """
 
 import json
@@ -115,10 +115,14 @@ class Tokenizer:
         extras = [
             spec["normalizer"],
             split.get("add_prefix_space"),
-            *(model.get(key) for key in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")),
+            *(
+                model.get(key)
+                for key in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+            ),
             *(token[key] for token in added for key in ("single_word", "lstrip", "rstrip")),
         ]
-        if (model["type"], split.get("type"), split.get("use_regex", True)) != ("BPE", "ByteLevel", True) or any(extras):
+        kind = model["type"], split.get("type"), split.get("use_regex", True)
+        if kind != ("BPE", "ByteLevel", True) or any(extras):
             raise ValueError("Only plain byte-level BPE tokenizers are supported")
         alphabet = _byte_alphabet()
 
@@ -154,7 +158,9 @@ class Tokenizer:
         return pa.ListArray.from_arrays(rows.astype(np.int32), ids.view("<i4"))
 
 
-def encode_documents(docs: DataFrame, tokenizer: Tokenizer, packed: bool = False, round_trip: bool = False) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, tokenizer: Tokenizer, packed: bool = False, round_trip: bool = False
+) -> DataFrame:
     """``(doc_id, n_tokens, token_ids)`` for every row, from its whole text, with no special tokens added.
 
     The ids are an array or, if ``packed``, little-endian 32-bit integers as training loaders read them.

@@ -89,7 +89,9 @@ class TokenAutomaton:
 
         # A trie of the arc labels, numbered breadth first, and each label's longest proper prefix among them.
         usable = {label: token for label, token in numbers.items() if self._is_usable[token]}
-        prefixes = sorted({label[:n] for label in usable for n in range(len(label) + 1)}, key=lambda one: (len(one), one))
+        prefixes = sorted(
+            {label[:n] for label in usable for n in range(len(label) + 1)}, key=lambda one: (len(one), one)
+        )
         node_of, longest = {prefix: node for node, prefix in enumerate(prefixes)}, {b"": -1}
         edges = np.zeros(len(prefixes) * N_BYTES, bool)
         for prefix in prefixes[1:]:

@@ -100,7 +100,9 @@ class _Shard:
         word_starts = np.append(self._word_starts, self._byte_offsets[-1])
         in_bytes = np.minimum(word_starts[words], self._byte_offsets[docs + 1] - 1)
         return [
-            lists_by_row(pa.StructArray.from_arrays(list(ends - offsets[docs]), ["start", "stop"]), docs, len(offsets) - 1)
+            lists_by_row(
+                pa.StructArray.from_arrays(list(ends - offsets[docs]), ["start", "stop"]), docs, len(offsets) - 1
+            )
             for ends, offsets in ((words, self.word_offsets), (in_bytes, self._byte_offsets))
         ]
 

@@ -239,7 +239,9 @@ class ExactIndex:
     def lookup(self, docs: DataFrame) -> DataFrame:
         """``(doc_id, keep_id)`` for the rows of another table whose text the index already holds."""
         probes = _local_entries(docs, self.hash_function, self.directory)
-        holds_head = F.expr("array_max(members).text_hash = head.text_hash AND array_max(members).doc_id <=> head.doc_id")
+        holds_head = F.expr(
+            "array_max(members).text_hash = head.text_hash AND array_max(members).doc_id <=> head.doc_id"
+        )
         known = self._entries().where(holds_head).selectExpr("bucket", "key", "text", "head.doc_id AS keep_id")
         found = probes.join(known.distinct(), ["bucket", "key", "text"])
         return found.select(F.explode("members.doc_id").alias("doc_id"), "keep_id")

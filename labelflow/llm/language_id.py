@@ -144,7 +144,8 @@ def _count_features(labelled: DataFrame, languages: list[str], hasher: NgramHash
         totals = np.zeros(n_cells, np.int64)
         for batch in batches:
             batch = batch.drop_null()
-            first_cells = pc.index_in(batch["lang"], pa.array(languages)).to_numpy().astype(np.int64) << shared.value.bits
+            language_nos = pc.index_in(batch["lang"], pa.array(languages)).to_numpy()
+            first_cells = language_nos.astype(np.int64) << shared.value.bits
             np.add.at(totals, first_cells, 1)
             for rows, features, counts in shared.value.counts(batch["text"]):
                 np.add.at(totals, first_cells[rows] + features, counts)

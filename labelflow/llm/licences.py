@@ -65,7 +65,8 @@ def similarity(pairs: Column, templates: Column) -> Column:
     """The largest share of a template's bigrams that a paragraph has, or of a shorter paragraph's own."""
     n_own = F.greatest(F.size(pairs), F.lit(MIN_FRAGMENT_BIGRAMS))
     shares = F.transform(
-        templates, lambda template: F.try_divide(F.size(F.array_intersect(pairs, template)), F.least(F.size(template), n_own))
+        templates,
+        lambda template: F.try_divide(F.size(F.array_intersect(pairs, template)), F.least(F.size(template), n_own)),
     )
     return F.coalesce(F.array_max(shares), F.lit(0.0))
 
@@ -105,7 +106,9 @@ class Regression:
         find = hashed_lookup(self.weights, "array<double>")
         known = F.array_compact(F.transform(grams, lambda gram: find(gram)))
         return F.aggregate(
-            known, array_literal(self.intercepts, "double"), lambda total, row: F.zip_with(total, row, lambda a, b: a + b)
+            known,
+            array_literal(self.intercepts, "double"),
+            lambda total, row: F.zip_with(total, row, lambda a, b: a + b),
         )
 
     def calibrated(self, temperature: float, unknown_shift: float) -> "Regression":
@@ -116,7 +119,9 @@ class Regression:
 
 def _calibration(held_out: DataFrame, regression: Regression) -> tuple[float, float]:
     """The temperature and the shift of ``unknown`` that give held-out examples the lowest log loss."""
-    shifted = F.transform("logits", lambda logit, i: logit / F.col("temperature") + (i == 0).cast("int") * F.col("shift"))
+    shifted = F.transform(
+        "logits", lambda logit, i: logit / F.col("temperature") + (i == 0).cast("int") * F.col("shift")
+    )
     best = (
         held_out.select("label", computed_once(regression.logits(F.col("ngrams"))).alias("logits"))
         .withColumn("temperature", F.explode(F.lit(list(TEMPERATURES))))
@@ -132,7 +137,9 @@ def _calibration(held_out: DataFrame, regression: Regression) -> tuple[float, fl
 def _background(docs: DataFrame, templates: Column, most: int) -> DataFrame:
     """The words of up to ``most`` paragraphs that resemble no template, one from each of some documents."""
     texts = docs.where("text != ''").select("text", F.xxhash64("text", "doc_id").alias("draw"))
-    chosen = let(paragraphs("text"), lambda found: F.get(found, F.pmod(F.hash("draw"), F.greatest(F.size(found), F.lit(1)))))
+    chosen = let(
+        paragraphs("text"), lambda found: F.get(found, F.pmod(F.hash("draw"), F.greatest(F.size(found), F.lit(1))))
+    )
     is_drawn = F.pmod("draw", F.lit(docs.count() // (2 * most + 1) + 1)) == 0
     sample = texts.where(is_drawn).select(chosen.alias("text"), "draw").orderBy("draw").limit(most)
     tokens = checkpoint(sample).dropna().select("text", computed_once(words("text")).alias("words"))
@@ -179,7 +186,9 @@ class LicenceModel:
             raise ValueError(f"Give from 1 to {MAX_TEMPLATES} templates")
         classes = [UNKNOWN, *sorted({family for family, _ in templates})]
         rows = [(classes.index(family), text) for family, text in templates] + [(0, text) for text in lookalikes]
-        labelled = literal_table(spark, rows, "label int, text string").withColumn("words", computed_once(words("text")))
+        labelled = literal_table(spark, rows, "label int, text string").withColumn(
+            "words", computed_once(words("text"))
+        )
         analysed = labelled.select("label", bigrams(F.col("words")), ngrams(F.col("words"))).collect()
         by_class = [[pairs for label, pairs, _ in analysed if label == number > 0] for number in range(len(classes))]
         vocabulary = sorted({gram for _, _, grams in analysed for gram in grams if _content_words(gram)})
@@ -225,7 +234,9 @@ class LicenceModel:
                 paragraph["no"].alias("paragraph_no"),
                 array_literal(self.classes, "string")[label].alias("family"),
                 F.round(paragraph["best"]["probability"], 3).alias("probability"),
-                F.round(let(bigrams(paragraph["words"]), lambda pairs: similarity(pairs, templates)), 3).alias("similarity"),
+                F.round(
+                    let(bigrams(paragraph["words"]), lambda pairs: similarity(pairs, templates)), 3
+                ).alias("similarity"),
             )
 
         named = F.filter(
@@ -250,9 +261,13 @@ def scan_licences(
     one with the highest ``probability``, on ties the last in the alphabet, or else ``unknown`` with a null
     probability. Null text is empty, ``doc_id`` may be null or repeated, and other columns are ignored.
     """
-    found = docs.select("doc_id", computed_once(model.findings("text", min_probability, min_similarity)).alias("findings"))
+    found = docs.select(
+        "doc_id", computed_once(model.findings("text", min_probability, min_similarity)).alias("findings")
+    )
     confirmed = F.filter("findings", lambda one: one["confirmed"])
-    best = F.array_max(F.transform(confirmed, lambda one: F.struct(one["probability"].alias("p"), one["family"].alias("family"))))
+    best = F.array_max(
+        F.transform(confirmed, lambda one: F.struct(one["probability"].alias("p"), one["family"].alias("family")))
+    )
     return found.select(
         "doc_id",
         F.coalesce(best["family"], F.lit(UNKNOWN)).alias("licence"),

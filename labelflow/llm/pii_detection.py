@@ -62,7 +62,9 @@ def inflected(surname: Column, feminine: bool) -> Column:
     swaps = [endings if feminine else endings[::-1] for endings in GENDERED_ENDINGS]
     return let(
         surname,
-        lambda name: F.coalesce(*(F.when(name.endswith(old), F.regexp_replace(name, rf"{old}\z", new)) for old, new in swaps), name),
+        lambda name: F.coalesce(
+            *(F.when(name.endswith(old), F.regexp_replace(name, rf"{old}\z", new)) for old, new in swaps), name
+        ),
     )
 
 

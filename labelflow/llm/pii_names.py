@@ -13,8 +13,12 @@ GIVEN_NAMES = {
         "François George Giovanni Hans Henry Jacques James Javier John Joseph José Juan Jürgen Kevin Klaus Luis "
         "Matthew Michael Miguel Mohammed Nicolas Pablo Paul Peter Pierre Rahul Richard Robert Stefan Thomas William"
     ).split(),
-    ("cyrillic", "female"): "Анастасия Анна Дарья Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна Юлия".split(),
-    ("cyrillic", "male"): "Александр Алексей Андрей Борис Владимир Дмитрий Иван Михаил Николай Павел Пётр Сергей".split(),
+    ("cyrillic", "female"): (
+        "Анастасия Анна Дарья Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна Юлия"
+    ).split(),
+    ("cyrillic", "male"): (
+        "Александр Алексей Андрей Борис Владимир Дмитрий Иван Михаил Николай Павел Пётр Сергей"
+    ).split(),
     ("greek", "female"): "Αγγελική Αικατερίνη Βασιλική Δήμητρα Ελένη Μαρία Σοφία".split(),
     ("greek", "male"): "Βασίλης Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Χρήστος".split(),
 }

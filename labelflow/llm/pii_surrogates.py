@@ -48,7 +48,9 @@ def _scrambled(value: Column, seed: Column, classes: dict[str, str] = _CLASSES)
     """Every letter and digit replaced by one of its class. Punctuation stays."""
 
     def replaced(character: Column, place: Column) -> Column:
-        choices = [F.when(character.rlike(pattern), _pick(seed, place, alphabet)) for pattern, alphabet in classes.items()]
+        choices = [
+            F.when(character.rlike(pattern), _pick(seed, place, alphabet)) for pattern, alphabet in classes.items()
+        ]
         return F.coalesce(*choices, character)
 
     return F.array_join(F.transform(F.split(value, ""), replaced), "")
@@ -144,7 +146,9 @@ def candidate(key: str, given_names: dict[str, str], attempt: Column, crowding:
 
 def spliced(text: Column, pattern: Column, replacements: Column) -> Column:
     """``text`` with the matches of ``pattern`` replaced, in order, by the elements of an array."""
-    return F.array_join(F.zip_with(F.split(text, pattern), replacements, lambda gap, new: F.concat_ws("", gap, new)), "")
+    return F.array_join(
+        F.zip_with(F.split(text, pattern), replacements, lambda gap, new: F.concat_ws("", gap, new)), ""
+    )
 
 
 def rendered(kind: Column, mention: Column, surrogate: Column) -> Column:

@@ -68,7 +68,9 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of its token ids and of the text they decode to."""
     encoded = encode_documents(_documents(spark, data_dir), Tokenizer.from_file(), packed=True, round_trip=True)
-    return encoded.selectExpr("doc_id", "n_tokens", "sha2(token_ids, 256) AS ids_sha256", "sha2(text, 256) AS decoded_sha256")
+    return encoded.selectExpr(
+        "doc_id", "n_tokens", "sha2(token_ids, 256) AS ids_sha256", "sha2(text, 256) AS decoded_sha256"
+    )
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

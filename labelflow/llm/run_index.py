@@ -99,7 +99,9 @@ def _meetings(groups: np.ndarray, ranks: np.ndarray) -> Iterator[tuple[np.ndarra
 
 def _lone_windows(data: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
     """Those of the windows that cannot equal another, because their hashes differ."""
-    _, firsts, counts = np.unique(hash_strings(sliding_words(data), starts, width), return_index=True, return_counts=True)
+    _, firsts, counts = np.unique(
+        hash_strings(sliding_words(data), starts, width), return_index=True, return_counts=True
+    )
     return starts[firsts[counts == 1]]
 
 

@@ -57,7 +57,8 @@ class GroupLine:
         below, above = (short, over) if stride > 0 else (over, short)
         expected = [offset + step * stride for step in range(CUTS_PER_READ)]
         windows = [f"(stop > {at - below} AND start <= {at + above})" for at in expected]
-        nearest = self._groups.where(" OR ".join(windows)).orderBy(F.expr(f"greatest(start - {offset}, {offset} - stop + 1)"))
+        distance = F.expr(f"greatest(start - {offset}, {offset} - stop + 1)")
+        nearest = self._groups.where(" OR ".join(windows)).orderBy(distance)
         held = self._held if len(self._held) < MAX_GROUPS_HELD else []
         self._held = sorted({*held, *(Group(*row) for row in nearest.take(MAX_GROUPS_PER_READ))})
         return self.at(offset, stride)
@@ -191,6 +192,8 @@ def write_shards(docs: DataFrame, path: str, n_shards: int) -> None:
 
     Repeated rows are written side by side, under the slot of the first.
     """
-    places = shard_documents(docs, n_shards).groupBy(IDENTITY).agg(F.min("shard").alias("shard"), F.min("slot").alias("slot"))
+    places = shard_documents(docs, n_shards).groupBy(IDENTITY).agg(
+        F.min("shard").alias("shard"), F.min("slot").alias("slot")
+    )
     placed = with_facts(docs, places).repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     placed.write.partitionBy("shard").parquet(path)

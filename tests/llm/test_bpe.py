@@ -18,8 +18,8 @@ from labelflow.llm.buffers import byte_view
 from tests.llm.corpora import awkward_rows
 from tests.support import bag
 
-TRICKY = ["'", "'s", "'ll", "'re", "'S", " ", "  ", "\n", "\x1c", "\x85", "\u00a0", "\u2028", "e", "l", "7", "½", "!", "é"]
-TRICKY += ["<|endoftext|>", "<|endof", "text|>", "🙂", "\u0301", "\U00016d40", "\u088f"]
+TRICKY = ["'", "'s", "'ll", "'re", "'S", " ", "  ", "\n", "\x1c", "\x85", "\u00a0", "\u2028", "e", "l", "7"]
+TRICKY += ["½", "!", "é", "<|endoftext|>", "<|endof", "text|>", "🙂", "\u0301", "\U00016d40", "\u088f"]
 
 
 @pytest.fixture(scope="module")
@@ -72,8 +72,12 @@ def test_any_texts_encode_like_the_library_and_decode_back(tokenizer, library, t
 
 def test_awkward_rows_round_trip(spark, documents, tokenizer, library):
     rows = [*awkward_rows(), (1, "=" * 50_001), *enumerate(map("".join, product(TRICKY, repeat=3)))]
-    result = encode_documents(documents(rows), tokenizer, round_trip=True).withColumn("again", decoded(spark, tokenizer))
-    assert bag(result) == bag((doc_id, len(library(text)), library(text), text or "", text or "") for doc_id, text in rows)
+    result = encode_documents(documents(rows), tokenizer, round_trip=True).withColumn(
+        "again", decoded(spark, tokenizer)
+    )
+    assert bag(result) == bag(
+        (doc_id, len(library(text)), library(text), text or "", text or "") for doc_id, text in rows
+    )
     assert encode_documents(documents([]), tokenizer).collect() == []
 
 

@@ -23,7 +23,9 @@ TRAINING = [
 
 def ngrams(text):
     padded = "  " + "".join(one.lower() if one.isalpha() else " " for one in text or "") + "  "
-    return Counter(gram for n in (1, 2, 3) for at in range(len(padded) - n + 1) if (gram := padded[at : at + n]).strip())
+    return Counter(
+        gram for n in (1, 2, 3) for at in range(len(padded) - n + 1) if (gram := padded[at : at + n]).strip()
+    )
 
 
 @pytest.fixture(scope="module")
@@ -41,12 +43,18 @@ def test_every_ngram_of_a_whole_text_is_counted_once():
 
 
 def test_scores_match_plain_naive_bayes(documents, model):
-    counts = {lang: sum((ngrams(text) for _, text, own in TRAINING if own == lang), Counter()) for lang in model.languages}
+    counts = {
+        lang: sum((ngrams(text) for _, text, own in TRAINING if own == lang), Counter()) for lang in model.languages
+    }
     seen, priors = set().union(*counts.values()), {"de": 0.25, "en": 0.5, "ru": 0.25}
-    for row in identify_languages(documents(list(enumerate(["we", "ÜBER", "день", "the Brücken", "e"]))), model).collect():
+    for row in identify_languages(
+        documents(list(enumerate(["we", "ÜBER", "день", "the Brücken", "e"]))), model
+    ).collect():
         known = [gram for gram in ngrams(row.text).elements() if gram in seen]
         odds = {
-            lang: priors[lang] * math.prod((own[gram] + 0.1) / (own.total() + 0.1 * len(seen)) for gram in known) ** (1 / 3)
+            lang: priors[lang] * math.prod(
+                (own[gram] + 0.1) / (own.total() + 0.1 * len(seen)) for gram in known
+            ) ** (1 / 3)
             for lang, own in counts.items()
         }
         assert row.lang_pred == max(odds, key=odds.get)

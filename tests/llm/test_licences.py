@@ -64,7 +64,8 @@ def test_awkward_rows_state_no_licence(documents, model):
 
 def test_query_finds_just_the_stated_licences(spark, sample_dir, sample_texts):
     expected = {
-        doc_id: sorted(family for words, family in STATED_IN_SAMPLE.items() if words in text) for doc_id, text in sample_texts
+        doc_id: sorted(family for words, family in STATED_IN_SAMPLE.items() if words in text)
+        for doc_id, text in sample_texts
     }
     assert any(expected.values())
     assert dict(queries.licence_scan(spark, sample_dir).select("doc_id", "families").collect()) == expected

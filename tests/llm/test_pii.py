@@ -84,7 +84,8 @@ def test_check_digits_are_valid(result):
 
 def test_names_keep_gender_script_and_coreference(result):
     she, family, he, *_, doctor, _ = surrogates(result["names"])
-    assert result["names"].text == f"{she} {family} met {he} {family}. Later {she} and Dr. {doctor} thanked Mr {family}."
+    expected = f"{she} {family} met {he} {family}. Later {she} and Dr. {doctor} thanked Mr {family}."
+    assert result["names"].text == expected
     assert she in GIVEN_NAMES["latin", "female"] and he in GIVEN_NAMES["latin", "male"]
     assert len({she, he, family, doctor, "Mary", "John", "Holt", "Quill"}) == 8
 

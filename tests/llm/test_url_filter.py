@@ -21,7 +21,8 @@ RULES = [
 # These addresses are made up for the test.
 HOSTS = ["com", "WWW.Example.com", "a.b.example.com", "badexample.com", "example.com.net", "example.com:80", "É.net"]
 HOSTS += ["example.org", "example.organic", "ads7.org", "example.net", "", ".com", "x\n.com"]
-TAILS = ["", "/", "/en", "/en/1?a=/es/", "/EN/", "/es/#/en/", "?/en/", "/x/fr/", "/1/2/a+b", "/f.xml", "/tie", "/a://b.com/"]
+TAILS = ["", "/", "/en", "/en/1?a=/es/", "/EN/", "/es/#/en/", "?/en/", "/x/fr/", "/1/2/a+b"]
+TAILS += ["/f.xml", "/tie", "/a://b.com/"]
 URLS = [None, "", "example.com/en/", "http://a.net/fr/" + "x/" * 20_000]
 URLS += [f"https://{host}{tail}" for host, tail in product(HOSTS, TAILS)]
 
@@ -51,7 +52,9 @@ def test_a_rule_is_filed_under_its_rarest_whole_token(table):
     rules = [("example.com", "/en/", "block"), ("example.com", "/en", "block"), ("*", "/", "block")]
     tokens = table("token string", [(token,) for token in [""] * 4 + ["com"] * 3 + ["example"] * 2 + ["en"]])
     index = index_rules(compile_rules(table(RULE_SCHEMA, rules)), tokens)
-    assert dict(index.select("rule", "token").collect()) == {"example.com/en/": "en", "example.com/en": "example", "*/": ""}
+    assert dict(index.select("rule", "token").collect()) == {
+        "example.com/en/": "en", "example.com/en": "example", "*/": ""
+    }
 
 
 def test_either_table_may_be_empty_but_a_rule_may_not_be_malformed(table):
