@@ -106,6 +106,12 @@ def bootstrap(rows: DataFrame, n_rows: int, params: ForestParams) -> DataFrame:
     )
 
 
+def tree_draws(seed: int, number: int, n_features: int) -> tuple[int, np.ndarray]:
+    """The seed of one tree's nodes, and the hands of features that they draw from."""
+    random = np.random.default_rng([seed, number])
+    return random.integers(2**63), deal_features(random, n_features)
+
+
 def grow_groves(
     rows: DataFrame, fits: Sequence[Fit], classes: list[list[int]], n_rows: int, params: ForestParams
 ) -> DataFrame:
@@ -122,8 +128,7 @@ def grow_groves(
         for fit_no, fit in enumerate(shared.value):
             drawn = sample.filter(sample["fold"].to_numpy() != fit.held_out)
             outcomes = class_of[np.arange(len(classes)), to_digits(drawn["label_values"], len(classes))]
-            random = np.random.default_rng([params.seed, number])
-            seed, hands = random.integers(2**63), deal_features(random, fit.n_features)
+            seed, hands = tree_draws(params.seed, number, fit.n_features)
             draws = drawn["draws"].to_numpy()
             grove = grow(fit.vectors(drawn), outcomes, draws, hands, seed, params.max_depth, min_split)
             yield grove_to_batch(number, grove).append_column("fit", pa.array([fit_no], pa.int32()))

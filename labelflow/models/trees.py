@@ -115,31 +115,90 @@ def deal_features(random: np.random.Generator, n_features: int) -> np.ndarray:
     return random.permutation(n_features) % (n_features // math.isqrt(n_features))
 
 
+def _child_states(state: np.ndarray, level: int) -> np.ndarray:
+    """Folding the high bits down keeps the children of one node from drawing alike."""
+    state = state + np.uint64(level)
+    for _ in range(3):
+        state = (state ^ state >> 32) * _FACTOR + _INCREMENT
+    return state
+
+
+def _hands_drawn(state: np.ndarray, level: int, n_hands: int) -> np.ndarray:
+    """Each node goes through the hands from a start and by a stride of its own, so it repeats none early."""
+    strides, number = np.flatnonzero(np.gcd(np.arange(n_hands), n_hands) == 1), (state >> 33).astype(np.intp)
+    return (number + level * strides[number // n_hands % len(strides)]) % n_hands
+
+
+def _sorted_pairs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The upper and the lower 32 bits of ``keys``, in order."""
+    keys = np.sort(keys)
+    return keys >> 32, keys & (1 << 32) - 1
+
+
 class _Sample:
-    """The non-zero weights of a bootstrap sample, with a chain of them for each row and hand of features."""
+    """The non-zero weights of a bootstrap sample by feature, with a chain of them for each row and hand."""
 
     def __init__(self, vectors: SparseRows, hands: np.ndarray):
         self.row, self.feature, self.weight = vectors.by_feature()
+        self._n_rows, self._bounds = vectors.n_rows, self.feature.searchsorted(np.arange(len(hands) + 1))
         slot = hands[self.feature] * vectors.n_rows + self.row
-        order = np.argsort(slot)
-        heads, _ = runs(slot[order])
-        # One more hand, for closed nodes, is empty.
-        self._first = np.full((hands.max() + 1) * vectors.n_rows + 1, -1, np.int32)
+        slot, order = _sorted_pairs(slot << 32 | np.arange(len(slot)))
+        heads, _ = runs(slot)
+        self._first = np.full((hands.max() + 1) * vectors.n_rows, -1, np.int32)
         self._next = np.empty(len(order), np.int32)
-        self._first[slot[order[heads]]] = order[heads]
+        self._first[slot[heads]] = order[heads]
         self._next[order[:-1]], self._next[order[heads - 1]] = order[1:], -1
 
-    def entries(self, position: np.ndarray, hand_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Sorted pairs of a node and an entry that one of its rows has in its hand."""
-        n_rows, bits = position.shape[1], len(self.row).bit_length()
-        entry = _at(self._first, _at(hand_of * n_rows, position) + np.arange(n_rows))
-        node, keys = position, [np.empty(0, np.intp)]
+    def of_features(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Sorted pairs of a place in ``features`` and an entry of that feature."""
+        starts, stops = self._bounds[features], self._bounds[features + 1]
+        return np.repeat(np.arange(len(features)), stops - starts), ranges(starts, stops)
+
+    def of_rows(self, node: np.ndarray, row: np.ndarray, hand: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Sorted pairs of a ``node`` and an entry that its ``row`` has in its ``hand``."""
+        entry, keys = _at(self._first, hand * self._n_rows + row), [np.empty(0, np.intp)]
         while len(held := np.flatnonzero(entry >= 0)):
             node, entry = _at(node, held), _at(entry, held)
-            keys.append(node << bits | entry)
+            keys.append(node << 32 | entry)
             entry = _at(self._next, entry)
-        keys = np.sort(np.concatenate(keys).astype(np.min_scalar_type(-len(hand_of) << bits))).astype(np.intp)
-        return keys >> bits, keys & (1 << bits) - 1
+        return _sorted_pairs(np.concatenate(keys))
+
+
+class _Roots:
+    """The draws that are still in each label's root, with a column for every class that the label has.
+
+    Roots keep most rows and all try the same features, so one running sum serves every label.
+    """
+
+    def __init__(self, classes: np.ndarray, draws: np.ndarray, totals: np.ndarray):
+        self._class, self._label = totals.nonzero()
+        self._column = np.cumsum(totals > 0).reshape(totals.shape) - 1
+        self._sum_by_label = (np.arange(classes.shape[1])[:, None] == self._label).astype(np.float32)
+        # No sum can overflow this type, so neighbouring columns are added as one 64-bit word.
+        self._draws = np.zeros((len(draws), math.ceil(len(self._label) / 8) * 8), np.min_scalar_type(draws.sum()))
+        self._draws[:, : len(self._label)] = (classes[:, self._label] == self._class) * draws[:, None]
+
+    def remove(self, label: np.ndarray, row: np.ndarray, outcome: np.ndarray) -> None:
+        self._draws[row, self._column[outcome, label]] = 0
+
+    def best_features(self, sample: _Sample, features: np.ndarray, totals: np.ndarray) -> np.ndarray:
+        """For each label, which of ``features`` cuts its root best; none if the sample lacks them all."""
+        place, entry = sample.of_features(features)
+        if not len(entry):
+            return features[:0]
+        weight, (starts, lengths) = sample.weight[entry], runs(place)
+        words = self._draws.view(np.uint64).take(sample.row[entry], axis=0)
+        sums = words.cumsum(0)
+        sums -= (sums[starts] - words[starts]).repeat(lengths, axis=0)
+        moved = sums.view(self._draws.dtype).T[: len(self._label)].astype(np.float32, order="C")
+        counts = totals[self._class, self._label, None].astype(np.float32)
+        n_moved, sizes = self._sum_by_label @ moved, self._sum_by_label @ counts
+        # The fall in Gini impurity is proportional to the squared surplus of each class over its share.
+        moved -= n_moved.take(self._label, axis=0) * (counts / sizes[self._label])
+        balance = (sizes - n_moved) * n_moved
+        gain = self._sum_by_label @ np.square(moved, out=moved) / np.maximum(balance, 1)
+        gain[balance == 0] = gain[:, np.flatnonzero((weight[1:] == weight[:-1]) & (place[1:] == place[:-1]))] = -1
+        return features[place[gain.argmax(1)]]
 
 
 def grow(
@@ -154,17 +213,24 @@ def grow(
     """Grow a tree for each column of ``classes``, from rows that were drawn ``draws`` times.
 
     At each level, every node draws one of the ``hands`` of features for itself. Its draws depend only
-    on the ``seed`` and on its path, and not on other nodes or labels.
+    on the ``seed`` and on its path, so a label gets the tree that it would get alone.
     """
-    sample, classes, (n_rows, n_labels) = _Sample(vectors, hands), classes.T.copy(), classes.shape
-    label, state = np.arange(n_labels), np.random.default_rng(seed).integers(0, 2**64, n_labels, np.uint64)
-    totals = np.stack([(classes == value) @ draws.astype(float) for value in range(classes.max(initial=0) + 1)])
-    position, n_hands = np.repeat(label[:, None], n_rows, axis=1), hands.max() + 1
+    sample, (n_rows, n_labels) = _Sample(vectors, hands), classes.shape
+    totals = np.stack([draws.astype(float) @ (classes == value) for value in range(classes.max(initial=0) + 1)])
+    roots, classes, label = _Roots(classes, draws, totals), classes.T.copy(), np.arange(n_labels)
+    state = np.random.default_rng(seed).integers(0, 2**64, 1, np.uint64).repeat(n_labels)
+    # A cell is a label and a row. Those in ``branched`` have left their root for a node that may yet split.
+    position, branched = label.repeat(n_rows), label[:0]
     levels = [(label, label * 0, label * 0, np.full(n_labels, np.inf, np.float32))]
     for level in range(1, max_depth + 1):
-        sizes, state = totals.sum(0), state * _FACTOR + _INCREMENT
+        sizes, hand = totals.sum(0), _hands_drawn(state, level, hands.max() + 1)
         is_open = (totals.max(0) < sizes) & (sizes >= min_split)
-        node, entry = sample.entries(position, np.where(is_open, (state >> 33).astype(np.intp) % n_hands, n_hands))
+        root, root_entry = sample.of_features(roots.best_features(sample, np.flatnonzero(hands == hand[0]), totals))
+        is_held = is_open[root] & (_at(position, root * n_rows + _at(sample.row, root_entry)) == root)
+        branched = branched[_at(is_open, _at(position, branched))]
+        node = _at(position, branched)
+        node, entry = sample.of_rows(node, branched - _at(label * n_rows, node), _at(hand, node))
+        node, entry = np.append(root[is_held], node), np.append(root_entry[is_held], entry)
         if not len(node):
             continue
         row, feature, weight = _at(sample.row, entry), _at(sample.feature, entry), _at(sample.weight, entry)
@@ -176,8 +242,13 @@ def grow(
         lighter = weight[after] * ((after > last) & (node[after] == split) & (feature[after] == feature[last]))
         threshold = np.maximum((weight[last] + lighter) / 2, np.nextafter(lighter, np.float32(np.inf)))
         levels.append((split, np.full(len(split), level), feature[last], threshold))
-        position.put(cell[ranges(first, last + 1)], np.repeat(len(label) + np.arange(len(split)), last + 1 - first))
+
+        passing = ranges(first, last + 1)
+        position.put(cell[passing], np.repeat(len(label) + np.arange(len(split)), last + 1 - first))
+        leaving = passing[node[passing] < n_labels]
+        roots.remove(node[leaving], row[leaving], _at(classes, cell[leaving]))
         totals[:, split] -= moved
-        totals = np.hstack([totals, moved])
-        label, state = np.append(label, label[split]), np.append(state, state[split] >> 1)
+        totals, branched = np.hstack([totals, moved]), np.append(branched, cell[leaving])
+        label = np.append(label, label[split])
+        state = np.append(state, _child_states(state[split], level))
     return Grove(*map(np.concatenate, zip(*levels, strict=True)), totals.T)

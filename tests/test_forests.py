@@ -10,7 +10,7 @@ from labelflow.models import forests as forests_module
 from labelflow.models import trees
 from labelflow.models.arrays import SparseRows, from_digits
 from labelflow.models.forests import Jury, Variant, groves_of, rows_to_split
-from labelflow.models.growth import ForestParams, bootstrap, fit_forests
+from labelflow.models.growth import ForestParams, bootstrap, fit_forests, tree_draws
 from tests.support import bag, column, final_plan
 
 N_FEATURES = 30
@@ -51,16 +51,20 @@ def gini_mass(counts):
     return counts.total() - Fraction(sum(n * n for n in counts.values()), counts.total())
 
 
-@pytest.mark.parametrize("seed", range(6))
+@pytest.mark.parametrize("seed", range(24))
 def test_each_split_is_the_best_of_its_hand_that_brute_force_finds(seed):
     rng = np.random.default_rng(seed)
     dense = (rng.integers(1, 3 + 4 * seed, (80, 9)) * (rng.random((80, 9)) < 0.4)).astype(np.float32)
-    classes, draws = rng.integers(0, [2, 3, 1], (80, 3)).astype(np.uint8), rng.integers(1, 4, 80)
+    classes = rng.integers(0, [2, 3, 1], (80, 3)).astype(np.uint8)
+    draws = rng.integers(1, [4, 40, 4000][seed % 3], 80)
     hands = trees.deal_features(rng, 9) if seed % 2 else np.zeros(9, int)
     grove = trees.grow(SparseRows(80, *dense.nonzero(), dense[dense > 0]), classes, draws, hands, seed, 40, 2)
 
     def tally(rows, label):
-        return Counter(classes[row, label] for row in rows for _ in range(draws[row]))
+        counts = Counter()
+        for row in rows:
+            counts[classes[row, label]] += int(draws[row])
+        return counts
 
     members = {label: (np.arange(80), label) for label in range(3)}
     for node in range(3, len(grove.parent)):
@@ -97,8 +101,32 @@ def test_draws_form_independent_bootstrap_samples_of_bounded_size(spark):
 
 def test_each_node_draws_its_own_square_root_of_the_features(forests):
     assert set(np.bincount(trees.deal_features(np.random.default_rng(0), 5001))) == {70, 71}
-    _, grove = next(groves_of(forests.table.toArrow()))
-    assert len(set(grove.feature[grove.level == 8])) > 2 * math.sqrt(N_FEATURES)
+    for number, grove in groves_of(forests.table.toArrow()):
+        _, hands = tree_draws(ForestParams.seed, number, N_FEATURES)
+        assert max(len(set(hands[grove.feature[grove.level == level]])) for level in set(grove.level)) > 2
+
+
+def test_nodes_of_one_level_draw_the_same_hand_only_by_chance():
+    n_alike = n_pairs = 0
+    for seed in range(300):
+        rng = np.random.default_rng(seed)
+        dense, hands = rng.random((300, 30)) * (rng.random((300, 30)) < 0.1), trees.deal_features(rng, 30)
+        classes, draws = rng.integers(0, 5, (300, 1), np.uint8), np.ones(300, np.int8)
+        grove = trees.grow(SparseRows(300, *dense.nonzero(), dense[dense > 0]), classes, draws, hands, seed, 8, 2)
+        per_hand = np.bincount(hands[grove.feature[grove.level == 8]])
+        n_alike += sum(math.comb(n, 2) for n in per_hand)
+        n_pairs += math.comb(per_hand.sum(), 2)
+    assert n_alike / n_pairs == pytest.approx(1 / 6, abs=0.02)
+
+
+@pytest.mark.parametrize("n_hands", [1, 2, 12, 13])
+def test_a_root_tries_every_hand_before_any_comes_again(n_hands):
+    telling = np.arange(n_hands)
+    vectors = SparseRows(2 * n_hands, telling, telling, np.ones(n_hands))
+    classes, draws = np.repeat([[1], [0]], n_hands, axis=0).astype(np.uint8), np.ones(2 * n_hands, np.int8)
+    for seed in range(10):
+        grove = trees.grow(vectors, classes, draws, telling, seed, n_hands, 2)
+        assert sorted(grove.feature[1:]) == telling.tolist()
 
 
 def test_forests_learn_presence_and_weight(forests, unseen):
@@ -123,11 +151,16 @@ def test_neither_partitioning_nor_row_order_changes_the_trees(train):
     assert bag(fit_forests(shuffled, N_FEATURES, SMALL).table) == bag(fit_forests(train, N_FEATURES, SMALL).table)
 
 
-def test_a_label_gets_the_same_forest_alone_as_among_others(forests, train, unseen):
-    first_label = train.selectExpr("* EXCEPT (label_values)", "left(label_values, 1) AS label_values")
-    alone = fit_forests(first_label, N_FEATURES, ForestParams(n_trees=30))
-    answer = ["id", "left(predicted, 1)", "round(probabilities[0], 4)"]
-    assert bag(alone.predict(unseen).selectExpr(answer)) == bag(forests.predict(unseen).selectExpr(answer))
+@pytest.mark.parametrize("label", [0, 1])
+def test_a_label_gets_the_same_forest_alone_as_among_others(forests, train, unseen, label):
+    one_label = train.selectExpr("* EXCEPT (label_values)", f"substr(label_values, {label + 1}, 1) AS label_values")
+    alone = fit_forests(one_label, N_FEATURES, ForestParams(n_trees=30))
+
+    def answers(model, at):
+        columns = ["id", f"substr(predicted, {at + 1}, 1) AS digit", f"round(probabilities[{at}], 4) AS share"]
+        return bag(model.predict(unseen).selectExpr(columns))
+
+    assert answers(alone, 0) == answers(forests, label)
 
 
 def test_forests_that_cannot_be_broadcast_are_reported(forests, unseen, monkeypatch):
