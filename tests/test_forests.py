@@ -11,6 +11,7 @@ from labelflow.models import trees
 from labelflow.models.arrays import SparseRows, from_digits
 from labelflow.models.forests import Jury, Variant, groves_of, rows_to_split
 from labelflow.models.growth import ForestParams, bootstrap, fit_forests, tree_draws
+from labelflow.models.routing import Router
 from tests.support import bag, column, final_plan
 
 N_FEATURES = 30
@@ -184,3 +185,15 @@ def test_one_featureless_row_is_enough_and_none_is_not(table, unseen):
     assert set(column(lone.predict(unseen), "predicted")) == {"27"}
     with pytest.raises(ValueError, match="no labelled rows"):
         fit_forests(table(VECTORS, []), 1)
+
+
+@pytest.mark.parametrize("max_rows, max_entries", [(1024, 10**6), (65, 10**6), (64, 5)])
+def test_rows_routed_as_sets_of_bits_end_where_they_do_one_by_one(forests, max_rows, max_entries):
+    groves, rng = [grove for _, grove in groves_of(forests.table.toArrow())][:5], np.random.default_rng(3)
+    dense = (rng.random((300, N_FEATURES)) * (rng.random((300, N_FEATURES)) < 0.15)).astype(np.float32)
+    on_threshold = np.flatnonzero(groves[0].level > 0)[:100]
+    dense[np.arange(len(on_threshold)), groves[0].feature[on_threshold]] = groves[0].threshold[on_threshold]
+    dense[-3:] = 0
+    router, vectors = Router(groves, N_FEATURES), SparseRows(300, *dense.nonzero(), dense[dense > 0])
+    found = [list(router.locate(block)) for _, block in vectors.blocks(max_rows, max_entries)]
+    assert np.array_equal(np.concatenate(found, axis=2), [grove.locate(dense.T.copy()) for grove in groves])
