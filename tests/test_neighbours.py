@@ -1,10 +1,13 @@
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from labelflow.models import neighbours
 from labelflow.models.buckets import Buckets
+from labelflow.models.distances import nearest_in_tile
 from labelflow.models.neighbours import NeighbourSearch
 from labelflow.models.tuning import BLOCK_WEIGHT_CHOICES, VOTE_GRID
 from labelflow.operators.features import with_tfidf
@@ -175,3 +178,25 @@ def test_the_saved_neighbour_model_answers_as_exact_neighbours_do(spark, odd_dir
     asked = with_tfidf(data.lexicon.analyse(data.requests()), vocabulary, use_idf).orderBy("request_id").collect()
     assert [row.request_id for row in answers] == [row.request_id for row in asked]
     assert np.mean([row.predicted == exact for row, exact in zip(answers, exact_votes(asked, voters))]) >= 0.9
+
+
+def test_rare_terms_count_in_distances_without_dense_columns():
+    rng, n_rows, n_terms = np.random.default_rng(0), 256, 20_000
+    terms = [[0, *(1 + np.sort(rng.choice(n_terms - 1, 100, replace=False)))] for _ in range(2 * n_rows)]
+    weights = rng.uniform(0.1, 1, np.shape(terms))
+    weights /= np.linalg.norm(weights, axis=1, keepdims=True)
+    columns = {"feature_nos": terms, "weights": weights.tolist(), "starting_verb": [False] * len(terms)}
+    rows = pa.table({**columns, "buckets": [[0]] * len(terms)})
+    keys = pa.array(range(n_rows))
+    queries, candidates = rows[:n_rows].append_column("query", keys), rows[n_rows:].append_column("candidate", keys)
+    tracemalloc.start()
+    found = nearest_in_tile(queries, candidates, 3, [(1, 0.5)])
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 10 << 20
+
+    dense = np.zeros((len(terms), n_terms))
+    np.put_along_axis(dense, np.array(terms), weights, axis=1)
+    true = 2 - 2 * dense[:n_rows] @ dense[n_rows:].T
+    assert found["candidate"].to_pylist() == np.argsort(true)[:, :3].ravel().tolist()
+    assert found["sq_distance"].to_numpy() == pytest.approx(np.sort(true)[:, :3].ravel(), abs=1e-9)
