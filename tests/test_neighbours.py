@@ -9,6 +9,7 @@ from labelflow.models import neighbours
 from labelflow.models.buckets import Buckets
 from labelflow.models.distances import nearest_in_tile
 from labelflow.models.neighbours import NeighbourSearch
+from labelflow.models.packing import pack_weights
 from labelflow.models.tuning import BLOCK_WEIGHT_CHOICES, VOTE_GRID
 from labelflow.operators.features import with_tfidf
 from labelflow.operators.splits import with_fold
@@ -200,3 +201,23 @@ def test_rare_terms_count_in_distances_without_dense_columns():
     true = 2 - 2 * dense[:n_rows] @ dense[n_rows:].T
     assert found["candidate"].to_pylist() == np.argsort(true)[:, :3].ravel().tolist()
     assert found["sq_distance"].to_numpy() == pytest.approx(np.sort(true)[:, :3].ravel(), abs=1e-9)
+
+
+def test_counts_travel_in_place_of_weights_and_give_the_same_neighbours(table):
+    rng, rows = np.random.default_rng(0), random_vectors(30, 3)
+    idf = rng.uniform(1, 9, 40)
+    for key in range(30, 130):
+        terms = np.sort(rng.choice(40, 4, replace=False))
+        weights = idf[terms] * [1, *rng.integers(1, 4, 2), 300 if key < 40 else 1]
+        rows.append((key, terms.tolist(), (weights / np.linalg.norm(weights)).tolist(), False))
+    queries, candidates = (table(f"{side} int, {VECTOR_SCHEMA}", rows) for side in ("query", "candidate"))
+    assert column(pack_weights(candidates, idf.tolist()).where("candidate >= 40"), "weights") == [None] * 90
+    found = NeighbourSearch(candidates, 3, idf=idf.tolist()).approximate(queries)
+    assert bag(found) == bag(NeighbourSearch(candidates, 3).exact(queries))
+
+
+def test_buckets_grow_before_most_terms_are_divided(table):
+    candidates = table(f"candidate int, {VECTOR_SCHEMA}", [(key, [key % 4], [1.0], False) for key in range(120)])
+    buckets = Buckets(candidates, 8, bucket_rows=10, k=5, max_bucket_rows=80)
+    assert buckets.bucket_rows == 40
+    assert list(Counter(sum(column(buckets.file(candidates), "buckets"), [])).values()) == [30] * 4
