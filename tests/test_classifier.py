@@ -9,7 +9,7 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from labelflow.models import stages
 from labelflow.models.classifier import MessageModel, ModelParams
 from labelflow.models.tuning import EXTENDED_GRID, cross_validate, parameter_grid
-from labelflow.operators import splits
+from labelflow.operators import features, splits
 from labelflow.operators.features import BlockWeights, with_features
 from labelflow.operators.vocabulary import VocabularyRule, fit_vocabulary
 from labelflow.plans.dataset import Dataset
@@ -141,3 +141,11 @@ def test_forests_are_as_accurate_as_those_of_mllib(spark, sample_dir):
     forest = RandomForestClassifier(numTrees=30, maxDepth=30, featureSubsetStrategy="sqrt", seed=1)
     theirs = Pipeline(stages=[stages.TfidfFeaturizer(maxTerms=500), stages.PerLabelClassifier(forest)])
     assert exact_share(ours.predict_documents(test)) > exact_share(theirs.fit(train).transform(test)) - 0.04
+
+
+def test_tuning_the_vote_looks_terms_up_once_for_all_folds_and_candidates(split, monkeypatch):
+    lookups, known_terms = [], features._known_terms
+    monkeypatch.setattr(features, "_known_terms", lambda terms: lookups.append(terms) or known_terms(terms))
+    search = cross_validate(split[0], [replace(QUICK, classifier="neighbours", max_df_pct=50)], n_folds=2)
+    assert len(lookups) == 1
+    assert search.ranking().first().mean_score > 0.9
