@@ -221,3 +221,12 @@ def test_buckets_grow_before_most_terms_are_divided(table):
     buckets = Buckets(candidates, 8, bucket_rows=10, k=5, max_bucket_rows=80)
     assert buckets.bucket_rows == 40
     assert list(Counter(sum(column(buckets.file(candidates), "buckets"), [])).values()) == [30] * 4
+
+
+@pytest.mark.parametrize("n_candidates", [50_000, 150_000])
+def test_the_tiles_of_a_few_queries_do_not_grow_with_the_candidates(spark, sides, n_candidates):
+    rows = spark.range(-100, n_candidates).selectExpr(
+        "if(id < 0, id, NULL) AS query", "if(id < 0, NULL, id) AS candidate", "0 AS shard"
+    )
+    tiled = NeighbourSearch(sides[1], 4, n_tasks=1)._tiled(rows)
+    assert max(column(tiled.groupBy("tile").count(), "count")) < 21_000
