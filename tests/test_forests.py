@@ -11,6 +11,7 @@ from labelflow.models import trees
 from labelflow.models.arrays import SparseRows, from_digits
 from labelflow.models.forests import Jury, Variant, groves_of, rows_to_split
 from labelflow.models.growth import ForestParams, bootstrap, fit_forests, tree_draws
+from labelflow.models.level_forest import fit_level_forest
 from labelflow.models.routing import Router
 from tests.support import bag, column, final_plan
 
@@ -197,3 +198,25 @@ def test_rows_routed_as_sets_of_bits_end_where_they_do_one_by_one(forests, max_r
     router, vectors = Router(groves, N_FEATURES), SparseRows(300, *dense.nonzero(), dense[dense > 0])
     found = [list(router.locate(block)) for _, block in vectors.blocks(max_rows, max_entries)]
     assert np.array_equal(np.concatenate(found, axis=2), [grove.locate(dense.T.copy()) for grove in groves])
+
+
+def with_truth(rows, label):
+    return rows.selectExpr("*", f"int(substr(label_values, {label + 1}, 1)) AS truth")
+
+
+def test_a_forest_grown_by_levels_learns_from_sparse_rows_wherever_they_lie(train, unseen):
+    fitted, refitted = (
+        fit_level_forest(with_truth(rows, 1), N_FEATURES, n_trees=60, max_depth=8, seed=1)
+        for rows in (train.coalesce(1), train.repartition(3))
+    )
+    rows = fitted.predict(with_truth(unseen, 1)).collect()
+    assert np.mean([row.prediction == row.truth for row in rows]) > 0.95
+    assert all(0.5 <= row.probability <= 1 for row in rows)
+    assert bag(refitted.predict(with_truth(unseen, 1))) == bag(rows)
+
+
+def test_a_forest_grown_by_levels_needs_one_row_and_no_feature(table, unseen):
+    lone = fit_level_forest(with_truth(table(VECTORS, [(1, "", "2", [], [])]), 0), N_FEATURES, 5, 30, 1)
+    assert set(bag(lone.predict(unseen).select("prediction", "probability"))) == {(2, 1)}
+    with pytest.raises(ValueError, match="no labelled rows"):
+        fit_level_forest(with_truth(table(VECTORS, []), 0), N_FEATURES, 5, 30, 1)
