@@ -110,3 +110,10 @@ def test_only_a_table_of_few_files_is_spread(spark, tmp_path):
     assert "Exchange" not in final_plan(spread(spark.read.parquet(f"{tmp_path}/many")))
     spread_out = spread(spark.read.parquet(f"{tmp_path}/few files"))
     assert spread_out.selectExpr("spark_partition_id()").distinct().count() == slots
+
+
+def test_a_large_partition_is_exported_as_files_of_bounded_size(spark, tmp_path):
+    write_csv(spark.range(0, 250_000, 1, 1), f"{tmp_path}/export")
+    n_records = [len(path.read_text().splitlines()) - 1 for path in tmp_path.glob("export/*.csv")]
+    assert sorted(n_records) == [50_000, 100_000, 100_000]
+    assert read_csv(spark, f"{tmp_path}/export", "id bigint").distinct().count() == 250_000
