@@ -71,3 +71,12 @@ def test_top_per_group_equals_sorting_each_group(table):
     rows = [("big", value) for value in values] + [("small", 5)]
     top = skew.top_per_group(table("kind string, value int", rows), ["kind"], [F.desc("value")], 7)
     assert bag(top) == bag([("big", value) for value in sorted(values)[-7:]] + [("small", 5)])
+
+
+def test_unwanted_rows_are_sifted_out_before_a_shuffle(spark, monkeypatch):
+    shuffled, join = [], skew.salted_join
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 10)
+    monkeypatch.setattr(skew, "salted_join", lambda *call: shuffled.append(call[0].count()) or join(*call))
+    kept = skew.having_keys(spark.range(50_000), spark.range(0, 50_000, 50).selectExpr("int(id) AS id"), "id")
+    assert sorted(column(kept, "id")) == list(range(0, 50_000, 50))
+    assert shuffled[0] < 3000
