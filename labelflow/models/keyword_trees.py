@@ -1,14 +1,18 @@
 """One small, deterministic tree per label that asks only whether a message holds a term."""
 
+import math
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labelflow.functions.columns import array_literal
-from labelflow.functions.labels import value_array
+from labelflow.models.arrays import SparseRows, ranges, tallies, to_digits
 from labelflow.operators.features import with_term_counts
+from labelflow.operators.labels import one_row_per_label
 from labelflow.operators.vocabulary import Vocabulary
 from labelflow.sources.storage import checkpoint
 from labelflow.sources.tables import small_table
@@ -18,6 +22,8 @@ NODE_SCHEMA = (
 )
 # Bounds the nodes, which return to the application; a deeper tree would not be readable anyway.
 DEEPEST = 10
+# Rows are handled in blocks of at most this many cells of rows x features, and this many terms.
+BLOCK_CELLS, BLOCK_ENTRIES = 1 << 22, 1 << 16
 
 
 def grow_keyword_trees(documents: DataFrame, vocabulary: Vocabulary, max_depth: int = 5) -> DataFrame:
@@ -28,19 +34,16 @@ def grow_keyword_trees(documents: DataFrame, vocabulary: Vocabulary, max_depth:
     """
     if not 0 <= max_depth <= DEEPEST:
         raise ValueError(f"max_depth must be from 0 to {DEEPEST}")
-    # A row's state for a label is ten times its node plus its value, or 0 once it is in a leaf.
-    at_root = F.transform(value_array("label_values"), lambda value: 10 + value).alias("states")
-    rows = checkpoint(with_term_counts(documents, vocabulary).select("feature_nos", at_root))
-    roots = rows.selectExpr("posexplode(states)").groupBy("pos", "col").count().collect()
-    values = sorted({state % 10 for _, state, _ in roots})
+    rows = checkpoint(with_term_counts(documents, vocabulary).select("feature_nos", "label_values"))
+    per_label = one_row_per_label(rows.groupBy("label_values").count())
+    roots = per_label.groupBy("label_no", "label_value").sum("count").collect()
+    values = sorted({value for _, value, _ in roots})
     trees = [_Tree() for _ in {label_no for label_no, _, _ in roots}]
-    for label_no, state, n in roots:
-        trees[label_no].counts[1][state % 10] = n
+    for label_no, value, n in roots:
+        trees[label_no].counts[1][value] = n
 
     for depth in range(max_depth if trees else 0):
-        if depth:
-            rows = checkpoint(_descend(rows, trees, depth))
-        counts = _count_terms(rows, [tree.commonest_state(depth) for tree in trees])
+        counts = _count_terms(rows, trees, depth, len(vocabulary))
         for label_no, node_no, (feature_no, *held) in _best_splits(counts, values).collect():
             trees[label_no].split(node_no, feature_no, Counter(dict(zip(values, held))))
 
@@ -73,22 +76,42 @@ class _Tree:
         ]
 
 
-def _count_terms(rows: DataFrame, usual_states: Sequence[int]) -> DataFrame:
+def _count_terms(rows: DataFrame, trees: Sequence[_Tree], depth: int, n_terms: int) -> DataFrame:
     """Parts ``n`` that add up to the rows per label, state and feature; all rows hold feature -1.
 
     Most rows are in a label's usual state. They are not counted per label, but found as all the
-    holders of a feature less those in the other states.
+    holders of a feature, counted as label -1, less those in the other states.
     """
-    unusual = "transform(states, (state, no) -> if(state = usual[no], NULL, (no, state)))"
-    parts = """if(no IS NULL, transform(usual, (state, no) -> (no, state, n)),
+    usual_states = [tree.commonest_state(depth) for tree in trees]
+    tests = np.array([[tree.features.get(node, -1) for node in range(2**depth)] for tree in trees])
+    n_states, n_features = 20 << depth, n_terms + 1
+
+    def keys_of(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for batch in batches:
+            values = to_digits(batch["label_values"], len(tests))
+            vectors = SparseRows.of(batch["feature_nos"], batch["feature_nos"])
+            for span, block in vectors.blocks(math.ceil(BLOCK_CELLS / n_features), BLOCK_ENTRIES):
+                states = _states(block, values[span], tests, depth, n_features)
+                row, label = np.nonzero(states != usual_states)
+                bounds = block.row.searchsorted(np.arange(block.n_rows + 1))
+                groups = ((label + 1) * n_states + states[row, label]) * n_features + 1
+                yield block.feature + 1
+                yield groups.repeat(np.diff(bounds)[row]) + block.feature.take(ranges(bounds[row], bounds[row + 1]))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, n in tallies(keys_of(batches)):
+            label, state, feature = np.unravel_index(keys, (len(tests) + 1, n_states, n_features))
+            yield pa.record_batch([label - 1, state, feature - 1, n], ["no", "state", "feature_no", "n"])
+
+    parts = """if(no < 0, transform(usual, (state, no) -> (no, state, n)),
                   array((no, state, n), (no, usual[no] AS state, -n AS n)))"""
     usual = array_literal(usual_states, "int")
     return (
-        rows.withColumn("usual", usual)
-        .selectExpr("feature_nos", f"inline(array_append(array_compact({unusual}), NULL))")
-        .selectExpr("no", "state", "explode(feature_nos || array(-1)) AS feature_no")
+        rows.selectExpr("feature_nos || array(-1) AS feature_nos", "label_values")
+        .mapInArrow(count, "no bigint, state bigint, feature_no bigint, n bigint")
+        .selectExpr("int(no) AS no", "int(state) AS state", "int(feature_no) AS feature_no", "n")
         .groupBy("no", "state", "feature_no")
-        .agg(F.expr("count(*) AS n"))
+        .agg(F.expr("sum(n) AS n"))
         .withColumn("usual", usual)
         .selectExpr("feature_no", f"inline({parts}) AS (label_no, state, n)")
         .where("state > 0")
@@ -132,11 +155,12 @@ def _best_splits(counts: DataFrame, values: Sequence[int]) -> DataFrame:
     )
 
 
-def _descend(rows: DataFrame, trees: Sequence[_Tree], depth: int) -> DataFrame:
-    """Move each row to its node at ``depth``, per label."""
-    tests = [[tree.features.get(node) for node in range(2**depth)] for tree in trees]
-    child = "2 * int(state / 10) + int(array_contains(feature_nos, test[int(state / 10)]))"
-    return rows.withColumn("tests", array_literal(tests, "array<int>")).selectExpr(
-        "feature_nos",
-        f"zip_with(states, tests, (state, test) -> nvl(10 * ({child}) + state % 10, 0)) AS states",
-    )
+def _states(block: SparseRows, values: np.ndarray, tests: np.ndarray, depth: int, n_features: int) -> np.ndarray:
+    """As rows x labels: ten times a row's node at ``depth`` plus its value, or 0 once it is in a leaf."""
+    holds = np.zeros((block.n_rows, n_features), bool)
+    holds[block.row, block.feature] = True
+    (row, label), node = np.indices(values.shape, sparse=True), np.ones(values.shape, np.intp)
+    for _ in range(depth):
+        feature = tests[label, node]
+        node = (2 * node + holds[row, feature]) * (feature >= 0)
+    return (10 * node + values) * (node > 0)

@@ -6,7 +6,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 
-from labelflow.models import stages
+from labelflow.models import keyword_trees, stages
 from labelflow.models.classifier import MessageModel, ModelParams
 from labelflow.models.tuning import EXTENDED_GRID, cross_validate, parameter_grid
 from labelflow.operators import features, splits
@@ -149,3 +149,11 @@ def test_tuning_the_vote_looks_terms_up_once_for_all_folds_and_candidates(split,
     search = cross_validate(split[0], [replace(QUICK, classifier="neighbours", max_df_pct=50)], n_folds=2)
     assert len(lookups) == 1
     assert search.ranking().first().mean_score > 0.9
+
+
+def test_keyword_trees_store_their_rows_once_for_all_levels(split, monkeypatch):
+    stored = []
+    monkeypatch.setattr(keyword_trees, "checkpoint", lambda rows: stored.append(rows) or checkpoint(rows))
+    nodes = keyword_trees.grow_keyword_trees(split[0], fit_vocabulary(split[0], QUICK.rule), max_depth=3)
+    assert bag(nodes.dropna().select("label_no", "term")) == bag([(0, "water"), (1, "storm"), (1, "quake")])
+    assert len(stored) == 1
