@@ -7,9 +7,10 @@ import pytest
 
 from labelflow.models.tagger import Tagger, usable_sentences
 from labelflow.operators.lexicon import VERB_TAGS
+from labelflow.operators.lookup import Lookup
 from labelflow.plans import language
 from labelflow.plans.dataset import Dataset
-from tests.support import bag
+from tests.support import bag, column
 
 STARTS_WITH_VERB = {
     "Help is coming soon.": False,
@@ -89,3 +90,10 @@ def test_every_message_gets_a_contextual_flag(spark, odd_dir):
 def test_a_tagger_that_has_seen_nothing_flags_nothing(table):
     untrained = Tagger.fit(table("tagged_sentences", []), table("word_tags", []))
     assert untrained.with_starting_verb(table("message string", [["Send it"]])).first().starting_verb is False
+
+
+def test_words_that_the_head_settles_are_not_taken_apart_for_the_join(tagger, table, monkeypatch):
+    asked, with_tail = [], Lookup.with_tail
+    monkeypatch.setattr(Lookup, "with_tail", lambda *call: asked.extend(column(*call[1:])) or with_tail(*call))
+    tagger.with_tags(table("sentences array<array<string>>", [[[["the", "water", "qx"]]]]), "sentences", "tags")
+    assert asked == [["-", "-x", "-qx", "=qx"]]
