@@ -9,9 +9,12 @@ from labelflow.operators import features, splits
 from labelflow.operators.vocabulary import (
     Vocabulary,
     VocabularyRule,
+    count_occurrences,
     fit_fold_vocabularies,
     fit_vocabulary,
     fold_sizes,
+    term_occurrences,
+    term_statistics,
 )
 from labelflow.plans.dataset import Dataset
 from tests.support import bag, column, final_plan
@@ -99,3 +102,12 @@ def test_the_split_is_complete_and_depends_on_the_id_alone(spark):
     assert len(train) + len(test) == 2000 and not set(train) & set(test)
     assert 0.16 < len(test) / 2000 < 0.24
     assert bag(splits.with_fold(rows.repartition(7))) == bag(splits.with_fold(rows))
+
+
+def test_terms_are_counted_without_a_row_per_occurrence(table):
+    texts = [list("abab"), ["a b", "a", "b"], ["a", None, "b"], [], None, ["b"]]
+    rows = table("genre string, tokens array<string>", [(genre, tokens) for genre in ("x", None) for tokens in texts])
+    expected = bag(count_occurrences(term_occurrences(rows, 3, ["genre"]), ["genre"]))
+    for dealt in (rows.coalesce(1), rows.repartition(12, "tokens")):
+        assert bag(term_statistics(dealt, 3, ["genre"])) == expected
+    assert "Generate" not in final_plan(term_statistics(rows))
