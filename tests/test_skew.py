@@ -80,3 +80,12 @@ def test_unwanted_rows_are_sifted_out_before_a_shuffle(spark, monkeypatch):
     kept = skew.having_keys(spark.range(50_000), spark.range(0, 50_000, 50).selectExpr("int(id) AS id"), "id")
     assert sorted(column(kept, "id")) == list(range(0, 50_000, 50))
     assert shuffled[0] < 3000
+
+
+def test_keys_that_no_row_has_are_sifted_out_before_a_shuffle(spark, monkeypatch):
+    shuffled, join = [], skew.salted_join
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 10)
+    monkeypatch.setattr(skew, "salted_join", lambda *call: shuffled.append(call[1].count()) or join(*call))
+    kept = skew.having_keys(spark.range(-100, 1000), spark.range(50_000), "id")
+    assert sorted(column(kept, "id")) == list(range(1000))
+    assert shuffled[0] < 1100
