@@ -6,7 +6,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 
-from labelflow.models import keyword_trees, stages
+from labelflow.models import keyword_trees, stages, tuning
 from labelflow.models.classifier import MessageModel, ModelParams
 from labelflow.models.tuning import EXTENDED_GRID, cross_validate, parameter_grid
 from labelflow.operators import features, splits
@@ -157,3 +157,11 @@ def test_keyword_trees_store_their_rows_once_for_all_levels(split, monkeypatch):
     nodes = keyword_trees.grow_keyword_trees(split[0], fit_vocabulary(split[0], QUICK.rule), max_depth=3)
     assert bag(nodes.dropna().select("label_no", "term")) == bag([(0, "water"), (1, "storm"), (1, "quake")])
     assert len(stored) == 1
+
+
+def test_tuning_forests_counts_terms_in_batches_and_stores_no_copy_of_the_tokens(split, monkeypatch):
+    stored = []
+    monkeypatch.setattr(tuning, "checkpoint", lambda rows: stored.extend(rows.columns) or checkpoint(rows))
+    monkeypatch.setattr(features, "_known_terms", lambda _: pytest.fail("Terms were looked up one by one"))
+    assert cross_validate(split[0], [QUICK], n_folds=2).ranking().first().mean_score >= 0.95
+    assert "tokens" not in stored
