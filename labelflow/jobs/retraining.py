@@ -34,10 +34,9 @@ def run_retraining(spark: SparkSession, clean_table: str, model_path: str) -> Co
         raise ValueError("The table and the saved model have different labels")
     steps, train, test = analysed_split(table, old.steps)
     new = MessageModel.fit(train, table.labels, steps, old.params)
-    answered = new.predict_documents(test).withColumnRenamed("predicted", "new_predicted").drop("probabilities")
-    answers = checkpoint(
-        old.predict(answered).selectExpr("id", "message", "label_values", "predicted AS old_predicted", "new_predicted")
-    )
+    answered = new.predict_documents(test, probabilities=False).withColumnRenamed("predicted", "new_predicted")
+    both = old.predict(answered, probabilities=False).withColumnRenamed("predicted", "old_predicted")
+    answers = checkpoint(both.select("id", "message", "label_values", "old_predicted", "new_predicted"))
     shares = [f"nvl(avg(int({age}_predicted = label_values)), 0)" for age in ("old", "new")]
     old_score, new_score = answers.selectExpr(shares).first()
     outcome = old_score, new_score, new_score > old_score
