@@ -134,3 +134,13 @@ def test_english_tokens_lose_no_letters(spark, data_dir):
     sentences = language.linguistic_tokens(spark, data_dir)
     assert letters(sentences, "tokens") == letters(Dataset(spark, data_dir).table("messages"), "message")
     assert sentences.where("size(split(lemmas, ' ')) <> greatest(n_tokens, 1)").isEmpty()
+
+
+def test_a_first_token_is_found_in_one_look_at_the_opening_of_its_sentence(texts):
+    openings = ["", " ", " \f ", "\t", "\x00 ", "É", "😀", "a-", "x.http://a.org/b.", "HTTP://a.org ", '"', "\f"]
+    rows = texts([f"{first}Go on.{gap}{first}" for first in openings for gap in (" ", "\n\t ", "")]).repartition(2)
+    pieces = text.sentences(F.lower("message"), r"(?<=[.!?])[ \t\r\n]+")
+    expected = F.transform(pieces, lambda piece: F.get(text.normal_tokens(piece), 0))
+    found = rows.select("message", text.leading_tokens("message").alias("leading"))
+    assert bag(found) == bag(rows.select("message", expected))
+    assert (final_plan(found).count("regexp_replace"), final_plan(found).count("substring_index")) == (1, 1)
