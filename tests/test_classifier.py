@@ -165,3 +165,12 @@ def test_tuning_forests_counts_terms_in_batches_and_stores_no_copy_of_the_tokens
     monkeypatch.setattr(features, "_known_terms", lambda _: pytest.fail("Terms were looked up one by one"))
     assert cross_validate(split[0], [QUICK], n_folds=2).ranking().first().mean_score >= 0.95
     assert "tokens" not in stored
+
+
+def test_tuning_asks_for_winners_and_not_for_their_shares(split, monkeypatch):
+    class WithoutShares(tuning.Jury):
+        decide = None
+
+    monkeypatch.setattr(tuning, "Jury", WithoutShares)
+    search = tuning.cross_validate(split[0], [ModelParams(max_ngram=1, max_df_pct=50, n_trees=20)], 2)
+    assert [row.score for row in search.fold_scores.collect()] == [1, 1]
