@@ -79,7 +79,7 @@ class PredictedPrevalenceStream:
         return start(distinct_requests(requests), self._store, self._target, trigger)
 
     def _store(self, batch: DataFrame, batch_no: int) -> None:
-        counts = daily_positives(self._model.predict(batch))
+        counts = daily_positives(self._model.predict(batch, probabilities=False))
         totals = running_totals(counts, ["sent_date", "label_no"], self._days, batch_no)
         shares = totals.selectExpr("*", "100D * n_positive / n_requests AS pct")
         self._days.write(with_label(shares, self._model.labels), batch_no)
